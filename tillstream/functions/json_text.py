@@ -42,6 +42,13 @@ def is_absent(variant: Column) -> Column:
     return variant.isNull() | F.is_variant_null(variant)
 
 
+def skeleton(text: Column) -> Column:
+    """Well-formed JSON with its keys and types kept, but all strings emptied and all numbers zero."""
+    string = r'"(?:[^"\\]++|\\.)*+"'
+    without_strings = F.regexp_replace(text, rf'({string}\s*+:)|(?=(")){string}', "$1$2$2")
+    return F.regexp_replace(without_strings, rf'\G((?:{string}|[^"0-9-]++)*+)[0-9.eE+-]++', r"$1\0")
+
+
 def record(**fields: Column) -> Column:
     """A struct with the given field names, in order."""
     return F.struct(*(value.alias(name) for name, value in fields.items()))

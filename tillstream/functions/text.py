@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,10 +40,10 @@ def capitalise(text: Column) -> Column:
     return F.concat(F.upper(F.left(text, F.lit(1))), F.substr(F.lower(text), F.lit(2)))
 
 
-def translate_value(text: Column, mapping: Mapping[str, object]) -> Column:
-    """What ``mapping`` holds for ``text``, or null."""
+def translate_value(value: Column, mapping: Mapping[Any, Any]) -> Column:
+    """What a small ``mapping`` holds for ``value``, or null."""
     pairs = [F.lit(item) for pair in mapping.items() for item in pair]
-    return F.try_element_at(F.create_map(*pairs), text)
+    return F.try_element_at(F.create_map(*pairs), value) if pairs else F.lit(None)
 
 
 def search_phrase(keywords: Column) -> Column:

@@ -71,6 +71,11 @@ def cut_after(text: Column, element: str) -> Column:
     return F.regexp_extract_all(text, F.lit(piece), 0)
 
 
+def only_closes(text: Column, element: str) -> Column:
+    """Whether the text ends with the end tag of ``element`` and has no other tag of that name."""
+    return text.rlike(rf"(?s)\A(?:{_CHARACTER_DATA}|<(?![!?]|/?{element}[\s/>]))*+</{element}\s*+>{_EPILOG}")
+
+
 def render(value: Column, element: str) -> Column:
     """A struct as one XML element that reads back unchanged: nulls are left out, ``''`` is kept."""
     return F.btrim(F.to_xml(value, {"rowTag": element, "indent": ""}), F.lit("\n"))

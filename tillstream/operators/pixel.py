@@ -117,16 +117,15 @@ def hits(messages: DataFrame, rules: PixelRules = STANDARD_RULES) -> DataFrame:
     return accepted(classify(messages, rules))
 
 
+def with_page_parameters(classified: DataFrame) -> DataFrame:
+    """Add the columns that depend on the page type, without checking them."""
+    return classified.withColumns(_page_parameters()).withColumns(_typed_parameters()).withColumns(_category_levels())
+
+
 def decode(messages: DataFrame, rules: PixelRules = STANDARD_RULES) -> DataFrame:
     """One row per message with the columns of all five tables, or with the reason it reaches none."""
-    return (
-        classify(messages, rules)
-        .withColumns(_page_parameters())
-        .withColumns(_typed_parameters())
-        .withColumns(_category_levels())
-        .withColumn(REASON, _page_failure())
-        .drop("pairs", "template", "breadcrumb", "product_count")
-    )
+    pages = with_page_parameters(classify(messages, rules)).withColumn(REASON, _page_failure())
+    return pages.drop("pairs", "template", "breadcrumb", "product_count")
 
 
 def table_rows(decoded: DataFrame, table: str, *extra: str | Column) -> DataFrame:

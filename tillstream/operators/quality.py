@@ -8,7 +8,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillstream.functions import json_text
 from tillstream.schemas import QUARANTINE
@@ -36,6 +36,11 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.isnotnull(REASON))
 
 
+def drop_accepted_payloads(decoded: DataFrame) -> DataFrame:
+    """Keep ``value`` only where the quarantine needs it, which makes ``decoded`` cheap to cache."""
+    return decoded.withColumn("value", F.when(F.isnotnull(REASON), F.col("value")))
+
+
 def required_columns(schema: StructType) -> list[str]:
     """The columns that a table does not allow to be null."""
     return [field.name for field in schema if not field.nullable]
@@ -47,7 +52,7 @@ def check_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     Parquet does not enforce required columns, so they are checked here. A value that does not fit
     its type also rejects the row, rather than turning into null unnoticed.
     """
-    mistyped: list[StructField] = [field for field in schema if rows.schema[field.name].dataType != field.dataType]
+    mistyped = [field for field in schema if rows.schema[field.name].dataType != field.dataType]
     typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in mistyped}
     failures = [F.isnull(name) for name in required_columns(schema)]
     failures += [F.isnotnull(name) & value.isNull() for name, value in typed.items()]

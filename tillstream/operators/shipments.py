@@ -1,7 +1,8 @@
 """Decodes shipment-booking responses, nested XML, into four normalised tables and a JSON feed."""
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -128,6 +129,25 @@ def table_rows(decoded: DataFrame, table: str, *extra: str | Column) -> DataFram
     return quality.accepted(checked_rows(decoded, table)).select(*extra, *SHIPMENT_TABLES[table].names)
 
 
+def rows_written() -> Column:
+    """How many rows an accepted message adds to the four tables together."""
+    order = F.struct(*SHIPMENT_TABLES["booking_orders"].names)
+
+    def count(items: Column, table: str, **inherited: Column) -> Column:
+        def is_complete(item: Column) -> Column:
+            names = quality.required_columns(SHIPMENT_TABLES[table])
+            return reduce(and_, ((inherited[name] if name in inherited else item[name]).isNotNull() for name in names))
+
+        return F.array_size(F.filter(items, is_complete))
+
+    def add_children(total: Column, shipment: Column) -> Column:
+        labels = count(shipment["labels"], "booking_labels", ShipmentIdRef=shipment["ShipmentId"])
+        return total + labels + count(shipment["lines"], "booking_details", ShipmentIdRef=shipment["ShipmentId"])
+
+    parents = count(F.array(order), "booking_orders") + count(F.col("booked"), "booking_shipments", OrderIdRef=F.col("OrderId"))
+    return F.aggregate("booked", parents, add_children)
+
+
 def quarantine(decoded: DataFrame) -> DataFrame:
     """The messages rejected whole and the single rows that a table refused; cache ``decoded`` first."""
     refused = (

@@ -90,9 +90,9 @@ def table_rows(decoded: DataFrame, *extra: str | Column) -> DataFrame:
     return bookings(decoded).select(*extra, *keys, F.inline("booking.trackingHistories.trackingHistory"))
 
 
-def quarantine(decoded: DataFrame, document_kind: str) -> DataFrame:
+def quarantine(decoded: DataFrame) -> DataFrame:
     """The rejected documents and bookings; cache ``decoded`` first."""
-    documents = quality.quarantine(decoded, document_kind, F.col("value"))
+    documents = quality.quarantine(decoded, "file" if "file_name" in decoded.columns else "message", F.col("value"))
     return documents.unionByName(quality.quarantine(bookings(decoded), "booking", as_xml(F.col("booking"))))
 
 

@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -45,3 +46,10 @@ def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now into the shared folder, so that reuse or a lost executor repeats no work."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialise_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialise`, and count the rows in the same pass."""
+    seen = Observation()
+    stored = materialise(rows.observe(seen, F.count("*").alias("rows")))
+    return stored, seen.get["rows"]

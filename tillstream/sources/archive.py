@@ -1,15 +1,96 @@
-"""The archive: a folder with one Parquet table per raw feed, kept exactly as it was received."""
+"""The archive: a folder with one Parquet table per raw input, kept exactly as it was received."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from dataclasses import dataclass
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream.schemas import EXPORT_FILES, EXPORT_LINES, MESSAGES
+from tillstream.sources.topics import ParquetTopic, Topic, spread
 from tillstream.tables.folders import Folder
 
 FEEDS = ("pixel_log", "navigation_feed", "shipment_feed", "tracking_feed")
 
 _SCHEMAS = dict.fromkeys(FEEDS, MESSAGES) | {"tracking_files": EXPORT_FILES, "category_lines": EXPORT_LINES}
 
+# Spark does not split files finer than the first size; decoding repays a task from the second on.
+_SMALLEST_SPLIT = 4 << 20
+_WORTH_A_TASK = 64 << 10
+_MICRO_BATCH_BYTES_PER_CORE = 128 << 20
+
+
+@dataclass(frozen=True)
+class Archive:
+    """Reads the archived inputs as tables, as streams, as successive loads or as the original files."""
+
+    spark: SparkSession
+    path: str
+
+    def scan(self, table: str) -> DataFrame:
+        """An archived table as it is stored."""
+        return self.spark.read.schema(_SCHEMAS[table]).parquet(f"{self.path}/{table}.parquet")
+
+    def read(self, table: str) -> DataFrame:
+        """An archived table, ready for decoding on all cores even if it is small."""
+        return spread(self.scan(table), self._decoding_tasks(table))
+
+    def topic(self, feed: str) -> Topic:
+        """An archived feed as a topic, streamed in place in micro-batches of bounded size."""
+        batch_bytes = _MICRO_BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        # A stream takes a single file only as a pattern, hence the braces.
+        location = f"{self.path}/{{{feed}.parquet}}"
+        return ParquetTopic(location, {"maxBytesPerTrigger": str(batch_bytes)}, self._decoding_tasks(feed))
+
+    def loads(self, table: str, count: int) -> dict[str, DataFrame]:
+        """The whole table as ``count`` named loads that cover equal spans of time, oldest first."""
+        time = F.col("publish_time" if table in FEEDS else "file_time")
+        cuts = self._even_cuts(table, F.unix_micros(time), count)
+        return self._cut(table, time, [F.timestamp_micros(cut) for cut in cuts])
+
+    def arrivals(self, feed: str, count: int) -> dict[str, DataFrame]:
+        """The whole feed as ``count`` named loads that follow the order of the rows in each stored file."""
+        position = F.col("_metadata.row_index")
+        return self._cut(feed, position, self._even_cuts(feed, position, count))
+
+    def exports(self, table: str, max_loads: int) -> dict[str, DataFrame]:
+        """The whole table as one load per export; beyond ``max_loads``, neighbouring exports share a load."""
+        times = self.scan(table).select(F.unix_micros("file_time")).distinct().take(max_loads + 1)
+        if len(times) > max_loads:
+            return self.loads(table, max_loads)
+        return self._cut(table, F.col("file_time"), [F.timestamp_micros(F.lit(time)) for (time,) in sorted(times)[1:]])
+
+    def restore_tracking_files(self, folder: str) -> str:
+        """Write each archived XML export back as a file in the new ``folder``, and return that."""
+        self.read("tracking_files").select("content").write.option("maxRecordsPerFile", 1).text(folder)
+        return folder
+
+    def restore_category_files(self, folder: str) -> str:
+        """Write the archived category lines back as text files in the new ``folder``, and return that."""
+        self.scan("category_lines").select("line").write.text(folder)
+        return folder
+
+    def _even_cuts(self, table: str, measure: Column, count: int) -> list[Column]:
+        first, last = self.scan(table).select(measure.alias("at")).agg(F.min("at"), F.max("at")).first()
+        return [] if first is None else [F.lit(first + (last + 1 - first) * step // count) for step in range(1, count)]
+
+    def _cut(self, table: str, measure: Column, cuts: list[Column]) -> dict[str, DataFrame]:
+        tasks = self._decoding_tasks(table, share=1 / (len(cuts) + 1))
+        loads = {}
+        for number, (start, end) in enumerate(pairwise([None, *cuts, None])):
+            rows = self.scan(table)
+            if start is not None:
+                rows = rows.where(measure >= start)
+            if end is not None:
+                rows = rows.where(measure < end)
+            loads[f"{table}-{number}"] = spread(rows, tasks)
+        return loads
 
-def read(spark: SparkSession, archive_dir: str, table: str) -> DataFrame:
-    rows = spark.read.schema(_SCHEMAS[table]).parquet(f"{archive_dir}/{table}.parquet")
-    return rows.repartition(8)
+    def _decoding_tasks(self, table: str, share: float = 1.0) -> int | None:
+        """How many tasks to shuffle a small table into; None if its own splits keep the cores busy."""
+        usage = Folder(self.spark, self.path).usage(f"{table}.parquet")
+        size = usage.bytes * share
+        tasks = min(self.spark.sparkContext.defaultParallelism, math.ceil(size / _WORTH_A_TASK))
+        splits = math.ceil(max(usage.files * share, size / _SMALLEST_SPLIT))
+        return tasks if tasks >= 2 * splits else None

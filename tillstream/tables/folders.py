@@ -1,10 +1,25 @@
 """A path on any storage that Spark can reach, with the few operations that tables need."""
 
-from __future__ import annotations
+import re
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    """A number of files and their total size."""
+
+    files: int
+    bytes: int
+
+
+def checked_name(name: str) -> str:
+    """``name``, provided that it is safe as one part of a path."""
+    if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name, re.ASCII):
+        raise ValueError(f"a name may only hold letters, digits, '_', '.' and '-', got {name!r}")
+    return name
+
+
 class Folder:
     """A folder, addressed through Hadoop's file system API. Nothing here deletes anything."""
 
@@ -29,9 +44,10 @@ class Folder:
         found = self._system.globStatus(self._at(pattern)) or []
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
-    def size(self, name: str = "") -> int:
-        """The bytes stored in the file or folder ``name``."""
-        return self._system.getContentSummary(self._at(name)).getLength()
+    def usage(self, name: str = "") -> Usage:
+        """What is stored in the file or folder ``name``."""
+        summary = self._system.getContentSummary(self._at(name))
+        return Usage(summary.getFileCount(), summary.getLength())
 
     def make(self, name: str) -> None:
         """Create the empty folder ``name``, for instance as a marker."""
