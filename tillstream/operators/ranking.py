@@ -1,10 +1,13 @@
-"""Picking the first, last or best rows of each key. All of them reduce the rows before the shuffle."""
+"""Picking and numbering rows without sending a whole key, or a whole table, to one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.functions.text import translate_value
+from tillstream.session import materialise
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """The row of each key that sorts first, with the columns named in ``totals`` aggregated instead."""
@@ -35,3 +38,14 @@ def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | st
     """
     rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+
+
+def numbered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """All rows numbered from 1 in ``place``, by a range sort instead of a window over everything."""
+    marks = {"partition": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    ordered = materialise(rows.orderBy(*order).withColumns(marks))
+    shifts, before = {}, 0
+    for partition, first, count in sorted(ordered.groupBy("partition").agg(F.min("place"), F.count("*")).collect()):
+        shifts[partition] = before + 1 - first
+        before += count
+    return ordered.withColumn("place", F.col("place") + translate_value(F.col("partition"), shifts)).drop("partition")
