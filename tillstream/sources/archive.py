@@ -72,8 +72,8 @@ class Archive:
         return folder
 
     def _even_cuts(self, table: str, measure: Column, count: int) -> list[Column]:
-        first, last = self.scan(table).select(measure.alias("at")).agg(F.min("at"), F.max("at")).first()
-        return [] if first is None else [F.lit(first + (last + 1 - first) * step // count) for step in range(1, count)]
+        first, last = self.scan(table).select(measure.alias("at")).agg(F.min("at"), F.max("at")).fillna(0).first()
+        return [F.lit(first + (last + 1 - first) * step // count) for step in range(1, count)]
 
     def _cut(self, table: str, measure: Column, cuts: list[Column]) -> dict[str, DataFrame]:
         tasks = self._decoding_tasks(table, share=1 / (len(cuts) + 1))
