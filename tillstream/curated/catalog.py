@@ -8,7 +8,9 @@ from tillstream.operators.ranking import last_per_key
 
 SCHEMA = "product_id STRING, category_id STRING, arbo STRING, doc_id STRING, updated_at TIMESTAMP"
 LISTING_SCHEMA = f"{SCHEMA}, file_name STRING, line_no BIGINT"
-HISTORY_SCHEMA = "product_id STRING, category_id STRING, valid_from TIMESTAMP, valid_to TIMESTAMP"
+HISTORY_SCHEMA = (
+    "product_id STRING, category_id STRING, valid_from TIMESTAMP, valid_to TIMESTAMP, exports ARRAY<TIMESTAMP>"
+)
 
 
 def listings(lines: DataFrame) -> DataFrame:
@@ -36,7 +38,7 @@ def current(listed: DataFrame) -> DataFrame:
 
 
 def history(listed: DataFrame) -> DataFrame:
-    """One interval per product, category and unbroken run of the product's exports that list it."""
+    """One interval per product, category and unbroken run of the product's ``exports`` that list it."""
     newest_first = Window.partitionBy("product_id").orderBy(F.unix_micros("updated_at").desc())
     in_category = Window.partitionBy("product_id", "category_id").orderBy(F.desc("updated_at"))
     runs = (
@@ -48,6 +50,21 @@ def history(listed: DataFrame) -> DataFrame:
     )
     return (
         runs.groupBy("product_id", "category_id", "run")
-        .agg(F.min("updated_at").alias("valid_from"), F.max_by("next_export", "updated_at").alias("valid_to"))
+        .agg(
+            F.min("updated_at").alias("valid_from"),
+            F.max_by("next_export", "updated_at").alias("valid_to"),
+            F.collect_list("updated_at").alias("exports"),
+        )
         .drop("run")
     )
+
+
+def as_intervals(listed: DataFrame) -> DataFrame:
+    """Each listing as the open interval that it alone would give."""
+    times = "updated_at AS valid_from", "CAST(NULL AS TIMESTAMP) AS valid_to", "array(updated_at) AS exports"
+    return listed.selectExpr("product_id", "category_id", *times)
+
+
+def join_histories(intervals: DataFrame) -> DataFrame:
+    """One history from several. Intervals remember their exports, so a late export can still split one."""
+    return history(intervals.withColumn("updated_at", F.explode("exports")))

@@ -24,7 +24,7 @@ DETAIL_SCHEMA = (
 )
 SCHEMA = f"copy_key STRING, {CORE_SCHEMA}, {DETAIL_SCHEMA}"
 
-_KINDS = {
+KINDS = {
     "ProductListPage": "list",
     "ProductDetailPage": "view",
     "SearchResultPage": "search",
@@ -72,7 +72,7 @@ def _event_columns() -> list[Column]:
         "copy_key": copy_key,
         "message_id": F.col("message_id"),
         "event_time": F.col("event_time"),
-        "kind": translate_value(F.coalesce("STEP", "page_type"), _KINDS),
+        "kind": translate_value(F.coalesce("STEP", "page_type"), KINDS),
         "site": F.col("HOST_EXTENSION"),
         "user_id": empty_to_null(F.col("USER_ID")),
         "user_agent": F.col("USER_AGENT"),

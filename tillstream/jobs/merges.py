@@ -4,8 +4,7 @@ Each takes raw input. How that is cut into loads, and their order, do not change
 merging a load again changes nothing, whether under its old name or a new one.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,42 +38,62 @@ class EventTable:
         """The events without their basket and category details."""
         return self.read().select(*StructType.fromDDL(events.CORE_SCHEMA).names)
 
-    @contextmanager
-    def merging(
-        self, delivered: DataFrame, load: str, subjects: Callable[[DataFrame], DataFrame], key: Sequence[str]
-    ) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """Merge ``delivered`` hits, first letting the caller update a table derived from the events.
 
-        ``subjects`` picks the events that matter to that table and gives them its ``key`` columns.
-        This yields the keys that the load affects, also by displacing an earlier copy, and all the
-        subject events that those keys have after the load. Stored events are scanned for this, in
-        the columns that are used, but only the affected ones are processed again.
+class EventLedger:
+    """Tells a table that is derived from some of the events which of its rows a load changes.
+
+    ``subjects`` picks those events among the given ``kinds`` and adds the derived table's ``key``
+    columns. Of other kinds only the identity is kept, in case a subject proves to be a copy of one.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        kinds: Sequence[str],
+        subjects: Callable[[DataFrame], DataFrame],
+        key: Sequence[str],
+    ) -> None:
+        schema = f"copy_key STRING, message_id BIGINT, load STRING, event STRUCT<{events.SCHEMA}>"
+        self._table = MergeTable(spark, path, schema, events.first_copies)
+        self._kinds = kinds
+        self._subjects = subjects
+        self._key = list(key)
+
+    def merge(self, delivered: DataFrame, load: str) -> tuple[DataFrame, DataFrame | None]:
+        """Record ``delivered`` hits, and return the current and all former subjects of the keys they affect.
+
+        Finding them scans the ledger's keys, but nothing else is processed again.
         """
-        arrived = materialise(events.first_copies(delivered))
-        if self._table.load_count() == 0:
-            yield subjects(arrived).select(*key).limit(0), subjects(arrived)
-        else:
-            known = self._table.read_unmerged().unionByName(arrived)
-            copies = subjects(known).join(arrived.select("copy_key"), "copy_key", "left_semi")
-            affected = materialise(copies.select(*key).distinct())
-            involved = subjects(known).join(affected, list(key), "left_semi").select("copy_key")
-            standing = events.first_copies(known.join(involved, "copy_key", "left_semi"))
-            yield affected, subjects(standing).join(affected, list(key), "left_semi")
-        self._table.merge(arrived, load)
+        event = F.when(F.col("kind").isin(*self._kinds), F.struct("*")).alias("event")
+        self._table.merge(delivered.select("copy_key", "message_id", F.lit(load).alias("load"), event), load)
+        loads = self._table.loads()
+        stored = self._table.read_unmerged()
+        if loads == [load]:
+            return self._subjects_of(stored), None
+        earlier = self._table.read_unmerged(loads.index(load))
+        arrived = self._table.read_unmerged(loads.index(load) + 1).where(F.col("load") == load)
+        challenged = self._subjects_of(earlier.join(arrived.select("copy_key"), "copy_key", "left_semi"))
+        affected = self._subjects_of(arrived).unionByName(challenged).select(*self._key).distinct()
+        involved = materialise(self._subjects_of(stored.unionByName(earlier)).join(affected, self._key, "left_semi"))
+        standing = events.first_copies(stored.join(involved.select("copy_key"), "copy_key", "left_semi"))
+        return self._subjects_of(standing).join(involved.select(*self._key).distinct(), self._key, "left_semi"), involved
+
+    def _subjects_of(self, entries: DataFrame) -> DataFrame:
+        return self._subjects(entries.where(F.isnotnull("event")).select("event.*"))
 
 
 class OrderTable:
-    """The web orders, beside the events from which a retried hit is recognised."""
+    """The web orders, beside a ledger from which a retried hit is recognised."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._events = EventTable(spark, f"{path}/events")
+        self._ledger = EventLedger(spark, f"{path}/ledger", ["checkout"], orders.confirmations, ["order_id"])
         self._orders = UpsertTable(spark, f"{path}/orders", orders.SCHEMA, ["order_id"])
 
     def merge(self, messages: DataFrame, load: str) -> None:
         """Upsert the orders that a load of the pixel log affects."""
-        delivered = events.deliveries(messages)
-        with self._events.merging(delivered, load, orders.confirmations, ["order_id"]) as (affected, confirmations):
-            self._orders.upsert(orders.from_events(confirmations), load, removed=affected)
+        current, outdated = self._ledger.merge(events.deliveries(messages), load)
+        self._orders.upsert(orders.from_events(current), load, removed=outdated)
 
     def read(self) -> DataFrame:
         """One row per order."""
@@ -131,22 +150,15 @@ class Catalog:
 
 
 class CatalogHistory:
-    """Which product was in which category when. The exports' listings are kept too, so a late one can be fitted in."""
+    """Which product was in which category when."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = "product_id STRING, category_id STRING, updated_at TIMESTAMP"
-        self._listings = MergeTable(spark, f"{path}/listings", schema, lambda rows: rows.distinct())
-        key = ["product_id", "category_id", "valid_from"]
-        self._intervals = UpsertTable(spark, f"{path}/intervals", catalog.HISTORY_SCHEMA, key)
+        self._table = MergeTable(spark, path, catalog.HISTORY_SCHEMA, catalog.join_histories)
 
     def merge(self, lines: DataFrame, load: str) -> None:
-        """Rework the intervals of the products that an export names."""
-        exported = catalog.listings(lines)
-        self._listings.merge(exported, load)
-        affected = self._listings.read_unmerged().join(exported.select("product_id").distinct(), "product_id", "left_semi")
-        possible_starts = affected.withColumn("valid_from", F.col("updated_at"))
-        self._intervals.upsert(catalog.history(affected), load, removed=possible_starts)
+        """Open, extend and close the intervals of the products that an export names."""
+        self._table.merge(catalog.as_intervals(catalog.listings(lines)), load)
 
     def read(self) -> DataFrame:
         """One row per interval; ``valid_to`` is exclusive, and null while the interval is open."""
-        return self._intervals.read()
+        return self._table.read().drop("exports")

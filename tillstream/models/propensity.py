@@ -3,19 +3,18 @@
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.curated import sessions
-from tillstream.curated.events import EVENT_ORDER
+from tillstream.curated.events import EVENT_ORDER, KINDS
 from tillstream.functions.times import instant
+from tillstream.models.features import OneHot
 from tillstream.session import materialise
 
 OPENING_EVENTS = 3
 
-_FEATURES = ("path", "last_kind", "cart_additions", "earlier_orders")
+_MAX_EARLIER_ORDERS = 3
 
 
 def score_sessions(events: DataFrame, cutoff: datetime) -> DataFrame:
@@ -24,20 +23,25 @@ def score_sessions(events: DataFrame, cutoff: datetime) -> DataFrame:
     Sessions that are shorter than the opening, or that already buy within it, are left out.
     """
     examples = materialise(_examples(events))
-    hasher = FeatureHasher(inputCols=list(_FEATURES), categoricalCols=list(_FEATURES), outputCol="features", numFeatures=4096)
-    # The features are few and discrete, so the optimiser iterates over counts instead of sessions.
-    training = materialise(examples.where(F.col("session_end") < instant(cutoff)).groupBy(*_FEATURES, "converted").count())
+    # The inputs are few and discrete, so the optimiser iterates over counts instead of sessions.
+    past = examples.where(F.col("session_end") < instant(cutoff))
+    training = materialise(past.groupBy("opening", "earlier_orders", "converted").count())
     outcomes = dict(training.groupBy("converted").sum("count").collect())
-    scored = examples.where(F.col("session_start") >= instant(cutoff))
+    total = sum(outcomes.values())
     if len(outcomes) < 2:
-        score = F.lit((outcomes.get(True, 0) + 1) / (sum(outcomes.values()) + 2))
+        score = F.lit((outcomes.get(True, 0) + 1) / (total + 2))
     else:
-        regression = LogisticRegression(
-            weightCol="count", regParam=5 / sum(outcomes.values()), standardization=False, maxIter=25, tol=1e-4
-        )
-        model = regression.fit(hasher.transform(training).withColumn("label", F.col("converted").cast("double")))
-        scored, score = model.transform(hasher.transform(scored)), vector_to_array(F.col("probability"))[1]
-    return scored.select(*sessions.SESSION_KEY, "converted", score.alias("score"))
+        features = _features()
+        regression = LogisticRegression(weightCol="count", regParam=1 / total, maxIter=25, tol=1e-4)
+        labelled = training.select("count", F.col("converted").cast("double").alias("label"), features.vector())
+        score = 1 / (1 + F.exp(-features.linear_score(regression.fit(labelled))))
+    upcoming = examples.where(F.col("session_start") >= instant(cutoff))
+    return upcoming.select(*sessions.SESSION_KEY, "converted", score.alias("score"))
+
+
+def _features() -> OneHot:
+    steps = {f"opening[{position}]": list(KINDS.values()) for position in range(OPENING_EVENTS)}
+    return OneHot(steps | {"earlier_orders": list(range(_MAX_EARLIER_ORDERS + 1))})
 
 
 def _examples(events: DataFrame) -> DataFrame:
@@ -57,14 +61,6 @@ def _examples(events: DataFrame) -> DataFrame:
             F.max("span_end").alias("session_end"),
             F.bool_or("converted").alias("converted"),
         )
-        .withColumn("earlier_orders", F.least(F.count_if("converted").over(earlier_sessions), F.lit(3)))
+        .withColumn("earlier_orders", F.least(F.count_if("converted").over(earlier_sessions), F.lit(_MAX_EARLIER_ORDERS)))
         .where((F.array_size(opening) == OPENING_EVENTS) & ~F.array_contains(opening, "checkout"))
-        .withColumns(
-            {
-                "path": F.array_join(opening, ">"),
-                "last_kind": F.element_at(opening, -1),
-                "cart_additions": OPENING_EVENTS - F.array_size(F.array_remove(opening, "cart")),
-            }
-        )
-        .drop("opening")
     )

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.curated.events import with_user
@@ -18,10 +18,18 @@ def segment_visitors(events: DataFrame, segments: int = 5, seed: int = 7) -> Dat
     """
     counts = (F.count_if(F.col("kind") == kind).alias(name) for name, kind in _COUNTED_KINDS.items())
     users = materialise(with_user(events).groupBy("user_id").agg(*counts))
-    features = array_to_vector(F.array(*map(F.log1p, _COUNTED_KINDS)))
     points, point_count = materialise_counted(users.groupBy(*_COUNTED_KINDS).count())
     if min(segments, point_count) < 2:
         return users.withColumn("segment", F.lit(0))
-    clustering = KMeans(k=segments, weightCol="count", predictionCol="segment", seed=seed, tol=1e-2)
-    model = clustering.fit(points.withColumn("features", features))
-    return model.transform(users.withColumn("features", features)).drop("features")
+    point = F.array(*map(F.log1p, _COUNTED_KINDS))
+    clustering = KMeans(k=segments, weightCol="count", seed=seed, tol=1e-2)
+    centres = clustering.fit(points.withColumn("features", array_to_vector(point))).clusterCenters()
+    return users.withColumn("segment", _nearest(point, F.array(*map(F.lit, centres))))
+
+
+def _nearest(point: Column, centres: Column) -> Column:
+    def distance(centre: Column, number: Column) -> Column:
+        squares = F.zip_with(point, centre, lambda a, b: (a - b) * (a - b))
+        return F.struct(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square), number.alias("number"))
+
+    return F.array_min(F.transform(centres, distance))["number"]

@@ -55,10 +55,7 @@ TABLE_PAGE_TYPES = {
     "search": "SearchResultPage",
 }
 
-_LOG_ENTRY = (
-    "httpRequest: STRUCT<requestUrl: VARIANT, userAgent: VARIANT, referer: VARIANT>, "
-    "receiveTimestamp: VARIANT, insertId: VARIANT"
-)
+_LOG_ENTRY = "httpRequest STRUCT<requestUrl VARIANT, userAgent VARIANT>, receiveTimestamp VARIANT, insertId VARIANT"
 
 
 @dataclass(frozen=True)
@@ -108,7 +105,7 @@ def classify(messages: DataFrame, rules: PixelRules = STANDARD_RULES) -> DataFra
         .withColumn("template", template)
         .withColumns(_context(rules))
         .withColumn(REASON, _hit_failure(rules))
-        .drop("url", "host", "referer")
+        .drop("url", "host")
     )
 
 
@@ -189,7 +186,6 @@ def _entry_columns() -> tuple[Column, dict[str, Column], Column, Column]:
     fields = {
         "url": F.lower(json_text.string_value(request["requestUrl"])),
         "USER_AGENT": json_text.string_value(request["userAgent"]),
-        "referer": json_text.string_value(request["referer"]),
         "DATE": json_text.string_value(body["receiveTimestamp"]),
         "insert_id": json_text.string_value(body["insertId"]),
     }
@@ -212,7 +208,8 @@ def _context(rules: PixelRules) -> dict[str, Column]:
     template = F.col("template")
     page_type = translate_value(template, PAGE_TYPES | EXTRA_PAGE_TYPES if rules.extra_templates else PAGE_TYPES)
     if rules.landing_template is not None:
-        segment = urls.first_path_segment(urls.percent_decode(F.lower("referer")))
+        referer = F.from_json("value", "httpRequest STRUCT<referer VARIANT>")["httpRequest"]["referer"]
+        segment = urls.first_path_segment(urls.percent_decode(F.lower(json_text.string_value(referer))))
         landing_type = F.coalesce(translate_value(F.lower(segment), LANDING_SEGMENTS), F.lit("Unknown"))
         page_type = F.when(template == rules.landing_template, landing_type).otherwise(page_type)
     platform = translate_value(F.lower(F.substring_index("host", ".", 1)), PLATFORMS)

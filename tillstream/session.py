@@ -3,8 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -49,7 +48,6 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 
 def materialise_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`materialise`, and count the rows in the same pass."""
-    seen = Observation()
-    stored = materialise(rows.observe(seen, F.count("*").alias("rows")))
-    return stored, seen.get["rows"]
+    """Like :func:`materialise`, with the number of rows."""
+    stored = materialise(rows)
+    return stored, stored.count()

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.curated import events
 from tillstream.functions.text import list_entries
 from tillstream.functions.times import DAY, instant, shifted, time_slice, utc_day, utc_hour
-from tillstream.jobs.merges import EventTable
+from tillstream.jobs.merges import EventLedger
 from tillstream.operators import pixel, shipments
 from tillstream.operators.frames import cached, stack
 from tillstream.operators.ranking import top_per_key
@@ -68,9 +68,9 @@ class AbandonedCarts:
     _GROUP = ("user_id", "product_id", "period")
 
     def __init__(self, spark: SparkSession, path: str, patience: timedelta = DAY) -> None:
-        self._events = EventTable(spark, f"{path}/events")
-        schema = "message_id BIGINT, user_id STRING, product_id STRING, site STRING, added_at TIMESTAMP, period BIGINT"
-        self._unbought = UpsertTable(spark, f"{path}/unbought", schema, [*self._GROUP, "message_id"])
+        self._ledger = EventLedger(spark, f"{path}/ledger", ["cart", "checkout"], self._by_period, self._GROUP)
+        schema = "message_id BIGINT, user_id STRING, product_id STRING, site STRING, added_at TIMESTAMP"
+        self._unbought = UpsertTable(spark, f"{path}/unbought", schema, ["message_id"])
         self._spark = spark
         self._patience = patience
 
@@ -84,8 +84,8 @@ class AbandonedCarts:
         return self._unbought.read().where(deadline < instant(closing_time)).drop("period")
 
     def _write(self, delivered: DataFrame, load: str) -> None:
-        with self._events.merging(delivered, load, self._by_period, self._GROUP) as (affected, grouped):
-            self._unbought.upsert(self._unbought_among(grouped), load, removed=self._unbought.read(matching=affected))
+        current, outdated = self._ledger.merge(delivered, load)
+        self._unbought.upsert(self._unbought_among(current), load, removed=outdated)
 
     def _by_period(self, rows: DataFrame) -> DataFrame:
         """Group additions by periods as long as ``patience``; a purchase can settle its own and the one before."""

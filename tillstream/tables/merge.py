@@ -4,7 +4,6 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.operators.frames import no_rows, stack
@@ -43,13 +42,9 @@ class MergeTable:
         self._spark = spark
         self._combine = combine
 
-    def has_load(self, load: str) -> bool:
-        """Whether a load of this name has been merged."""
-        return any(part.load == load for part in self._history())
-
-    def load_count(self) -> int:
-        """How many loads have been merged."""
-        return len(self._history())
+    def loads(self) -> list[str]:
+        """The names of the loads that have been merged, oldest first."""
+        return [part.load for part in self._history()]
 
     def merge(self, rows: DataFrame, load: str, compact: bool = False) -> None:
         """Merge ``rows`` unless ``load`` was merged before; ``compact`` leaves the table in one part."""
@@ -67,9 +62,9 @@ class MergeTable:
         parts = _live(self._history())
         return self._combine(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
 
-    def read_unmerged(self) -> DataFrame:
-        """The stored rows before ``combine``, for callers that first narrow them down to a few keys."""
-        return self._scan(_live(self._history()))
+    def read_unmerged(self, loads: int | None = None) -> DataFrame:
+        """The stored rows before ``combine``, optionally as they were after the first ``loads`` loads."""
+        return self._scan(_live(self._history()[:loads]))
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer use, for the storage's retention policy to expire."""
@@ -105,25 +100,21 @@ class UpsertTable:
         self._key = list(key)
         self._changes = MergeTable(spark, path, f"{schema}, revision BIGINT, present BOOLEAN", self._latest)
 
-    def has_load(self, load: str) -> bool:
-        """Whether a load of this name has been applied."""
-        return self._changes.has_load(load)
-
     def upsert(self, rows: DataFrame, load: str, removed: DataFrame | None = None) -> None:
         """Remove the keys of ``removed``, then insert or replace ``rows``, unless ``load`` was applied before."""
-        changes = [rows.withColumn("present", F.lit(True))]
+        revision = f"{len(self._changes.loads())}L AS revision"
+        changes = [rows.selectExpr("*", revision, "true AS present")]
         if removed is not None:
-            changes.append(removed.select(*self._key, F.lit(False).alias("present")))
-        revision = F.lit(self._changes.load_count()).cast("bigint")
-        self._changes.merge(stack(changes).withColumn("revision", revision), load)
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, optionally only those that match a DataFrame of some of the key's columns."""
-        if matching is None:
-            changes = self._changes.read()
-        else:
-            changes = self._latest(self._changes.read_unmerged().join(matching, matching.columns, "left_semi"))
-        return changes.where("present").select(*self._changes.schema.names[:-2])
+            changes.append(removed.selectExpr(*self._key, revision, "false AS present"))
+        self._changes.merge(stack(changes), load)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._changes.read().where("present").select(*self._changes.schema.names[:-2])
+
+    def superseded(self) -> list[str]:
+        """See :meth:`MergeTable.superseded`."""
+        return self._changes.superseded()
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         return last_per_key(changes, self._key, ["revision", "present"])
