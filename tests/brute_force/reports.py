@@ -74,6 +74,26 @@ def feed_reconciliation(shop):
             yield feed, day, len(rows), len(rows) - len(each_once(rows)), len(written), len(rows) - len(written), sum(written)
 
 
+def feed_reject_summary(shop):
+    def whole_file(text):
+        decoding.require(text.strip(), "skipped")
+        decoding.require(decoding.xml_root(text).tag == "bookings", "wrong_root")
+        return {}
+
+    inputs = {
+        "pixel_log": shop.decoded("pixel_log", decoding.clickstream_row),
+        "navigation_feed": shop.decoded("navigation_feed", decoding.navigation_row),
+        "shipment_feed": shop.decoded("shipment_feed", decoding.response),
+        "manifests": shop.decoded("shipment_feed", decoding.manifest),
+        "tracking_feed": shop.decoded("tracking_feed", decoding.tracking_message),
+        "tracking_files": shop.decoded("tracking_files", whole_file, "content"),
+        "category_lines": shop.decoded("category_lines", decoding.category_line, "line"),
+    }
+    for name, records in inputs.items():
+        reasons = Counter(record.reason for record in records if record.reason != "skipped")
+        yield from ((name, reason, count, count / reasons.total()) for reason, count in reasons.items() if reason)
+
+
 def feed_schema_drift(shop):
     def members(value, above=()):
         for key, item in value.items():
@@ -199,6 +219,14 @@ def category_demand(shop):
         yield *key, count_kind(events, "view"), count_kind(events, "cart"), len({e.product_id.lower() for e in events})
 
 
+def uncatalogued_products(shop):
+    wanted = [event for event in shop.events_of("view", "cart") if event.product_id]
+    for item, events in group(wanted, lambda event: event.product_id.lower()).items():
+        if item not in shop.listings:
+            counts = count_kind(events, "view"), count_kind(events, "cart")
+            yield item, *counts, events[0].event_time, events[-1].event_time
+
+
 def product_families(shop):
     views = [row for row in shop.clickstream if row.target == "product_details" and row.PRODUCT_ID]
     shown = {(row.PRODUCT_ID, item) for row in views for item in [row.PRODUCT_ID, *(row.MULTI_PRODUCT_IDS or "").split("|")]}
@@ -304,6 +332,15 @@ def carrier_delivery_times(shop):
             yield *key, len(shipments), len(hours), sum(shipment.failed for shipment in shipments), *figures
 
 
+def dispatch_delays(shop):
+    lines = group([line for line in shop.manifests if line.row[1]], lambda line: (line.row[1], line.row[3]))
+    for key, shipments in group(shop.deliveries, lambda booking: (booking.CarrierName, booking.time.date())).items():
+        shipped = [(booking, distinct(lines[booking.consignment, "shipped"], "time")) for booking in shipments]
+        hours = [(min(times) - booking.time) / HOUR for booking, times in shipped if times]
+        held = sum(bool(lines[booking.consignment, "held"]) for booking in shipments)
+        yield *key, len(shipments), len(hours), held, fmean(hours) if hours else None, max(hours, default=None)
+
+
 def parcel_dwell_times(shop):
     all_moves = [move for scans in shop.scans.values() for move in pairwise(scans)]
     for key, moves in group(all_moves, lambda move: (move[0].code, move[1].code)).items():

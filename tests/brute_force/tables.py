@@ -194,6 +194,31 @@ def job_booking_backfill(shop):
         yield (describe("Booking", ("bookingId", "consignmentNumber", "trackingHistories"), (*keys, history)),)
 
 
+def tracking_decode(shop):
+    for message in shop.tracking_messages:
+        for *keys, entries in message.bookings:
+            yield message.message_id, *keys, None if entries is None else len(entries)
+
+
+def tracking_history(shop):
+    for document in shop.tracking_messages + shop.tracking_files:
+        yield from (document.pick("message_id file_name") + row for row in decoding.tracking_rows(vars(document)))
+
+
+def category_rows(shop):
+    lines = shop.accepted("category_lines", decoding.category_line, "line")
+    return [(line.file_name, line.line_no, *line.fields) for line in lines]
+
+
+def manifest_rows(shop):
+    return [(line.message_id, *line.row) for line in shop.manifests]
+
+
+def navigation_transactions(shop):
+    rows = [row for row in shop.navigation if row.transactionAmount or row.transactionId]
+    return [row.pick("message_id date sessionId transactionAmount transactionId") for row in rows]
+
+
 def pixel_events(shop):
     names = "message_id event_time kind site user_id user_agent product_id keywords order_id price"
     return [event.pick(names) for event in shop.events]

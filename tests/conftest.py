@@ -1,4 +1,5 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ from tests import made_up_shop
 from tests.brute_force.shop import Shop
 from tillstream.operators import skew
 from tillstream.session import build_session
+from tillstream.tables.folders import Folder
 
 
 @pytest.fixture(scope="session")
@@ -48,3 +50,23 @@ def shop(tmp_path_factory):
 def eager_salting(monkeypatch):
     """Makes a key count as hot from a few rows on, so that small inputs take the salted joins."""
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """``with stop_at(operation, text):`` expects a job to die at its first folder operation on a path with that text."""
+
+    @contextmanager
+    def stopping(operation, text):
+        original = getattr(Folder, operation)
+
+        def failing(folder, name, *rest):
+            if text in folder / name:
+                raise OSError("stopped on purpose")
+            return original(folder, name, *rest)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+            patch.setattr(Folder, operation, failing)
+            yield
+
+    return stopping

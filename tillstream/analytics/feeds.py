@@ -8,10 +8,20 @@ from pyspark.sql import functions as F
 from tillstream.functions import json_text
 from tillstream.functions.text import empty_to_null, null_to_empty, translate_value
 from tillstream.functions.times import HOUR, SECOND, elapsed, parse_rfc3339, slice_start, time_slice, utc_day
-from tillstream.operators import navigation, pixel, quality, shipments, tracking
+from tillstream.operators import categories, manifests, navigation, pixel, quality, shipments, tracking
 from tillstream.operators.frames import once, stack
 from tillstream.session import materialise
 
+_DECODERS = {
+    "pixel_log": pixel.decode,
+    "navigation_feed": navigation.decode,
+    "shipment_feed": shipments.decode,
+    "tracking_feed": tracking.decode_messages,
+    "manifests": manifests.decode,
+    "tracking_files": tracking.decode_exports,
+    "category_lines": categories.decode,
+}
+
 # A skeleton's value read as text starts with one of these; a string leaves nothing, and null is null.
 _JSON_TYPES = {"{": "object", "[": "array", "": "string", "0": "number", "t": "boolean", "f": "boolean"}
 _LEVELS_PER_PASS = 4
@@ -22,17 +32,16 @@ _BASELINE_DAYS = 7
 def reconciliation(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Per feed and day of publication, the messages received against those accepted and the rows written."""
     entries = F.flatten(F.array_compact("bookings.trackingHistories.trackingHistory"))
-    yields = {
-        "pixel_log": (pixel.decode, F.lit(1)),
-        "navigation_feed": (navigation.decode, F.lit(1)),
-        "shipment_feed": (shipments.decode, shipments.rows_written()),
-        "tracking_feed": (tracking.decode_messages, F.zeroifnull(F.array_size(entries))),
+    rows_per_message = {
+        "pixel_log": F.lit(1),
+        "navigation_feed": F.lit(1),
+        "shipment_feed": shipments.rows_written(),
+        "tracking_feed": F.zeroifnull(F.array_size(entries)),
     }
 
     def outcomes(feed: str) -> DataFrame:
-        decode, rows = yields[feed]
-        written = F.when(F.isnull(quality.REASON), rows)
-        return decode(feeds[feed]).select(*_origin(feed), written.alias("written"))
+        written = F.when(F.isnull(quality.REASON), rows_per_message[feed])
+        return _DECODERS[feed](feeds[feed]).select(*_origin(feed), written.alias("written"))
 
     received, accepted = F.count("*"), F.count("written")
     return (
@@ -48,6 +57,17 @@ def reconciliation(feeds: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def reject_summary(inputs: Mapping[str, DataFrame]) -> DataFrame:
+    """Per input and reason, how many whole messages, files or lines were rejected, and their share of the input."""
+    reasons = stack(
+        _DECODERS[name](rows).select(F.lit(name).alias("input"), F.col(quality.REASON).alias("reason"))
+        for name, rows in inputs.items()
+    )
+    counts = reasons.groupBy("input", "reason").agg(F.count("*").alias("records"))
+    share = F.col("records") / F.sum("records").over(Window.partitionBy("input"))
+    return counts.withColumn("share", share).where(F.isnotnull("reason"))
+
+
 def _origin(feed: str) -> tuple[Column | str, ...]:
     return F.lit(feed).alias("feed"), "message_id", "publish_time"
 

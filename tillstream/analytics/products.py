@@ -66,6 +66,22 @@ def category_demand(events: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def uncatalogued(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The products that visitors view or add to the cart although no export lists them."""
+    kind = F.col("kind")
+    return (
+        of_kind(events, "view", "cart", having=("product_id",))
+        .groupBy(F.lower("product_id").alias("product_id"))
+        .agg(
+            F.count_if(kind == "view").alias("views"),
+            F.count_if(kind == "cart").alias("carts"),
+            F.min("event_time").alias("first_seen"),
+            F.max("event_time").alias("last_seen"),
+        )
+        .join(catalog.select("product_id"), "product_id", "left_anti")
+    )
+
+
 def families(product_details: DataFrame) -> DataFrame:
     """Each product's family: all products that chains of variant lists connect, named by the least of them."""
     shown = F.array_append(list_entries(null_to_empty(F.col("MULTI_PRODUCT_IDS"))), F.col("PRODUCT_ID"))

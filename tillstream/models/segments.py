@@ -22,7 +22,7 @@ def segment_visitors(events: DataFrame, segments: int = 5, seed: int = 7) -> Dat
     if min(segments, point_count) < 2:
         return users.withColumn("segment", F.lit(0))
     point = F.array(*map(F.log1p, _COUNTED_KINDS))
-    clustering = KMeans(k=segments, weightCol="count", seed=seed, tol=1e-2)
+    clustering = KMeans(k=min(segments, point_count), solver="row", weightCol="count", seed=seed, tol=1e-2)
     centres = clustering.fit(points.withColumn("features", array_to_vector(point))).clusterCenters()
     return users.withColumn("segment", _nearest(point, F.array(*map(F.lit, centres))))
 

@@ -2,10 +2,11 @@
 
 import inspect
 from collections.abc import Callable
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.plans import bookings, clickstream, curation, ingestion, live, predictions, reports
+from tillstream.plans import bookings, clickstream, curation, ingestion, live, predictions, records, reports
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +15,12 @@ def all_plans() -> dict[str, Plan]:
     """The public functions of the plan modules."""
     return {
         name: function
-        for module in (ingestion, clickstream, bookings, curation, live, reports, predictions)
+        for module in (ingestion, clickstream, bookings, records, curation, live, reports, predictions)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def plain_sql(name: str) -> str:
+    """The DuckDB SQL in ``<name>.sql``, which states the same result as a run, independently of Spark."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

@@ -18,6 +18,13 @@ def feed_reconciliation(spark: SparkSession, archive_dir: str) -> DataFrame:
     return feeds.reconciliation({feed: Archive(spark, archive_dir).read(feed) for feed in FEEDS})
 
 
+def feed_reject_summary(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """How many records each job turns away, and why."""
+    archive = Archive(spark, archive_dir)
+    inputs = {table: archive.read(table) for table in (*FEEDS, "tracking_files", "category_lines")}
+    return feeds.reject_summary(inputs | {"manifests": archive.scan("shipment_feed")})
+
+
 def feed_schema_drift(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Every key path and type seen in the two JSON feeds, with when it appeared."""
     return feeds.schema_drift({feed: Archive(spark, archive_dir).read(feed) for feed in ("pixel_log", "navigation_feed")})
@@ -102,6 +109,12 @@ def category_demand(spark: SparkSession, archive_dir: str) -> DataFrame:
     return products.category_demand(entities.events(), entities.catalog_history())
 
 
+def uncatalogued_products(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The products in demand that the category exports have missed."""
+    entities = Entities(spark, archive_dir)
+    return products.uncatalogued(entities.events(), entities.catalog())
+
+
 def product_families(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Products grouped into families by the variant lists on their pages."""
     decoded = pixel.decode(Archive(spark, archive_dir).read("pixel_log"))
@@ -161,6 +174,12 @@ def carrier_delivery_times(spark: SparkSession, archive_dir: str) -> DataFrame:
     return logistics.carrier_delivery_times(entities.register(), entities.scan_reports())
 
 
+def dispatch_delays(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """How long booked shipments wait in the warehouse before the carrier gets them."""
+    entities = Entities(spark, archive_dir)
+    return logistics.dispatch_delays(entities.register(), entities.manifests())
+
+
 def parcel_dwell_times(spark: SparkSession, archive_dir: str) -> DataFrame:
     """How long parcels wait between one tracking status and the next."""
     return logistics.dwell_times(Entities(spark, archive_dir).scan_reports())
