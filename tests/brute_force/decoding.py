@@ -150,7 +150,9 @@ def clickstream_row(text, hosts=("www",)):
 
 
 def _basket(sent, step):
-    products, number, price = sent("order_product_id"), sent("order_products_number"), sent("order_amount_tf_without_sf")
+    products, number, price = sent("order_product_id"), sent("order_products_number"), sent(
+        "order_amount_tf_without_sf"
+    )
     require(number is not None and (products is not None or step == "FirstStep"), "missing_field")
     require(int32(number) is not None, "bad_number")
     require(NUMBER.fullmatch(price or "") and math.isfinite(float(price)), "contract")
@@ -186,7 +188,7 @@ def _decimal_text(value):
     if isinstance(value, Decimal):
         whole, _, decimals = format(value, "f").partition(".")
         return f"{whole}.{decimals.rstrip('0') or 0}"
-    require(type(value) in (int, str) and NUMBER.fullmatch(str(value)), "bad_number")
+    require(type(value) in (int, str) and NUMBER.fullmatch(str(value)) and "e" not in str(value).lower(), "bad_number")
     return format(Decimal(value), "f")
 
 
@@ -234,7 +236,12 @@ def _shipment(booked):
         "consignment": text_of(booked, "Shipment", "CarrierConsignmentNumber"),
         "labels": [(label.get("type"), text_of(label, "Label")) for label in labels.findall("Label")],
         "lines": [
-            (number(line, "LineNumber"), number(line, "PackageNumber"), text_of(line, "EAN"), number(line, "ItemQuantity"))
+            (
+                number(line, "LineNumber"),
+                number(line, "PackageNumber"),
+                text_of(line, "EAN"),
+                number(line, "ItemQuantity"),
+            )
             for line in details.findall("DeliveryDetails")
         ],
     }
@@ -246,7 +253,9 @@ def booking_table_rows(message):
     order = tuple(message[name] for name in names)
     rows = []
     for shipment in message["booked"]:
-        rows.append(("booking_shipments", (message["OrderId"], shipment["id"], shipment["type"], shipment["consignment"])))
+        rows.append(
+            ("booking_shipments", (message["OrderId"], shipment["id"], shipment["type"], shipment["consignment"]))
+        )
         rows += [("booking_labels", (shipment["id"], kind)) for kind, _ in shipment["labels"]]
         rows += [("booking_details", (shipment["id"], *line)) for line in shipment["lines"]]
     return [("booking_orders", order, None not in order[:2] + order[3:])] + [(*row, None not in row[1]) for row in rows]

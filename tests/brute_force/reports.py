@@ -71,7 +71,9 @@ def feed_reconciliation(shop):
     for feed, (decode, rows_written) in feeds.items():
         for day, rows in group(shop.decoded(feed, decode), lambda row: row.publish_time.date()).items():
             written = [rows_written(vars(row)) for row in rows if not row.reason]
-            yield feed, day, len(rows), len(rows) - len(each_once(rows)), len(written), len(rows) - len(written), sum(written)
+            yield feed, day, len(rows), len(rows) - len(
+                each_once(rows)
+            ), len(written), len(rows) - len(written), sum(written)
 
 
 def feed_reject_summary(shop):
@@ -195,7 +197,9 @@ def product_conversion(shop):
     orders = Counter(item for order in shop.orders for item in set(order.products))
     for item in {*views, *carts, *units} - {None}:
         seen, added = len(views[item]), len(carts[item])
-        yield item, seen, len(distinct(views[item], "user_id")), added, orders[item], units[item], added / seen if seen else None
+        yield item, seen, len(
+            distinct(views[item], "user_id")
+        ), added, orders[item], units[item], added / seen if seen else None
 
 
 def listing_rollup(shop):
@@ -229,7 +233,9 @@ def uncatalogued_products(shop):
 
 def product_families(shop):
     views = [row for row in shop.clickstream if row.target == "product_details" and row.PRODUCT_ID]
-    shown = {(row.PRODUCT_ID, item) for row in views for item in [row.PRODUCT_ID, *(row.MULTI_PRODUCT_IDS or "").split("|")]}
+    shown = {
+        (row.PRODUCT_ID, item) for row in views for item in [row.PRODUCT_ID, *(row.MULTI_PRODUCT_IDS or "").split("|")]
+    }
     return [(item, min(family), len(family)) for item, family in components(filter(all, shown)).items()]
 
 
@@ -242,7 +248,9 @@ def product_rank(shop):
 
 
 def approx_similar_products(shop):
-    audiences = {item: distinct(events, "user_id") for item, events in group(shop.events_of("view"), "product_id").items()}
+    audiences = {
+        item: distinct(events, "user_id") for item, events in group(shop.events_of("view"), "product_id").items()
+    }
     for a, b in combinations(sorted(item for item, users in audiences.items() if item and len(users) >= 5), 2):
         both = len(audiences[a] & audiences[b])
         similarity = both / (len(audiences[a]) + len(audiences[b]) - both)
@@ -305,7 +313,11 @@ def search_outcomes(shop):
 def search_corrections(shop):
     counts = Counter(filter(None, map(phrase_of, shop.events)))
     for phrase, searches in counts.items():
-        found = [(-count, other) for other, count in counts.items() if count >= 5 * searches and one_edit_apart(phrase, other)]
+        found = [
+            (-count, other)
+            for other, count in counts.items()
+            if count >= 5 * searches and one_edit_apart(phrase, other)
+        ]
         if found:
             yield phrase, searches, min(found)[1], -min(found)[0]
 
@@ -354,7 +366,9 @@ def stalled_parcels(shop):
         last_activity = max([booking.time, *distinct(scans, "occurred")])
         idle = (REPORT_TIME - last_activity) / HOUR
         if booking.consignment and idle > 72 and not distinct(scans, "code") & {"DLV", "RTS"}:
-            yield *booking.pick("id OrderId consignment CarrierName"), scans[-1].code if scans else None, last_activity, idle
+            yield *booking.pick(
+                "id OrderId consignment CarrierName"
+            ), scans[-1].code if scans else None, last_activity, idle
 
 
 def consignment_reconciliation(shop):

@@ -28,7 +28,9 @@ def group(records, key):
     """Lists of records by a function, a column, or a tuple of several columns."""
     groups = defaultdict(list)
     for record in records:
-        groups[key(record) if callable(key) else record.pick(key) if " " in key else getattr(record, key)].append(record)
+        groups[
+            key(record) if callable(key) else record.pick(key) if " " in key else getattr(record, key)
+        ].append(record)
     return groups
 
 
@@ -140,7 +142,9 @@ class Shop:
             )
             for row in self.navigation
         }
-        return sorted((Record(**dict(zip(names, row))) for row in rows if row[0] and row[1]), key=lambda e: e.event_time)
+        return sorted(
+            (Record(**dict(zip(names, row))) for row in rows if row[0] and row[1]), key=lambda e: e.event_time
+        )
 
     @cached_property
     def bookings(self):

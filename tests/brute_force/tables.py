@@ -225,8 +225,8 @@ def pixel_events(shop):
 
 
 def checkout_orders(shop):
-    names = "order_id event_time user_id site price PRODUCT_NUMBER PRODUCT_IDS PROMO_CODE SHIPPING_METHOD PAYMENT_METHOD"
-    return [order.pick(f"{names} confirmations") for order in shop.orders]
+    names = "order_id event_time user_id site price PRODUCT_NUMBER PRODUCT_IDS PROMO_CODE"
+    return [order.pick(f"{names} SHIPPING_METHOD PAYMENT_METHOD confirmations") for order in shop.orders]
 
 
 def navigation_events(shop):
@@ -319,7 +319,9 @@ def stream_checkout_booking_match(shop):
     bookings = group(each_once(shop.booked_orders), "OrderId")
     for checkout in each_once(row for row in shop.clickstream if row.ORDER_ID):
         time, order = checkout.publish_time, checkout.ORDER_ID
-        for match in [booking for booking in bookings[order] if time <= booking.publish_time <= time + DAY] or [Record()]:
+        for match in [
+            booking for booking in bookings[order] if time <= booking.publish_time <= time + DAY
+        ] or [Record()]:
             yield checkout.message_id, match.message_id, order, time, match.publish_time, match.CarrierName
 
 

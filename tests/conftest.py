@@ -10,6 +10,13 @@ from tillstream.operators import skew
 from tillstream.session import build_session
 from tillstream.tables.folders import Folder
 
+# On a few rows, all the time goes into planning and compiling.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,11 +30,9 @@ def spark(tmp_path_factory):
             # A zone with a half-hour offset that changes on 7 April: no result may depend on it.
             "spark.sql.session.timeZone": "Australia/Adelaide",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
+            **QUICK_START,
         },
     )
     yield session
@@ -54,7 +59,7 @@ def eager_salting(monkeypatch):
 
 @pytest.fixture
 def stop_at(monkeypatch):
-    """``with stop_at(operation, text):`` expects a job to die at its first folder operation on a path with that text."""
+    """``with stop_at(operation, text):`` expects a job to die at that folder operation on a path with that text."""
 
     @contextmanager
     def stopping(operation, text):

@@ -9,11 +9,23 @@ from tests.payloads import START
 MINUTE, HOUR = timedelta(minutes=1), timedelta(hours=1)
 DAYS = (0, 1, 8, 9, 10, 15, 20, 21, 22, 26, 27)
 PRODUCTS = [f"00{number}" for number in range(9)] + ["MK1", "é", "～", "😀"]
-PHRASES = ["lamp"] * 12 + ["rug😀"] * 8 + [" Big\t LAMP ", "big lamp", "lamps", "lmp", "lamb", "lmap", "rug", "rug🙂", " ", ""]
-JOURNEY = ["PLP", "Search", "PDP", "Add to Cart", "Basket, step 1", "Basket, delivery selection", "Basket, payment selection"]
+PHRASES = ["lamp"] * 12 + ["rug😀"] * 8 + [
+    " Big\t LAMP ", "big lamp", "lamps", "lmp", "lamb", "lmap", "rug", "rug🙂", " ", ""
+]
+JOURNEY = [
+    "PLP", "Search", "PDP", "Add to Cart", "Basket, step 1", "Basket, delivery selection", "Basket, payment selection"
+]
 JOURNEY += ["Basket, Checkout"]
 DETOURS = ["PDP"] * 6 + ["Search"] * 5 + ["Add to Cart", "Basket, Checkout", "HP", "Login", "SERP", "Landing", "other"]
-REFERERS = [None, "", "https://Find.example:8/?q=1", "http://www.shop.xa/PPLP/1", "https%3A%2F%2Fa%2Fppdp", "http://a/ppdp?x", "://"]
+REFERERS = [
+    None,
+    "",
+    "https://Find.example:8/?q=1",
+    "http://www.shop.xa/PPLP/1",
+    "https%3A%2F%2Fa%2Fppdp",
+    "http://a/ppdp?x",
+    "://",
+]
 
 
 def write(folder, seed=11):
@@ -33,7 +45,9 @@ def _published(chance, timed_payloads):
     """Messages in no order, with sender retries, redeliveries and damaged copies."""
     sent = list(timed_payloads)
     for time, value in chance.sample(sent, len(sent) // 7):
-        damaged = chance.choice([None, "", "ping", "[]", "<html/>", value[: len(value) // 2], value + value, value + " x"])
+        damaged = chance.choice(
+            [None, "", "ping", "[]", "<html/>", value[: len(value) // 2], value + value, value + " x"]
+        )
         sent.append((time + chance.choice([0, 1, 50]) * HOUR, chance.choice([value, damaged])))
     chance.shuffle(sent)
     rows = [(number, *message) for number, message in enumerate(sent)]
@@ -42,7 +56,9 @@ def _published(chance, timed_payloads):
 
 
 def _some_time(chance):
-    return START + timedelta(days=chance.choice(DAYS), hours=chance.choice([0, 1, 23]), minutes=chance.choice([0, 30, 55]))
+    return START + timedelta(
+        days=chance.choice(DAYS), hours=chance.choice([0, 1, 23]), minutes=chance.choice([0, 30, 55])
+    )
 
 
 def _usually(chance, usual, *odd):
@@ -57,18 +73,23 @@ def _pixel_hits(chance):
     for _ in range(75):
         time = _some_time(chance)
         user = chance.choice(["shared"] * 4 + [f"u{number}" for number in range(14)] + ["", None])
-        host = _usually(chance, chance.choice(["www.shop.xa", "www.shop.co.xb."]), "m.shop.xa", "m.shop.xb", "www", "a.shop.xa")
+        host = _usually(
+            chance, chance.choice(["www.shop.xa", "www.shop.co.xb."]), "m.shop.xa", "m.shop.xb", "www", "a.shop.xa"
+        )
         for template in JOURNEY[chance.choice([0, 0, 2, 3]) : chance.choice([3, 4, 6, 8, 8, 8])]:
             for page in [template, *chance.choices(DETOURS, k=chance.choice([0, 0, 1, 2]))]:
                 time += _usually(chance, chance.choice([0, 0.25, 4]), 9, 30, 30, 30.001) * MINUTE
                 insert_id = _usually(chance, f"e{chance.getrandbits(40)}", None, None, f"reused{chance.randrange(12)}")
                 referer = chance.choice(REFERERS)
-                yield time, payloads.hit(page, _local(chance, time), user, host, insert_id, referer=referer, **_page(chance))
+                yield time, payloads.hit(
+                    page, _local(chance, time), user, host, insert_id, referer=referer, **_page(chance)
+                )
     for second in range(-25, 50):
         time = START + timedelta(days=1, seconds=second * 1.5)
         yield time, payloads.hit("PLP", time, "crawler", page_breadcrumb_id="1")
     yield START, payloads.log_entry("env_template=search&host=www.shop.xa", time="pending")
-    yield START, '{"a": {"b": {"c": {"d": {"e": {"f": [{"g": 1}]}}}}}, "a.b": {}, "k": 1, "k": "-1.5", "\\"2": true, "": null}'
+    deep = '{"b": {"c": {"d": {"e": {"f": [{"g": 1}]}}}}}'
+    yield START, f'{{"a": {deep}, "a.b": {{}}, "k": 1, "k": "-1.5", "\\"2": true, "": null}}'
 
 
 def _page(chance):
@@ -100,7 +121,9 @@ def _navigation_events(chance):
             bought = {"amount": amount, "tx_id": _usually(chance, chance.randrange(110, 150), None, "00120", 10**25)}
             clock = _usually(chance, _local(chance, time), time.replace(year=1971), time.replace(tzinfo=None))
             fields = {
-                "localuid": _usually(chance, browser, "", f"b{chance.randrange(30)}", f"b{chance.randrange(30)}", {"v": 1}),
+                "localuid": _usually(
+                    chance, browser, "", f"b{chance.randrange(30)}", f"b{chance.randrange(30)}", {"v": 1}
+                ),
                 "referer": chance.choice(REFERERS),
                 "type": _usually(chance, "pageview", None, False),
                 "transaction": _usually(chance, chance.choice([None, None, bought]), "none", {}),
@@ -114,7 +137,9 @@ def _consignment(chance):
 
 def _shipment_messages(chance):
     def line():
-        return 1, _usually(chance, 1, " 2 ", "x"), _usually(chance, f"0{chance.randrange(9)}", None, ""), chance.randrange(-1, 4)
+        return 1, _usually(chance, 1, " 2 ", "x"), _usually(
+            chance, f"0{chance.randrange(9)}", None, ""
+        ), chance.randrange(-1, 4)
 
     def shipment():
         return payloads.shipment(
@@ -136,16 +161,21 @@ def _shipment_messages(chance):
         }
         xml = payloads.response([shipment() for _ in range(chance.randrange(4))], stamp, **fields)
         yield time, _usually(chance, xml, xml.replace("Labels>", "Stickers>"), xml.replace("example:", "other:"))
-        kind = chance.choice(["Shipped", "SHIPPED", "packed", ""])
-        yield time, f'{order}|{_consignment(chance)}|{kind}|{stamp}|Left "dépôt"|{_usually(chance, "M1", "", "M1||", "M1|x")}'
+        kind = chance.choice(["Shipped", "SHIPPED", "Held", ""])
+        opening = f'{order}|{_consignment(chance)}|{kind}|{stamp}|Left "dépôt"|'
+        yield time, opening + _usually(chance, "M1", "", "M1||", "M1|x")
 
 
 def _booking(chance):
     def scan():
         time = _some_time(chance).replace(hour=0, minute=0) + chance.choice([0, 24, 48]) * HOUR
-        code = _usually(chance, chance.choice(["BKD", "HUB", "HUB", "HUB", "OFD", "FAI"]), "DLV", "DLV", "DLV", "RTS", None, "")
+        code = _usually(
+            chance, chance.choice(["BKD", "HUB", "HUB", "HUB", "OFD", "FAI"]), "DLV", "DLV", "DLV", "RTS", None, ""
+        )
         occurred = _usually(chance, _local(chance, time).isoformat(), time.date(), None)
-        return payloads.scan(code, occurred, chance.choice(["A", "é", "", None]), chance.choice([None, " a\nb&#13;", "&lt;B&gt;"]))
+        return payloads.scan(
+            code, occurred, chance.choice(["A", "é", "", None]), chance.choice([None, " a\nb&#13;", "&lt;B&gt;"])
+        )
 
     return payloads.booking(_consignment(chance), _usually(chance, [scan() for _ in range(chance.randrange(5))], None))
 
@@ -168,5 +198,8 @@ def _category_lines(chance):
     for export, day in enumerate((0, 9, 9, 15, 21)):
         for number in range(1, 22):
             product = _usually(chance, chance.choice(PRODUCTS), "productId", " MK1 ", "")
-            line = f"{product};{_usually(chance, chance.randrange(3), '')};{chance.choice(['Home/Bed', 'Kids', '', '/x'])};d{number}"
-            yield f"categories-{export}.csv", START + timedelta(days=day), number, _usually(chance, line, "", f"{line};;", f"{line};x")
+            category = _usually(chance, chance.randrange(3), "")
+            line = f"{product};{category};{chance.choice(['Home/Bed', 'Kids', '', '/x'])};d{number}"
+            yield f"categories-{export}.csv", START + timedelta(days=day), number, _usually(
+                chance, line, "", f"{line};;", f"{line};x"
+            )

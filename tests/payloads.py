@@ -15,7 +15,9 @@ MESSAGE_SCHEMA = pa.schema({"message_id": pa.int64(), "publish_time": TIME, "val
 SCHEMAS = {
     **dict.fromkeys(("pixel_log", "navigation_feed", "shipment_feed", "tracking_feed"), MESSAGE_SCHEMA),
     "tracking_files": pa.schema({"file_name": pa.string(), "file_time": TIME, "content": pa.string()}),
-    "category_lines": pa.schema({"file_name": pa.string(), "file_time": TIME, "line_no": pa.int64(), "line": pa.string()}),
+    "category_lines": pa.schema(
+        {"file_name": pa.string(), "file_time": TIME, "line_no": pa.int64(), "line": pa.string()}
+    ),
 }
 
 _file_numbers = count()
@@ -58,7 +60,9 @@ def log_entry(query, time="2024-03-11T10:00:00.123456789Z", agent="Agent/1", ref
     return json.dumps({"httpRequest": request, "receiveTimestamp": time, "insertId": insert_id})
 
 
-def hit(template, time=START, user="u1", host="www.shop.xa", insert_id=None, agent="Agent/1", referer=None, **parameters):
+def hit(
+    template, time=START, user="u1", host="www.shop.xa", insert_id=None, agent="Agent/1", referer=None, **parameters
+):
     sent = {"env_template": template, "host": host, "user_id": user, **parameters}
     query = urlencode({name: value for name, value in sent.items() if value is not None})
     return log_entry(query, time.isoformat(), agent, referer, insert_id)
@@ -70,7 +74,9 @@ def checkout(order_id, products="p1", **details):
 
 
 def navigation(time=START, session="s1", **fields):
-    return json.dumps({"date": time.isoformat(), "url": "https://www.shop.xa/", "sessionId": session, "userAgent": "A"} | fields)
+    return json.dumps(
+        {"date": time.isoformat(), "url": "https://www.shop.xa/", "sessionId": session, "userAgent": "A"} | fields
+    )
 
 
 def element(name, content, **attributes):
@@ -99,7 +105,9 @@ def response(shipments=None, time="2024-03-12T00:30:00.250+01:00", **fields):
 
 
 def scan(code="HUB", time="2024-03-12T08:00:00+01:00", status="Sorted", details=None):
-    content = elements(trackingStatus=status, trackingStatusOccurred=time, trackingFurtherDetails=details, trackingCode=code)
+    content = elements(
+        trackingStatus=status, trackingStatusOccurred=time, trackingFurtherDetails=details, trackingCode=code
+    )
     return element("trackingHistory", content)
 
 

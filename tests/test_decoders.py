@@ -80,6 +80,7 @@ def test_navigation_rules(spark):
         '"transaction": null, "localUid": "ignored"': {"transactionId": None, "localUid": None},
         '"transaction": {"amount": false}': "bad_number",
         '"transaction": {"tx_id": " 1"}': "bad_number",
+        '"transaction": {"tx_id": "12E3"}': "bad_number",
         '"transaction": "{}"': "wrong_type",
         '"transaction": []': "wrong_type",
         '"referer": 5': "wrong_type",
@@ -127,7 +128,9 @@ def test_a_row_without_a_required_value_is_rejected_alone(spark):
 def test_manifest_rules(spark):
     line = "O1| C1|SHIPPED|2024-01-01T00:30:00.250+01:00||E10"
     accepted = {"CARRIER_CONSIGNMENT_NUMBER": " C1", "EVENT_TYPE": "shipped", "EVENT_LABEL": "", "EVENT_CODE": "E10"}
-    cases = {line + "||": accepted, line + "|x": "field_count", "": "field_count", line.replace(".250", ""): "bad_timestamp"}
+    cases = {
+        line + "||": accepted, line + "|x": "field_count", "": "field_count", line.replace(".250", ""): "bad_timestamp"
+    }
     assert_decodes(spark, manifests.decode, cases)
     assert manifests.decode(messages(spark, [None, "<" + line])).isEmpty()
 
@@ -141,11 +144,18 @@ def test_category_lines_are_not_csv(spark, delimiter):
 
 def test_a_booking_without_history_is_rejected_and_its_siblings_stay(spark):
     listed = booking_list(booking("A", None), booking("B", []), booking("C", [scan("", None, " a\n&amp; ")]))
-    decoded = tracking.decode_messages(messages(spark, [listed, f"<parcels>{booking()}</parcels>", booking() * 2, None]))
+    decoded = tracking.decode_messages(
+        messages(spark, [listed, f"<parcels>{booking()}</parcels>", booking() * 2, None])
+    )
     assert_rows(tracking.table_rows(decoded), [("001", "C", " a\n& ", None, None, "")])
     assert_rows(
         tracking.quarantine(decoded).select("message_id", "target", "reason"),
-        [(0, "booking", "incomplete"), (1, "message", "wrong_root"), (2, "message", "malformed"), (3, "message", "malformed")],
+        [
+            (0, "booking", "incomplete"),
+            (1, "message", "wrong_root"),
+            (2, "message", "malformed"),
+            (3, "message", "malformed"),
+        ],
     )
 
 
@@ -162,7 +172,9 @@ def test_long_payloads_are_decoded_whole(spark):
     decoded = tracking.decode_messages(messages(spark, [booking(scans=[*scans, scan("LAST")])]))
     assert tracking.table_rows(decoded).agg(F.count("*"), F.max("trackingCode")).first() == (20_001, "LAST")
     keywords = "é" * 200_000
-    assert pixel.decode(messages(spark, [payloads.hit("Search", search_keywords=keywords)])).first().KEYWORDS == keywords
+    assert pixel.decode(
+        messages(spark, [payloads.hit("Search", search_keywords=keywords)])
+    ).first().KEYWORDS == keywords
 
 
 def test_values_that_do_not_fit_their_type_reject_the_row(spark):

@@ -11,7 +11,12 @@ from tillstream.operators import categories, navigation, pixel, shipments, track
 
 # Every example is a whole batch of payloads, since one Spark job costs as much as thousands of rows.
 in_batches = settings(
-    max_examples=3, deadline=None, database=None, derandomize=True, phases=[Phase.generate], suppress_health_check=HealthCheck
+    max_examples=3,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    phases=[Phase.generate],
+    suppress_health_check=HealthCheck,
 )
 
 
@@ -29,7 +34,9 @@ def outcome(decode, payload):
 def damaged(payload, *insertions):
     """The payload cut off at every position, and with something inserted at every position."""
     cuts = range(len(payload) + 1)
-    return [payload[:cut] for cut in cuts] + [payload[:cut] + extra + payload[cut:] for cut in cuts for extra in insertions]
+    return [payload[:cut] for cut in cuts] + [
+        payload[:cut] + extra + payload[cut:] for cut in cuts for extra in insertions
+    ]
 
 
 def assert_same_reasons(spark, decode, brute_force, values):
@@ -70,5 +77,7 @@ def test_damaged_xml(spark):
 def test_damaged_export_files(spark):
     files = damaged(booking_list(booking("A"), "<booking/>", "<!-- </booking> -->", booking("B")), "&", "</x>", "<!--")
     decoded = tracking.decode_exports(messages(spark, files).withColumnRenamed("value", "content"))
-    expected = [(number, found[1]) for number, file in enumerate(files) for found in decoding.tracking_file(file)["bookings"]]
+    expected = [
+        (number, found[1]) for number, file in enumerate(files) for found in decoding.tracking_file(file)["bookings"]
+    ]
     assert_rows(tracking.bookings(decoded).select("message_id", "booking.consignmentNumber"), expected)

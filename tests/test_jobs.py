@@ -81,7 +81,9 @@ def test_a_stopped_or_repeated_replay_recovers_each_reject_once(spark, tmp_path,
     for _ in range(2):
         upkeep.replay_pixel_rejects(destination, rules)
         assert_rows(destination.tables["search"].read().select("PLATFORM"), zip(["Web", "Mobile", "Mobile"]))
-        assert_rows(destination.quarantine.read().select("reason", "payload"), [("contract", log[3]), ("malformed", None)])
+        assert_rows(
+            destination.quarantine.read().select("reason", "payload"), [("contract", log[3]), ("malformed", None)]
+        )
 
 
 def test_a_reload_touches_only_its_day_and_can_be_repeated(spark, shop, tmp_path):
@@ -99,7 +101,9 @@ def test_a_reload_touches_only_its_day_and_can_be_repeated(spark, shop, tmp_path
 def fragmented(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "text STRING", by_day=True)
     for number in range(5):
-        table.append(spark.range(500).select(F.lit(START.date()).alias("day"), F.expr("uuid() AS text")), f"load-{number}")
+        table.append(
+            spark.range(500).select(F.lit(START.date()).alias("day"), F.expr("uuid() AS text")), f"load-{number}"
+        )
     return table
 
 
@@ -122,9 +126,9 @@ def test_compaction_leaves_the_files_alone_if_rows_would_change(fragmented, monk
 
 def test_file_loads_append_unless_their_name_repeats(spark, tmp_path):
     (tmp_path / "export.csv").write_bytes(b"p1,c1,Home/Bed,d1\r\np2,c1\r\n")
-    command = f"load-categories --input {tmp_path}/export.csv --table {tmp_path}/t --quarantine {tmp_path}/q --delimiter ,"
+    command = f"load-categories --input {tmp_path}/export.csv --table {tmp_path}/t --quarantine {tmp_path}/q"
     for naming in ("", "", "--load monday", "--load monday"):
-        cli.main(f"{command} {naming}".split(), spark)
+        cli.main(f"{command} --delimiter , {naming}".split(), spark)
     assert_rows(spark.read.parquet(f"{tmp_path}/t").drop("load"), [("p1", "c1", "Home/Bed", "d1")] * 3)
     assert_rows(spark.read.parquet(f"{tmp_path}/q").select("reason", "payload"), [("field_count", "p2,c1")] * 3)
 

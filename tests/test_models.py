@@ -59,10 +59,14 @@ def test_propensity_scores_exactly_the_undecided_new_sessions(spark, shop):
 def test_a_propensity_score_does_not_see_the_rest_of_its_session(shop, odd_events):
     new_sessions = [events for events in shop.sessions if events[0].event_time >= CUTOFF]
     session = next(s for s in new_sessions if count_kind(s, "checkout") and not count_kind(s[:3], "checkout"))
-    unseen = [event.message_id for events in new_sessions if events[0].user_id != session[0].user_id for event in events]
+    unseen = [
+        event.message_id for events in new_sessions if events[0].user_id != session[0].user_id for event in events
+    ]
     unseen += [event.message_id for event in session[3:]]
     scores = [
-        {row[:2]: row[3] for row in rows_of(propensity.score_sessions(known, CUTOFF))}[session[0].pick("user_id event_time")]
+        {
+            row[:2]: row[3] for row in rows_of(propensity.score_sessions(known, CUTOFF))
+        }[session[0].pick("user_id event_time")]
         for known in (odd_events, odd_events.where(~F.col("message_id").isin(unseen)))
     ]
     assert scores[0] == pytest.approx(scores[1], abs=1e-6)
@@ -76,8 +80,12 @@ def test_recommendations_beat_the_best_sellers(events):
     )
     users = Counter(item for items in known.values() for item in items)
     best_sellers = sorted(users, key=lambda item: (-users[item], item))
-    baseline = {user: list(islice((item for item in best_sellers if item not in own), 10)) for user, own in known.items()}
-    offered = dict(recommendations.recommend(events, CUTOFF).groupBy("user_id").agg(F.collect_set("product_id")).collect())
+    baseline = {
+        user: list(islice((item for item in best_sellers if item not in own), 10)) for user, own in known.items()
+    }
+    offered = dict(
+        recommendations.recommend(events, CUTOFF).groupBy("user_id").agg(F.collect_set("product_id")).collect()
+    )
     assert {user: len(items) for user, items in offered.items()} == dict.fromkeys(known, 10)
 
     def hits(lists):
@@ -109,7 +117,9 @@ def test_segments_explain_over_half_of_the_variance(events):
 def test_every_user_gets_a_segment(spark, shop):
     kinds = ("list", "view", "search", "cart", "checkout")
     expected = [(user, *(count_kind(events, kind) for kind in kinds)) for user, events in shop.user_events.items()]
-    assert_rows(predictions.visitor_segments(spark, shop.path).where("segment BETWEEN 0 AND 4").drop("segment"), expected)
+    assert_rows(
+        predictions.visitor_segments(spark, shop.path).where("segment BETWEEN 0 AND 4").drop("segment"), expected
+    )
 
 
 def test_delivery_predictions_beat_the_median(sample):
@@ -123,7 +133,9 @@ def test_delivery_predictions_beat_the_median(sample):
 @pytest.mark.parametrize("cutoff", [CUTOFF, BEFORE_EVERYTHING])
 def test_every_new_shipment_gets_a_prediction(spark, shop, cutoff):
     predicted = predictions.delivery_time_model(spark, shop.path, cutoff).where("predicted_hours BETWEEN 0 AND 1e4")
-    assert_rows(predicted.drop("predicted_hours"), [item.pick("id hours") for item in shop.deliveries if item.time >= cutoff])
+    assert_rows(
+        predicted.drop("predicted_hours"), [item.pick("id hours") for item in shop.deliveries if item.time >= cutoff]
+    )
 
 
 def test_the_forecast_beats_each_sites_mean(events):
@@ -137,7 +149,9 @@ def test_the_forecast_covers_every_hour_of_every_site(spark, shop):
     actual = Counter((event.site, (event.event_time - CUTOFF) // HOUR) for event in shop.events)
     sites = {site for site, hour in actual if -504 <= hour < 0}
     expected = [(site, CUTOFF + hour * HOUR, actual[site, hour]) for site in sites for hour in range(168)]
-    assert_rows(predictions.traffic_forecast(spark, shop.path).where("forecast BETWEEN 0 AND 1e4").drop("forecast"), expected)
+    assert_rows(
+        predictions.traffic_forecast(spark, shop.path).where("forecast BETWEEN 0 AND 1e4").drop("forecast"), expected
+    )
 
 
 def test_models_cope_with_nothing_to_learn_from(odd_events):
@@ -145,4 +159,6 @@ def test_models_cope_with_nothing_to_learn_from(odd_events):
     assert recommendations.recommend(odd_events, BEFORE_EVERYTHING).isEmpty()
     assert forecast.forecast_week(odd_events, BEFORE_EVERYTHING).isEmpty()
     assert segments.segment_visitors(odd_events.limit(0)).isEmpty()
-    assert segments.segment_visitors(odd_events.where("user_id IN ('shared', 'crawler')")).select("segment").distinct().count() == 2
+    assert segments.segment_visitors(
+        odd_events.where("user_id IN ('shared', 'crawler')")
+    ).select("segment").distinct().count() == 2

@@ -27,7 +27,10 @@ def test_salted_join_equals_a_plain_join_also_beyond_the_salted_keys(spark, monk
     keys = ["hot"] * 40 + [None] * 20 + ["warm"] * 10 + ["cold", "unknown"]
     facts = frame(spark, list(enumerate(keys)), "id BIGINT, key STRING")
     lookup = frame(spark, [("hot", 1), ("hot", 2), ("warm", 3), ("cold", 4), (None, 5)], "key STRING, found BIGINT")
-    assert_rows(skew.salted_join(facts, lookup, "key", how), facts.join(lookup, "key", how).select("id", "key", "found").collect())
+    assert_rows(
+        skew.salted_join(facts, lookup, "key", how),
+        facts.join(lookup, "key", how).select("id", "key", "found").collect(),
+    )
 
 
 def test_components_of_a_long_chain_and_a_hub(spark, chance):
@@ -40,7 +43,9 @@ def test_components_of_a_long_chain_and_a_hub(spark, chance):
 @pytest.mark.usefixtures("eager_salting")
 def test_page_rank_with_a_hub_dead_ends_and_a_lone_node(spark):
     weights = {(0, leaf): leaf for leaf in range(1, 9)} | {(1, 0): 1, (2, 3): 2, (3, 2): 1}
-    edges = frame(spark, [(*edge, weight) for edge, weight in weights.items()], "source BIGINT, target BIGINT, weight BIGINT")
+    edges = frame(
+        spark, [(*edge, weight) for edge, weight in weights.items()], "source BIGINT, target BIGINT, weight BIGINT"
+    )
     scores = graph.page_rank(spark.range(10).toDF("node"), edges, iterations=6)
     assert_rows(scores, reports.page_rank(range(10), weights, iterations=6).items())
 
@@ -56,8 +61,14 @@ def test_one_huge_basket_is_not_paired_with_itself(spark, chance):
 @pytest.mark.parametrize("threshold", [0.3, 0.5])
 def test_similar_sets_are_all_found(spark, chance, threshold):
     sets = [{0, *chance.choices(range(30), [1 / n for n in range(1, 31)], k=chance.randrange(25))} for _ in range(80)]
-    members = frame(spark, [(name, item) for name, items in enumerate(sets) for item in items], "set BIGINT, element BIGINT")
-    pairs = [(i, j, len(a & b) / len(a | b)) for (i, a), (j, b) in combinations(enumerate(sets), 2) if min(len(a), len(b)) >= 3]
+    members = frame(
+        spark, [(name, item) for name, items in enumerate(sets) for item in items], "set BIGINT, element BIGINT"
+    )
+    pairs = [
+        (i, j, len(a & b) / len(a | b))
+        for (i, a), (j, b) in combinations(enumerate(sets), 2)
+        if min(len(a), len(b)) >= 3
+    ]
     found = similarity.similar_sets(members, threshold, min_size=3)
     found = found.select(F.least("set_a", "set_b"), F.greatest("set_a", "set_b"), "similarity")
     assert_rows(found, [pair for pair in pairs if pair[2] >= threshold])
@@ -67,14 +78,26 @@ def test_texts_share_an_edit_key_exactly_if_one_edit_apart(spark):
     texts = ["".join(letters) for size in range(5) for letters in product("a😀\n", repeat=size)]
     texts += ["ab" * 3000, "ab" * 1500 + "b" + "ab" * 1500, "ba" * 3000]
     keys = similarity.one_edit_keys(frame(spark, list(enumerate(texts)), "id BIGINT, text STRING"), "id", "text")
-    pairs = keys.join(keys.withColumnRenamed("id", "other"), "edit_key").where("id < other").select("id", "other").distinct()
+    pairs = (
+        keys.join(keys.withColumnRenamed("id", "other"), "edit_key")
+        .where("id < other")
+        .select("id", "other")
+        .distinct()
+    )
     assert_rows(pairs, [(i, j) for (i, a), (j, b) in combinations(enumerate(texts), 2) if reports.one_edit_apart(a, b)])
 
 
 def test_exact_percentiles(spark, chance):
-    groups = {size: sorted(chance.choice([0.0, 5.0001, chance.uniform(-9, 9)]) for _ in range(size)) for size in (1, 2, 10, 301)}
-    rows = frame(spark, [(key, value) for key, values in groups.items() for value in [*values, None]], "key BIGINT, x DOUBLE")
-    expected = [(size, *(values[math.ceil(size * p / 100) - 1] for p in (10, 50, 90))) for size, values in groups.items()]
+    groups = {
+        size: sorted(chance.choice([0.0, 5.0001, chance.uniform(-9, 9)]) for _ in range(size))
+        for size in (1, 2, 10, 301)
+    }
+    rows = frame(
+        spark, [(key, value) for key, values in groups.items() for value in [*values, None]], "key BIGINT, x DOUBLE"
+    )
+    expected = [
+        (size, *(values[math.ceil(size * p / 100) - 1] for p in (10, 50, 90))) for size, values in groups.items()
+    ]
     assert_rows(quantiles.exact_percentiles(rows, ["key"], "x", {"low": 10, "middle": 50, "high": 90}), expected)
 
 
@@ -87,11 +110,15 @@ def test_numbering_runs_on_across_partitions(spark):
 @pytest.fixture
 def timed_rows(chance):
     seconds = [chance.choice([590, 1200, 9000]) + 10 * chance.randrange(-8, 8) for _ in range(150)]
-    return sorted((chance.choice("ab"), START + timedelta(seconds=second), number) for number, second in enumerate(seconds))
+    return sorted(
+        (chance.choice("ab"), START + timedelta(seconds=second), number) for number, second in enumerate(seconds)
+    )
 
 
 def test_next_row_is_found_across_slices(spark, timed_rows):
-    linked = sequences.with_next(frame(spark, timed_rows, "key STRING, time TIMESTAMP, id BIGINT"), ["key"], ["time", "id"], ["id"])
+    linked = sequences.with_next(
+        frame(spark, timed_rows, "key STRING, time TIMESTAMP, id BIGINT"), ["key"], ["time", "id"], ["id"]
+    )
     expected = [(row[2], after[2] if after[0] == row[0] else None) for row, after in pairwise([*timed_rows, "end"])]
     assert_rows(linked.select("id", "next.id"), expected)
 

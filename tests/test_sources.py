@@ -51,7 +51,11 @@ def test_split_and_whole_files_give_the_same_bookings(small_splits, tmp_path, la
         (tmp_path / name).write_bytes(content.encode())
     decoded = exports.read_booking_exports(small_splits, str(tmp_path), large_file_bytes)
     decoded = decoded.selectExpr("substring_index(file_name, '/', -1) AS name", "bookings", "reject_reason").cache()
-    expected = [(name, found[1]) for name, text in (sound | broken).items() for found in decoding.tracking_file(text)["bookings"]]
+    expected = [
+        (name, found[1])
+        for name, text in (sound | broken).items()
+        for found in decoding.tracking_file(text)["bookings"]
+    ]
     assert_rows(tracking.bookings(decoded).select("name", "booking.consignmentNumber"), expected)
     assert_rows(quality.rejected(decoded).select("name"), zip(broken))
 

@@ -38,7 +38,9 @@ def test_a_table_refuses_what_its_schema_forbids(spark, tmp_path):
     assert table.read().isEmpty()
 
 
-@pytest.mark.parametrize(("operation", "text"), [("make", "ready"), ("move", "load=two"), ("move", "/new/"), ("make", "_loads")])
+@pytest.mark.parametrize(
+    ("operation", "text"), [("make", "ready"), ("move", "load=two"), ("move", "/new/"), ("make", "_loads")]
+)
 def test_a_stopped_rewrite_is_finished_by_the_next_and_spares_new_loads(spark, tmp_path, stop_at, operation, text):
     table = AppendTable(spark, str(tmp_path), SCHEMA, by_day=True)
     table.append(daily(spark, (MONDAY, "a", 1), (TUESDAY, "b", 2)), "one")
@@ -58,7 +60,9 @@ def test_a_stopped_rewrite_is_finished_by_the_next_and_spares_new_loads(spark, t
 
 
 def test_merging_counts_each_load_once_and_keeps_few_parts(spark, tmp_path, stop_at):
-    table = MergeTable(spark, str(tmp_path), SCHEMA, lambda rows: rows.groupBy("key").agg(F.sum("amount").alias("amount")))
+    table = MergeTable(
+        spark, str(tmp_path), SCHEMA, lambda rows: rows.groupBy("key").agg(F.sum("amount").alias("amount"))
+    )
     rows = frame(spark, [("a", 1), ("a", 1), (None, 5)], SCHEMA)
     with stop_at("make", "_loads"):
         table.merge(rows, "load-0")

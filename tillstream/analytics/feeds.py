@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions import json_text
+from tillstream.functions.arrays import last_of_each_key
 from tillstream.functions.text import empty_to_null, null_to_empty, translate_value
 from tillstream.functions.times import HOUR, SECOND, elapsed, parse_rfc3339, slice_start, time_slice, utc_day
 from tillstream.operators import categories, manifests, navigation, pixel, quality, shipments, tracking
@@ -84,19 +85,19 @@ def schema_drift(feeds: Mapping[str, DataFrame]) -> DataFrame:
     value = F.col("value")
     shape = once(F.when(json_text.is_object(value), json_text.skeleton(value))).alias("shape")
     objects = stack(messages.select(*_origin(feed), shape) for feed, messages in feeds.items())
-    shapes = objects.where(F.isnotnull("shape")).distinct().groupBy("feed", "shape").agg(
-        F.count("*").alias("messages"), F.min("publish_time").alias("first_seen"), F.max("publish_time").alias("last_seen")
-    )
-    nodes = shapes.withColumns({"content": F.col("shape"), "shape": F.sha2("shape", 256), "path": F.lit(None).cast("string")})
+    seen = objects.where(F.isnotnull("shape")).distinct()
+    seen = seen.selectExpr("feed", "shape", "1 AS messages", "publish_time AS first_seen", "publish_time AS last_seen")
+    totals = [
+        F.sum("messages").alias("messages"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    ]
+    roots = seen.groupBy("feed", "shape").agg(*totals)
+    roots = roots.withColumns({"content": F.col("shape"), "shape": F.sha2("shape", 256), "path": F.lit(None)})
     json_type = F.coalesce(translate_value(F.left("content", F.lit(1)), _JSON_TYPES), F.lit("null"))
-    return (
-        _all_members(materialise(nodes))
-        .withColumn("json_type", json_type)
-        .drop("content")
-        .distinct()
-        .groupBy("feed", "path", "json_type")
-        .agg(F.sum("messages").alias("messages"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
-    )
+    members = _all_members(materialise(roots)).withColumn("json_type", json_type).drop("content")
+    # A key with a dot in it can give one message the same path twice.
+    return members.distinct().groupBy("feed", "path", "json_type").agg(*totals)
 
 
 def _all_members(nodes: DataFrame) -> DataFrame:
@@ -107,17 +108,17 @@ def _all_members(nodes: DataFrame) -> DataFrame:
             nodes = _members(nodes)
             levels.append(nodes)
         if nodes.isEmpty():
-            return stack(levels)
+            return stack(levels[:-1])
         nodes = materialise(nodes)
 
 
 def _members(nodes: DataFrame) -> DataFrame:
-    # Reversed, so that looking a repeated key up finds its last value.
-    entries = F.reverse(F.map_entries(F.from_json("content", "MAP<STRING, STRING>")))
-    keyed = nodes.where(F.col("content").startswith("{")).withColumn("entries", once(entries))
-    keyed = keyed.withColumn("key", F.explode(F.array_distinct("entries.key")))
-    content = F.expr("element_at(entries.value, CAST(array_position(entries.key, key) AS INT))")
-    return keyed.withColumns({"path": F.concat_ws(".", "path", "key"), "content": content}).drop("entries", "key")
+    entries = last_of_each_key(F.map_entries(F.from_json("content", "MAP<STRING, STRING>")))
+    members = nodes.where(F.col("content").startswith("{")).select("*", F.inline(entries))
+    return (
+        members.withColumns({"path": F.concat_ws(".", "path", "key"), "content": F.col("value")})
+        .drop("key", "value")
+    )
 
 
 def volume_alerts(feeds: Mapping[str, DataFrame], factor: int = 3, margin: int = 10) -> DataFrame:
@@ -138,7 +139,13 @@ def volume_alerts(feeds: Mapping[str, DataFrame], factor: int = 3, margin: int =
         .withColumn("earlier", F.sort_array(F.collect_list(messages).over(days_before)))
         .where(F.array_size("earlier") == _BASELINE_DAYS)
         .withColumn("baseline", F.get("earlier", _BASELINE_DAYS // 2))
-        .select("feed", slice_start(F.col("hour"), HOUR).alias("hour_start"), messages, baseline, alert.otherwise("none").alias("alert"))
+        .select(
+            "feed",
+            slice_start(F.col("hour"), HOUR).alias("hour_start"),
+            messages,
+            baseline,
+            alert.otherwise("none").alias("alert"),
+        )
     )
 
 

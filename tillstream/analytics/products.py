@@ -7,7 +7,6 @@ from tillstream.curated import orders, sessions
 from tillstream.curated.events import EVENT_ORDER, of_kind
 from tillstream.functions.text import list_entries, null_to_empty
 from tillstream.functions.times import utc_day
-from tillstream.operators.frames import stack
 from tillstream.operators.graph import connected_components, page_rank
 from tillstream.operators.sequences import with_next
 from tillstream.operators.similarity import similar_sets
@@ -20,7 +19,10 @@ def conversion(events: DataFrame) -> DataFrame:
     kind, views = F.col("kind"), F.col("views")
     relevant = of_kind(events, "view", "cart", "checkout")
     relevant = materialise(relevant.select(*EVENT_ORDER, kind, "user_id", "product_id", "order_id", "product_ids"))
-    units = orders.first_confirmations(relevant).select("order_id", F.explode(list_entries(F.col("product_ids"))).alias("product_id"))
+    units = (
+        orders.first_confirmations(relevant)
+        .select("order_id", F.explode(list_entries(F.col("product_ids"))).alias("product_id"))
+    )
     sold = units.groupBy("product_id").agg(F.count_distinct("order_id").alias("orders"), F.count("*").alias("units"))
     browsed = (
         of_kind(relevant, "view", "cart", having=("product_id",))
@@ -85,7 +87,10 @@ def uncatalogued(events: DataFrame, catalog: DataFrame) -> DataFrame:
 def families(product_details: DataFrame) -> DataFrame:
     """Each product's family: all products that chains of variant lists connect, named by the least of them."""
     shown = F.array_append(list_entries(null_to_empty(F.col("MULTI_PRODUCT_IDS"))), F.col("PRODUCT_ID"))
-    links = product_details.where(F.col("PRODUCT_ID") != "").select(F.col("PRODUCT_ID").alias("source"), F.explode(shown).alias("target"))
+    links = (
+        product_details.where(F.col("PRODUCT_ID") != "")
+        .select(F.col("PRODUCT_ID").alias("source"), F.explode(shown).alias("target"))
+    )
     links, count = materialise_counted(links.distinct())
     products = links.select(F.col("target").alias("node"), F.col("target").alias("component"))
     members = products.unionByName(connected_components(links)).groupBy(F.col("node").alias("product_id"))

@@ -22,7 +22,9 @@ def revenue_cube(orders: DataFrame) -> DataFrame:
     """
     dimensions = ("day", *_CHOICES)
     finest = orders.groupBy(
-        "site", utc_day(F.col("order_time")).alias("day"), *(null_to_empty(F.col(name)).alias(name) for name in _CHOICES)
+        "site",
+        utc_day(F.col("order_time")).alias("day"),
+        *(null_to_empty(F.col(name)).alias(name) for name in _CHOICES),
     ).agg(F.count("*").alias("orders"), F.sum("product_number").alias("units"), F.sum("price").alias("revenue"))
     subsets = [("site", *subset) for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size)]
     return (
@@ -35,7 +37,9 @@ def revenue_cube(orders: DataFrame) -> DataFrame:
 def bought_together(orders: DataFrame, min_orders: int = 2) -> DataFrame:
     """Association rules from one or two products to a third, with their confidence and lift."""
     products = F.array_distinct(list_entries(F.col("product_ids")))
-    baskets = materialise(orders.select(F.col("order_id").alias("basket"), products.alias("items")).where(F.array_size("items") > 0))
+    baskets = materialise(
+        orders.select(F.col("order_id").alias("basket"), products.alias("items")).where(F.array_size("items") > 0)
+    )
     itemsets, count = materialise_counted(frequent_itemsets(baskets, min_orders, max_size=3))
     rules = itemsets.where(F.array_size("items") > 1).withColumn("consequent", F.explode("items"))
     antecedent = F.array_join(F.array_remove("items", F.col("consequent")), "|")

@@ -42,7 +42,9 @@ def outcomes(events: DataFrame) -> DataFrame:
     )
     following = F.coalesce("next_in_slice", "after_slice")
     return (
-        sliced.withColumn("next_in_slice", F.lead(kind).over(Window.partitionBy("user_id", "slice").orderBy(*EVENT_ORDER)))
+        sliced.withColumn(
+            "next_in_slice", F.lead(kind).over(Window.partitionBy("user_id", "slice").orderBy(*EVENT_ORDER))
+        )
         .where(F.isnotnull("phrase"))
         .join(slices, ["user_id", "slice"])
         .groupBy("phrase")
@@ -65,7 +67,9 @@ def corrections(events: DataFrame, min_ratio: float = 5) -> DataFrame:
     if min_ratio <= 1:
         raise ValueError("a suggestion must be more common than the phrase")
     counts = _searches(events).groupBy("phrase").agg(F.count("*").alias("searches"))
-    phrases = materialise(counts.orderBy(F.desc("searches"), "phrase").withColumn("place", F.monotonically_increasing_id()))
+    phrases = materialise(
+        counts.orderBy(F.desc("searches"), "phrase").withColumn("place", F.monotonically_increasing_id())
+    )
     best = F.min(F.struct("place", "searches")).over(Window.partitionBy("edit_key"))
     chosen = (
         one_edit_keys(phrases, "place", "phrase")

@@ -31,7 +31,9 @@ def checkout_funnel(events: DataFrame) -> DataFrame:
     """
     stages = range(1, len(FUNNEL) + 1)
     stage, needs = F.col("stage"), F.col("needs")
-    sliced = sessions.sliced_events(events, "site", translate_value(F.col("kind"), dict(zip(FUNNEL, stages))).alias("stage"))
+    sliced = sessions.sliced_events(
+        events, "site", translate_value(F.col("kind"), dict(zip(FUNNEL, stages))).alias("stage")
+    )
     sliced = sliced.withColumn("needs", stage - 1)
     earlier = Window.partitionBy("user_id", "slice").orderBy(*EVENT_ORDER).rowsBetween(Window.unboundedPreceding, -1)
     for number in stages[1:]:
@@ -44,7 +46,10 @@ def checkout_funnel(events: DataFrame) -> DataFrame:
     )
 
     def advance(progress: Column, next_slice: Column) -> Column:
-        return F.greatest(progress, F.array_max(F.transform(next_slice["needs"], lambda need, index: F.when(need <= progress, index + 1))))
+        return F.greatest(
+            progress,
+            F.array_max(F.transform(next_slice["needs"], lambda need, index: F.when(need <= progress, index + 1))),
+        )
 
     in_time_order = F.sort_array(F.collect_list(F.struct("slice", "needs")))
     return (
@@ -116,9 +121,16 @@ def identities(navigation: DataFrame) -> DataFrame:
     groups = (
         stack([linked, components])
         .groupBy("component")
-        .agg(F.min("session_id").alias("identity"), F.count("session_id").alias("sessions"), (F.count("node") + 1).alias("browser_ids"))
+        .agg(
+            F.min("session_id").alias("identity"),
+            F.count("session_id").alias("sessions"),
+            (F.count("node") + 1).alias("browser_ids"),
+        )
+    )
+    alone = (
+        anchors.where("ids = 0")
+        .selectExpr("session_id", "session_id AS identity", "1L AS sessions", "0L AS browser_ids")
     )
-    alone = anchors.where("ids = 0").selectExpr("session_id", "session_id AS identity", "1L AS sessions", "0L AS browser_ids")
     return salted_join(linked, groups, "component", "inner", count).drop("component").unionByName(alone)
 
 
@@ -139,6 +151,10 @@ def unique_visitors(sketches: DataFrame) -> DataFrame:
     return (
         sketches.select("*", F.explode(periods).alias("grain", "period"))
         .groupBy("site", "grain", "period")
-        .agg(F.coalesce("period", F.min(day)).alias("period_start"), F.sum("events").alias("events"), estimate.alias("visitors"))
+        .agg(
+            F.coalesce("period", F.min(day)).alias("period_start"),
+            F.sum("events").alias("events"),
+            estimate.alias("visitors"),
+        )
         .drop("period")
     )

@@ -15,16 +15,16 @@ HISTORY_SCHEMA = (
 
 def listings(lines: DataFrame) -> DataFrame:
     """The export lines that put a product in a category, with the product id as the pixel sends it."""
-    rows = quality.accepted(categories.decode(lines)).select(
-        F.lower(F.trim("productId")).alias("product_id"),
-        F.col("categoryId").alias("category_id"),
+    rows = quality.accepted(categories.decode(lines)).selectExpr(
+        "lower(trim(productId)) AS product_id",
+        "categoryId AS category_id",
         "arbo",
-        F.col("docId").alias("doc_id"),
-        F.col("file_time").alias("updated_at"),
+        "docId AS doc_id",
+        "file_time AS updated_at",
         "file_name",
         "line_no",
     )
-    return rows.where(~F.col("product_id").isin("", "productid") & (F.col("category_id") != ""))
+    return rows.where("product_id NOT IN ('', 'productid') AND category_id != ''")
 
 
 def current(listed: DataFrame) -> DataFrame:

@@ -11,7 +11,9 @@ SCHEMA = (
     "product_ids STRING, promo_code STRING, shipping_method STRING, payment_method STRING, confirmations BIGINT"
 )
 
-_DETAILS = ("user_id", "site", "price", "product_number", "product_ids", "promo_code", "shipping_method", "payment_method")
+_DETAILS = (
+    "user_id", "site", "price", "product_number", "product_ids", "promo_code", "shipping_method", "payment_method"
+)
 
 
 def confirmations(events: DataFrame) -> DataFrame:

@@ -31,19 +31,22 @@ def checked_entries(decoded: DataFrame) -> DataFrame:
         (null_to_empty(F.col("trackingCode")) == "", "missing_field"),
         (F.isnull("occurred"), "bad_timestamp"),
     )
-    return rows.withColumn("occurred", once(parse_rfc3339(F.col("trackingStatusOccurred")))).withColumn(quality.REASON, reason)
+    return (
+        rows.withColumn("occurred", once(parse_rfc3339(F.col("trackingStatusOccurred"))))
+        .withColumn(quality.REASON, reason)
+    )
 
 
 def reports(entries: DataFrame) -> DataFrame:
     """The usable entries as scan rows, repeats included."""
-    return quality.accepted(entries).select(
-        F.col("consignmentNumber").alias("consignment"),
+    return quality.accepted(entries).selectExpr(
+        "consignmentNumber AS consignment",
         "occurred",
-        F.col("trackingCode").alias("code"),
-        F.col("trackingStatus").alias("status"),
-        F.col("trackingFurtherDetails").alias("details"),
-        F.col("reported").alias("first_reported"),
-        F.col("reported").alias("last_reported"),
+        "trackingCode AS code",
+        "trackingStatus AS status",
+        "trackingFurtherDetails AS details",
+        "reported AS first_reported",
+        "reported AS last_reported",
     )
 
 
@@ -62,7 +65,10 @@ def distinct_scans(reported: DataFrame) -> DataFrame:
 def as_statuses(reported: DataFrame) -> DataFrame:
     """Each report as the status that it alone would give its parcel."""
     delivered_at = F.when(F.col("code") == DELIVERED, F.col("occurred"))
-    return reported.withColumns({"first_scan": F.col("occurred"), "delivered_at": delivered_at}).drop("details", "first_reported")
+    return (
+        reported.withColumns({"first_scan": F.col("occurred"), "delivered_at": delivered_at})
+        .drop("details", "first_reported")
+    )
 
 
 def latest_statuses(statuses: DataFrame) -> DataFrame:

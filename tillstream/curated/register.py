@@ -16,16 +16,16 @@ BOOKING_ORDER = ("booked_at", "message_id", "position")
 
 def bookings(decoded: DataFrame, *extra: str) -> DataFrame:
     """One row per booked shipment of the decoded responses; ``extra`` may ask for its ``lines``."""
-    return quality.accepted(shipments.checked_rows(decoded, "booking_shipments")).select(
-        F.col("ShipmentId").alias("shipment_id"),
-        F.col("OrderId").alias("order_id"),
-        F.col("Type").alias("type"),
-        F.col("CarrierConsignmentNumber").alias("consignment"),
+    return quality.accepted(shipments.checked_rows(decoded, "booking_shipments")).selectExpr(
+        "ShipmentId AS shipment_id",
+        "OrderId AS order_id",
+        "Type AS type",
+        "CarrierConsignmentNumber AS consignment",
         "booked_at",
-        F.col("CustomerId").alias("customer_id"),
-        F.col("CarrierName").alias("carrier"),
-        F.col("CarrierServiceName").alias("service"),
-        F.col("SortingFilter").alias("zone"),
+        "CustomerId AS customer_id",
+        "CarrierName AS carrier",
+        "CarrierServiceName AS service",
+        "SortingFilter AS zone",
         "message_id",
         "position",
         *extra,

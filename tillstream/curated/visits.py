@@ -50,5 +50,7 @@ def join_pieces(pieces: DataFrame) -> DataFrame:
     return (
         chain_spans(spans, ["session_id"], SESSION_GAP, "visit_start")
         .groupBy("session_id", "visit_start")
-        .agg(F.max("span_end").alias("visit_end"), F.sum("events").alias("events"), F.sum("purchases").alias("purchases"))
+        .agg(
+            F.max("span_end").alias("visit_end"), F.sum("events").alias("events"), F.sum("purchases").alias("purchases")
+        )
     )

@@ -34,7 +34,7 @@ def plain_decimal(text: Column) -> Column:
     whole, fraction, exponent = (F.regexp_extract(text, DECIMAL, group) for group in (1, 2, 3))
     shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int"))
     zero = F.lit("0")
-    digits = F.concat(zero, F.repeat(zero, -shift), whole, fraction, F.repeat(zero, shift))
+    digits = F.concat(zero, F.repeat(zero, -shift), whole, fraction, F.repeat(zero, shift - F.length(fraction)))
     point = F.length(whole) + F.greatest(shift, F.lit(0)) + 2
     unsigned = F.regexp_replace(F.overlay(digits, F.lit("."), point, 0), r"\A0+(?=[0-9])|\.\z", "")
     sign = F.when(text.startswith("-"), "-").otherwise("")

@@ -35,9 +35,11 @@ def parse_millisecond_time(text: Column) -> Column:
 
 
 def utc_text(time: Column) -> Column:
-    """The time as text like ``2024-03-11T23:30:00.250Z``."""
+    """The time as text like ``2024-03-11T23:30:00.250Z``; ``date_format`` would use the session's zone."""
     wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(time), F.lit("1970-01-01").cast("timestamp_ntz"))
-    return F.date_format(wall_clock, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    to_the_second = F.translate(F.substring_index(wall_clock.cast("string"), ".", 1), " ", "T")
+    milliseconds = F.lpad(F.pmod(F.unix_millis(time), F.lit(1000)).cast("string"), 3, "0")
+    return F.concat(to_the_second, F.lit("."), milliseconds, F.lit("Z"))
 
 
 def time_slice(time: Column, width: timedelta) -> Column:

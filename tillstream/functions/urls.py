@@ -7,6 +7,7 @@ names, or keep the first repeat where the last one counts.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillstream.functions.arrays import last_of_each_key
 from tillstream.functions.text import empty_to_null, strip_trailing
 
 _BAD_ESCAPE = r"%(?![0-9a-fA-F]{2})"
@@ -35,22 +36,17 @@ def has_invalid_pair(pairs: Column) -> Column:
 
 def parameter(pairs: Column, name: str) -> Column:
     """The decoded value of the last pair called ``name``; null if it is absent or has no value."""
-    return _value(F.substring_index(F.substring_index(pairs, f"&{name}=", -1), "&", 1))
+    return pair_value(F.substring_index(F.substring_index(pairs, f"&{name}=", -1), "&", 1))
 
 
-def parameters(pairs: Column) -> Column:
-    """All named parameters as an array of ``(name, value)``, the last of each name winning."""
-    names = F.array_distinct(F.regexp_extract_all(pairs, F.lit("&([^&=]+)")))
+def raw_parameters(pairs: Column) -> Column:
+    """An array of ``(key, value)`` with the last pair of each name; the values still need :func:`pair_value`."""
+    names, rests = (F.regexp_extract_all(pairs, F.lit("&([^&=]++)=([^&]*+)"), group) for group in (1, 2))
+    return last_of_each_key(F.arrays_zip(names.alias("key"), rests.alias("value")))
 
-    def entry(name: Column) -> Column:
-        rest = F.call_function("substring_index", pairs, F.concat(F.lit("&"), name, F.lit("=")), F.lit(-1))
-        return F.struct(name.alias("name"), _value(F.substring_index(rest, "&", 1)).alias("value"))
 
-    return F.transform(names, entry)
-
-
-def _value(after_name: Column) -> Column:
-    """A value ends at the next ``=``; a pair with nothing but ``=`` after its name has none."""
+def pair_value(after_name: Column) -> Column:
+    """The decoded value, which ends at the next ``=``; a pair with only ``=`` after its name has none."""
     return F.try_url_decode(F.substring_index(empty_to_null(strip_trailing(after_name, "=")), "=", 1))
 
 

@@ -18,7 +18,8 @@ _QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
 _NAME = r"[^\s/>=]++"
 _ATTRIBUTE = rf"\s++{_NAME}\s*+=\s*+{_QUOTED}"
 _ATTRIBUTES = rf"(?:{_ATTRIBUTE})*+\s*+"
-_PROLOG = rf"(?s)\A\uFEFF?(?:\s++|{_NOTE}|<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*+)?>)*+"
+_BAD_ENCODING = r"""<\?xml\s[^>]*?encoding\s*+=\s*+(?!["'][A-Za-z][\w.-]*+["'])"""
+_PROLOG = rf"(?s)\A\uFEFF?+(?!{_BAD_ENCODING})(?:\s++|{_NOTE}|<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*+)?>)*+"
 _EPILOG = rf"(?:\s++|{_NOTE})*+\z"
 
 

@@ -77,7 +77,8 @@ class EventLedger:
         affected = self._subjects_of(arrived).unionByName(challenged).select(*self._key).distinct()
         involved = materialise(self._subjects_of(stored.unionByName(earlier)).join(affected, self._key, "left_semi"))
         standing = events.first_copies(stored.join(involved.select("copy_key"), "copy_key", "left_semi"))
-        return self._subjects_of(standing).join(involved.select(*self._key).distinct(), self._key, "left_semi"), involved
+        current = self._subjects_of(standing).join(involved.select(*self._key).distinct(), self._key, "left_semi")
+        return current, involved
 
     def _subjects_of(self, entries: DataFrame) -> DataFrame:
         return self._subjects(entries.where(F.isnotnull("event")).select("event.*"))

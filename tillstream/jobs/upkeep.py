@@ -57,7 +57,9 @@ def reload_product_views(messages: DataFrame, table: AppendTable, day: date) ->
         table.rewrite(f"reload-{day}", lambda old_rows, load: product_views(of_day).distinct(), [day])
 
 
-def compact(table: AppendTable, days: Container[date] | None = None, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+def compact(
+    table: AppendTable, days: Container[date] | None = None, target_file_bytes: int = TARGET_FILE_BYTES
+) -> None:
     """Rewrite the days that have more files than their size calls for; by default, all days are looked at."""
     usage = {day: used for day, used in table.usage_by_day().items() if days is None or day in days}
     wanted = {day: math.ceil(used.bytes / target_file_bytes) for day, used in usage.items()}

@@ -34,7 +34,10 @@ def forecast_week(events: DataFrame, cutoff: datetime, training_weeks: int = 3)
         past.groupBy("site", hour_of_day.alias("hour_of_day"))
         .agg(F.sum("count").alias("events"))
         .groupBy("site")
-        .agg(F.map_from_entries(F.collect_list(F.struct("hour_of_day", "events"))).alias("by_hour"), F.sum("events").alias("events"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("hour_of_day", "events"))).alias("by_hour"),
+            F.sum("events").alias("events"),
+        )
     )
     prior = _PRIOR_EVENTS * F.try_divide("events", F.lit(float(totals.sum())))
     all_sites = F.get(F.lit(totals.reshape(-1, 24).sum(axis=0)), hour_of_day)
@@ -43,7 +46,12 @@ def forecast_week(events: DataFrame, cutoff: datetime, training_weeks: int = 3)
         sites.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(_WEEK - 1))))
         .select("site", hour, (share * F.get(F.lit(_typical_week(totals)), hour)).alias("forecast"))
         .join(counts, ["site", "hour"], "left")
-        .select("site", slice_start(first_hour + hour, HOUR).alias("hour_start"), F.zeroifnull("count").alias("actual"), "forecast")
+        .select(
+            "site",
+            slice_start(first_hour + hour, HOUR).alias("hour_start"),
+            F.zeroifnull("count").alias("actual"),
+            "forecast",
+        )
     )
 
 

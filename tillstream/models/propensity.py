@@ -50,7 +50,9 @@ def _examples(events: DataFrame) -> DataFrame:
     position = F.row_number().over(Window.partitionBy("user_id", "slice").orderBy(*EVENT_ORDER))
     slices = sessions.session_slices(
         sessions.sliced_events(events, kind).withColumn("position", position),
-        F.collect_list(F.when(F.col("position") <= OPENING_EVENTS, F.struct("slice", "position", kind))).alias("opening"),
+        F.collect_list(
+            F.when(F.col("position") <= OPENING_EVENTS, F.struct("slice", "position", kind))
+        ).alias("opening"),
         F.bool_or(kind == "checkout").alias("converted"),
     )
     earlier_sessions = Window.partitionBy("user_id").orderBy("session_start").rowsBetween(Window.unboundedPreceding, -1)
@@ -61,6 +63,8 @@ def _examples(events: DataFrame) -> DataFrame:
             F.max("span_end").alias("session_end"),
             F.bool_or("converted").alias("converted"),
         )
-        .withColumn("earlier_orders", F.least(F.count_if("converted").over(earlier_sessions), F.lit(_MAX_EARLIER_ORDERS)))
+        .withColumn(
+            "earlier_orders", F.least(F.count_if("converted").over(earlier_sessions), F.lit(_MAX_EARLIER_ORDERS))
+        )
         .where((F.array_size(opening) == OPENING_EVENTS) & ~F.array_contains(opening, "checkout"))
     )

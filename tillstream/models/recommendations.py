@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.curated.events import EVENT_ORDER, of_kind
@@ -19,6 +19,8 @@ _SHRINKAGE = 5
 # A step less likely than this is noise that popularity explains; it also bounds a product's steps to fifty.
 _MIN_STEP_CHANCE = 0.02
 
+_PLACES_PER_BLOCK = 10_000
+
 
 def recommend(events: DataFrame, cutoff: datetime, count: int = 10) -> DataFrame:
     """Each user's best ``count`` products among those that others, but not they, viewed or added before ``cutoff``.
@@ -27,31 +29,55 @@ def recommend(events: DataFrame, cutoff: datetime, count: int = 10) -> DataFrame
     products, plus its share of all interest. Products without such a step rank by that share alone,
     so the most popular ones that the user lacks are the only other products that can make the list.
     """
-    chosen = of_kind(events, "view", "cart", having=("user_id", "product_id")).where(F.col("event_time") < instant(cutoff))
+    chosen = (
+        of_kind(events, "view", "cart", having=("user_id", "product_id"))
+        .where(F.col("event_time") < instant(cutoff))
+    )
     interactions, size = materialise_counted(chosen.select("user_id", "product_id", *EVENT_ORDER))
     own = materialise(interactions.select("user_id", "product_id").distinct())
     shares = own.groupBy("product_id").agg((F.count("*") / max(own.count(), 1)).alias("share"))
     popular = numbered(shares, [F.desc("share"), "product_id"])
 
     steps = _step_chances(interactions, size).join(popular.selectExpr("product_id AS target", "share"), "target")
-    reached = salted_join(own, steps, "product_id", "inner", size).selectExpr("user_id", "target AS product_id", "chance", "share")
+    reached = (
+        salted_join(own, steps, "product_id", "inner", size)
+        .selectExpr("user_id", "target AS product_id", "chance", "share")
+    )
     users = own.groupBy("user_id").agg(F.count("*").alias("owned"))
-    places = users.select("user_id", F.explode(F.sequence(F.lit(1), F.col("owned") + count)).alias("place"))
-    fallback = salted_join(places, popular, "place", "inner", size * (count + 1))
+    fallback = salted_join(_top_places(users, F.col("owned") + count), popular, "place", "inner", size * (count + 1))
     candidates = (
         stack([reached, fallback, own.withColumn("is_own", F.lit(True))])
         .groupBy("user_id", "product_id")
-        .agg(F.zeroifnull(F.sum("chance")).alias("chance"), F.max("share").alias("share"), F.max("is_own").alias("is_own"))
+        .agg(
+            F.zeroifnull(F.sum("chance")).alias("chance"),
+            F.max("share").alias("share"),
+            F.max("is_own").alias("is_own"),
+        )
         .where(F.isnull("is_own"))
     )
-    scored = salted_join(candidates, users, "user_id").withColumn("score", F.col("chance") / F.col("owned") + F.col("share"))
-    return top_per_key(scored, ["user_id"], [F.desc("score"), "product_id"], count).select("user_id", "rank", "product_id", "score")
+    scored = (
+        salted_join(candidates, users, "user_id")
+        .withColumn("score", F.col("chance") / F.col("owned") + F.col("share"))
+    )
+    return (
+        top_per_key(scored, ["user_id"], [F.desc("score"), "product_id"], count)
+        .select("user_id", "rank", "product_id", "score")
+    )
+
+
+def _top_places(users: DataFrame, last: Column) -> DataFrame:
+    """Places 1 to ``last`` for each user, counted in blocks so that a crawler's do not form one huge array."""
+    blocks = users.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_BLOCK))))
+    places = F.sequence("first", F.least(F.col("first") + _PLACES_PER_BLOCK - 1, last))
+    return blocks.select("user_id", F.explode(places).alias("place"))
 
 
 def _step_chances(interactions: DataFrame, size: int) -> DataFrame:
     """How likely ``target`` is to come right before or after ``product_id``; only neighbours are paired."""
     moves = with_next(interactions, ["user_id"], EVENT_ORDER, ["product_id"]).where("product_id != next.product_id")
-    both_ways = moves.selectExpr("stack(2, product_id, next.product_id, next.product_id, product_id) AS (product_id, target)")
+    both_ways = moves.selectExpr(
+        "stack(2, product_id, next.product_id, next.product_id, product_id) AS (product_id, target)"
+    )
     counts = both_ways.groupBy("product_id", "target").count()
     totals = counts.groupBy("product_id").agg(F.sum("count").alias("total"))
     chance = (F.col("count") / (F.col("total") + _SHRINKAGE)).alias("chance")

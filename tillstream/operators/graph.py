@@ -19,7 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
     shortens chains geometrically and never adds to the number of edges.
     """
-    pointing_down = links.select(F.greatest("source", "target").alias("node"), F.least("source", "target").alias("lower"))
+    pointing_down = links.select(
+        F.greatest("source", "target").alias("node"), F.least("source", "target").alias("lower")
+    )
     edges, count = materialise_counted(pointing_down.where("node != lower").distinct())
     while count and not _only_stars(edges):
         edges, count = materialise_counted(_small_star(_large_star(edges, count), count))
@@ -33,7 +35,10 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame, count: int) -> DataFrame:
     """Hand every node's greater neighbours over to its least neighbour."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "lower")
-    return salted_join(edges, onward, "lower", "left", count).select("node", F.coalesce("least", "lower").alias("lower"))
+    return (
+        salted_join(edges, onward, "lower", "left", count)
+        .select("node", F.coalesce("least", "lower").alias("lower"))
+    )
 
 
 def _small_star(edges: DataFrame, count: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.frames import stack
 from tillstream.operators.skew import salted_join
-from tillstream.session import materialise_counted
+from tillstream.session import materialise, materialise_counted
 
 
 def frequent_itemsets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
@@ -18,17 +18,19 @@ def frequent_itemsets(baskets: DataFrame, min_baskets: int, max_size: int) -> Da
     """
     if min_baskets < 2:
         raise ValueError("a frequent set needs at least two baskets")
-    members, count = materialise_counted(
-        baskets.select("basket", F.array_size("items").alias("size"), F.explode("items").alias("item"))
+    occurrences = baskets.selectExpr(
+        "basket", "size(items) AS size", "slice(items, 1, 0) AS prefix", "explode(items) AS item"
     )
-    occurrences = members.select("basket", "size", F.array("item").alias("items"))
-    levels = [_frequent(occurrences, min_baskets)]
-    for size in range(2, max_size + 1):
-        occurrences = _grow(salted_join(occurrences, levels[-1], "items", "inner", count), members)
-        if size < max_size:
-            occurrences, count = materialise_counted(occurrences)
+    levels = []
+    for _ in range(1, max_size):
+        occurrences, count = materialise_counted(_with_items(occurrences))
         levels.append(_frequent(occurrences, min_baskets))
-    return stack(levels).select("items", "baskets")
+        occurrences = _grow(materialise(salted_join(occurrences, levels[-1], "items", "inner", count)))
+    return stack([*levels, _frequent(_with_items(occurrences), min_baskets)]).select("items", "baskets")
+
+
+def _with_items(occurrences: DataFrame) -> DataFrame:
+    return occurrences.withColumn("items", F.array_append("prefix", F.col("item")))
 
 
 def _frequent(occurrences: DataFrame, min_baskets: int) -> DataFrame:
@@ -37,14 +39,16 @@ def _frequent(occurrences: DataFrame, min_baskets: int) -> DataFrame:
     return counted.where(F.col("baskets") >= min_baskets)
 
 
-def _grow(occurrences: DataFrame, members: DataFrame) -> DataFrame:
-    """Extend each set by a later item of a basket that holds it.
+def _grow(frequent: DataFrame) -> DataFrame:
+    """Combine a basket's frequent sets that differ only in their last item, as Apriori does.
 
-    A frequent extension shows in two baskets at least, so the largest basket that holds the set need
+    A frequent extension shows in two baskets at least, so the largest basket that holds a set need
     not propose any; it only confirms the proposals of the others. One huge order is thus never
     paired with itself.
     """
-    others = occurrences.where(F.col("basket") != F.col("largest")).select("basket", "items", "largest")
-    proposed = others.join(members, "basket").where(F.col("item") > F.element_at("items", -1))
-    confirmed = proposed.select(F.col("largest").alias("basket"), "items", "item").distinct().join(members, ["basket", "item"])
-    return stack([proposed, confirmed]).select("basket", "size", F.array_append("items", F.col("item")).alias("items"))
+    endings = frequent.select("basket", "size", "prefix", F.col("item").alias("added"))
+    proposers = frequent.where("basket != largest").drop("size")
+    proposed = proposers.join(endings, ["basket", "prefix"]).where("added > item")
+    to_confirm = proposed.selectExpr("largest AS basket", "prefix", "items", "added").distinct()
+    confirmed = to_confirm.join(endings, ["basket", "prefix", "added"])
+    return stack([proposed, confirmed]).selectExpr("basket", "size", "items AS prefix", "added AS item")

@@ -55,14 +55,15 @@ def _texts() -> dict[str, Column]:
 def _number_steps() -> tuple[dict[str, Column], ...]:
     """Pick each number's text, rewrite it in plain notation, then trim it.
 
-    Quoted numbers and integers keep their digits. Other numbers lose trailing zeros, down to one decimal.
+    Quoted numbers and integers keep their digits, and other numbers lose trailing zeros down to one
+    decimal. A string such as ``"12E345"`` is a code rather than a number, and is refused.
     """
     picked, plain, trimmed = {}, {}, {}
     for name, key in _TRANSACTION.items():
         number, variant, literal = F.col(name), _field("transaction")[key], F.col("literals")[key]
         as_written = literal.rlike(INTEGER) | json_text.string_value(variant).isNotNull()
         decimals = F.when(number.contains("."), number).otherwise(F.concat(number, F.lit(".0")))
-        picked[name] = F.when(as_written, literal).otherwise(variant.cast("string"))
+        picked[name] = F.when(~as_written, variant.cast("string")).when(~literal.rlike("[eE]"), literal)
         plain[name] = F.when(number.isNotNull(), plain_decimal(number))
         trimmed[name] = F.when(as_written, number).otherwise(F.regexp_replace(decimals, r"(?<=[0-9])0+\z", ""))
     return picked, plain, trimmed

@@ -91,9 +91,10 @@ def parameter(name: str) -> Column:
     return urls.parameter(F.col("pairs"), name)
 
 
-def parameters(queries: DataFrame, *extra: str | Column) -> DataFrame:
+def parameters(queries: DataFrame, *extra: str) -> DataFrame:
     """One row per parameter of :func:`valid_queries`: any ``extra`` columns, ``name`` and ``value``."""
-    return queries.select(*extra, F.inline(urls.parameters(F.col("pairs"))))
+    raw = queries.select(*extra, F.inline(urls.raw_parameters(F.col("pairs"))).alias("name", "value"))
+    return raw.withColumn("value", urls.pair_value(F.col("value")))
 
 
 def classify(messages: DataFrame, rules: PixelRules = STANDARD_RULES) -> DataFrame:

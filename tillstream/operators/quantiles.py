@@ -25,6 +25,11 @@ def exact_percentiles(rows: DataFrame, key: Sequence[str], value: str, percents:
         F.sum("count").over(group).alias("total"),
     )
     position = F.col("before") + F.sum("count").over(Window.partitionBy(*key, "bucket").orderBy(value))
-    ranked = bucketed.groupBy(*key, "bucket", value).count().join(offsets, [*key, "bucket"]).withColumn("position", position)
+    ranked = (
+        bucketed.groupBy(*key, "bucket", value)
+        .count()
+        .join(offsets, [*key, "bucket"])
+        .withColumn("position", position)
+    )
     reached = {name: F.col("position") * 100 >= F.col("total") * percent for name, percent in percents.items()}
     return ranked.groupBy(*key).agg(*(F.min(F.when(test, F.col(value))).alias(name) for name, test in reached.items()))

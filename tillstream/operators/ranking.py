@@ -24,10 +24,11 @@ def _pick(rows: DataFrame, key: Sequence[str], order: Sequence[str], by: str, to
     aggregates = [total.alias(name) for name, total in totals.items()]
     if len(order) == 1:
         # One aggregate per column lets Catalyst prune those that a query does not use.
-        aggregates += [F.expr(f"{by}(`{name}`, `{order[0]}`) AS `{name}`") for name in picked]
+        aggregates += [F.expr(f"{by}({name}, {order[0]}) AS {name}") for name in picked]
         return rows.groupBy(*key).agg(*aggregates).select(*rows.columns)
-    winner = F.call_function(by, F.struct(*picked), F.struct(*order)).alias("winner")
-    return rows.groupBy(*key).agg(winner, *aggregates).select("*", "winner.*").select(*rows.columns)
+    winner = F.expr(f"{by}(struct({', '.join(picked)}), struct({', '.join(order)})) AS winner")
+    unpacked = (f"winner.{name}" if name in picked else name for name in rows.columns)
+    return rows.groupBy(*key).agg(winner, *aggregates).selectExpr(*unpacked)
 
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

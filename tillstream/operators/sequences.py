@@ -23,7 +23,10 @@ def with_slice(rows: DataFrame, time: str) -> DataFrame:
 
 def slice_spans(sliced: DataFrame, key: Sequence[str], time: str, *aggregates: Column) -> DataFrame:
     """One row per key and slice with its first and last time, ``span_start`` and ``span_end``."""
-    return sliced.groupBy(*key, "slice").agg(F.min(time).alias("span_start"), F.max(time).alias("span_end"), *aggregates)
+    return (
+        sliced.groupBy(*key, "slice")
+        .agg(F.min(time).alias("span_start"), F.max(time).alias("span_end"), *aggregates)
+    )
 
 
 def chain_spans(spans: DataFrame, key: Sequence[str], gap: timedelta, name: str) -> DataFrame:

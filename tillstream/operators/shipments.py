@@ -101,7 +101,9 @@ def _line(detail: Column) -> Column:
 
 def responses(decoded: DataFrame) -> DataFrame:
     """The accepted messages with their numbers of ``shipments``, ``labels`` and ``details``."""
-    elements = {"shipments": F.col("booked"), "labels": F.flatten("booked.labels"), "details": F.flatten("booked.lines")}
+    elements = {
+        "shipments": F.col("booked"), "labels": F.flatten("booked.labels"), "details": F.flatten("booked.lines")
+    }
     counts = {name: F.array_size(items).cast("bigint") for name, items in elements.items()}
     return quality.accepted(decoded).withColumns(counts)
 
@@ -144,14 +146,15 @@ def rows_written() -> Column:
         labels = count(shipment["labels"], "booking_labels", ShipmentIdRef=shipment["ShipmentId"])
         return total + labels + count(shipment["lines"], "booking_details", ShipmentIdRef=shipment["ShipmentId"])
 
-    parents = count(F.array(order), "booking_orders") + count(F.col("booked"), "booking_shipments", OrderIdRef=F.col("OrderId"))
-    return F.aggregate("booked", parents, add_children)
+    shipments = count(F.col("booked"), "booking_shipments", OrderIdRef=F.col("OrderId"))
+    return F.aggregate("booked", count(F.array(order), "booking_orders") + shipments, add_children)
 
 
 def quarantine(decoded: DataFrame) -> DataFrame:
     """The messages rejected whole and the single rows that a table refused; cache ``decoded`` first."""
     refused = (
-        quality.quarantine_rows(checked_rows(decoded, table), table, schema) for table, schema in SHIPMENT_TABLES.items()
+        quality.quarantine_rows(checked_rows(decoded, table), table, schema)
+        for table, schema in SHIPMENT_TABLES.items()
     )
     return stack([quality.quarantine_messages(decoded), *refused])
 

@@ -1,8 +1,9 @@
 """Finding similar sets and similar strings without comparing all pairs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.operators.frames import stack
 from tillstream.operators.skew import salted_join
 from tillstream.session import materialise, materialise_counted
 
@@ -12,60 +13,68 @@ _ROUNDING_MARGIN = 1e-9
 def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
     """Every pair of sets with a Jaccard similarity of ``threshold`` or more, from distinct ``(set, element)`` rows.
 
-    Gives ``(set_a, set_b, similarity, size_a, size_b)`` in either order of the two sets. This is prefix
-    filtering (Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007): similar sets must share
-    one of their rarest elements, so an element that most sets hold never brings two of them together.
+    Gives ``(set_a, set_b, similarity, size_a, size_b)`` with the smaller set first. This is prefix
+    filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008): similar
+    sets must share one of their rarest elements, so an element that most sets hold does not bring
+    them together.
     """
     members, count = materialise_counted(members)
     frequencies = members.groupBy("element").agg(F.count("*").alias("frequency"))
     rated = salted_join(members, frequencies, "element", "inner", count)
-    rated = materialise(salted_join(rated, _prefixes(rated, threshold, min_size), "set", "inner", count))
-    is_rare = F.col("frequency") <= F.col("rare_up_to")
-    candidates, count = materialise_counted(_candidates(rated.where(is_rare & (F.col("frequency") > 1)), threshold))
+    rated = salted_join(rated, _prefixes(rated, threshold, min_size), "set", "inner", count)
+    shareable = materialise(rated.where("frequency > 1"))
+    a = shareable.selectExpr("set AS set_a", "size AS size_a", "as_smaller AS prefix_a", "element", "frequency")
+    b = shareable.selectExpr("set AS set_b", "size AS size_b", "as_larger AS prefix_b", "element", "frequency")
+    candidates = materialise(_candidates(a, b, threshold))
 
-    common_of_a = rated.where(~is_rare).select(F.col("set").alias("set_a"), "element")
-    of_b = rated.select(F.col("set").alias("set_b"), "element", F.lit(True).alias("in_both"))
-    checked = candidates.join(common_of_a, "set_a", "left").join(of_b, ["set_b", "element"], "left")
-    overlap = F.first("shared_rare") + F.count("in_both")
-    similarity = overlap / (F.col("size_a") + F.col("size_b") - overlap)
-    pairs = checked.groupBy("set_a", "set_b", "size_a", "size_b").agg(similarity.alias("similarity"))
-    return pairs.where(F.col("similarity") >= threshold).select("set_a", "set_b", "similarity", "size_a", "size_b")
+    unchecked = F.col("frequency") > F.col("checked_up_to")
+    rest_of_a = salted_join(a.select("set_a", "element", "frequency"), candidates, "set_a", "inner", count, unchecked)
+    also_in_b = rest_of_a.join(b, ["set_b", "element"], "left_semi").withColumn("shared", F.lit(1))
+    pairs = stack([candidates, also_in_b]).groupBy("set_a", "set_b", "size_a", "size_b")
+    similar = pairs.agg(_jaccard(F.sum("shared")).alias("similarity")).where(F.col("similarity") >= threshold)
+    return similar.select("set_a", "set_b", "similarity", "size_a", "size_b")
+
+
+def _jaccard(overlap: Column) -> Column:
+    return overlap / (F.col("size_a") + F.col("size_b") - overlap)
 
 
 def _prefixes(rated: DataFrame, threshold: float, min_size: int) -> DataFrame:
-    """Per set, the frequency up to which its elements count as rare, and how many ``common`` ones remain.
+    """Per set, the frequency ``up_to`` which its elements form its prefix, and the number of the ``rest``.
 
-    Fewer than ``threshold`` of them may remain. The window runs over distinct frequencies, not elements.
+    The rest must be too few to make the set similar to another. The smaller set of a pair has to
+    share more of itself, so its prefix is shorter. The window runs over frequencies, not elements.
     """
     whole_set = Window.partitionBy("set")
-    steps = (
+
+    def shortest(needed_share: float) -> Column:
+        is_enough = F.col("rest") / F.col("size") < needed_share - _ROUNDING_MARGIN
+        return F.min(F.when(is_enough, F.struct(F.col("frequency").alias("up_to"), "rest")))
+
+    return (
         rated.groupBy("set", "frequency")
         .count()
         .withColumn("size", F.sum("count").over(whole_set))
-        .withColumn("common", F.col("size") - F.sum("count").over(whole_set.orderBy("frequency")))
-    )
-    long_enough = F.col("common") / F.col("size") < threshold - _ROUNDING_MARGIN
-    return (
-        steps.where(long_enough & (F.col("size") >= min_size))
+        .withColumn("rest", F.col("size") - F.sum("count").over(whole_set.orderBy("frequency")))
+        .where(F.col("size") >= min_size)
         .groupBy("set", "size")
-        .agg(F.min("frequency").alias("rare_up_to"), F.max("common").alias("common"))
+        .agg(shortest(2 * threshold / (1 + threshold)).alias("as_smaller"), shortest(threshold).alias("as_larger"))
     )
 
 
-def _candidates(rare: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that share rare elements and could still reach the threshold; set a's rare elements end first."""
-    a, b = (rare.toDF(*(name if name == "element" else f"{name}_{side}" for name in rare.columns)) for side in "ab")
-    lenient = threshold - _ROUNDING_MARGIN
-    in_order = F.expr("rare_up_to_a < rare_up_to_b OR (rare_up_to_a = rare_up_to_b AND set_a < set_b)")
-    sizes_fit = F.least("size_a", "size_b") >= lenient * F.greatest("size_a", "size_b")
-    pairs = (
-        a.join(b, "element")
-        .where(in_order & sizes_fit)
-        .groupBy("set_a", "set_b", "size_a", "size_b", "common_a")
-        .agg(F.count("*").alias("shared_rare"))
+def _candidates(a: DataFrame, b: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose prefixes have enough ``shared`` elements for the rest to possibly reach the threshold."""
+    checked = F.least("prefix_a", "prefix_b")
+    return (
+        a.where("frequency <= prefix_a.up_to")
+        .join(b.where("frequency <= prefix_b.up_to"), "element")
+        .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
+        .where(_jaccard(F.col("size_a")) >= threshold)
+        .groupBy("set_a", "set_b", "size_a", "size_b", checked.alias("checked"))
+        .agg(F.count("*").alias("shared"))
+        .where(_jaccard(F.expr("least(shared + checked.rest, size_a)")) >= threshold)
+        .selectExpr("set_a", "set_b", "size_a", "size_b", "shared", "checked.up_to AS checked_up_to")
     )
-    best_overlap = F.col("shared_rare") + F.col("common_a")
-    return pairs.where(best_overlap >= lenient * (F.col("size_a") + F.col("size_b") - best_overlap)).drop("common_a")
 
 
 def one_edit_keys(texts: DataFrame, identifier: str, text: str) -> DataFrame:

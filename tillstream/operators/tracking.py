@@ -56,7 +56,9 @@ def decode_exports(files: DataFrame) -> DataFrame:
 def _export_steps() -> dict[str, Column]:
     content, document, is_list = F.col("content"), F.col("document"), F.col("is_list")
     was_read = xml_text.was_read(document)
-    reason = quality.first_failure((~(was_read & xml_text.ends_with_root(content)), "malformed"), (~is_list, "wrong_root"))
+    reason = quality.first_failure(
+        (~(was_read & xml_text.ends_with_root(content)), "malformed"), (~is_list, "wrong_root")
+    )
     first_broken = F.array_position(F.transform("parsed", xml_text.was_read), False).cast("int")
     sound = F.when(first_broken > 0, first_broken - 1).otherwise(F.array_size("parsed"))
     salvaged = F.flatten(F.array_compact(F.slice("parsed.booking", 1, sound)))

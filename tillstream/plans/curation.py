@@ -72,11 +72,16 @@ def catalog_history(spark: SparkSession, archive_dir: str) -> DataFrame:
 def pixel_reject_replay(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Load the pixel log, recover the quarantined mobile hits, and count each table's rows before and after."""
     work = Workspace(spark, "reject-replay")
-    destination = writers.Destination.at(spark, schemas.PIXEL_TABLES, work.locations(schemas.PIXEL_TABLES), work.quarantine)
+    destination = writers.Destination.at(
+        spark, schemas.PIXEL_TABLES, work.locations(schemas.PIXEL_TABLES), work.quarantine
+    )
     tables = {**destination.tables, "rejects": destination.quarantine}
 
     def row_counts(name: str) -> DataFrame:
-        return stack(table.read().agg(F.lit(target).alias("target"), F.count("*").alias(name)) for target, table in tables.items())
+        return stack(
+            table.read().agg(F.lit(target).alias("target"), F.count("*").alias(name))
+            for target, table in tables.items()
+        )
 
     writers.write_pixels(pixel.decode(Archive(spark, archive_dir).read("pixel_log")), "archive", destination)
     before = materialise(row_counts("rows_before"))
@@ -103,7 +108,11 @@ def navigation_compaction(
         table.append(navigation.daily_rows(navigation.decode(messages)), load)
     files_before = _files_per_day(table)
     upkeep.compact(table, target_file_bytes=target_file_bytes)
-    days = table.read().groupBy("day").agg(F.count("*").alias("row_count"), F.count_distinct("sessionId").alias("sessions"))
+    days = (
+        table.read()
+        .groupBy("day")
+        .agg(F.count("*").alias("row_count"), F.count_distinct("sessionId").alias("sessions"))
+    )
     return days.withColumns({"files_before": files_before, "files_after": _files_per_day(table)})
 
 

@@ -27,7 +27,9 @@ def feed_reject_summary(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def feed_schema_drift(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Every key path and type seen in the two JSON feeds, with when it appeared."""
-    return feeds.schema_drift({feed: Archive(spark, archive_dir).read(feed) for feed in ("pixel_log", "navigation_feed")})
+    return feeds.schema_drift(
+        {feed: Archive(spark, archive_dir).read(feed) for feed in ("pixel_log", "navigation_feed")}
+    )
 
 
 def feed_volume_alerts(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -165,7 +167,9 @@ def search_corrections(spark: SparkSession, archive_dir: str) -> DataFrame:
 def order_fulfilment(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Every web order from checkout through booking and dispatch to delivery."""
     entities = Entities(spark, archive_dir)
-    return logistics.order_fulfilment(entities.orders(), entities.register(), entities.manifests(), entities.scan_reports())
+    return logistics.order_fulfilment(
+        entities.orders(), entities.register(), entities.manifests(), entities.scan_reports()
+    )
 
 
 def carrier_delivery_times(spark: SparkSession, archive_dir: str) -> DataFrame:

@@ -7,17 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every micro-batch plans and compiles the same queries again; these three make that cheaper.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(app_name: str = "tillstream", settings: dict[str, str] | None = None) -> SparkSession:
-    """A session with defaults that suit these jobs; results do not depend on any of them."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    }
-    return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
+    """A session with the given ``settings`` on top of defaults that suit these jobs; no result depends on them."""
+    return SparkSession.builder.appName(app_name).config(map=_DEFAULTS | (settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -42,12 +42,14 @@ def _decode_large_files(fragments: DataFrame) -> tuple[list[DataFrame], list[str
     position, is_broken = F.col("position"), F.isnotnull(REASON)
     files = decoded.groupBy("file_name", "file_time").agg(
         F.min(position).eqNullSafe(F.max(F.when(F.col("opens_root"), position))).alias("opens_once"),
+        F.bool_or(F.col("opens_root") & is_broken).alias("opens_badly"),
         F.min(F.when(F.col("closes_root") | is_broken, position)).alias("end"),
         F.min(F.when(is_broken & F.col("is_one_booking"), position)).alias("certain_break"),
         F.max(position).alias("last"),
     )
     end = F.col("end")
-    is_settled = F.col("opens_once") & (end.isNull() | (end == F.col("last")) | end.eqNullSafe(F.col("certain_break")))
+    end_is_certain = end.isNull() | (end == F.col("last")) | end.eqNullSafe(F.col("certain_break"))
+    is_settled = F.col("opens_once") & ~F.col("opens_badly") & end_is_certain
     settled = files.where(is_settled)
     kept = decoded.join(settled.select("file_name", "end"), "file_name").where(end.isNull() | (position <= end))
     unclosed = settled.where(end.isNull()).select("file_name", "file_time", F.lit("malformed").alias(REASON))

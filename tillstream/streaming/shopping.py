@@ -28,14 +28,19 @@ class TrendingProducts:
         place = "hour_start TIMESTAMP, site STRING"
         self._views = AppendTable(spark, f"{path}/views", f"{place}, product_id STRING, message_id BIGINT", by_day=True)
         self._ranking = UpsertTable(
-            spark, f"{path}/ranking", f"{place}, rank INT, product_id STRING, views BIGINT", ["hour_start", "site", "rank"]
+            spark,
+            f"{path}/ranking",
+            f"{place}, rank INT, product_id STRING, views BIGINT",
+            ["hour_start", "site", "rank"],
         )
         self._spark = spark
         self._top = top
 
     def start(self, source: Topic, settings: StreamSettings) -> StreamingQuery:
         """Keep the ranking up to date from the pixel log."""
-        rows = pixel.table_rows(pixel.decode(source.stream(self._spark)), "product_details", "message_id", "publish_time")
+        rows = pixel.table_rows(
+            pixel.decode(source.stream(self._spark)), "product_details", "message_id", "publish_time"
+        )
         views = rows.where(F.col("PRODUCT_ID") != "").select(
             utc_day(F.col("publish_time")).alias("day"),
             utc_hour(F.col("publish_time")).alias("hour_start"),
@@ -90,7 +95,10 @@ class AbandonedCarts:
     def _by_period(self, rows: DataFrame) -> DataFrame:
         """Group additions by periods as long as ``patience``; a purchase can settle its own and the one before."""
         is_addition = F.col("kind") == "cart"
-        products = F.when(is_addition, F.array("product_id")).otherwise(F.array_distinct(list_entries(F.col("product_ids"))))
+        products = (
+            F.when(is_addition, F.array("product_id"))
+            .otherwise(F.array_distinct(list_entries(F.col("product_ids"))))
+        )
         periods_back = F.sequence(F.lit(0), F.when(is_addition, 0).otherwise(1))
         return (
             events.of_kind(rows, "cart", "checkout", having=("user_id",))
@@ -112,7 +120,10 @@ class AbandonedCarts:
         )
         bought = (F.col("last_in_period") >= time) | (F.col("first_in_next") <= shifted(time, self._patience))
         additions = events.of_kind(grouped, "cart").join(purchases, list(self._GROUP), "left")
-        return additions.where(~bought.eqNullSafe(True)).select(*self._GROUP, "message_id", "site", time.alias("added_at"))
+        return (
+            additions.where(~bought.eqNullSafe(True))
+            .select(*self._GROUP, "message_id", "site", time.alias("added_at"))
+        )
 
 
 class CheckoutBookings:
@@ -139,7 +150,9 @@ class CheckoutBookings:
         """Keep the matches up to date from the pixel log and the shipment feed."""
         envelope = ("message_id", "publish_time")
         baskets = pixel.table_rows(pixel.decode(pixels.stream(self._spark)), "basket", *envelope)
-        booked = shipments.table_rows(shipments.decode(bookings.stream(self._spark), namespace), "booking_orders", *envelope)
+        booked = shipments.table_rows(
+            shipments.decode(bookings.stream(self._spark), namespace), "booking_orders", *envelope
+        )
         sides = [
             baskets.where(F.col("ORDER_ID") != "").selectExpr("true AS is_checkout", *envelope, "ORDER_ID AS order_id"),
             booked.selectExpr("false AS is_checkout", *envelope, "OrderId AS order_id", "CarrierName AS carrier"),
@@ -171,7 +184,9 @@ class CheckoutBookings:
         bookings = messages.where("NOT is_checkout").selectExpr(
             "message_id AS booking_message_id", "order_id", "publish_time AS booking_time", "carrier AS booking_carrier"
         )
-        near = checkouts.join(bookings.withColumn("period", time_slice(booking_time, self._wait)), ["order_id", "period"])
+        near = checkouts.join(
+            bookings.withColumn("period", time_slice(booking_time, self._wait)), ["order_id", "period"]
+        )
         return near.where(booking_time.between(checkout_time, shifted(checkout_time, self._wait))).drop("period")
 
 

@@ -6,16 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.curated import visits
 from tillstream.functions.times import utc_day
+from tillstream.operators.frames import cached
 from tillstream.session import materialise
 from tillstream.sources.topics import Topic
 from tillstream.streaming.runner import StreamSettings, start_loads
 from tillstream.tables.append import AppendTable, days_in
-from tillstream.operators.frames import cached
 from tillstream.tables.merge import MergeTable
 
-# A browser's clock can say anything; days outside this range share the folder at its edge.
-_FIRST_FOLDER, _LAST_FOLDER = "2000-01-01", "2099-12-31"
-
 
 class NavigationEvents:
     """A table that holds each navigation event once.
@@ -38,9 +35,8 @@ class NavigationEvents:
 
     def unseen(self, delivered: DataFrame, load: str) -> DataFrame:
         """The distinct events of a cached batch that no other load has brought, each with its ``day``."""
-        day = F.greatest(F.least(utc_day(F.col("event_time")), F.to_date(F.lit(_LAST_FOLDER))), F.to_date(F.lit(_FIRST_FOLDER)))
-        dated = delivered.select(day.alias("day"), "*")
-        return dated.distinct().subtract(self.table.read_days(days_in(dated), without_load=load))
+        dated = delivered.select(utc_day(F.col("event_time")).alias("day"), "*")
+        return dated.subtract(self.table.read_days(days_in(dated), without_load=load))
 
     def _write(self, delivered: DataFrame, load: str) -> None:
         with cached(delivered) as batch:

@@ -3,6 +3,7 @@
 import re
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -25,13 +26,17 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def _at(self, name: str):
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self._jvm, class_name)
+
+    def _at(self, name: str) -> JavaObject:
         return self._hadoop_path(self / name)
 
     def exists(self, name: str = "") -> bool:
@@ -40,9 +45,14 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative paths that match ``pattern``."""
+        found = self._system.globStatus(self._at(pattern))
+        if not found:
+            return []
+        # Joined in the JVM, because fetching the paths one by one takes three calls each.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
         depth = pattern.count("/") + 1
-        found = self._system.globStatus(self._at(pattern)) or []
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.splitlines())
 
     def usage(self, name: str = "") -> Usage:
         """What is stored in the file or folder ``name``."""

@@ -53,7 +53,8 @@ class MergeTable:
             return
         folded = _live(history) if compact else self._due_for_folding(_live(history))
         part = _Part(len(history), folded[0].first if folded else len(history), checked_name(load))
-        merged = self._combine(self._scan(folded).unionByName(rows.select(*self.schema.names)))
+        rows = rows.select(*self.schema.names)
+        merged = self._combine(self._scan(folded).union(rows) if folded else rows)
         merged.select(*self.schema.names).write.parquet(self.folder / part.name, mode="overwrite")
         self.folder.make(f"_loads/{part.name}")
 
