@@ -1,9 +1,16 @@
 """Expressions on arrays."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` evaluated once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def last_of_each_key(entries: Column) -> Column:
     """Of an array of ``(key, value)`` structs, the last one with each key; sorting keeps long arrays cheap."""
 
@@ -13,5 +20,4 @@ def last_of_each_key(entries: Column) -> Column:
     def ends_of_runs(ordered: Column) -> Column:
         return F.filter(ordered, lambda item, index: ~item["key"].eqNullSafe(F.get(ordered, index + 1)["key"]))
 
-    # The one-element array binds the sorted array to a name, so that it is sorted only once.
-    return F.flatten(F.transform(F.array(F.sort_array(F.transform(entries, numbered))), ends_of_runs))["entry"]
+    return bind(F.sort_array(F.transform(entries, numbered)), ends_of_runs)["entry"]

@@ -3,33 +3,39 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillstream.functions.arrays import bind
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unread"}
 
 
 def parse_object(text: Column, fields: str) -> Column:
-    """Parse the ``fields`` (DDL) of a JSON object; look at the result with the functions below.
+    """Null unless the text is exactly one JSON object; else its ``fields`` (DDL), and whether it ``fits`` their types.
 
-    ``from_json`` ignores whatever follows the first value. The text is therefore parsed inside an
-    envelope, whose closing key is only reached when nothing trails the object.
+    A field that does not fit is null. Only then, or for bad JSON, is the text parsed a second time.
     """
-    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
-    return F.from_json(envelope, f"body ARRAY<STRUCT<{fields}>>, closed BOOLEAN, unread STRING", _STRICT)
 
+    def checked(envelope: Column) -> Column:
+        result = record(fields=F.get(envelope["body"], 0), fits=_is_intact(envelope))
+        return F.when(_is_intact(envelope) | is_object(text), result)
 
-def body(parsed: Column) -> Column:
-    """The fields that could be read."""
-    return F.get(parsed["body"], 0)
-
-
-def fits(parsed: Column) -> Column:
-    """Whether the text was exactly one object, with all fields of the declared types."""
-    whole = parsed["unread"].isNull() & parsed["closed"] & (F.array_size(parsed["body"]) == 1)
-    return F.coalesce(whole & body(parsed).isNotNull(), F.lit(False))
+    return bind(_in_envelope(text, fields), checked)
 
 
 def is_object(text: Column) -> Column:
     """Whether the text is exactly one well-formed JSON object, whatever its fields hold."""
-    return F.exists(F.array(parse_object(text, "")), fits)
+    return bind(_in_envelope(text, ""), _is_intact)
+
+
+def _in_envelope(text: Column, fields: str) -> Column:
+    """``from_json`` ignores what trails the first value, but an envelope's last key is reached only if nothing does."""
+    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
+    return F.from_json(envelope, f"body ARRAY<STRUCT<{fields}>>, closed BOOLEAN, unread STRING", _STRICT)
+
+
+def _is_intact(envelope: Column) -> Column:
+    body = envelope["body"]
+    holds_one_object = (F.array_size(body) == 1) & F.get(body, 0).isNotNull()
+    return (envelope["unread"].isNull() & envelope["closed"] & holds_one_object).eqNullSafe(True)
 
 
 def string_value(variant: Column) -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillstream.functions.arrays import bind
+
 INTEGER = r"\A[+-]?[0-9]+\z"
 DECIMAL = r"\A[+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))?\z"
 
@@ -31,11 +33,15 @@ def plain_decimal(text: Column) -> Column:
 
     The digits are moved as text, so numbers of any length keep all of them.
     """
-    whole, fraction, exponent = (F.regexp_extract(text, DECIMAL, group) for group in (1, 2, 3))
-    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int"))
-    zero = F.lit("0")
-    digits = F.concat(zero, F.repeat(zero, -shift), whole, fraction, F.repeat(zero, shift - F.length(fraction)))
-    point = F.length(whole) + F.greatest(shift, F.lit(0)) + 2
-    unsigned = F.regexp_replace(F.overlay(digits, F.lit("."), point, 0), r"\A0+(?=[0-9])|\.\z", "")
-    sign = F.when(text.startswith("-"), "-").otherwise("")
-    return F.when(text.rlike(DECIMAL) & shift.between(-MAX_EXPONENT, MAX_EXPONENT), F.concat(sign, unsigned))
+    whole, fraction = (F.regexp_extract(text, DECIMAL, group) for group in (1, 2))
+    exponent = F.regexp_replace(F.regexp_extract(text, DECIMAL, 3), r"\A\z", "0").try_cast("int")
+
+    def moved_by(shift: Column) -> Column:
+        zero = F.lit("0")
+        digits = F.concat(zero, F.repeat(zero, -shift), whole, fraction, F.repeat(zero, shift - F.length(fraction)))
+        point = F.length(whole) + F.greatest(shift, F.lit(0)) + 2
+        unsigned = F.regexp_replace(F.overlay(digits, F.lit("."), point, 0), r"\A0+(?=[0-9])|\.\z", "")
+        sign = F.when(text.startswith("-"), "-").otherwise("")
+        return F.when(shift.between(-MAX_EXPONENT, MAX_EXPONENT), F.concat(sign, unsigned))
+
+    return F.when(text.rlike(DECIMAL), bind(exponent, moved_by))

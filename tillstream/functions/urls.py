@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillstream.functions.arrays import last_of_each_key
-from tillstream.functions.text import empty_to_null, strip_trailing
+from tillstream.functions.text import empty_to_null, split_fields
 
 _BAD_ESCAPE = r"%(?![0-9a-fA-F]{2})"
 
@@ -30,8 +30,10 @@ def query_pairs(url: Column) -> Column:
 
 
 def has_invalid_pair(pairs: Column) -> Column:
-    """Whether a pair was sent as ``=`` signs only, or a value holds a bad escape."""
-    return pairs.rlike(rf"&(?:==++(?![^&])|[^&=]*+=[^&=]*?{_BAD_ESCAPE})")
+    """Whether a pair was sent as ``=`` signs only, or a value holds a bad escape; the cheap tests come first."""
+    only_signs = pairs.contains("&==") & pairs.rlike("&==++(?![^&])")
+    has_bad_escape = pairs.contains("%") & pairs.rlike(_BAD_ESCAPE)
+    return only_signs | (has_bad_escape & pairs.rlike(rf"&[^&=]*+=[^&=]*?{_BAD_ESCAPE}"))
 
 
 def parameter(pairs: Column, name: str) -> Column:
@@ -47,7 +49,7 @@ def raw_parameters(pairs: Column) -> Column:
 
 def pair_value(after_name: Column) -> Column:
     """The decoded value, which ends at the next ``=``; a pair with only ``=`` after its name has none."""
-    return F.try_url_decode(F.substring_index(empty_to_null(strip_trailing(after_name, "=")), "=", 1))
+    return F.try_url_decode(F.get(split_fields(F.concat(F.lit("="), after_name), "="), 1))
 
 
 def url_host(url: Column) -> Column:

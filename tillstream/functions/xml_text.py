@@ -9,6 +9,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillstream.functions.arrays import bind
+
 _OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_unread"}
 _TRIMMING = _OPTIONS | {"ignoreSurroundingSpaces": "true"}
 
@@ -23,35 +25,39 @@ _PROLOG = rf"(?s)\A\uFEFF?+(?!{_BAD_ENCODING})(?:\s++|{_NOTE}|<!DOCTYPE[^>\[]*+(
 _EPILOG = rf"(?:\s++|{_NOTE})*+\z"
 
 
-def parse_root(text: Column, fields: str) -> Column:
-    """Read the root's children into ``fields`` (DDL); attributes are named ``_attribute``."""
-    names = dict.fromkeys(re.findall(r"\b([A-Za-z]\w*):", fields))
-    return F.from_xml(_hide_wrong_case(text, "|".join(names)), f"STRUCT<{fields}, _unread: STRING>", _OPTIONS)
-
+def parse_document(text: Column, fields: str) -> Column:
+    """Read the root's children into ``root``, a struct of ``fields`` (DDL); attributes are named ``_attribute``.
 
-def _hide_wrong_case(text: Column, names: str) -> Column:
-    """Rename the elements that match one of ``names`` only when case is ignored."""
+    One scan proves nearly every document ``plain``: it has no element whose name differs from a field's
+    only in case, and it ends with the first end tag of its root's name. Only the others cost more.
+    """
+    names = "|".join(dict.fromkeys(re.findall(r"\b([A-Za-z]\w*):", fields)))
     lookalike = rf"(?!(?:{names})[\s/>])(?i:{names})[\s/>]"
-    return F.regexp_replace(text, rf"(?s)\G((?:{_CHARACTER_DATA}|</?+(?!{lookalike}))*+</?)", "$1other-")
+    content = rf"(?:[^<]++|</(?!\1\s*+>)|<(?![!?/]|{lookalike})|{_CHARACTER_DATA})*+"
+    is_plain = text.rlike(rf"{_PROLOG}<({_NAME}){_ATTRIBUTES}(?:/>|>{content}</\1\s*+>){_EPILOG}")
+    renamed = F.regexp_replace(text, rf"(?s)\G((?:{_CHARACTER_DATA}|</?+(?!{lookalike}))*+</?)", "$1other-")
 
+    def parse(plain: Column) -> Column:
+        root = F.from_xml(F.when(plain, text).otherwise(renamed), f"STRUCT<{fields}, _unread: STRING>", _OPTIONS)
+        return F.struct(root.alias("root"), plain.alias("plain"))
 
-def was_read(parsed: Column) -> Column:
-    """Whether :func:`parse_root` reached the end of the root without an error."""
-    return parsed.isNotNull() & parsed["_unread"].isNull()
+    return bind(is_plain, parse)
 
 
-def ends_with_root(text: Column) -> Column:
-    """Whether nothing but white space, comments and instructions follows a readable root."""
-    content = rf"(?:{_CHARACTER_DATA}|<(?!/\1\s*+>))*+"
-    simple = text.rlike(rf"{_PROLOG}<({_NAME}){_ATTRIBUTES}(?:/>|>{content}</\1\s*+>){_EPILOG}")
-    # The pattern cannot follow a root that nests its own name, so its refusals go to the parser.
-    wrapped = F.concat(F.lit("<document>"), F.regexp_replace(text, _PROLOG, ""), F.lit("</document>"))
-    top = F.from_xml(wrapped, "xs_any ARRAY<STRING>, _VALUE STRING, _unread STRING", _TRIMMING)
-    return simple | F.exists(F.array(top), _is_single_element)
+def was_read(document: Column) -> Column:
+    """Whether :func:`parse_document` reached the end of the root without an error."""
+    return document["root"].isNotNull() & document["root"]["_unread"].isNull()
 
 
-def _is_single_element(top: Column) -> Column:
-    return was_read(top) & top["_VALUE"].isNull() & F.array_size(top["xs_any"]).eqNullSafe(1)
+def is_well_formed(text: Column, document: Column) -> Column:
+    """Whether the root was read, and nothing but white space, comments and instructions follows it."""
+
+    def holds_one_element(top: Column) -> Column:
+        return top["_unread"].isNull() & top["_VALUE"].isNull() & F.array_size(top["xs_any"]).eqNullSafe(1)
+
+    wrapped = F.concat(F.lit("<document>"), F.regexp_replace(text, _PROLOG, ""), F.lit("</document>"))
+    top_level = F.from_xml(wrapped, "xs_any ARRAY<STRING>, _VALUE STRING, _unread STRING", _TRIMMING)
+    return was_read(document) & (document["plain"] | bind(top_level, holds_one_element))
 
 
 def root_name(text: Column) -> Column:

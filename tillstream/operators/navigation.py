@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions import json_text
+from tillstream.functions.arrays import bind
 from tillstream.functions.numbers import INTEGER, plain_decimal
 from tillstream.functions.times import utc_day
-from tillstream.operators.frames import once, with_steps
+from tillstream.operators.frames import once
 from tillstream.operators.quality import REASON, accepted, any_null, first_failure
 from tillstream.schemas import NAVIGATION
 
@@ -25,64 +26,60 @@ _EVENT += ", transaction: STRUCT<amount: VARIANT, tx_id: VARIANT>"
 
 def decode(messages: DataFrame) -> DataFrame:
     """One row per message with the navigation table's columns and a ``reject_reason``."""
-    parsed = with_steps(messages, _parsing_steps()).withColumns(_texts())
-    for columns in _number_steps():
-        parsed = parsed.withColumns(columns)
-    return parsed.withColumn(REASON, _failure()).select(*messages.columns, *NAVIGATION.names, REASON)
+    event, fields, reason = _columns()
+    decoded = messages.withColumn("event", event).withColumns(fields).withColumn(REASON, reason)
+    columns = (f"transaction.{name}" if name in _TRANSACTION else name for name in NAVIGATION.names)
+    return decoded.select(*messages.columns, *columns, REASON)
 
 
-def _field(key: str) -> Column:
-    return json_text.body(F.col("event"))[key]
+@cache
+def _columns() -> tuple[Column, dict[str, Column], Column]:
+    sent = F.col("event.fields")
+    fields = {name: json_text.string_value(sent[key]) for name, key in _TEXTS.items()}
+    may_have_transaction = sent["transaction"].isNotNull() | ~F.col("event.fits")
+    fields["transaction"] = once(F.when(may_have_transaction, _transaction(sent["transaction"])))
 
+    def unreadable(source: Column, keys: dict[str, str], prefix: str = "") -> Column:
+        return reduce(or_, (F.isnull(prefix + name) & ~json_text.is_absent(source[key]) for name, key in keys.items()))
 
-@cache
-def _parsing_steps() -> dict[str, Column]:
-    """A variant tells strings from numbers but not 12 from 12.0, so transactions are also read as text."""
-    has_transaction = _field("transaction").isNotNull() | ~json_text.fits(F.col("event"))
-    return {
-        "event": once(json_text.parse_object(F.col("value"), _EVENT)),
-        "transaction_text": once(F.when(has_transaction, F.from_json("value", "transaction STRING")["transaction"])),
-        "literals": once(F.from_json("transaction_text", "amount STRING, tx_id STRING")),
-    }
+    reason = first_failure(
+        (F.isnull("event"), "malformed"),
+        (any_null(*_MANDATORY), "missing_field"),
+        (unreadable(sent, _OPTIONAL) | F.col("transaction.is_no_object"), "wrong_type"),
+        (unreadable(sent["transaction"], _TRANSACTION, "transaction."), "bad_number"),
+    )
+    return once(json_text.parse_object(F.col("value"), _EVENT)), fields, once(reason)
 
 
-@cache
-def _texts() -> dict[str, Column]:
-    return {column: json_text.string_value(_field(key)) for column, key in _TEXTS.items()}
+def _transaction(variants: Column) -> Column:
+    """A variant tells strings from numbers but not 12 from 12.0, so a transaction is also read as text."""
 
+    def read(text: Column) -> Column:
+        def numbers(literals: Column) -> Column:
+            return json_text.record(
+                is_no_object=text.isNotNull() & (variants.isNull() | ~text.startswith("{")),
+                **{name: _decimal_text(variants[key], literals[key]) for name, key in _TRANSACTION.items()},
+            )
 
-@cache
-def _number_steps() -> tuple[dict[str, Column], ...]:
-    """Pick each number's text, rewrite it in plain notation, then trim it.
+        return bind(F.from_json(text, "amount STRING, tx_id STRING"), numbers)
+
+    return bind(F.from_json("value", "transaction STRING")["transaction"], read)
+
+
+def _decimal_text(variant: Column, literal: Column) -> Column:
+    """A JSON number or numeric string in plain notation.
 
     Quoted numbers and integers keep their digits, and other numbers lose trailing zeros down to one
-    decimal. A string such as ``"12E345"`` is a code rather than a number, and is refused.
+    decimal. A string such as ``"12E345"`` is a code rather than a number, and gives null.
     """
-    picked, plain, trimmed = {}, {}, {}
-    for name, key in _TRANSACTION.items():
-        number, variant, literal = F.col(name), _field("transaction")[key], F.col("literals")[key]
-        as_written = literal.rlike(INTEGER) | json_text.string_value(variant).isNotNull()
-        decimals = F.when(number.contains("."), number).otherwise(F.concat(number, F.lit(".0")))
-        picked[name] = F.when(~as_written, variant.cast("string")).when(~literal.rlike("[eE]"), literal)
-        plain[name] = F.when(number.isNotNull(), plain_decimal(number))
-        trimmed[name] = F.when(as_written, number).otherwise(F.regexp_replace(decimals, r"(?<=[0-9])0+\z", ""))
-    return picked, plain, trimmed
 
+    def with_fewest_decimals(number: Column) -> Column:
+        with_point = F.when(number.contains("."), number).otherwise(F.concat(number, F.lit(".0")))
+        return F.regexp_replace(with_point, r"(?<=[0-9])0+\z", "")
 
-@cache
-def _failure() -> Column:
-    def unreadable(source: Column, keys: dict[str, str]) -> Column:
-        return reduce(or_, (F.isnull(column) & ~json_text.is_absent(source[key]) for column, key in keys.items()))
-
-    event, transaction, transaction_text = F.col("event"), _field("transaction"), F.col("transaction_text")
-    not_an_object = transaction_text.isNotNull() & (transaction.isNull() | ~transaction_text.startswith("{"))
-    reason = first_failure(
-        (~(json_text.fits(event) | json_text.is_object(F.col("value"))), "malformed"),
-        (any_null(*_MANDATORY), "missing_field"),
-        (unreadable(json_text.body(event), _OPTIONAL) | not_an_object, "wrong_type"),
-        (unreadable(transaction, _TRANSACTION), "bad_number"),
-    )
-    return once(reason)
+    as_written = literal.rlike(INTEGER) | json_text.string_value(variant).isNotNull()
+    normalised = bind(bind(variant.cast("string"), plain_decimal), with_fewest_decimals)
+    return F.when(~as_written, normalised).when(~literal.rlike("[eE]"), plain_decimal(literal))
 
 
 def table_rows(decoded: DataFrame, *extra: str | Column) -> DataFrame:

@@ -99,11 +99,9 @@ def parameters(queries: DataFrame, *extra: str) -> DataFrame:
 
 def classify(messages: DataFrame, rules: PixelRules = STANDARD_RULES) -> DataFrame:
     """Add ``page_type``, ``STEP`` and the context columns that all clickstream tables share."""
-    host, template = _host_and_template()
     return (
         _read_entries(messages)
-        .withColumn("host", host)
-        .withColumn("template", template)
+        .withColumns(_host_and_template())
         .withColumns(_context(rules))
         .withColumn(REASON, _hit_failure(rules))
         .drop("url", "host")
@@ -174,34 +172,32 @@ def json_events(decoded: DataFrame) -> DataFrame:
 
 def _read_entries(messages: DataFrame) -> DataFrame:
     """Lift the fields out of each log entry, and reject entries without a query string."""
-    entry, fields, reason, pairs = _entry_columns()
-    entries = messages.withColumn("entry", entry).withColumns(fields).withColumn(REASON, reason)
-    return entries.withColumn("pairs", pairs).drop("entry")
+    entry, fields, query = _entry_columns()
+    return messages.withColumn("entry", entry).withColumns(fields).withColumns(query).drop("entry")
 
 
 @cache
-def _entry_columns() -> tuple[Column, dict[str, Column], Column, Column]:
-    value, entry = F.col("value"), F.col("entry")
-    body = json_text.body(entry)
-    request = body["httpRequest"]
-    fields = {
-        "url": F.lower(json_text.string_value(request["requestUrl"])),
-        "USER_AGENT": json_text.string_value(request["userAgent"]),
-        "DATE": json_text.string_value(body["receiveTimestamp"]),
-        "insert_id": json_text.string_value(body["insertId"]),
+def _entry_columns() -> tuple[Column, dict[str, Column], dict[str, Column]]:
+    paths = {
+        "url": "httpRequest.requestUrl",
+        "USER_AGENT": "httpRequest.userAgent",
+        "DATE": "receiveTimestamp",
+        "insert_id": "insertId",
     }
+    fields = {name: json_text.string_value(F.col(f"entry.fields.{path}")) for name, path in paths.items()}
+    fields["url"] = once(F.lower(fields["url"]))
     reason = first_failure(
-        (~(json_text.fits(entry) | json_text.is_object(value)), "malformed"),
-        (F.isnull("url"), "missing_field"),
-        (F.instr("url", "?") <= 1, "no_query"),
+        (F.isnull("entry"), "malformed"), (F.isnull("url"), "missing_field"), (F.instr("url", "?") <= 1, "no_query")
     )
-    return once(json_text.parse_object(value, _LOG_ENTRY)), fields, once(reason), once(urls.query_pairs(F.col("url")))
+    query = {"pairs": once(urls.query_pairs(F.col("url"))), REASON: reason}
+    return once(json_text.parse_object(F.col("value"), _LOG_ENTRY)), fields, query
 
 
 @cache
-def _host_and_template() -> tuple[Column, Column]:
+def _host_and_template() -> dict[str, Column]:
     """Some pages encode the template twice, so it is decoded a second time."""
-    return strip_trailing(parameter("host"), "."), once(urls.percent_decode(F.lower(parameter("env_template"))))
+    template = urls.percent_decode(F.lower(parameter("env_template")))
+    return {"host": strip_trailing(parameter("host"), "."), "template": once(template)}
 
 
 @cache
@@ -272,7 +268,8 @@ def _typed_parameters() -> dict[str, Column]:
     return {
         "PRICE": finite_double(F.col("PRICE")),
         "PRODUCT_NUMBER": strict_int(F.col("product_count")),
-        "categories": F.when(~breadcrumb.rlike(r"\A\|++\z"), split_fields(breadcrumb, "|")),
+        # This also starts a new generated method; the JVM does not compile one above 8,000 bytes.
+        "categories": once(F.when(~breadcrumb.rlike(r"\A\|++\z"), split_fields(breadcrumb, "|"))),
     }
 
 

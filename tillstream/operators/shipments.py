@@ -47,28 +47,28 @@ def decode(messages: DataFrame, namespace: str = NAMESPACE) -> DataFrame:
 
 @cache
 def _columns(namespace: str) -> tuple[Column, dict[str, Column], Column]:
-    value, document = F.col("value"), F.col("document")
-    response, timestamp = _plain_child(document, "Response"), _plain_child(document, "ResponseStatus")["Timestamp"]
-    wrapper = document["Response"]["ShipmentsBooked"]
-    fields = {name: document["Response"][name] for name in _ORDER_FIELDS}
+    value, root = F.col("value"), F.col("document.root")
+    response, timestamp = _plain_child(root, "Response"), _plain_child(root, "ResponseStatus")["Timestamp"]
+    wrapper = root["Response"]["ShipmentsBooked"]
+    fields = {name: root["Response"][name] for name in _ORDER_FIELDS}
     fields["booked_at"] = parse_millisecond_time(timestamp)
     fields["Date"] = utc_text(fields["booked_at"])
     fields["booked"] = _each(wrapper["ShipmentBooked"], _shipment)
     reason = quality.first_failure(
-        (~(xml_text.was_read(document) & xml_text.ends_with_root(value)), "malformed"),
+        (~xml_text.is_well_formed(value, F.col("document")), "malformed"),
         ((xml_text.root_name(value) != ROOT) | (xml_text.root_namespace(value) != namespace), "wrong_root"),
         (response.isNull() | timestamp.isNull(), "missing_field"),
         (F.isnull("booked_at"), "bad_timestamp"),
         (wrapper.isNull() | F.exists(wrapper["ShipmentBooked"], _lacks_wrapper), "incomplete"),
     )
     # Manifest lines share the topic; failing in the parser would cost each of them an exception.
-    return once(F.when(value.contains("<"), xml_text.parse_root(value, _DOCUMENT))), fields, once(reason)
+    return once(F.when(value.contains("<"), xml_text.parse_document(value, _DOCUMENT))), fields, once(reason)
 
 
-def _plain_child(document: Column, name: str) -> Column:
+def _plain_child(root: Column, name: str) -> Column:
     """A child of the root, unless a default namespace makes it a different element."""
-    child = document[name]
-    return F.when(F.coalesce(child["_xmlns"], document["_xmlns"], F.lit("")) == "", child)
+    child = root[name]
+    return F.when(F.coalesce(child["_xmlns"], root["_xmlns"], F.lit("")) == "", child)
 
 
 def _each(elements: Column, convert: Callable[[Column], Column]) -> Column:

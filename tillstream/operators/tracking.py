@@ -30,15 +30,16 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 def _message_steps() -> dict[str, Column]:
     value, document, root = F.col("value"), F.col("document"), F.col("root")
     reason = quality.first_failure(
-        (~(xml_text.was_read(document) & xml_text.ends_with_root(value)), "malformed"),
+        (~xml_text.is_well_formed(value, document), "malformed"),
         (~root.isin("booking", "bookings"), "wrong_root"),
     )
-    single = F.array(F.struct(*(document[name].alias(name) for name in (*BOOKING_KEYS, "trackingHistories"))))
+    single = F.array(F.struct(*(f"document.root.{name}" for name in (*BOOKING_KEYS, "trackingHistories"))))
+    found = F.when(root == "booking", single).otherwise(F.col("document.root.booking"))
     return {
-        "document": once(xml_text.parse_root(value, f"{_BOOKING}, {_BOOKING_LIST}")),
+        "document": once(xml_text.parse_document(value, f"{_BOOKING}, {_BOOKING_LIST}")),
         "root": xml_text.root_name(value),
         REASON: once(reason),
-        "bookings": once(F.when(F.isnull(REASON), F.when(root == "booking", single).otherwise(document["booking"]))),
+        "bookings": once(F.when(F.isnull(REASON), found)),
     }
 
 
@@ -56,28 +57,26 @@ def decode_exports(files: DataFrame) -> DataFrame:
 def _export_steps() -> dict[str, Column]:
     content, document, is_list = F.col("content"), F.col("document"), F.col("is_list")
     was_read = xml_text.was_read(document)
-    reason = quality.first_failure(
-        (~(was_read & xml_text.ends_with_root(content)), "malformed"), (~is_list, "wrong_root")
-    )
+    reason = quality.first_failure((~xml_text.is_well_formed(content, document), "malformed"), (~is_list, "wrong_root"))
     first_broken = F.array_position(F.transform("parsed", xml_text.was_read), False).cast("int")
     sound = F.when(first_broken > 0, first_broken - 1).otherwise(F.array_size("parsed"))
-    salvaged = F.flatten(F.array_compact(F.slice("parsed.booking", 1, sound)))
+    salvaged = F.flatten(F.array_compact(F.slice("parsed.root.booking", 1, sound)))
     rest = F.substr(content, F.length(F.array_join(F.slice("pieces", 1, sound), "")) + 1)
     return {
-        "document": once(xml_text.parse_root(content, _BOOKING_LIST)),
+        "document": once(xml_text.parse_document(content, _BOOKING_LIST)),
         "is_list": xml_text.root_name(content) == "bookings",
         "pieces": F.when(is_list & ~was_read, xml_text.cut_after(content, "booking")),
         "parsed": F.transform("pieces", _parse_piece),
         REASON: once(reason),
         "value": F.when(F.isnotnull(REASON), F.coalesce(rest, content)),
-        "bookings": once(F.when(is_list, F.when(was_read, document["booking"]).otherwise(salvaged))),
+        "bookings": once(F.when(is_list, F.when(was_read, F.col("document.root.booking")).otherwise(salvaged))),
     }
 
 
 def _parse_piece(piece: Column, position: Column) -> Column:
     """Parse one piece of a broken file as a list of its own; the first piece opens the root itself."""
     opening = F.when(position > 0, "<bookings>").otherwise("")
-    return xml_text.parse_root(F.concat(opening, piece, F.lit("</bookings>")), _BOOKING_LIST)
+    return xml_text.parse_document(F.concat(opening, piece, F.lit("</bookings>")), _BOOKING_LIST)
 
 
 def bookings(decoded: DataFrame) -> DataFrame:
