@@ -151,3 +151,37 @@ def test_plans_are_listed_and_run_by_name(spark, shop, tmp_path, capsys):
     assert "manifest_rows: " in capsys.readouterr().out
     cli.main(["run", "manifest_rows", "--archive", shop.path, "--output", f"{tmp_path}/out"], spark)
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), expected.manifest_rows(shop))
+
+
+def test_daily_clickstream_tables_can_be_repaired_and_compacted(spark, tmp_path):
+    web, mobile = hit("PDP", product_id="web"), hit("PDP", host="m.shop.xa", product_id="mobile")
+    log = [(1, START, web), (1, START, web), (2, START + 24 * HOUR, web), (3, START + 24 * HOUR, mobile)]
+    payloads.deliver(tmp_path / "topic", log)
+    outputs, views = f"--tables {tmp_path}/t --quarantine {tmp_path}/q --by-day", f"{tmp_path}/t/product_details"
+    for command in (
+        f"stream-pixels --source {tmp_path}/topic --checkpoint {tmp_path}/c {outputs}",
+        f"replay-rejects {outputs} --host-labels www m",
+        f"reload-day 2024-03-11 --archive {payloads.write_archive(tmp_path, pixel_log=log)} --table {views}",
+        f"compact --table {views}",
+    ):
+        cli.main(command.split(), spark)
+    stored = spark.read.parquet(views)
+    assert_rows(stored.select(F.day("day"), "PRODUCT_ID"), [(11, "web"), (12, "web"), (12, "mobile")])
+    assert len(stored.inputFiles()) == 2
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "payload"),
+    [
+        ("stream-shipments --tables", "/booking_details", payloads.response()),
+        ("stream-manifests --table", "", "O1|C1|packed|2024-03-11T00:30:00.250Z|Packed|M1"),
+        ("stream-navigation --table", "", payloads.navigation()),
+    ],
+    ids=["shipments", "manifests", "navigation"],
+)
+def test_streams_start_from_the_command_line(spark, tmp_path, command, table, payload):
+    payloads.deliver(tmp_path / "topic", payloads.numbered([payload, "junk"]))
+    options = f"--source {tmp_path}/topic --checkpoint {tmp_path}/c --quarantine {tmp_path}/q --by-day"
+    cli.main(f"{command} {tmp_path}/t {options}".split(), spark)
+    assert_rows(spark.read.parquet(f"{tmp_path}/t{table}").select("day"), [(START.date(),)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/q").select("message_id", "payload"), [(1, "junk")])

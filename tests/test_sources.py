@@ -27,7 +27,7 @@ def small_splits(spark):
     return splitting
 
 
-@pytest.mark.parametrize("large_file_bytes", [0, exports.LARGE_FILE_BYTES])
+@pytest.mark.parametrize("large_file_bytes", [1, exports.LARGE_FILE_BYTES])
 def test_split_and_whole_files_give_the_same_bookings(small_splits, tmp_path, large_file_bytes):
     whole = booking_list(*MANY)
     sound = {

@@ -25,6 +25,8 @@ def test_loads_append_once_and_any_reader_sees_them(spark, tmp_path):
     for load in ("first", "second", "first"):
         table.append(frame(spark, [("a", 1)], SCHEMA), load)
     assert_rows(spark.read.parquet(f"{tmp_path}/new"), [("a", 1, "first"), ("a", 1, "second")])
+    with pytest.raises(ValueError, match="not divided by day"):
+        AppendTable(spark, f"{tmp_path}/new", SCHEMA, by_day=True)
 
 
 def test_a_table_refuses_what_its_schema_forbids(spark, tmp_path):

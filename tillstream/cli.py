@@ -1,20 +1,24 @@
-"""Command line for the ingestion jobs and the runs over an archive: ``python -m tillstream --help``."""
+"""Command line for the ingestion and upkeep jobs and the runs over an archive: ``python -m tillstream --help``."""
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import schemas
-from tillstream.jobs import file_loads
+from tillstream.jobs import file_loads, upkeep
+from tillstream.jobs.writers import Destination
 from tillstream.operators import pixel, shipments
 from tillstream.plans.catalogue import all_plans
 from tillstream.session import build_session
+from tillstream.sources.archive import Archive
 from tillstream.sources.topics import KafkaTopic, ParquetTopic, TextTopic, Topic
 from tillstream.streaming import ingest
 from tillstream.streaming.runner import StreamSettings
+from tillstream.tables.append import AppendTable
 
 _Command = Callable[[SparkSession, argparse.Namespace], StreamingQuery | None]
 _TOPIC_KINDS = {"parquet": ParquetTopic, "text": TextTopic, "kafka": KafkaTopic}
@@ -48,32 +52,48 @@ def _parser() -> argparse.ArgumentParser:
         sub = command(name, run, output, "quarantine", "checkpoint")
         _add_topic(sub, "source", required=True)
         sub.add_argument("--interval", help="like '30 seconds'; without it the job stops once it has caught up")
+        sub.add_argument("--by-day", action="store_true", help="divide the tables by the UTC day of publication")
         return sub
 
     run = command("run", _run_plan, "archive")
     run.add_argument("plan", choices=all_plans(), metavar="PLAN")
     run.add_argument("--output", metavar="PATH", help="a new Parquet folder; without it a few rows are shown")
 
-    pixels = stream("stream-pixels", _stream_pixels, "tables")
-    pixels.add_argument("--host-labels", nargs="+", default=pixel.STANDARD_RULES.host_labels)
-    pixels.add_argument("--extra-templates", action="store_true")
+    _add_pixel_rules(stream("stream-pixels", _stream_pixels, "tables"))
     bookings = stream("stream-shipments", _stream_shipments, "tables")
     bookings.add_argument("--namespace", default=shipments.NAMESPACE)
     _add_topic(bookings, "feed")
     _add_topic(stream("stream-manifests", _stream_manifests, "table"), "feed")
     stream("stream-tracking", _stream_tracking, "table")
-    stream("stream-navigation", _stream_navigation, "table").add_argument("--by-day", action="store_true")
+    stream("stream-navigation", _stream_navigation, "table")
 
     categories = command("load-categories", _load_categories, "input", "table", "quarantine")
     categories.add_argument("--delimiter", default=";")
     backfill = command("publish-bookings", _publish_bookings, "input")
     backfill.add_argument("--form", choices=["text", "xml"], default="text")
     _add_topic(backfill, "target", required=True)
-    for sub in (categories, backfill, command("load-tracking", _load_tracking, "input", "table", "quarantine")):
+    exports = command("load-tracking", _load_tracking, "input", "table", "quarantine")
+    for sub in (categories, backfill, exports):
         sub.add_argument("--load", help="a name for this load, which makes running it again harmless")
+
+    replay = command("replay-rejects", _replay_rejects, "tables", "quarantine")
+    _add_pixel_rules(replay)
+    for sub in (exports, replay):
+        sub.add_argument("--by-day", action="store_true", help="the tables are divided by day")
+    command("reload-day", _reload_day, "archive", "table").add_argument("day", type=date.fromisoformat)
+    command("compact", _compact, "table")
     return parser
 
 
+def _add_pixel_rules(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--host-labels", nargs="+", default=pixel.STANDARD_RULES.host_labels, metavar="LABEL")
+    parser.add_argument("--extra-templates", action="store_true")
+
+
+def _pixel_rules(args: argparse.Namespace) -> pixel.PixelRules:
+    return pixel.PixelRules(tuple(args.host_labels), args.extra_templates)
+
+
 def _add_topic(parser: argparse.ArgumentParser, role: str, required: bool = False) -> None:
     parser.add_argument(f"--{role}", required=required, help="a folder or a Kafka topic")
     parser.add_argument(f"--{role}-format", choices=_TOPIC_KINDS, default="parquet")
@@ -85,6 +105,10 @@ def _topic(args: argparse.Namespace, role: str) -> Topic | None:
     return _TOPIC_KINDS[kind](location, dict(options)) if location else None
 
 
+def _locations(args: argparse.Namespace, tables: Iterable[str]) -> dict[str, str]:
+    return {name: f"{args.tables}/{name}" for name in tables}
+
+
 def _settings(args: argparse.Namespace) -> StreamSettings:
     return StreamSettings(args.checkpoint, args.interval)
 
@@ -100,27 +124,29 @@ def _run_plan(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream_pixels(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
     """Stream pixel request logs into five clickstream tables under one folder."""
-    tables = {name: f"{args.tables}/{name}" for name in schemas.PIXEL_TABLES}
-    rules = pixel.PixelRules(tuple(args.host_labels), args.extra_templates)
-    return ingest.ingest_pixels(spark, _topic(args, "source"), tables, args.quarantine, _settings(args), rules)
+    source, tables, rules = _topic(args, "source"), _locations(args, schemas.PIXEL_TABLES), _pixel_rules(args)
+    return ingest.ingest_pixels(spark, source, tables, args.quarantine, _settings(args), rules, args.by_day)
 
 
 def _stream_shipments(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
     """Stream booking responses into four tables under one folder."""
-    tables = {name: f"{args.tables}/{name}" for name in schemas.SHIPMENT_TABLES}
+    tables = _locations(args, schemas.SHIPMENT_TABLES)
     source, feed = _topic(args, "source"), _topic(args, "feed")
-    return ingest.ingest_shipments(spark, source, tables, args.quarantine, _settings(args), feed, args.namespace)
+    return ingest.ingest_shipments(
+        spark, source, tables, args.quarantine, _settings(args), feed, args.namespace, by_day=args.by_day
+    )
 
 
 def _stream_manifests(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
     """Stream carrier manifest lines into their table."""
     source, feed = _topic(args, "source"), _topic(args, "feed")
-    return ingest.ingest_manifests(spark, source, args.table, args.quarantine, _settings(args), feed)
+    return ingest.ingest_manifests(spark, source, args.table, args.quarantine, _settings(args), feed, args.by_day)
 
 
 def _stream_tracking(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
     """Stream parcel-tracking messages into the tracking table."""
-    return ingest.ingest_tracking(spark, _topic(args, "source"), args.table, args.quarantine, _settings(args))
+    source = _topic(args, "source")
+    return ingest.ingest_tracking(spark, source, args.table, args.quarantine, _settings(args), args.by_day)
 
 
 def _stream_navigation(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
@@ -131,7 +157,7 @@ def _stream_navigation(spark: SparkSession, args: argparse.Namespace) -> Streami
 
 def _load_tracking(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load XML export files into the tracking table."""
-    file_loads.load_tracking_files(spark, args.input, args.table, args.quarantine, args.load)
+    file_loads.load_tracking_files(spark, args.input, args.table, args.quarantine, args.load, args.by_day)
 
 
 def _load_categories(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -142,3 +168,22 @@ def _load_categories(spark: SparkSession, args: argparse.Namespace) -> None:
 def _publish_bookings(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish every booking of XML export files as a message."""
     file_loads.publish_bookings(spark, args.input, _topic(args, "target"), args.form, args.load)
+
+
+def _replay_rejects(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Recover the quarantined pixel messages that pass under wider rules."""
+    tables = _locations(args, schemas.PIXEL_TABLES)
+    destination = Destination.at(spark, schemas.PIXEL_TABLES, tables, args.quarantine, args.by_day)
+    upkeep.replay_pixel_rejects(destination, _pixel_rules(args))
+
+
+def _reload_day(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace one day of the product-view table from the archived pixel log."""
+    table = upkeep.product_views_table(spark, args.table)
+    upkeep.reload_product_views(Archive(spark, args.archive).read("pixel_log"), table, args.day)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the small files of a table that is divided by day into few."""
+    schema = spark.read.parquet(args.table).drop("day", "load").schema
+    upkeep.compact(AppendTable(spark, args.table, schema, by_day=True))

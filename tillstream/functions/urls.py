@@ -15,7 +15,8 @@ _BAD_ESCAPE = r"%(?![0-9a-fA-F]{2})"
 
 def percent_decode(text: Column) -> Column:
     """Decode once as UTF-8, with ``+`` as a space; null if a ``%`` lacks its two hex digits."""
-    return F.when(~text.rlike(_BAD_ESCAPE), F.try_url_decode(text))
+    # Spark lets a few bad escapes such as %+1 pass, so all of them are made unmistakable.
+    return F.try_url_decode(F.regexp_replace(text, _BAD_ESCAPE, "%zz"))
 
 
 def query_pairs(url: Column) -> Column:

@@ -22,11 +22,11 @@ _BOOKING_FORMS = {"text": tracking.as_text, "xml": tracking.as_xml}
 
 
 def load_tracking_files(
-    spark: SparkSession, input_path: str, table: str, quarantine: str, load: str | None = None
+    spark: SparkSession, input_path: str, table: str, quarantine: str, load: str | None = None, by_day: bool = False
 ) -> None:
     """Load the carriers' XML exports, small or huge, into the tracking table."""
     decoded = exports.read_booking_exports(spark, input_path)
-    target = AppendTable(spark, table, schemas.TRACKING)
+    target = AppendTable(spark, table, schemas.TRACKING, by_day)
     writers.write_tracking(decoded, load or _new_load(), target, quarantine_table(spark, quarantine))
 
 

@@ -55,7 +55,7 @@ class EventLedger:
         key: Sequence[str],
     ) -> None:
         schema = f"copy_key STRING, message_id BIGINT, load STRING, event STRUCT<{events.SCHEMA}>"
-        self._table = MergeTable(spark, path, schema, events.first_copies)
+        self._table = MergeTable(spark, path, schema, self._combine)
         self._kinds = kinds
         self._subjects = subjects
         self._key = list(key)
@@ -63,7 +63,7 @@ class EventLedger:
     def merge(self, delivered: DataFrame, load: str) -> tuple[DataFrame, DataFrame | None]:
         """Record ``delivered`` hits, and return the current and all former subjects of the keys they affect.
 
-        Finding them scans the ledger's keys, but nothing else is processed again.
+        Checking them for copies scans the ledger's keys once; no other hit is processed again.
         """
         event = F.when(F.col("kind").isin(*self._kinds), F.struct("*")).alias("event")
         self._table.merge(delivered.select("copy_key", "message_id", F.lit(load).alias("load"), event), load)
@@ -80,6 +80,11 @@ class EventLedger:
         current = self._subjects_of(standing).join(involved.select(*self._key).distinct(), self._key, "left_semi")
         return current, involved
 
+    @staticmethod
+    def _combine(entries: DataFrame) -> DataFrame:
+        """Sorted by kind, so that a scan for subjects skips the Parquet pages of all other hits."""
+        return events.first_copies(entries).sortWithinPartitions("event.kind")
+
     def _subjects_of(self, entries: DataFrame) -> DataFrame:
         return self._subjects(entries.where(F.isnotnull("event")).select("event.*"))
 

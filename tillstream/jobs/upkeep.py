@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tillstream import schemas
 from tillstream.functions import json_text
 from tillstream.functions.text import translate_value
-from tillstream.functions.times import DAY, instant, utc_day
-from tillstream.jobs.writers import Destination, pixel_table_writes
+from tillstream.functions.times import DAY, instant
+from tillstream.jobs.writers import Destination, for_writing, pixel_table_writes, with_day
 from tillstream.operators import pixel, quality
 from tillstream.session import materialise
 from tillstream.tables.append import AppendTable
@@ -26,7 +26,7 @@ def replay_pixel_rejects(destination: Destination, rules: pixel.PixelRules) -> N
 
     def retry(rejects: DataFrame, load: str) -> DataFrame:
         messages = rejects.select("message_id", "publish_time", F.col("payload").alias("value"))
-        decoded = materialise(quality.drop_accepted_payloads(pixel.decode(messages, rules)))
+        decoded = materialise(for_writing(pixel.decode(messages, rules)))
         write_all(pixel_table_writes(decoded, destination), load)
         return quality.quarantine_messages(decoded)
 
@@ -40,8 +40,7 @@ def product_views_table(spark: SparkSession, path: str) -> AppendTable:
 
 def product_views(messages: DataFrame) -> DataFrame:
     """Rows for :func:`product_views_table`, each with its message id."""
-    day = utc_day(F.col("publish_time")).alias("day")
-    return pixel.table_rows(pixel.decode(messages), "product_details", "message_id", day)
+    return pixel.table_rows(pixel.decode(with_day(messages)), "product_details", "message_id", "day")
 
 
 def reload_product_views(messages: DataFrame, table: AppendTable, day: date) -> None:
@@ -66,15 +65,15 @@ def compact(
     files = {day: count for day, count in wanted.items() if count < usage[day].files}
 
     def regroup(rows: DataFrame, load: str) -> DataFrame:
-        return rows.repartitionById(sum(files.values()), _file_number(rows, files)) if files else rows
+        return rows.repartitionById(sum(files.values()), _file_number(files)) if files else rows
 
     table.rewrite("compaction", regroup, files, verify=_require_same_rows)
 
 
-def _file_number(rows: DataFrame, files: dict[date, int]) -> Column:
-    """Give every day a range of tasks of its own, and spread its rows over them."""
+def _file_number(files: dict[date, int]) -> Column:
+    """Give every day a range of tasks of its own, and deal its rows out to them."""
     first = translate_value(F.col("day"), dict(zip(files, accumulate(files.values(), initial=0))))
-    return (first + F.pmod(F.xxhash64(*rows.columns), translate_value(F.col("day"), files))).cast("int")
+    return (first + F.pmod(F.monotonically_increasing_id(), translate_value(F.col("day"), files))).cast("int")
 
 
 def _require_same_rows(old_rows: DataFrame, new_rows: DataFrame) -> None:

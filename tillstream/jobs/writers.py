@@ -3,13 +3,14 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream import schemas
-from tillstream.functions.times import instant
+from tillstream.functions.times import instant, utc_day
 from tillstream.operators import categories, manifests, navigation, pixel, quality, shipments, tracking
 from tillstream.operators.frames import cached
 from tillstream.sources.topics import Topic
@@ -26,12 +27,17 @@ class Destination:
 
     @classmethod
     def at(
-        cls, spark: SparkSession, table_schemas: Mapping[str, StructType], locations: Mapping[str, str], quarantine: str
-    ) -> "Destination":
+        cls,
+        spark: SparkSession,
+        table_schemas: Mapping[str, StructType],
+        locations: Mapping[str, str],
+        quarantine: str,
+        by_day: bool = False,
+    ) -> Self:
         """Open the tables of ``table_schemas`` at their ``locations``."""
         if locations.keys() != table_schemas.keys():
             raise ValueError(f"expected a location for each of {', '.join(table_schemas)}")
-        tables = {name: AppendTable(spark, locations[name], schema) for name, schema in table_schemas.items()}
+        tables = {name: AppendTable(spark, locations[name], schema, by_day) for name, schema in table_schemas.items()}
         return cls(tables, quarantine_table(spark, quarantine))
 
 
@@ -40,14 +46,24 @@ def quarantine_table(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, schemas.QUARANTINE)
 
 
+def with_day(records: DataFrame) -> DataFrame:
+    """Add the UTC ``day`` on which each message was published or each file was stored."""
+    return records.withColumn("day", utc_day(F.col("file_time" if "file_time" in records.columns else "publish_time")))
+
+
+def for_writing(decoded: DataFrame) -> DataFrame:
+    """Add the day, and keep ``value`` only where the quarantine needs it, which makes the batch cheap to cache."""
+    return with_day(decoded).withColumn("value", F.when(F.isnotnull(quality.REASON), F.col("value")))
+
+
 def pixel_table_writes(decoded: DataFrame, destination: Destination) -> list[Write]:
     """The appends that bring accepted hits into the five clickstream tables."""
-    return [(table.append, pixel.table_rows(decoded, name)) for name, table in destination.tables.items()]
+    return [(table.append, pixel.table_rows(decoded, name, "day")) for name, table in destination.tables.items()]
 
 
 def write_pixels(decoded: DataFrame, load: str, destination: Destination) -> None:
     """Put every message into exactly one clickstream table or the quarantine."""
-    with cached(quality.drop_accepted_payloads(decoded).drop("insert_id", "categories")) as batch:
+    with cached(for_writing(decoded).drop("insert_id", "categories")) as batch:
         rejects = (destination.quarantine.append, quality.quarantine_messages(batch))
         write_all([rejects, *pixel_table_writes(batch, destination)], load)
 
@@ -60,8 +76,10 @@ def write_shipments(
     processing_time: datetime | None = None,
 ) -> None:
     """Fill the four booking tables, and publish JSON stamped ``processing_time`` or now to ``feed``."""
-    with cached(quality.drop_accepted_payloads(decoded)) as batch:
-        writes = [(table.append, shipments.table_rows(batch, name)) for name, table in destination.tables.items()]
+    with cached(for_writing(decoded)) as batch:
+        writes = [
+            (table.append, shipments.table_rows(batch, name, "day")) for name, table in destination.tables.items()
+        ]
         writes.append((destination.quarantine.append, shipments.quarantine(batch)))
         if feed:
             clock = instant(processing_time) if processing_time else F.current_timestamp()
@@ -73,8 +91,9 @@ def write_manifests(
     decoded: DataFrame, load: str, table: AppendTable, quarantine: AppendTable, feed: Topic | None = None
 ) -> None:
     """Fill the manifests table, and publish the accepted lines as JSON to ``feed``."""
-    with cached(quality.drop_accepted_payloads(decoded)) as batch:
-        writes = [(table.append, manifests.table_rows(batch)), (quarantine.append, quality.quarantine_messages(batch))]
+    with cached(for_writing(decoded)) as batch:
+        rows, rejects = manifests.table_rows(batch, "day"), quality.quarantine_messages(batch)
+        writes = [(table.append, rows), (quarantine.append, rejects)]
         if feed:
             writes.append((feed.publish, manifests.json_messages(batch)))
         write_all(writes, load)
@@ -82,15 +101,16 @@ def write_manifests(
 
 def write_tracking(decoded: DataFrame, load: str, table: AppendTable, quarantine: AppendTable) -> None:
     """Fill the tracking table from decoded messages or export files."""
-    with cached(quality.drop_accepted_payloads(decoded)) as batch:
-        write_all([(table.append, tracking.table_rows(batch)), (quarantine.append, tracking.quarantine(batch))], load)
+    with cached(for_writing(decoded)) as batch:
+        rows, rejects = tracking.table_rows(batch, "day"), tracking.quarantine(batch)
+        write_all([(table.append, rows), (quarantine.append, rejects)], load)
 
 
 def write_navigation(decoded: DataFrame, load: str, table: AppendTable, quarantine: AppendTable) -> None:
-    """Fill the navigation table; if it is divided by day, by the UTC day of publication."""
-    with cached(quality.drop_accepted_payloads(decoded)) as batch:
-        rejects = quality.quarantine_messages(batch)
-        write_all([(table.append, navigation.daily_rows(batch)), (quarantine.append, rejects)], load)
+    """Fill the navigation table."""
+    with cached(for_writing(decoded)) as batch:
+        rows, rejects = navigation.table_rows(batch, "day"), quality.quarantine_messages(batch)
+        write_all([(table.append, rows), (quarantine.append, rejects)], load)
 
 
 def write_categories(decoded: DataFrame, load: str, table: AppendTable, quarantine: AppendTable) -> None:

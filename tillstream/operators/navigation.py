@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tillstream.functions import json_text
 from tillstream.functions.arrays import bind
 from tillstream.functions.numbers import INTEGER, plain_decimal
-from tillstream.functions.times import utc_day
 from tillstream.operators.frames import once
 from tillstream.operators.quality import REASON, accepted, any_null, first_failure
 from tillstream.schemas import NAVIGATION
@@ -85,8 +84,3 @@ def _decimal_text(variant: Column, literal: Column) -> Column:
 def table_rows(decoded: DataFrame, *extra: str | Column) -> DataFrame:
     """The rows of the navigation table, preceded by any ``extra`` columns."""
     return accepted(decoded).select(*extra, *NAVIGATION.names)
-
-
-def daily_rows(decoded: DataFrame) -> DataFrame:
-    """The rows of the navigation table with their UTC ``day`` of publication."""
-    return table_rows(decoded, utc_day(F.col("publish_time")).alias("day"))

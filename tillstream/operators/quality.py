@@ -36,11 +36,6 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.isnotnull(REASON))
 
 
-def drop_accepted_payloads(decoded: DataFrame) -> DataFrame:
-    """Keep ``value`` only where the quarantine needs it, which makes ``decoded`` cheap to cache."""
-    return decoded.withColumn("value", F.when(F.isnotnull(REASON), F.col("value")))
-
-
 def required_columns(schema: StructType) -> list[str]:
     """The columns that a table does not allow to be null."""
     return [field.name for field in schema if not field.nullable]

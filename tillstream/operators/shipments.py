@@ -53,7 +53,7 @@ def _columns(namespace: str) -> tuple[Column, dict[str, Column], Column]:
     fields = {name: root["Response"][name] for name in _ORDER_FIELDS}
     fields["booked_at"] = parse_millisecond_time(timestamp)
     fields["Date"] = utc_text(fields["booked_at"])
-    fields["booked"] = _each(wrapper["ShipmentBooked"], _shipment)
+    fields["booked"] = once(_each(wrapper["ShipmentBooked"], _shipment))
     reason = quality.first_failure(
         (~xml_text.is_well_formed(value, F.col("document")), "malformed"),
         ((xml_text.root_name(value) != ROOT) | (xml_text.root_namespace(value) != namespace), "wrong_root"),

@@ -72,9 +72,8 @@ def catalog_history(spark: SparkSession, archive_dir: str) -> DataFrame:
 def pixel_reject_replay(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Load the pixel log, recover the quarantined mobile hits, and count each table's rows before and after."""
     work = Workspace(spark, "reject-replay")
-    destination = writers.Destination.at(
-        spark, schemas.PIXEL_TABLES, work.locations(schemas.PIXEL_TABLES), work.quarantine
-    )
+    locations = work.locations(schemas.PIXEL_TABLES)
+    destination = writers.Destination.at(spark, schemas.PIXEL_TABLES, locations, work.quarantine)
     tables = {**destination.tables, "rejects": destination.quarantine}
 
     def row_counts(name: str) -> DataFrame:
@@ -105,7 +104,7 @@ def navigation_compaction(
     work = Workspace(spark, "navigation-compaction")
     table = AppendTable(spark, work / "navigation", schemas.NAVIGATION, by_day=True)
     for load, messages in Archive(spark, archive_dir).arrivals("navigation_feed", loads).items():
-        table.append(navigation.daily_rows(navigation.decode(messages)), load)
+        table.append(navigation.table_rows(navigation.decode(writers.with_day(messages)), "day"), load)
     files_before = _files_per_day(table)
     upkeep.compact(table, target_file_bytes=target_file_bytes)
     days = (

@@ -15,9 +15,9 @@ FEEDS = ("pixel_log", "navigation_feed", "shipment_feed", "tracking_feed")
 
 _SCHEMAS = dict.fromkeys(FEEDS, MESSAGES) | {"tracking_files": EXPORT_FILES, "category_lines": EXPORT_LINES}
 
-# Spark does not split files finer than the first size; decoding repays a task from the second on.
-_SMALLEST_SPLIT = 4 << 20
 _WORTH_A_TASK = 64 << 10
+_SMALLEST_SPLIT = 4 << 20
+_LARGE_ROW_GROUP = 128 << 20
 _MICRO_BATCH_BYTES_PER_CORE = 128 << 20
 
 
@@ -90,7 +90,10 @@ class Archive:
     def _decoding_tasks(self, table: str, share: float = 1.0) -> int | None:
         """How many tasks to shuffle a small table into; None if its own splits keep the cores busy."""
         usage = Folder(self.spark, self.path).usage(f"{table}.parquet")
-        size = usage.bytes * share
-        tasks = min(self.spark.sparkContext.defaultParallelism, math.ceil(size / _WORTH_A_TASK))
-        splits = math.ceil(max(usage.files * share, size / _SMALLEST_SPLIT))
-        return tasks if tasks >= 2 * splits else None
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = min(cores, math.ceil(usage.bytes * share / _WORTH_A_TASK))
+        splits = max(usage.files, usage.bytes / _SMALLEST_SPLIT)
+        if 2 * max(usage.files, usage.bytes / _LARGE_ROW_GROUP) <= cores < 2 * splits:
+            # There are splits enough, but a few large row groups would leave most of them empty.
+            splits = self.scan(table).select(F.spark_partition_id()).distinct().count()
+        return tasks if tasks >= 2 * math.ceil(splits * share) else None

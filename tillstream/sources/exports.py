@@ -25,11 +25,17 @@ def read_booking_exports(spark: SparkSession, path: str, large_file_bytes: int =
     Spark's XML reader gives each file to one task. Here a file above ``large_file_bytes`` is split
     at its ``<booking>`` tags instead and decoded by many tasks, with the same result.
     """
+    cores, length = spark.sparkContext.defaultParallelism, F.col("length")
+    lengths = spark.read.load(path, "binaryFile").select(length).coalesce(cores)
+    large_files, total_bytes = lengths.agg(F.count_if(length > large_file_bytes), F.zeroifnull(F.sum(length))).first()
     is_large = F.col("_metadata.file_size") > large_file_bytes
-    fragments = spark.read.text(path, lineSep="<booking>").where(is_large)
-    decoded, unsplittable = ([], []) if fragments.isEmpty() else _decode_large_files(fragments)
+    decoded, unsplittable = [], []
+    if large_files:
+        decoded, unsplittable = _decode_large_files(spark.read.text(path, lineSep="<booking>").where(is_large))
     files = spark.read.text(path, wholetext=True).where(~is_large | F.col("_metadata.file_path").isin(unsplittable))
-    return stack([tracking.decode_exports(files.selectExpr(*_ORIGIN, "value AS content")), *decoded])
+    # Spark would start a task, and so an output file, for every few dozen files however small they are.
+    files = files.selectExpr(*_ORIGIN, "value AS content").coalesce(max(cores, total_bytes // large_file_bytes))
+    return stack([tracking.decode_exports(files), *decoded])
 
 
 def _decode_large_files(fragments: DataFrame) -> tuple[list[DataFrame], list[str]]:

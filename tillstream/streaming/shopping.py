@@ -213,7 +213,9 @@ class CategorisedCarts:
         additions = rows.select("message_id", "USER_ID", "PRODUCT_ID", F.lower("PRODUCT_ID").alias("product"))
 
         def write(batch: DataFrame, load: str) -> None:
-            self._table.append(salted_join(batch, lookup, "product", "left"), load)
+            # Numbered, so that even identical redeliveries get different salts.
+            numbered = batch.withColumn("delivery", F.monotonically_increasing_id())
+            self._table.append(salted_join(numbered, lookup, "product", "left"), load)
 
         return start_loads(additions, write, settings)
 

@@ -24,6 +24,8 @@ class AppendTable:
         self.folder = Folder(spark, path)
         self._spark = spark
         self._by_day = by_day
+        if self.folder.glob("load=*" if by_day else "day=*"):
+            raise ValueError(f"{path} is {'not ' if by_day else ''}divided by day")
 
     def has_load(self, load: str) -> bool:
         """Whether a load of this name is complete."""
