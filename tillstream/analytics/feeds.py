@@ -23,8 +23,8 @@ _DECODERS = {
     "category_lines": categories.decode,
 }
 
-# A skeleton's value read as text starts with one of these; a string leaves nothing, and null is null.
-_JSON_TYPES = {"{": "object", "[": "array", "": "string", "0": "number", "t": "boolean", "f": "boolean"}
+# How a skeleton's values start when they are read as text; JSON null is read as null.
+_JSON_TYPES = {"{": "object", "[": "array", " ": "string", "0": "number", "t": "boolean", "f": "boolean"}
 _LEVELS_PER_PASS = 4
 
 _BASELINE_DAYS = 7

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators import quality, shipments
 from tillstream.operators.ranking import last_per_key
+from tillstream.schemas import SHIPMENT_TABLES
 
 SCHEMA = (
     "shipment_id STRING, order_id STRING, type STRING, consignment STRING, booked_at TIMESTAMP, "
@@ -16,7 +17,10 @@ BOOKING_ORDER = ("booked_at", "message_id", "position")
 
 def bookings(decoded: DataFrame, *extra: str) -> DataFrame:
     """One row per booked shipment of the decoded responses; ``extra`` may ask for its ``lines``."""
-    return quality.accepted(shipments.checked_rows(decoded, "booking_shipments")).selectExpr(
+    rows = quality.accepted(decoded).select("*", F.posexplode("booked").alias("position", "shipment"))
+    required = quality.required_columns(SHIPMENT_TABLES["booking_shipments"])
+    complete = rows.selectExpr("*", "shipment.*", "OrderId AS OrderIdRef").dropna(subset=required)
+    return complete.selectExpr(
         "ShipmentId AS shipment_id",
         "OrderId AS order_id",
         "Type AS type",

@@ -49,10 +49,10 @@ def is_absent(variant: Column) -> Column:
 
 
 def skeleton(text: Column) -> Column:
-    """Well-formed JSON with its keys and types kept, but all strings emptied and all numbers zero."""
-    string = r'"(?:[^"\\]++|\\.)*+"'
-    without_strings = F.regexp_replace(text, rf'({string}\s*+:)|(?=(")){string}', "$1$2$2")
-    return F.regexp_replace(without_strings, rf'\G((?:{string}|[^"0-9-]++)*+)[0-9.eE+-]++', r"$1\0")
+    """Well-formed JSON with its keys and types kept, but every number ``0`` and every string ``" 0"``."""
+    rest_of_string = r'(?:[^"\\]++|\\.)*+"'
+    up_to_value = rf'(?:[^"0-9-]++|"{rest_of_string}\s*+:)*+'
+    return F.regexp_replace(text, rf'\G({up_to_value})(?:("){rest_of_string}|[0-9.eE+-]++)', "$1$2 0$2")
 
 
 def record(**fields: Column) -> Column:

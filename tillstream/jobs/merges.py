@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.curated import catalog, events, orders, parcels, register
+from tillstream.functions import json_text
 from tillstream.jobs.writers import quarantine_table
 from tillstream.operators import quality, shipments
 from tillstream.operators.frames import cached
@@ -132,7 +133,7 @@ class ScanTable:
     def merge(self, decoded: DataFrame, load: str) -> None:
         """Merge decoded messages or export files, setting aside entries that cannot be placed."""
         with cached(parcels.checked_entries(decoded)) as entries:
-            unusable = quality.quarantine_rows(entries, "parcel_scans", TRACKING)
+            unusable = quality.quarantine(entries, "parcel_scans", json_text.render(F.struct(*TRACKING.names)))
             write_all([(self._quarantine.append, unusable), (self._table.merge, parcels.reports(entries))], load)
 
     def read(self) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.functions import json_text
 from tillstream.schemas import QUARANTINE
 
 REASON = "reject_reason"
@@ -54,7 +53,7 @@ def check_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.withColumns({REASON: F.when(reduce(or_, failures, F.lit(False)), "contract"), **typed})
 
 
-def quarantine(decoded: DataFrame, target: str, payload: Column) -> DataFrame:
+def quarantine(decoded: DataFrame, target: str | Column, payload: Column) -> DataFrame:
     """Quarantine rows for the rejected records: where each came from, why it failed, what it held."""
     origin = [
         F.col(field.name) if field.name in decoded.columns else F.lit(None).cast(field.dataType).alias(field.name)
@@ -68,8 +67,3 @@ def quarantine(decoded: DataFrame, target: str, payload: Column) -> DataFrame:
 def quarantine_messages(decoded: DataFrame) -> DataFrame:
     """Quarantine rows for whole messages, with the untouched payload."""
     return quarantine(decoded, "message", F.col("value"))
-
-
-def quarantine_rows(checked: DataFrame, table: str, schema: StructType) -> DataFrame:
-    """Quarantine rows for single table rows that :func:`check_schema` marked, each kept as JSON."""
-    return quarantine(checked, table, json_text.render(F.struct(*schema.names)))

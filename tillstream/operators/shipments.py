@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from functools import cache, reduce
-from operator import and_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from tillstream.functions.json_text import record
 from tillstream.functions.numbers import padded_int
 from tillstream.functions.times import parse_millisecond_time, utc_text
 from tillstream.operators import quality
-from tillstream.operators.frames import once, stack
+from tillstream.operators.frames import once
 from tillstream.operators.quality import REASON
 from tillstream.schemas import SHIPMENT_TABLES
 
@@ -108,55 +108,55 @@ def responses(decoded: DataFrame) -> DataFrame:
     return quality.accepted(decoded).withColumns(counts)
 
 
-def checked_rows(decoded: DataFrame, table: str) -> DataFrame:
-    """One row per element that feeds ``table``, marked where it lacks a required value.
-
-    Shipments and their children also carry ``position``, the shipment's place in its message.
-    """
-    rows = quality.accepted(decoded)
-    if table != "booking_orders":
-        rows = rows.select("*", F.posexplode("booked").alias("position", "shipment"))
-        rows = rows.withColumns({"OrderIdRef": F.col("OrderId"), "ShipmentIdRef": F.col("shipment.ShipmentId")})
-        own_columns = {
-            "booking_shipments": F.col("shipment.*"),
-            "booking_labels": F.inline("shipment.labels"),
-            "booking_details": F.inline("shipment.lines"),
-        }
-        rows = rows.select("*", own_columns[table])
-    return quality.check_schema(rows, SHIPMENT_TABLES[table])
-
-
 def table_rows(decoded: DataFrame, table: str, *extra: str | Column) -> DataFrame:
     """The rows of one of the four tables, preceded by any ``extra`` columns."""
-    return quality.accepted(checked_rows(decoded, table)).select(*extra, *SHIPMENT_TABLES[table].names)
+    offered = quality.accepted(decoded).select(*extra, F.inline(_offered_rows(table)))
+    return quality.accepted(quality.check_schema(offered, SHIPMENT_TABLES[table])).drop(REASON)
 
 
 def rows_written() -> Column:
     """How many rows an accepted message adds to the four tables together."""
-    order = F.struct(*SHIPMENT_TABLES["booking_orders"].names)
+    return sum(F.array_size(_offered_rows(table)) - F.array_size(_refused_rows(table)) for table in SHIPMENT_TABLES)
 
-    def count(items: Column, table: str, **inherited: Column) -> Column:
-        def is_complete(item: Column) -> Column:
-            names = quality.required_columns(SHIPMENT_TABLES[table])
-            return reduce(and_, ((inherited[name] if name in inherited else item[name]).isNotNull() for name in names))
 
-        return F.array_size(F.filter(items, is_complete))
+def quarantine(decoded: DataFrame) -> DataFrame:
+    """The messages rejected whole, and the single rows that a table refused, each of these as JSON."""
+    rejects = decoded.withColumn("reject", F.explode(_rejects())).withColumn(REASON, F.col("reject.reason"))
+    return quality.quarantine(rejects, F.col("reject.target"), F.col("reject.payload"))
 
-    def add_children(total: Column, shipment: Column) -> Column:
-        labels = count(shipment["labels"], "booking_labels", ShipmentIdRef=shipment["ShipmentId"])
-        return total + labels + count(shipment["lines"], "booking_details", ShipmentIdRef=shipment["ShipmentId"])
 
-    shipments = count(F.col("booked"), "booking_shipments", OrderIdRef=F.col("OrderId"))
-    return F.aggregate("booked", count(F.array(order), "booking_orders") + shipments, add_children)
+@cache
+def _offered_rows(table: str) -> Column:
+    """An array with one row of ``table`` for each element of a message that feeds it."""
+    names = SHIPMENT_TABLES[table].names
 
+    def child_rows(parent_id: Column, children: Column) -> Column:
+        return F.transform(children, lambda child: record(**{names[0]: parent_id}, **{n: child[n] for n in names[1:]}))
 
-def quarantine(decoded: DataFrame) -> DataFrame:
-    """The messages rejected whole and the single rows that a table refused; cache ``decoded`` first."""
-    refused = (
-        quality.quarantine_rows(checked_rows(decoded, table), table, schema)
-        for table, schema in SHIPMENT_TABLES.items()
-    )
-    return stack([quality.quarantine_messages(decoded), *refused])
+    if table == "booking_orders":
+        return F.array(F.struct(*names))
+    if table == "booking_shipments":
+        return child_rows(F.col("OrderId"), F.col("booked"))
+    part = "labels" if table == "booking_labels" else "lines"
+    return F.flatten(F.transform("booked", lambda shipment: child_rows(shipment["ShipmentId"], shipment[part])))
+
+
+@cache
+def _refused_rows(table: str) -> Column:
+    required = quality.required_columns(SHIPMENT_TABLES[table])
+    return F.filter(_offered_rows(table), lambda row: reduce(or_, (row[name].isNull() for name in required)))
+
+
+@cache
+def _rejects() -> Column:
+    def of_table(table: str) -> Column:
+        def reject(row: Column) -> Column:
+            return record(target=F.lit(table), reason=F.lit("contract"), payload=json_text.render(row))
+
+        return F.transform(_refused_rows(table), reject)
+
+    message = record(target=F.lit("message"), reason=F.col(REASON), payload=F.col("value"))
+    return F.when(F.isnotnull(REASON), F.array(message)).otherwise(F.concat(*map(of_table, SHIPMENT_TABLES)))
 
 
 def json_messages(decoded: DataFrame, processing_time: Column) -> DataFrame:

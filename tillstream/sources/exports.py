@@ -27,14 +27,16 @@ def read_booking_exports(spark: SparkSession, path: str, large_file_bytes: int =
     """
     cores, length = spark.sparkContext.defaultParallelism, F.col("length")
     lengths = spark.read.load(path, "binaryFile").select(length).coalesce(cores)
-    large_files, total_bytes = lengths.agg(F.count_if(length > large_file_bytes), F.zeroifnull(F.sum(length))).first()
+    small_length = F.when(length <= large_file_bytes, length)
+    large_files, whole_bytes = lengths.agg(F.count_if(small_length.isNull()), F.zeroifnull(F.sum(small_length))).first()
     is_large = F.col("_metadata.file_size") > large_file_bytes
     decoded, unsplittable = [], []
     if large_files:
         decoded, unsplittable = _decode_large_files(spark.read.text(path, lineSep="<booking>").where(is_large))
     files = spark.read.text(path, wholetext=True).where(~is_large | F.col("_metadata.file_path").isin(unsplittable))
-    # Spark would start a task, and so an output file, for every few dozen files however small they are.
-    files = files.selectExpr(*_ORIGIN, "value AS content").coalesce(max(cores, total_bytes // large_file_bytes))
+    # Spark gives a task, and so an output file, to every few dozen files however small they are.
+    tasks = max(cores, whole_bytes // LARGE_FILE_BYTES)
+    files = files.selectExpr(*_ORIGIN, "value AS content").repartition(tasks, "file_name")
     return stack([tracking.decode_exports(files), *decoded])
 
 

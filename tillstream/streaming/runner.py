@@ -30,12 +30,13 @@ def start_loads(rows: DataFrame, write: Callable[[DataFrame, str], None], settin
     already hold it skip it. A new checkpoint has a new id and cannot collide with older loads.
     """
     stream_id: Future[str] = Future()
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        # A batch is cached for seconds, which does not repay compressing it. The session is the stream's own.
+        batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", False)
+        write(batch, f"stream-{stream_id.result()}-{number}")
+
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
-    query = (
-        rows.writeStream.foreachBatch(lambda batch, number: write(batch, f"stream-{stream_id.result()}-{number}"))
-        .option("checkpointLocation", settings.checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    query = rows.writeStream.foreachBatch(write_batch).trigger(**trigger).start(checkpointLocation=settings.checkpoint)
     stream_id.set_result(query.id)
     return query
