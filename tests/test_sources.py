@@ -69,7 +69,7 @@ def test_a_large_file_is_decoded_in_pieces_even_if_it_is_broken(small_splits, tm
 @pytest.mark.parametrize("kind", [topics.ParquetTopic, topics.TextTopic])
 def test_a_load_is_published_whole_and_once(spark, tmp_path, stop_at, kind):
     topic, published = kind(str(tmp_path)), messages(spark, ["a", "é", "a"]).select("value")
-    with stop_at("move", "_incoming"):
+    with stop_at("move", "_staging"):
         topic.publish(published, "one")
     assert topic.read(spark).isEmpty()
     topic.publish(published, "one")

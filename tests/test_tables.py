@@ -29,6 +29,15 @@ def test_loads_append_once_and_any_reader_sees_them(spark, tmp_path):
         AppendTable(spark, f"{tmp_path}/new", SCHEMA, by_day=True)
 
 
+@pytest.mark.parametrize(("operation", "text"), [("make", "ready"), ("move", f"day={TUESDAY}"), ("make", "_loads")])
+def test_a_stopped_append_is_finished_by_repeating_it(spark, tmp_path, stop_at, operation, text):
+    table, rows = AppendTable(spark, str(tmp_path), SCHEMA, by_day=True), [(MONDAY, "a", 1), (TUESDAY, "b", 2)]
+    with stop_at(operation, text):
+        table.append(daily(spark, *rows), "one")
+    table.append(daily(spark, *rows), "one")
+    assert_rows(table.read(), rows)
+
+
 def test_a_table_refuses_what_its_schema_forbids(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "key STRING NOT NULL, amount BIGINT")
     with pytest.raises(TypeError, match="amount"):
@@ -41,7 +50,7 @@ def test_a_table_refuses_what_its_schema_forbids(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("operation", "text"), [("make", "ready"), ("move", "load=two"), ("move", "/new/"), ("make", "_loads")]
+    ("operation", "text"), [("make", "ready"), ("move", "load=two"), ("move", "/attempt-"), ("make", "_loads")]
 )
 def test_a_stopped_rewrite_is_finished_by_the_next_and_spares_new_loads(spark, tmp_path, stop_at, operation, text):
     table = AppendTable(spark, str(tmp_path), SCHEMA, by_day=True)

@@ -50,8 +50,7 @@ class _FolderTopic(Topic):
         """Write out of sight and rename, so that consumers see a load whole and only once."""
         folder = Folder(rows.sparkSession, self.location)
         if not folder.exists(checked_name(load)):
-            rows.write.save(folder / f"_incoming/{load}", file_format, mode="overwrite")
-            folder.move(f"_incoming/{load}", load)
+            folder.move(folder.stage(f"_staging/{load}", lambda path: rows.write.save(path, file_format)), load)
 
 
 @dataclass(frozen=True)

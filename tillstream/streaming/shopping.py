@@ -86,7 +86,7 @@ class AbandonedCarts:
     def read(self, closing_time: datetime) -> DataFrame:
         """The unbought additions whose deadline lies before ``closing_time``."""
         deadline = shifted(F.col("added_at"), self._patience)
-        return self._unbought.read().where(deadline < instant(closing_time)).drop("period")
+        return self._unbought.read().where(deadline < instant(closing_time))
 
     def _write(self, delivered: DataFrame, load: str) -> None:
         current, outdated = self._ledger.merge(delivered, load)
@@ -109,21 +109,19 @@ class AbandonedCarts:
 
     def _unbought_among(self, grouped: DataFrame) -> DataFrame:
         """Only two purchases per group matter, so additions are never paired with all of them."""
-        time, periods_back = F.col("event_time"), F.col("periods_back")
+        time, periods_back, group = F.col("event_time"), F.col("periods_back"), F.struct(*self._GROUP).alias("group")
         purchases = (
             events.of_kind(grouped, "checkout")
-            .groupBy(*self._GROUP)
+            .groupBy(group)
             .agg(
                 F.max(F.when(periods_back == 0, time)).alias("last_in_period"),
                 F.min(F.when(periods_back == 1, time)).alias("first_in_next"),
             )
         )
         bought = (F.col("last_in_period") >= time) | (F.col("first_in_next") <= shifted(time, self._patience))
-        additions = events.of_kind(grouped, "cart").join(purchases, list(self._GROUP), "left")
-        return (
-            additions.where(~bought.eqNullSafe(True))
-            .select(*self._GROUP, "message_id", "site", time.alias("added_at"))
-        )
+        additions = events.of_kind(grouped, "cart").select(group, "message_id", "site", time)
+        unbought = salted_join(additions, purchases, "group", "left").where(~bought.eqNullSafe(True))
+        return unbought.select("group.*", "message_id", "site", time.alias("added_at"))
 
 
 class CheckoutBookings:

@@ -14,8 +14,8 @@ from tillstream.tables.folders import Folder, Usage, checked_name
 class AppendTable:
     """A table laid out as ``[day=<date>/]load=<name>/``, which any Parquet reader can open.
 
-    Each load has folders of its own and is recorded under ``_loads`` once it is complete. Repeating
-    a load therefore changes nothing, and streams and batch jobs can share the table.
+    Each load is written aside, moved into folders of its own and then recorded under ``_loads``.
+    Repeating a load therefore changes nothing, and streams and batch jobs can share the table.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, by_day: bool = False) -> None:
@@ -35,8 +35,8 @@ class AppendTable:
         """Add ``rows`` unless ``load`` is complete already, creating the table if it is missing."""
         if self.has_load(load):
             return
-        self._write(rows.hint("rebalance", "day") if self._by_day else rows, self.folder.path, load)
-        self.folder.make(f"_loads/{load}")
+        balanced = rows.hint("rebalance", "day") if self._by_day else rows
+        self._move_in(self.folder.stage(f"_staging/{load}", lambda path: self._write(balanced, path)), load)
 
     def read(self) -> DataFrame:
         """All rows; none if the table does not exist yet."""
@@ -79,17 +79,22 @@ class AppendTable:
             raise RuntimeError(f"{self.folder.path} must finish {load} first")
         work = f"_rewrites/{load}"
         replaced = self._pin_folders(f"{work}/replaced.txt", days)
-        if not self.folder.exists(f"{work}/ready"):
+
+        def write(path: str) -> None:
             old_rows = self._read([self.folder / name for name in replaced])
-            staging = self.folder / f"{work}/new"
-            self._write(change(old_rows, load), staging, load)
+            self._write(change(old_rows, load), path)
             if verify:
-                verify(old_rows, self._read([staging], base=staging))
-            self.folder.make(f"{work}/ready")
+                verify(old_rows, self._read([path], base=path))
+
+        staged = self.folder.stage(work, write)
         for name in filter(self.folder.exists, replaced):
             self.folder.move(name, f"{work}/old/{name}")
-        for name in self.folder.glob(f"{work}/new/{self._load_pattern()}"):
-            self.folder.move(name, name.removeprefix(f"{work}/new/"))
+        self._move_in(staged, load)
+
+    def _move_in(self, staged: str, load: str) -> None:
+        """Move into the table whatever is left of a staged load, and record the load as complete."""
+        for source in self.folder.glob(f"{staged}/day=*" if self._by_day else staged):
+            self.folder.move(source, f"{source.removeprefix(staged)}/load={load}".lstrip("/"))
         self.folder.make(f"_loads/{load}")
 
     def _pin_folders(self, record: str, days: Iterable[date] | None) -> list[str]:
@@ -111,14 +116,8 @@ class AppendTable:
         rows = reader.option("basePath", base or self.folder.path).parquet(*paths)
         return (rows.where(F.col("load") != without_load) if without_load else rows).select(*self.schema.names)
 
-    def _write(self, rows: DataFrame, root: str, load: str) -> None:
-        """Write one load, replacing only what a failed attempt at the same load left behind."""
-        rows = self._enforce_schema(rows)
-        if self._by_day:
-            writer = rows.withColumn("load", F.lit(load)).write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(root, mode="overwrite", partitionBy=["day", "load"])
-        else:
-            rows.write.parquet(f"{root}/load={load}", mode="overwrite")
+    def _write(self, rows: DataFrame, path: str) -> None:
+        self._enforce_schema(rows).write.parquet(path, partitionBy="day" if self._by_day else None)
 
     def _enforce_schema(self, rows: DataFrame) -> DataFrame:
         """Refuse wrong types at once, and fail the load if a required value is missing."""

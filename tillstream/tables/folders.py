@@ -1,6 +1,8 @@
 """A path on any storage that Spark can reach, with the few operations that tables need."""
 
 import re
+import uuid
+from collections.abc import Callable
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -22,7 +24,7 @@ def checked_name(name: str) -> str:
 
 
 class Folder:
-    """A folder, addressed through Hadoop's file system API. Nothing here deletes anything."""
+    """A folder, addressed through Hadoop's file system API. Nothing here deletes or overwrites anything."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
@@ -70,14 +72,25 @@ class Folder:
         if self.exists(target) or not self._system.rename(self._at(source), self._at(target)):
             raise OSError(f"could not move {self / source} to {self / target}")
 
+    def stage(self, name: str, write: Callable[[str], None]) -> str:
+        """Have ``write`` fill a new folder below ``name`` and return it, unless an earlier attempt finished one."""
+        finished = self.glob(f"{name}/*.ready")
+        if finished:
+            return finished[0].removesuffix(".ready")
+        attempt = f"{name}/attempt-{uuid.uuid4().hex}"
+        write(self / attempt)
+        self.make(f"{attempt}.ready")
+        return attempt
+
     def write_text(self, name: str, text: str) -> None:
         """Create a small file; it appears complete or not at all."""
-        stream = self._system.create(self._at(f"{name}.partial"), True)
+        draft = f"{name}.{uuid.uuid4().hex}"
+        stream = self._system.create(self._at(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(f"{name}.partial", name)
+        self.move(draft, name)
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

@@ -1,5 +1,6 @@
 """Parquet tables whose rows are merged by key, at a cost that follows the load and not the table."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -16,11 +17,12 @@ class _Part(NamedTuple):
 
     last: int
     first: int
+    attempt: str
     load: str
 
     @property
     def name(self) -> str:
-        return f"{self.last:010d}-{self.first:010d}-{self.load}"
+        return f"{self.last:010d}-{self.first:010d}-{self.attempt}-{self.load}"
 
 
 class MergeTable:
@@ -52,10 +54,11 @@ class MergeTable:
         if any(part.load == load for part in history):
             return
         folded = _live(history) if compact else self._due_for_folding(_live(history))
-        part = _Part(len(history), folded[0].first if folded else len(history), checked_name(load))
+        first = folded[0].first if folded else len(history)
+        part = _Part(len(history), first, uuid.uuid4().hex[:12], checked_name(load))
         rows = rows.select(*self.schema.names)
         merged = self._combine(self._scan(folded).union(rows) if folded else rows)
-        merged.select(*self.schema.names).write.parquet(self.folder / part.name, mode="overwrite")
+        merged.select(*self.schema.names).write.parquet(self.folder / part.name)
         self.folder.make(f"_loads/{part.name}")
 
     def read(self) -> DataFrame:
@@ -73,8 +76,8 @@ class MergeTable:
         return [self.folder / part.name for part in sorted(set(history) - set(_live(history)))]
 
     def _history(self) -> list[_Part]:
-        names = (name.removeprefix("_loads/").split("-", 2) for name in self.folder.glob("_loads/*"))
-        return [_Part(int(last), int(first), load) for last, first, load in names]
+        names = (name.removeprefix("_loads/").split("-", 3) for name in self.folder.glob("_loads/*"))
+        return [_Part(int(last), int(first), attempt, load) for last, first, attempt, load in names]
 
     def _due_for_folding(self, parts: list[_Part]) -> list[_Part]:
         sizes = [self.folder.usage(part.name).bytes for part in parts]
