@@ -28,7 +28,8 @@ def small_splits(spark):
 
 
 @pytest.mark.parametrize("large_file_bytes", [1, exports.LARGE_FILE_BYTES])
-def test_split_and_whole_files_give_the_same_bookings(small_splits, tmp_path, large_file_bytes):
+@pytest.mark.parametrize("from_table", [False, True])
+def test_split_and_whole_files_give_the_same_bookings(small_splits, tmp_path, large_file_bytes, from_table):
     whole = booking_list(*MANY)
     sound = {
         "plain": whole,
@@ -47,9 +48,14 @@ def test_split_and_whole_files_give_the_same_bookings(small_splits, tmp_path, la
         "two_roots": whole + f"<bookings>{booking('after')}</bookings>",
         "other_root": whole.replace("bookings", "parcels"),
     }
-    for name, content in (sound | broken).items():
-        (tmp_path / name).write_bytes(content.encode())
-    decoded = exports.read_booking_exports(small_splits, str(tmp_path), large_file_bytes)
+    if from_table:
+        rows = [(name, START, content) for name, content in (sound | broken).items()]
+        files = small_splits.createDataFrame(payloads.as_table(rows, payloads.SCHEMAS["tracking_files"]))
+        decoded = exports.decode_stored_exports(files, large_file_bytes)
+    else:
+        for name, content in (sound | broken).items():
+            (tmp_path / name).write_bytes(content.encode())
+        decoded = exports.read_booking_exports(small_splits, str(tmp_path), large_file_bytes)
     decoded = decoded.selectExpr("substring_index(file_name, '/', -1) AS name", "bookings", "reject_reason").cache()
     expected = [
         (name, found[1])

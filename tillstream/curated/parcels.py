@@ -38,7 +38,7 @@ def checked_entries(decoded: DataFrame) -> DataFrame:
 
 
 def reports(entries: DataFrame) -> DataFrame:
-    """The usable entries as scan rows, repeats included."""
+    """The usable entries as scan rows, repeats included. Aggregates that ignore repeats can use these as scans."""
     return quality.accepted(entries).selectExpr(
         "consignmentNumber AS consignment",
         "occurred",
@@ -50,12 +50,6 @@ def reports(entries: DataFrame) -> DataFrame:
     )
 
 
-def all_reports(messages: DataFrame, files: DataFrame) -> DataFrame:
-    """The :func:`reports` of both sources. Aggregates that ignore repeats can use these as scans."""
-    from_messages = reports(checked_entries(tracking.decode_messages(messages)))
-    return from_messages.unionByName(reports(checked_entries(tracking.decode_exports(files))))
-
-
 def distinct_scans(reported: DataFrame) -> DataFrame:
     """Each scan once, worded as in its latest report."""
     key, order = ["consignment", "occurred", "code"], ["last_reported", "status", "details"]

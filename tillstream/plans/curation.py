@@ -10,6 +10,7 @@ from tillstream.functions.text import translate_value
 from tillstream.jobs import merges, upkeep, writers
 from tillstream.operators import navigation, pixel, tracking
 from tillstream.operators.frames import stack
+from tillstream.plans.entities import Entities
 from tillstream.plans.workspace import REPAIR_DAY, Workspace
 from tillstream.session import materialise
 from tillstream.sources.archive import Archive
@@ -45,11 +46,11 @@ def shipment_register(spark: SparkSession, archive_dir: str, loads: int = LOADS)
 
 def parcel_scans(spark: SparkSession, archive_dir: str, message_loads: int = 2) -> DataFrame:
     """Merge the carriers' messages and export files into a table that holds each parcel scan once."""
-    work, archive = Workspace(spark, "parcel-scans"), Archive(spark, archive_dir)
+    work, archive = Workspace(spark, "parcel-scans"), Entities(spark, archive_dir)
     table = merges.ScanTable(spark, work / "scans", work.quarantine)
     for load, messages in archive.loads("tracking_feed", message_loads).items():
         table.merge(tracking.decode_messages(messages), load)
-    table.merge(tracking.decode_exports(archive.read("tracking_files")), "tracking_files")
+    table.merge(archive.booking_exports(), "tracking_files")
     return table.read()
 
 

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 
 from tillstream.curated import catalog, events, orders, parcels, register, visits
-from tillstream.operators import manifests, quality
+from tillstream.operators import manifests, quality, tracking
+from tillstream.operators.frames import stack
 from tillstream.sources.archive import Archive
+from tillstream.sources.exports import decode_stored_exports
 
 
 class Entities(Archive):
@@ -30,9 +32,14 @@ class Entities(Archive):
         """The accepted manifest lines."""
         return quality.accepted(manifests.decode(self.scan("shipment_feed")))
 
+    def booking_exports(self) -> DataFrame:
+        """The decoded parcel-tracking files."""
+        return decode_stored_exports(self.read("tracking_files"))
+
     def scan_reports(self) -> DataFrame:
         """The parcel scans of messages and files, repeats included."""
-        return parcels.all_reports(self.read("tracking_feed"), self.read("tracking_files"))
+        sources = tracking.decode_messages(self.read("tracking_feed")), self.booking_exports()
+        return stack(parcels.reports(parcels.checked_entries(decoded)) for decoded in sources)
 
     def catalog(self) -> DataFrame:
         """The current categories of every product."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators import categories, manifests, navigation, tracking
 from tillstream.operators.frames import stack
+from tillstream.plans.entities import Entities
 from tillstream.schemas import TRACKING
 from tillstream.sources.archive import Archive
 
@@ -19,9 +20,9 @@ def tracking_decode(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def tracking_history(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Every tracking entry with the message or the export file that reported it."""
-    archive = Archive(spark, archive_dir)
+    archive = Entities(spark, archive_dir)
     from_messages = tracking.table_rows(tracking.decode_messages(archive.read("tracking_feed")), "message_id")
-    from_files = tracking.table_rows(tracking.decode_exports(archive.read("tracking_files")), "file_name")
+    from_files = tracking.table_rows(archive.booking_exports(), "file_name")
     return stack([from_messages, from_files]).select("message_id", "file_name", *TRACKING.names)
 
 

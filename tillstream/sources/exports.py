@@ -1,4 +1,8 @@
-"""Readers for export files: category lines and parcel-tracking XML of any size."""
+"""Readers for export files: category lines, and parcel-tracking XML of any size.
+
+Spark's XML reader gives each file to one task. Here a large file is split at its ``<booking>`` tags
+instead and decoded by many tasks, with the result of :func:`tillstream.operators.tracking.decode_exports`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +15,7 @@ from tillstream.session import materialise
 
 LARGE_FILE_BYTES = 16 << 20
 
+_RECORD_TAG = "<booking>"
 _ORIGIN = ("_metadata.file_path AS file_name", "_metadata.file_modification_time AS file_time")
 
 
@@ -20,34 +25,45 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
 
 
 def read_booking_exports(spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """The UTF-8 XML files under ``path``, decoded as by :func:`tillstream.operators.tracking.decode_exports`.
+    """Decode the UTF-8 XML files under ``path``."""
+    cores = spark.sparkContext.defaultParallelism
+    small_size = F.when(F.col("length") <= large_file_bytes, F.col("length"))
+    sizes = spark.read.load(path, "binaryFile").select("length").coalesce(cores)
+    large_files, small_bytes = sizes.agg(F.count_if(small_size.isNull()), F.zeroifnull(F.sum(small_size))).first()
 
-    Spark's XML reader gives each file to one task. Here a file above ``large_file_bytes`` is split
-    at its ``<booking>`` tags instead and decoded by many tasks, with the same result.
-    """
-    cores, length = spark.sparkContext.defaultParallelism, F.col("length")
-    lengths = spark.read.load(path, "binaryFile").select(length).coalesce(cores)
-    small_length = F.when(length <= large_file_bytes, length)
-    large_files, whole_bytes = lengths.agg(F.count_if(small_length.isNull()), F.zeroifnull(F.sum(small_length))).first()
     is_large = F.col("_metadata.file_size") > large_file_bytes
     decoded, unsplittable = [], []
     if large_files:
-        decoded, unsplittable = _decode_large_files(spark.read.text(path, lineSep="<booking>").where(is_large))
-    files = spark.read.text(path, wholetext=True).where(~is_large | F.col("_metadata.file_path").isin(unsplittable))
+        position = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS position"
+        fragments = spark.read.text(path, lineSep=_RECORD_TAG).where(is_large).selectExpr(*_ORIGIN, position, "value")
+        decoded, unsplittable = _decode_fragments(fragments)
+    whole = spark.read.text(path, wholetext=True).where(~is_large | F.col("_metadata.file_path").isin(unsplittable))
     # Spark gives a task, and so an output file, to every few dozen files however small they are.
-    tasks = max(cores, whole_bytes // LARGE_FILE_BYTES)
-    files = files.selectExpr(*_ORIGIN, "value AS content").repartition(tasks, "file_name")
-    return stack([tracking.decode_exports(files), *decoded])
+    tasks = max(cores, small_bytes // LARGE_FILE_BYTES)
+    whole = whole.selectExpr(*_ORIGIN, "value AS content").repartition(tasks, "file_name")
+    return stack([tracking.decode_exports(whole), *decoded])
+
 
+def decode_stored_exports(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """Decode XML files that a table holds as ``(file_name, file_time, content)``, the names being unique."""
+    is_large = F.octet_length("content") > large_file_bytes
+    large, decoded, unsplittable = files.where(is_large), [], []
+    if not large.isEmpty():
+        pieces = F.posexplode(F.split("content", _RECORD_TAG)).alias("position", "value")
+        fragments = large.select("file_name", "file_time", pieces)
+        tasks = files.sparkSession.sparkContext.defaultParallelism
+        decoded, unsplittable = _decode_fragments(fragments.repartition(tasks, "file_name", "position"))
+    return stack([tracking.decode_exports(files.where(~is_large | F.col("file_name").isin(unsplittable))), *decoded])
 
-def _decode_large_files(fragments: DataFrame) -> tuple[list[DataFrame], list[str]]:
+
+def _decode_fragments(fragments: DataFrame) -> tuple[list[DataFrame], list[str]]:
     """Decode split files up to their end or first break, and name those that must be read whole.
 
     That is needed only where a fragment may have failed because of the split itself, as when
     ``<booking>`` stands in a comment or in another booking.
     """
     decoded = materialise(tracking.decode_exports(_as_documents(fragments)))
-    position, is_broken = F.col("position"), F.isnotnull(REASON)
+    position, end, is_broken = F.col("position"), F.col("end"), F.isnotnull(REASON)
     files = decoded.groupBy("file_name", "file_time").agg(
         F.min(position).eqNullSafe(F.max(F.when(F.col("opens_root"), position))).alias("opens_once"),
         F.bool_or(F.col("opens_root") & is_broken).alias("opens_badly"),
@@ -55,29 +71,25 @@ def _decode_large_files(fragments: DataFrame) -> tuple[list[DataFrame], list[str
         F.min(F.when(is_broken & F.col("is_one_booking"), position)).alias("certain_break"),
         F.max(position).alias("last"),
     )
-    end = F.col("end")
     end_is_certain = end.isNull() | (end == F.col("last")) | end.eqNullSafe(F.col("certain_break"))
     is_settled = F.col("opens_once") & ~F.col("opens_badly") & end_is_certain
     settled = files.where(is_settled)
     kept = decoded.join(settled.select("file_name", "end"), "file_name").where(end.isNull() | (position <= end))
     unclosed = settled.where(end.isNull()).select("file_name", "file_time", F.lit("malformed").alias(REASON))
-    # These are a few of the paths that Spark has already listed to plan the scan.
+    # At most one name for every large file, and usually none.
     unsplittable = [row.file_name for row in files.where(~is_settled).select("file_name").collect()]
     return [kept.select("file_name", "file_time", "value", "bookings", REASON), unclosed], unsplittable
 
 
 def _as_documents(fragments: DataFrame) -> DataFrame:
-    """Complete each fragment to a ``bookings`` document, and note its position in the file."""
+    """Complete each fragment to a ``bookings`` document, and note what part of its file it looks like."""
     text = F.col("value")
     opens_root, closes_root = xml_text.root_name(text) == "bookings", text.contains("</bookings")
-    content = F.concat(
-        F.when(opens_root, "").otherwise("<bookings><booking>"), text, F.when(closes_root, "").otherwise("</bookings>")
-    )
-    return fragments.select(
-        *map(F.expr, _ORIGIN),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
-        content.alias("content"),
-        opens_root.alias("opens_root"),
-        closes_root.alias("closes_root"),
-        xml_text.only_closes(text, "booking").alias("is_one_booking"),
-    )
+    opening = F.when(opens_root, "").otherwise(f"<bookings>{_RECORD_TAG}")
+    columns = {
+        "content": F.concat(opening, text, F.when(closes_root, "").otherwise("</bookings>")),
+        "opens_root": opens_root,
+        "closes_root": closes_root,
+        "is_one_booking": xml_text.only_closes(text, "booking"),
+    }
+    return fragments.withColumns(columns).drop("value")
