@@ -81,3 +81,16 @@ def test_damaged_export_files(spark):
         (number, found[1]) for number, file in enumerate(files) for found in decoding.tracking_file(file)["bookings"]
     ]
     assert_rows(tracking.bookings(decoded).select("message_id", "booking.consignmentNumber"), expected)
+
+
+def test_hostile_payloads_are_rejected_in_good_time(spark):
+    deep = 20_000
+    xml = ["<bookings>" + opener * 200_000 for opener in ("<!--", "<?", "<![CDATA[")]
+    xml += ["<booking><bookingId>" + "<a>" * deep, "<booking>" + "<a>" * deep]
+    xml.append('<!DOCTYPE booking [<!ENTITY outside SYSTEM "file:///nowhere">]><booking>&outside;</booking>')
+    for decoded in (
+        tracking.decode_messages(messages(spark, xml)),
+        tracking.decode_exports(messages(spark, xml).withColumnRenamed("value", "content")),
+        pixel.decode(messages(spark, ['{"insertId":' * deep, '{"a":' + "[" * deep])),
+    ):
+        assert_rows(decoded.select("reject_reason").distinct(), [("malformed",)])

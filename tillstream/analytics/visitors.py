@@ -31,10 +31,8 @@ def checkout_funnel(events: DataFrame) -> DataFrame:
     """
     stages = range(1, len(FUNNEL) + 1)
     stage, needs = F.col("stage"), F.col("needs")
-    sliced = sessions.sliced_events(
-        events, "site", translate_value(F.col("kind"), dict(zip(FUNNEL, stages))).alias("stage")
-    )
-    sliced = sliced.withColumn("needs", stage - 1)
+    stage_of_kind = translate_value(F.col("kind"), dict(zip(FUNNEL, stages)))
+    sliced = sessions.sliced_events(events, "site", stage_of_kind.alias("stage")).withColumn("needs", stage - 1)
     earlier = Window.partitionBy("user_id", "slice").orderBy(*EVENT_ORDER).rowsBetween(Window.unboundedPreceding, -1)
     for number in stages[1:]:
         through_previous = F.min(F.when(stage == number - 1, needs)).over(earlier)
@@ -46,11 +44,10 @@ def checkout_funnel(events: DataFrame) -> DataFrame:
     )
 
     def advance(progress: Column, next_slice: Column) -> Column:
-        return F.greatest(
-            progress,
-            F.array_max(F.transform(next_slice["needs"], lambda need, index: F.when(need <= progress, index + 1))),
-        )
+        reachable = F.transform(next_slice["needs"], lambda need, index: F.when(need <= progress, index + 1))
+        return F.greatest(progress, F.array_max(reachable))
 
+    # One small entry per slice: 144 for a whole day, whatever the traffic.
     in_time_order = F.sort_array(F.collect_list(F.struct("slice", "needs")))
     return (
         slices.groupBy(*sessions.SESSION_KEY)

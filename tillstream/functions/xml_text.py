@@ -14,8 +14,10 @@ from tillstream.functions.arrays import bind
 _OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_unread"}
 _TRIMMING = _OPTIONS | {"ignoreSurroundingSpaces": "true"}
 
+# The repetitions are possessive, so a scan takes linear time and no stack, however long the text.
 _NOTE = r"<!--.*?-->|<\?.*?\?>"
 _CHARACTER_DATA = rf"[^<]++|<!\[CDATA\[.*?\]\]>|{_NOTE}"
+_SECTION_START = r"!--|!\[|\?"
 _QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
 _NAME = r"[^\s/>=]++"
 _ATTRIBUTE = rf"\s++{_NAME}\s*+=\s*+{_QUOTED}"
@@ -35,7 +37,8 @@ def parse_document(text: Column, fields: str) -> Column:
     lookalike = rf"(?!(?:{names})[\s/>])(?i:{names})[\s/>]"
     content = rf"(?:[^<]++|</(?!\1\s*+>)|<(?![!?/]|{lookalike})|{_CHARACTER_DATA})*+"
     is_plain = text.rlike(rf"{_PROLOG}<({_NAME}){_ATTRIBUTES}(?:/>|>{content}</\1\s*+>){_EPILOG}")
-    renamed = F.regexp_replace(text, rf"(?s)\G((?:{_CHARACTER_DATA}|</?+(?!{lookalike}))*+</?)", "$1other-")
+    up_to_lookalike = rf"(?:{_CHARACTER_DATA}|</?+(?!{_SECTION_START}|{lookalike}))*+</?(?={lookalike})"
+    renamed = F.regexp_replace(text, rf"(?s)\G({up_to_lookalike})", "$1other-")
 
     def parse(plain: Column) -> Column:
         root = F.from_xml(F.when(plain, text).otherwise(renamed), f"STRUCT<{fields}, _unread: STRING>", _OPTIONS)
@@ -74,7 +77,7 @@ def root_namespace(text: Column) -> Column:
 def cut_after(text: Column, element: str) -> Column:
     """The text in pieces that each end where an ``element`` closes, followed by the remainder."""
     closing = rf"/{element}\s*+>|{element}{_ATTRIBUTES}/>"
-    piece = rf"(?s)\G(?!\z)(?:{_CHARACTER_DATA}|<(?!{closing}))*+(?:<(?:{closing})|\z)"
+    piece = rf"(?s)\G(?!\z)(?:{_CHARACTER_DATA}|<(?!{_SECTION_START}|{closing}))*+(?:<(?:{closing})|\z)"
     return F.regexp_extract_all(text, F.lit(piece), 0)
 
 

@@ -4,19 +4,17 @@ Each takes raw input. How that is cut into loads, and their order, do not change
 merging a load again changes nothing, whether under its old name or a new one.
 """
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.curated import catalog, events, orders, parcels, register
 from tillstream.functions import json_text
+from tillstream.jobs.ledger import EventLedger
 from tillstream.jobs.writers import quarantine_table
 from tillstream.operators import quality, shipments
 from tillstream.operators.frames import cached
 from tillstream.schemas import TRACKING
-from tillstream.session import materialise
 from tillstream.tables.fan_out import write_all
 from tillstream.tables.merge import MergeTable, UpsertTable
 
@@ -40,56 +38,6 @@ class EventTable:
         return self.read().select(*StructType.fromDDL(events.CORE_SCHEMA).names)
 
 
-class EventLedger:
-    """Tells a table that is derived from some of the events which of its rows a load changes.
-
-    ``subjects`` picks those events among the given ``kinds`` and adds the derived table's ``key``
-    columns. Of other kinds only the identity is kept, in case a subject proves to be a copy of one.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        kinds: Sequence[str],
-        subjects: Callable[[DataFrame], DataFrame],
-        key: Sequence[str],
-    ) -> None:
-        schema = f"copy_key STRING, message_id BIGINT, load STRING, event STRUCT<{events.SCHEMA}>"
-        self._table = MergeTable(spark, path, schema, self._combine)
-        self._kinds = kinds
-        self._subjects = subjects
-        self._key = list(key)
-
-    def merge(self, delivered: DataFrame, load: str) -> tuple[DataFrame, DataFrame | None]:
-        """Record ``delivered`` hits, and return the current and all former subjects of the keys they affect.
-
-        Checking them for copies scans the ledger's keys once; no other hit is processed again.
-        """
-        event = F.when(F.col("kind").isin(*self._kinds), F.struct("*")).alias("event")
-        self._table.merge(delivered.select("copy_key", "message_id", F.lit(load).alias("load"), event), load)
-        loads = self._table.loads()
-        stored = self._table.read_unmerged()
-        if loads == [load]:
-            return self._subjects_of(stored), None
-        earlier = self._table.read_unmerged(loads.index(load))
-        arrived = self._table.read_unmerged(loads.index(load) + 1).where(F.col("load") == load)
-        challenged = self._subjects_of(earlier.join(arrived.select("copy_key"), "copy_key", "left_semi"))
-        affected = self._subjects_of(arrived).unionByName(challenged).select(*self._key).distinct()
-        involved = materialise(self._subjects_of(stored.unionByName(earlier)).join(affected, self._key, "left_semi"))
-        standing = events.first_copies(stored.join(involved.select("copy_key"), "copy_key", "left_semi"))
-        current = self._subjects_of(standing).join(involved.select(*self._key).distinct(), self._key, "left_semi")
-        return current, involved
-
-    @staticmethod
-    def _combine(entries: DataFrame) -> DataFrame:
-        """Sorted by kind, so that a scan for subjects skips the Parquet pages of all other hits."""
-        return events.first_copies(entries).sortWithinPartitions("event.kind")
-
-    def _subjects_of(self, entries: DataFrame) -> DataFrame:
-        return self._subjects(entries.where(F.isnotnull("event")).select("event.*"))
-
-
 class OrderTable:
     """The web orders, beside a ledger from which a retried hit is recognised."""
 

@@ -1,7 +1,6 @@
 """Repairs and housekeeping on stored tables. Each job can be stopped at any point and run again."""
 
 import math
-from collections.abc import Container
 from datetime import UTC, date, datetime, time
 from itertools import accumulate
 
@@ -56,11 +55,9 @@ def reload_product_views(messages: DataFrame, table: AppendTable, day: date) ->
         table.rewrite(f"reload-{day}", lambda old_rows, load: product_views(of_day).distinct(), [day])
 
 
-def compact(
-    table: AppendTable, days: Container[date] | None = None, target_file_bytes: int = TARGET_FILE_BYTES
-) -> None:
-    """Rewrite the days that have more files than their size calls for; by default, all days are looked at."""
-    usage = {day: used for day, used in table.usage_by_day().items() if days is None or day in days}
+def compact(table: AppendTable, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Rewrite the days that have more files than their size calls for, after checking that no row changes."""
+    usage = table.usage_by_day()
     wanted = {day: math.ceil(used.bytes / target_file_bytes) for day, used in usage.items()}
     files = {day: count for day, count in wanted.items() if count < usage[day].files}
 
@@ -70,10 +67,11 @@ def compact(
     table.rewrite("compaction", regroup, files, verify=_require_same_rows)
 
 
-def _file_number(files: dict[date, int]) -> Column:
+def _file_number(files: dict[str, int]) -> Column:
     """Give every day a range of tasks of its own, and deal its rows out to them."""
-    first = translate_value(F.col("day"), dict(zip(files, accumulate(files.values(), initial=0))))
-    return (first + F.pmod(F.monotonically_increasing_id(), translate_value(F.col("day"), files))).cast("int")
+    day = F.col("day").cast("string")
+    first = translate_value(day, dict(zip(files, accumulate(files.values(), initial=0))))
+    return (first + F.pmod(F.monotonically_increasing_id(), translate_value(day, files))).cast("int")
 
 
 def _require_same_rows(old_rows: DataFrame, new_rows: DataFrame) -> None:

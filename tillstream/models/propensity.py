@@ -45,7 +45,10 @@ def _features() -> OneHot:
 
 
 def _examples(events: DataFrame) -> DataFrame:
-    """One row per session; the features look only at its opening and at the user's earlier sessions."""
+    """One row per session; the features look only at its opening and at the user's earlier sessions.
+
+    Each time slice passes on its own first events only, so a session's list is bounded by its duration.
+    """
     kind, opening = F.col("kind"), F.col("opening")
     position = F.row_number().over(Window.partitionBy("user_id", "slice").orderBy(*EVENT_ORDER))
     slices = sessions.session_slices(

@@ -16,7 +16,7 @@ from tillstream.session import materialise, materialise_counted
 # Every product is taken to have this many further steps to nowhere, so that one chance step says little.
 _SHRINKAGE = 5
 
-# A step less likely than this is noise that popularity explains; it also bounds a product's steps to fifty.
+# A step less likely than this counts as chance, which a product's share of all interest already explains.
 _MIN_STEP_CHANCE = 0.02
 
 _PLACES_PER_BLOCK = 10_000
@@ -27,7 +27,7 @@ def recommend(events: DataFrame, cutoff: datetime, count: int = 10) -> DataFrame
 
     A product's score is the chance of reaching it in one browsing step from one of the user's own
     products, plus its share of all interest. Products without such a step rank by that share alone,
-    so the most popular ones that the user lacks are the only other products that can make the list.
+    so adding the most popular ones that the user lacks gives the exact best among all products.
     """
     chosen = (
         of_kind(events, "view", "cart", having=("user_id", "product_id"))

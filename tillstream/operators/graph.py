@@ -67,6 +67,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
         F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("total")).alias("share")
     )
     shares, count = materialise_counted(shares)
+    # Without nulls for Catalyst to filter out, every step can reuse the shuffles of the steps before it.
     shares = shares.dropna().hint("merge")
     walk = nodes.select("node", F.lit(1.0).alias("mass"))
     walks = [walk.withColumn("steps", F.lit(0))]

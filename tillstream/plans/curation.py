@@ -107,7 +107,7 @@ def navigation_compaction(
     for load, messages in Archive(spark, archive_dir).arrivals("navigation_feed", loads).items():
         table.append(navigation.table_rows(navigation.decode(writers.with_day(messages)), "day"), load)
     files_before = _files_per_day(table)
-    upkeep.compact(table, target_file_bytes=target_file_bytes)
+    upkeep.compact(table, target_file_bytes)
     days = (
         table.read()
         .groupBy("day")
@@ -118,4 +118,4 @@ def navigation_compaction(
 
 def _files_per_day(table: AppendTable) -> Column:
     files = {day: usage.files for day, usage in table.usage_by_day().items()}
-    return translate_value(F.col("day"), files).cast("bigint")
+    return translate_value(F.col("day").cast("string"), files).cast("bigint")

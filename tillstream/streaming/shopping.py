@@ -1,5 +1,6 @@
 """Live tables about what visitors view, put in the cart and buy. None of them drops a late message."""
 
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.curated import events
 from tillstream.functions.text import list_entries
 from tillstream.functions.times import DAY, instant, shifted, time_slice, utc_day, utc_hour
-from tillstream.jobs.merges import EventLedger
+from tillstream.jobs.ledger import EventLedger
 from tillstream.operators import pixel, shipments
 from tillstream.operators.frames import cached, stack
 from tillstream.operators.ranking import top_per_key
@@ -17,7 +18,7 @@ from tillstream.operators.skew import salted_join
 from tillstream.session import materialise
 from tillstream.sources.topics import Topic
 from tillstream.streaming.runner import StreamSettings, start_loads
-from tillstream.tables.append import AppendTable, days_in
+from tillstream.tables.append import AppendTable
 from tillstream.tables.merge import UpsertTable
 
 
@@ -57,7 +58,7 @@ class TrendingProducts:
     def _write(self, views: DataFrame, load: str) -> None:
         place = ["hour_start", "site"]
         with cached(views) as batch:
-            earlier = self._views.read_days(days_in(batch), without_load=load)
+            earlier = self._views.read_days(batch, without_load=load)
             touched = earlier.join(batch.select(*place).distinct(), place, "left_semi").unionByName(batch)
             counts = touched.groupBy(*place, "product_id").agg(F.count_distinct("message_id").alias("views"))
             self._ranking.upsert(top_per_key(counts, place, [F.desc("views"), "product_id"], self._top), load)
@@ -162,10 +163,10 @@ class CheckoutBookings:
         return self._matches.read()
 
     def _write(self, arrived: DataFrame, load: str) -> None:
-        reach = -(-self._wait // DAY)
+        days = math.ceil(self._wait / DAY)
+        within_reach = F.transform(F.sequence(F.lit(-days), F.lit(days)), lambda offset: F.date_add("day", offset))
         with cached(arrived) as batch:
-            days = {day + offset * DAY for day in days_in(batch) for offset in range(-reach, reach + 1)}
-            earlier = self._seen.read_days(days, without_load=load)
+            earlier = self._seen.read_days(batch.select(F.explode(within_reach).alias("day")), without_load=load)
             related = earlier.join(batch.select("order_id").distinct(), "order_id", "left_semi").unionByName(batch)
             pairs = materialise(self._pairs(related.distinct()))
             matched = pairs.select("checkout_message_id").distinct()

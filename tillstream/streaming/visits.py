@@ -10,7 +10,7 @@ from tillstream.operators.frames import cached
 from tillstream.session import materialise
 from tillstream.sources.topics import Topic
 from tillstream.streaming.runner import StreamSettings, start_loads
-from tillstream.tables.append import AppendTable, days_in
+from tillstream.tables.append import AppendTable
 from tillstream.tables.merge import MergeTable
 
 
@@ -36,7 +36,7 @@ class NavigationEvents:
     def unseen(self, delivered: DataFrame, load: str) -> DataFrame:
         """The distinct events of a cached batch that no other load has brought, each with its ``day``."""
         dated = delivered.select(utc_day(F.col("event_time")).alias("day"), "*")
-        return dated.subtract(self.table.read_days(days_in(dated), without_load=load))
+        return dated.subtract(self.table.read_days(dated, without_load=load))
 
     def _write(self, delivered: DataFrame, load: str) -> None:
         with cached(delivered) as batch:

@@ -20,7 +20,7 @@ class AppendTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, by_day: bool = False) -> None:
         fields = StructType.fromDDL(schema).fields if isinstance(schema, str) else schema.fields
-        self.schema = StructType([StructField("day", DateType(), nullable=False)] * by_day + fields)
+        self.schema = StructType([StructField("day", DateType(), nullable=False), *fields] if by_day else fields)
         self.folder = Folder(spark, path)
         self._spark = spark
         self._by_day = by_day
@@ -42,28 +42,26 @@ class AppendTable:
         """All rows; none if the table does not exist yet."""
         return self._read([self.folder.path] if self.folder.exists() else [])
 
-    def read_days(self, days: Iterable[date], without_load: str = "") -> DataFrame:
-        """The rows of some days, without listing the files of any other day.
+    def read_days(self, rows: DataFrame, without_load: str) -> DataFrame:
+        """The stored rows of each ``day`` that occurs in ``rows``, without listing the files of any other day.
 
-        A job that compares a load with the stored rows passes its name as ``without_load``, so that
-        it sees the same rows whether or not an earlier attempt got as far as writing.
+        The load that ``rows`` belong to is left out, so that a job which compares the two sees the
+        same whether or not an earlier attempt got as far as writing.
         """
-        paths = [self.folder / f"day={day}" for day in sorted(set(days).intersection(self.days()))]
-        return self._read(paths, without_load=without_load)
+        folders = set(self.folder.glob("day=*"))
+        if folders:
+            folders &= {name for (name,) in rows.selectExpr("concat('day=', day)").distinct().collect()}
+        return self._read([self.folder / name for name in sorted(folders)], without_load=without_load)
 
-    def days(self) -> list[date]:
-        """The days that have a folder."""
-        return [date.fromisoformat(name.removeprefix("day=")) for name in self.folder.glob("day=*")]
-
-    def usage_by_day(self) -> dict[date, Usage]:
-        """The data files of each day."""
-        return {day: self.folder.usage(f"day={day}") for day in self.days()}
+    def usage_by_day(self) -> dict[str, Usage]:
+        """The data files of each day, the days being given as text."""
+        return {name.removeprefix("day="): self.folder.usage(name) for name in self.folder.glob("day=*")}
 
     def rewrite(
         self,
         purpose: str,
         change: Callable[[DataFrame, str], DataFrame],
-        days: Iterable[date] | None = None,
+        days: Iterable[date | str] | None = None,
         verify: Callable[[DataFrame, DataFrame], None] | None = None,
     ) -> None:
         """Replace the rows of ``days``, or all rows, with ``change(old rows, load name)``.
@@ -93,11 +91,14 @@ class AppendTable:
 
     def _move_in(self, staged: str, load: str) -> None:
         """Move into the table whatever is left of a staged load, and record the load as complete."""
-        for source in self.folder.glob(f"{staged}/day=*" if self._by_day else staged):
-            self.folder.move(source, f"{source.removeprefix(staged)}/load={load}".lstrip("/"))
+        if self._by_day:
+            for source in self.folder.glob(f"{staged}/day=*"):
+                self.folder.move(source, f"{source.rpartition('/')[2]}/load={load}")
+        elif self.folder.exists(staged):
+            self.folder.move(staged, f"load={load}")
         self.folder.make(f"_loads/{load}")
 
-    def _pin_folders(self, record: str, days: Iterable[date] | None) -> list[str]:
+    def _pin_folders(self, record: str, days: Iterable[date | str] | None) -> list[str]:
         """The load folders that a rewrite replaces, chosen once so that a second attempt agrees."""
         if not self.folder.exists(record):
             patterns = [self._load_pattern()] if days is None else map(self._load_pattern, days)
@@ -127,8 +128,3 @@ class AppendTable:
             raise TypeError(f"columns missing or mistyped for {self.folder.path}: {', '.join(wrong)}")
         guard = "coalesce(`{0}`, raise_error('required column {0} is null')) AS `{0}`"
         return rows.selectExpr(*(("`{0}`" if field.nullable else guard).format(field.name) for field in self.schema))
-
-
-def days_in(rows: DataFrame) -> set[date]:
-    """The values of the ``day`` column, whose number the calendar bounds."""
-    return {day for (day,) in rows.select("day").distinct().collect()}
