@@ -62,6 +62,7 @@ def test_a_stopped_rewrite_is_finished_by_the_next_and_spares_new_loads(spark, t
 
     with stop_at(operation, text):
         negate()
+    assert_rows(table.read(), [(MONDAY, "a", 1), (TUESDAY, "b", 2), (MONDAY, "c", 3)])
     table.append(daily(spark, (MONDAY, "d", 4)), "three")
     with pytest.raises(RuntimeError, match="must finish"):
         table.rewrite("other", lambda rows, load: rows)

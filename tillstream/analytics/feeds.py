@@ -6,12 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions import json_text
-from tillstream.functions.arrays import last_of_each_key
-from tillstream.functions.text import empty_to_null, null_to_empty, translate_value
+from tillstream.functions.text import empty_to_null, null_to_empty
 from tillstream.functions.times import HOUR, SECOND, elapsed, parse_rfc3339, slice_start, time_slice, utc_day
 from tillstream.operators import categories, manifests, navigation, pixel, quality, shipments, tracking
 from tillstream.operators.frames import once, stack
-from tillstream.session import materialise
 
 _DECODERS = {
     "pixel_log": pixel.decode,
@@ -23,10 +21,6 @@ _DECODERS = {
     "category_lines": categories.decode,
 }
 
-# How a skeleton's values start when they are read as text; JSON null is read as null.
-_JSON_TYPES = {"{": "object", "[": "array", " ": "string", "0": "number", "t": "boolean", "f": "boolean"}
-_LEVELS_PER_PASS = 4
-
 _BASELINE_DAYS = 7
 
 
@@ -85,39 +79,14 @@ def schema_drift(feeds: Mapping[str, DataFrame]) -> DataFrame:
     value = F.col("value")
     shape = once(F.when(json_text.is_object(value), json_text.skeleton(value))).alias("shape")
     objects = stack(messages.select(*_origin(feed), shape) for feed, messages in feeds.items())
-    seen = objects.where(F.isnotnull("shape")).distinct()
-    seen = seen.selectExpr("feed", "shape", "1 AS messages", "publish_time AS first_seen", "publish_time AS last_seen")
-    totals = [
-        F.sum("messages").alias("messages"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-    ]
-    roots = seen.groupBy("feed", "shape").agg(*totals)
-    roots = roots.withColumns({"content": F.col("shape"), "shape": F.sha2("shape", 256), "path": F.lit(None)})
-    json_type = F.coalesce(translate_value(F.left("content", F.lit(1)), _JSON_TYPES), F.lit("null"))
-    members = _all_members(materialise(roots)).withColumn("json_type", json_type).drop("content")
-    # A key with a dot in it can give one message the same path twice.
-    return members.distinct().groupBy("feed", "path", "json_type").agg(*totals)
-
-
-def _all_members(nodes: DataFrame) -> DataFrame:
-    """The members of the objects in ``content``, and those of their nested objects, to any depth."""
-    levels = []
-    while True:
-        for _ in range(_LEVELS_PER_PASS):
-            nodes = _members(nodes)
-            levels.append(nodes)
-        if nodes.isEmpty():
-            return stack(levels[:-1])
-        nodes = materialise(nodes)
-
-
-def _members(nodes: DataFrame) -> DataFrame:
-    entries = last_of_each_key(F.map_entries(F.from_json("content", "MAP<STRING, STRING>")))
-    members = nodes.where(F.col("content").startswith("{")).select("*", F.inline(entries))
     return (
-        members.withColumns({"path": F.concat_ws(".", "path", "key"), "content": F.col("value")})
-        .drop("key", "value")
+        objects.where(F.isnotnull("shape"))
+        .distinct()
+        .groupBy("feed", "shape")
+        .agg(F.count("*").alias("messages"), F.min("publish_time").alias("first"), F.max("publish_time").alias("last"))
+        .select("*", F.inline(json_text.key_paths(F.col("shape"))))
+        .groupBy("feed", "path", "json_type")
+        .agg(F.sum("messages").alias("messages"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
     )
 
 

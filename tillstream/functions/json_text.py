@@ -3,10 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillstream.functions.arrays import bind
+from tillstream.functions.arrays import bind, last_of_each_key
+from tillstream.functions.text import translate_value
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unread"}
 
+# How a skeleton's values start when they are read as text; JSON null is read as null.
+_SKELETON_TYPES = {"{": "object", "[": "array", " ": "string", "0": "number", "t": "boolean", "f": "boolean"}
+
 
 def parse_object(text: Column, fields: str) -> Column:
     """Null unless the text is exactly one JSON object; else its ``fields`` (DDL), and whether it ``fits`` their types.
@@ -55,6 +59,32 @@ def skeleton(text: Column) -> Column:
     return F.regexp_replace(text, rf'\G({up_to_value})(?:("){rest_of_string}|[0-9.eE+-]++)', "$1$2 0$2")
 
 
+def key_paths(shape: Column) -> Column:
+    """The distinct ``(path, json_type)`` of an object's :func:`skeleton`, through nested objects but not arrays."""
+
+    def members(node: Column) -> Column:
+        entries = last_of_each_key(F.map_entries(F.from_json(node["value"], "MAP<STRING, STRING>")))
+        return F.transform(entries, lambda e: record(path=F.concat_ws(".", node["path"], e["key"]), value=e["value"]))
+
+    def typed(node: Column) -> Column:
+        json_type = translate_value(F.left(node["value"], F.lit(1)), _SKELETON_TYPES)
+        return record(path=node["path"], json_type=F.coalesce(json_type, F.lit("null")))
+
+    def one_level_down(state: Column, _: Column) -> Column:
+        def next_state(nodes: Column) -> Column:
+            objects = F.filter(nodes, lambda node: node["value"].startswith("{"))
+            return record(objects=objects, found=F.concat(state["found"], F.transform(nodes, typed)))
+
+        below = F.flatten(F.transform(state["objects"], members))
+        return F.when(F.array_size(state["objects"]) > 0, bind(below, next_state)).otherwise(state)
+
+    start = F.struct(F.array(F.struct(F.lit(None), shape)), F.array()).cast(
+        "STRUCT<objects ARRAY<STRUCT<path STRING, value STRING>>, found ARRAY<STRUCT<path STRING, json_type STRING>>>"
+    )
+    enough_levels = F.regexp_extract_all(shape, F.lit(r"\{"), 0)
+    return F.array_distinct(F.aggregate(enough_levels, start, one_level_down)["found"])
+
+
 def record(**fields: Column) -> Column:
     """A struct with the given field names, in order."""
     return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -1,7 +1,9 @@
 """Plain Parquet tables that grow by named loads."""
 
+import posixpath
 from collections.abc import Callable, Iterable
 from datetime import date
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +38,16 @@ class AppendTable:
         if self.has_load(load):
             return
         balanced = rows.hint("rebalance", "day") if self._by_day else rows
-        self._move_in(self.folder.stage(f"_staging/{load}", lambda path: self._write(balanced, path)), load)
+        self._swap_in(self.folder.stage(f"_staging/{load}", lambda path: self._write(balanced, path)), load)
 
     def read(self) -> DataFrame:
-        """All rows; none if the table does not exist yet."""
-        return self._read([self.folder.path] if self.folder.exists() else [])
+        """All rows, or none if the table does not exist yet. A rewrite shows only once it is complete."""
+        rewrite = self._unfinished_rewrite()
+        rows = self._read([self.folder.path] if self.folder.exists() else [], without_load=rewrite)
+        if rewrite and self.folder.exists(f"_rewrites/{rewrite}/old"):
+            moved_out = self.folder / f"_rewrites/{rewrite}/old"
+            rows = rows.union(self._read([moved_out], base=moved_out))
+        return rows
 
     def read_days(self, rows: DataFrame, without_load: str) -> DataFrame:
         """The stored rows of each ``day`` that occurs in ``rows``, without listing the files of any other day.
@@ -70,9 +77,7 @@ class AppendTable:
         swapped in. The old files are kept under ``_rewrites``, and loads that arrive meanwhile are
         left alone. After a stop, calling again with the same ``purpose`` finishes that rewrite.
         """
-        started = [name.removeprefix("_rewrites/") for name in self.folder.glob("_rewrites/*")]
-        unfinished = started[-1] if started and not self.has_load(started[-1]) else None
-        load = unfinished or f"rewrite{len(started):06d}-{checked_name(purpose)}"
+        load = self._unfinished_rewrite() or f"rewrite{len(self._rewrites()):06d}-{checked_name(purpose)}"
         if load.partition("-")[2] != purpose:
             raise RuntimeError(f"{self.folder.path} must finish {load} first")
         work = f"_rewrites/{load}"
@@ -84,18 +89,25 @@ class AppendTable:
             if verify:
                 verify(old_rows, self._read([path], base=path))
 
-        staged = self.folder.stage(work, write)
-        for name in filter(self.folder.exists, replaced):
-            self.folder.move(name, f"{work}/old/{name}")
-        self._move_in(staged, load)
+        self._swap_in(self.folder.stage(work, write), load, replaced)
 
-    def _move_in(self, staged: str, load: str) -> None:
-        """Move into the table whatever is left of a staged load, and record the load as complete."""
+    def _rewrites(self) -> list[str]:
+        return [posixpath.basename(name) for name in self.folder.glob("_rewrites/*")]
+
+    def _unfinished_rewrite(self) -> str | None:
+        return next((name for name in self._rewrites()[-1:] if not self.has_load(name)), None)
+
+    def _swap_in(self, staged: str, load: str, replaced: Iterable[str] = ()) -> None:
+        """Make the moves that are still open, one day after another, and record the load as complete."""
+        moves = [(posixpath.dirname(name), name, f"_rewrites/{load}/old/{name}") for name in replaced]
         if self._by_day:
-            for source in self.folder.glob(f"{staged}/day=*"):
-                self.folder.move(source, f"{source.rpartition('/')[2]}/load={load}")
-        elif self.folder.exists(staged):
-            self.folder.move(staged, f"load={load}")
+            days = map(posixpath.basename, self.folder.glob(f"{staged}/day=*"))
+            moves += [(day, f"{staged}/{day}", f"{day}/load={load}") for day in days]
+        else:
+            moves.append(("", staged, f"load={load}"))
+        for _, source, target in sorted(moves, key=itemgetter(0)):
+            if self.folder.exists(source):
+                self.folder.move(source, target)
         self.folder.make(f"_loads/{load}")
 
     def _pin_folders(self, record: str, days: Iterable[date | str] | None) -> list[str]:
@@ -110,7 +122,7 @@ class AppendTable:
     def _load_pattern(self, day: date | str = "*") -> str:
         return f"day={day}/load=*" if self._by_day else "load=*"
 
-    def _read(self, paths: list[str], base: str | None = None, without_load: str = "") -> DataFrame:
+    def _read(self, paths: list[str], base: str | None = None, without_load: str | None = None) -> DataFrame:
         if not paths:
             return no_rows(self._spark, self.schema)
         reader = self._spark.read.schema(StructType([*self.schema, StructField("load", StringType())]))
