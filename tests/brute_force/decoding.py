@@ -8,6 +8,7 @@ from decimal import Decimal
 from urllib.parse import unquote_plus
 from xml.etree import ElementTree
 
+# The templates that pages send, and the basket steps and page types that they stand for.
 STEPS = {
     "basket, step 1": "FirstStep",
     "basket, delivery selection": "DeliverySelectionStep",

@@ -185,3 +185,12 @@ def test_streams_start_from_the_command_line(spark, tmp_path, command, table, pa
     cli.main(f"{command} {tmp_path}/t {options}".split(), spark)
     assert_rows(spark.read.parquet(f"{tmp_path}/t{table}").select("day"), [(START.date(),)])
     assert_rows(spark.read.parquet(f"{tmp_path}/q").select("message_id", "payload"), [(1, "junk")])
+
+
+def test_a_run_takes_its_point_in_time_from_the_command_line(spark, shop, tmp_path):
+    options = ["--archive", shop.path, "--output", f"{tmp_path}/out", "--at", "2030-01-01T01:00+01:00"]
+    with pytest.raises(ValueError, match="point in time"):
+        cli.main(["run", "manifest_rows", *options], spark)
+    cli.main(["run", "shipment_json", *options], spark)
+    stamps = spark.read.parquet(f"{tmp_path}/out").select(F.get_json_object("value", "$.timestamp")).distinct()
+    assert_rows(stamps, [("2030-01-01T00:00:00.000Z",)])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from tests.payloads import frame
 from tillstream.tables.append import AppendTable
-from tillstream.tables.merge import MergeTable, UpsertTable
+from tillstream.tables.merge import MergeTable, UpsertTable, superseded_parts
 
 SCHEMA = "key STRING, amount BIGINT"
 MONDAY, TUESDAY = date(2024, 3, 11), date(2024, 3, 12)
@@ -84,8 +84,8 @@ def test_merging_counts_each_load_once_and_keeps_few_parts(spark, tmp_path, stop
     assert_rows(table.read(), [("a", 12), (None, 30)])
     in_use = {str(Path(file.removeprefix("file://")).parent) for file in table.read().inputFiles()}
     assert len(in_use) <= 2
-    assert len(table.superseded()) + len(in_use) == 6
-    assert in_use.isdisjoint(table.superseded())
+    assert len(superseded_parts(spark, str(tmp_path))) + len(in_use) == 6
+    assert in_use.isdisjoint(superseded_parts(spark, str(tmp_path)))
 
 
 def test_small_loads_do_not_rewrite_a_large_base(spark, tmp_path):
@@ -93,8 +93,9 @@ def test_small_loads_do_not_rewrite_a_large_base(spark, tmp_path):
     table.merge(spark.range(5000).selectExpr("sha1(string(id)) AS key", "id AS amount"), "base")
     for number in range(4):
         table.merge(frame(spark, [("new", number)], SCHEMA), f"small-{number}")
-    assert not any(path.endswith("base") for path in table.superseded())
-    table.merge(frame(spark, [("new", 0)], SCHEMA), "last", compact=True)
+    assert not any(path.endswith("base") for path in superseded_parts(spark, str(tmp_path)))
+    table.merge(frame(spark, [("new", 0)], SCHEMA), "last")
+    table.compact()
     assert table.read_unmerged().count() == 5004
 
 
@@ -105,4 +106,7 @@ def test_upserts_replace_remove_and_bring_back_keys(spark, tmp_path):
     table.upsert(frame(spark, [("a", None), ("d", 2)], SCHEMA), "two", removed=first)
     table.upsert(frame(spark, [("b", 3)], SCHEMA), "three")
     table.upsert(first, "one")
-    assert_rows(table.read(), [("a", None), ("b", 3), ("d", 2)])
+    for _ in ("as merged", "compacted"):
+        assert_rows(table.read(), [("a", None), ("b", 3), ("d", 2)])
+        table.compact()
+    assert spark.read.parquet(*table.read().inputFiles()).count() == 3

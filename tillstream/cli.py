@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Iterable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +12,7 @@ from tillstream import schemas
 from tillstream.jobs import file_loads, upkeep
 from tillstream.jobs.writers import Destination
 from tillstream.operators import pixel, shipments
-from tillstream.plans.catalogue import all_plans
+from tillstream.plans.catalogue import all_plans, time_arguments
 from tillstream.session import build_session
 from tillstream.sources.archive import Archive
 from tillstream.sources.topics import KafkaTopic, ParquetTopic, TextTopic, Topic
@@ -57,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run_plan, "archive")
     run.add_argument("plan", choices=all_plans(), metavar="PLAN")
+    run.add_argument("--at", type=_moment, metavar="TIME", help="for runs that need a cut-off, check time or day")
     run.add_argument("--output", metavar="PATH", help="a new Parquet folder; without it a few rows are shown")
 
     _add_pixel_rules(stream("stream-pixels", _stream_pixels, "tables"))
@@ -85,6 +86,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _moment(text: str) -> datetime:
+    """An ISO 8601 time; without a zone it is taken as UTC."""
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def _add_pixel_rules(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--host-labels", nargs="+", default=pixel.STANDARD_RULES.host_labels, metavar="LABEL")
     parser.add_argument("--extra-templates", action="store_true")
@@ -115,7 +122,8 @@ def _settings(args: argparse.Namespace) -> StreamSettings:
 
 def _run_plan(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a job, report or model over an archive of raw feeds."""
-    result = all_plans()[args.plan](spark, args.archive)
+    plan = all_plans()[args.plan]
+    result = plan(spark, args.archive, **(time_arguments(plan, args.at) if args.at else {}))
     if args.output:
         result.write.parquet(args.output)
     else:

@@ -12,28 +12,28 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 _SKELETON_TYPES = {"{": "object", "[": "array", " ": "string", "0": "number", "t": "boolean", "f": "boolean"}
 
 
-def parse_object(text: Column, fields: str) -> Column:
-    """Null unless the text is exactly one JSON object; else its ``fields`` (DDL), and whether it ``fits`` their types.
+def parse_in_envelope(text: Column, fields: str) -> Column:
+    """Parse the ``fields`` (DDL) of a JSON object; keep the result in a column and pass it to :func:`unwrap`.
 
-    A field that does not fit is null. Only then, or for bad JSON, is the text parsed a second time.
+    ``from_json`` ignores whatever trails the first value, but an envelope's last key is reached only if nothing does.
     """
+    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
+    return F.from_json(envelope, f"body ARRAY<STRUCT<{fields}>>, closed BOOLEAN, unread STRING", _STRICT)
 
-    def checked(envelope: Column) -> Column:
-        result = record(fields=F.get(envelope["body"], 0), fits=_is_intact(envelope))
-        return F.when(_is_intact(envelope) | is_object(text), result)
 
-    return bind(_in_envelope(text, fields), checked)
+def unwrap(envelope: Column, text: Column) -> Column:
+    """Null unless the text is exactly one JSON object; else its ``fields``, and whether it ``fits`` their types.
+
+    A field that does not fit is null. Only then, or for bad JSON, is the text parsed a second time.
+    """
+    fields = F.get(envelope["body"], 0)
+    fitting, mistyped = (record(fields=fields, fits=F.lit(fits)) for fits in (True, False))
+    return F.when(_is_intact(envelope), fitting).when(is_object(text), mistyped)
 
 
 def is_object(text: Column) -> Column:
     """Whether the text is exactly one well-formed JSON object, whatever its fields hold."""
-    return bind(_in_envelope(text, ""), _is_intact)
-
-
-def _in_envelope(text: Column, fields: str) -> Column:
-    """``from_json`` ignores what trails the first value, but an envelope's last key is reached only if nothing does."""
-    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
-    return F.from_json(envelope, f"body ARRAY<STRUCT<{fields}>>, closed BOOLEAN, unread STRING", _STRICT)
+    return bind(parse_in_envelope(text, ""), _is_intact)
 
 
 def _is_intact(envelope: Column) -> Column:

@@ -34,9 +34,11 @@ def parse_document(text: Column, fields: str) -> Column:
     only in case, and it ends with the first end tag of its root's name. Only the others cost more.
     """
     names = "|".join(dict.fromkeys(re.findall(r"\b([A-Za-z]\w*):", fields)))
-    lookalike = rf"(?!(?:{names})[\s/>])(?i:{names})[\s/>]"
-    content = rf"(?:[^<]++|</(?!\1\s*+>)|<(?![!?/]|{lookalike})|{_CHARACTER_DATA})*+"
+    known, in_any_case = rf"(?:{names})[\s/>]", rf"(?i:{names})[\s/>]"
+    ordinary_tag = rf"<(?:/(?!\1\s*+>)|{known}|(?![!?/]|{in_any_case}))"
+    content = rf"(?:{ordinary_tag}[^<]*|{_CHARACTER_DATA})*+"
     is_plain = text.rlike(rf"{_PROLOG}<({_NAME}){_ATTRIBUTES}(?:/>|>{content}</\1\s*+>){_EPILOG}")
+    lookalike = rf"(?!{known}){in_any_case}"
     up_to_lookalike = rf"(?:{_CHARACTER_DATA}|</?+(?!{_SECTION_START}|{lookalike}))*+</?(?={lookalike})"
     renamed = F.regexp_replace(text, rf"(?s)\G({up_to_lookalike})", "$1other-")
 

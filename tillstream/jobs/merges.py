@@ -4,6 +4,9 @@ Each takes raw input. How that is cut into loads, and their order, do not change
 merging a load again changes nothing, whether under its old name or a new one.
 """
 
+from abc import ABC, abstractmethod
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,7 +22,31 @@ from tillstream.tables.fan_out import write_all
 from tillstream.tables.merge import MergeTable, UpsertTable
 
 
-class EventTable:
+class CuratedTable(ABC):
+    """A stored table that is merged from loads of one kind of input."""
+
+    _table: MergeTable | UpsertTable
+
+    @abstractmethod
+    def merge(self, rows: DataFrame, load: str, /) -> None:
+        """Merge one named load."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table's current rows."""
+
+    def backfill(self, loads: Mapping[str, DataFrame]) -> None:
+        """Merge several named loads one after another, and compact the result."""
+        for load, rows in loads.items():
+            self.merge(rows, load)
+        self.compact()
+
+    def compact(self) -> None:
+        """Store the table as one merged part; this pays before it is read many times."""
+        self._table.compact()
+
+
+class EventTable(CuratedTable):
     """The clickstream events, free of copies however far apart these arrive."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -38,24 +65,24 @@ class EventTable:
         return self.read().select(*StructType.fromDDL(events.CORE_SCHEMA).names)
 
 
-class OrderTable:
+class OrderTable(CuratedTable):
     """The web orders, beside a ledger from which a retried hit is recognised."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._ledger = EventLedger(spark, f"{path}/ledger", ["checkout"], orders.confirmations, ["order_id"])
-        self._orders = UpsertTable(spark, f"{path}/orders", orders.SCHEMA, ["order_id"])
+        self._table = UpsertTable(spark, f"{path}/orders", orders.SCHEMA, ["order_id"])
 
     def merge(self, messages: DataFrame, load: str) -> None:
         """Upsert the orders that a load of the pixel log affects."""
         current, outdated = self._ledger.merge(events.deliveries(messages), load)
-        self._orders.upsert(orders.from_events(current), load, removed=outdated)
+        self._table.upsert(orders.from_events(current), load, removed=outdated)
 
     def read(self) -> DataFrame:
         """One row per order."""
-        return self._orders.read()
+        return self._table.read()
 
 
-class ShipmentRegister:
+class ShipmentRegister(CuratedTable):
     """The current booking of every shipment."""
 
     def __init__(self, spark: SparkSession, path: str, namespace: str = shipments.NAMESPACE) -> None:
@@ -71,7 +98,7 @@ class ShipmentRegister:
         return self._table.read().drop("message_id", "position")
 
 
-class ScanTable:
+class ScanTable(CuratedTable):
     """Each parcel scan once, whichever messages and files reported it."""
 
     def __init__(self, spark: SparkSession, path: str, quarantine: str) -> None:
@@ -89,7 +116,7 @@ class ScanTable:
         return self._table.read().drop("last_reported")
 
 
-class Catalog:
+class Catalog(CuratedTable):
     """The current categories of every product."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -104,7 +131,7 @@ class Catalog:
         return self._table.read().drop("file_name", "line_no")
 
 
-class CatalogHistory:
+class CatalogHistory(CuratedTable):
     """Which product was in which category when."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:

@@ -10,6 +10,7 @@ from tillstream.functions import json_text
 from tillstream.functions.arrays import bind
 from tillstream.functions.numbers import INTEGER, plain_decimal
 from tillstream.operators.frames import once
+from tillstream.operators.json_payloads import with_json_object
 from tillstream.operators.quality import REASON, accepted, any_null, first_failure
 from tillstream.schemas import NAVIGATION
 
@@ -25,14 +26,14 @@ _EVENT += ", transaction: STRUCT<amount: VARIANT, tx_id: VARIANT>"
 
 def decode(messages: DataFrame) -> DataFrame:
     """One row per message with the navigation table's columns and a ``reject_reason``."""
-    event, fields, reason = _columns()
-    decoded = messages.withColumn("event", event).withColumns(fields).withColumn(REASON, reason)
+    fields, reason = _columns()
+    decoded = with_json_object(messages, "event", _EVENT).withColumns(fields).withColumn(REASON, reason)
     columns = (f"transaction.{name}" if name in _TRANSACTION else name for name in NAVIGATION.names)
     return decoded.select(*messages.columns, *columns, REASON)
 
 
 @cache
-def _columns() -> tuple[Column, dict[str, Column], Column]:
+def _columns() -> tuple[dict[str, Column], Column]:
     sent = F.col("event.fields")
     fields = {name: json_text.string_value(sent[key]) for name, key in _TEXTS.items()}
     may_have_transaction = sent["transaction"].isNotNull() | ~F.col("event.fits")
@@ -47,7 +48,7 @@ def _columns() -> tuple[Column, dict[str, Column], Column]:
         (unreadable(sent, _OPTIONAL) | F.col("transaction.is_no_object"), "wrong_type"),
         (unreadable(sent["transaction"], _TRANSACTION, "transaction."), "bad_number"),
     )
-    return once(json_text.parse_object(F.col("value"), _EVENT)), fields, once(reason)
+    return fields, once(reason)
 
 
 def _transaction(variants: Column) -> Column:

@@ -22,6 +22,7 @@ from tillstream.functions.text import (
     translate_value,
 )
 from tillstream.operators.frames import once
+from tillstream.operators.json_payloads import with_json_object
 from tillstream.operators.quality import REASON, accepted, any_null, first_failure, required_columns
 from tillstream.schemas import CATEGORY_LEVELS, PIXEL_TABLES
 
@@ -172,12 +173,12 @@ def json_events(decoded: DataFrame) -> DataFrame:
 
 def _read_entries(messages: DataFrame) -> DataFrame:
     """Lift the fields out of each log entry, and reject entries without a query string."""
-    entry, fields, query = _entry_columns()
-    return messages.withColumn("entry", entry).withColumns(fields).withColumns(query).drop("entry")
+    fields, query = _entry_columns()
+    return with_json_object(messages, "entry", _LOG_ENTRY).withColumns(fields).withColumns(query).drop("entry")
 
 
 @cache
-def _entry_columns() -> tuple[Column, dict[str, Column], dict[str, Column]]:
+def _entry_columns() -> tuple[dict[str, Column], dict[str, Column]]:
     paths = {
         "url": "httpRequest.requestUrl",
         "USER_AGENT": "httpRequest.userAgent",
@@ -190,7 +191,7 @@ def _entry_columns() -> tuple[Column, dict[str, Column], dict[str, Column]]:
         (F.isnull("entry"), "malformed"), (F.isnull("url"), "missing_field"), (F.instr("url", "?") <= 1, "no_query")
     )
     query = {"pairs": once(urls.query_pairs(F.col("url"))), REASON: reason}
-    return once(json_text.parse_object(F.col("value"), _LOG_ENTRY)), fields, query
+    return fields, query
 
 
 @cache

@@ -2,13 +2,15 @@
 
 import inspect
 from collections.abc import Callable
+from datetime import date, datetime
 from importlib import resources
+from typing import Concatenate
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.plans import bookings, clickstream, curation, ingestion, live, predictions, records, reports
 
-Plan = Callable[[SparkSession, str], DataFrame]
+Plan = Callable[Concatenate[SparkSession, str, ...], DataFrame]
 
 
 def all_plans() -> dict[str, Plan]:
@@ -21,6 +23,15 @@ def all_plans() -> dict[str, Plan]:
     }
 
 
+def time_arguments(plan: Plan, moment: datetime) -> dict[str, date]:
+    """The keyword argument that makes ``plan`` run for ``moment`` instead of its default time or day."""
+    values = {datetime: moment, date: moment.date()}
+    arguments = {name: values[kind] for name, kind in inspect.get_annotations(plan).items() if kind in values}
+    if not arguments:
+        raise ValueError(f"{plan.__name__} does not depend on a point in time")
+    return arguments
+
+
 def plain_sql(name: str) -> str:
     """The DuckDB SQL in ``<name>.sql``, which states the same result as a run, independently of Spark."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

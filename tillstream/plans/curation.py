@@ -23,24 +23,21 @@ MAX_EXPORT_LOADS = 12
 def pixel_events(spark: SparkSession, archive_dir: str, loads: int = LOADS) -> DataFrame:
     """Merge the pixel log into one typed event table, free of redeliveries and retries."""
     table = merges.EventTable(spark, Workspace(spark, "pixel-events") / "events")
-    for load, messages in Archive(spark, archive_dir).loads("pixel_log", loads).items():
-        table.merge(messages, load)
+    table.backfill(Archive(spark, archive_dir).loads("pixel_log", loads))
     return table.read_core()
 
 
 def checkout_orders(spark: SparkSession, archive_dir: str, loads: int = LOADS) -> DataFrame:
     """Upsert checkout hits into one row per web order, so that reloaded pages do not double revenue."""
     table = merges.OrderTable(spark, Workspace(spark, "checkout-orders") / "orders")
-    for load, messages in Archive(spark, archive_dir).loads("pixel_log", loads).items():
-        table.merge(messages, load)
+    table.backfill(Archive(spark, archive_dir).loads("pixel_log", loads))
     return table.read()
 
 
 def shipment_register(spark: SparkSession, archive_dir: str, loads: int = LOADS) -> DataFrame:
     """Upsert booking responses into the register of every shipment's current booking."""
     table = merges.ShipmentRegister(spark, Workspace(spark, "shipment-register") / "register")
-    for load, messages in Archive(spark, archive_dir).loads("shipment_feed", loads).items():
-        table.merge(messages, load)
+    table.backfill(Archive(spark, archive_dir).loads("shipment_feed", loads))
     return table.read()
 
 
@@ -48,25 +45,24 @@ def parcel_scans(spark: SparkSession, archive_dir: str, message_loads: int = 2)
     """Merge the carriers' messages and export files into a table that holds each parcel scan once."""
     work, archive = Workspace(spark, "parcel-scans"), Entities(spark, archive_dir)
     table = merges.ScanTable(spark, work / "scans", work.quarantine)
-    for load, messages in archive.loads("tracking_feed", message_loads).items():
-        table.merge(tracking.decode_messages(messages), load)
-    table.merge(archive.booking_exports(), "tracking_files")
+    loads = {
+        load: tracking.decode_messages(rows) for load, rows in archive.loads("tracking_feed", message_loads).items()
+    }
+    table.backfill(loads | {"tracking_files": archive.booking_exports()})
     return table.read()
 
 
 def catalog_upsert(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Apply the category exports one after another to the current product catalogue."""
     table = merges.Catalog(spark, Workspace(spark, "catalog") / "catalog")
-    for load, lines in Archive(spark, archive_dir).exports("category_lines", MAX_EXPORT_LOADS).items():
-        table.merge(lines, load)
+    table.backfill(Archive(spark, archive_dir).exports("category_lines", MAX_EXPORT_LOADS))
     return table.read()
 
 
 def catalog_history(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Record, export by export, which product was in which category when."""
     table = merges.CatalogHistory(spark, Workspace(spark, "catalog-history") / "history")
-    for load, lines in Archive(spark, archive_dir).exports("category_lines", MAX_EXPORT_LOADS).items():
-        table.merge(lines, load)
+    table.backfill(Archive(spark, archive_dir).exports("category_lines", MAX_EXPORT_LOADS))
     return table.read()
 
 

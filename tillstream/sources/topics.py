@@ -65,7 +65,7 @@ class ParquetTopic(_FolderTopic):
 
     def publish(self, messages: DataFrame, load: str) -> None:
         defaults = {
-            "message_id": F.xxhash64(F.lit(load), F.monotonically_increasing_id()),
+            "message_id": F.xxhash64(F.lit(load)).bitwiseXOR(F.monotonically_increasing_id()),
             "publish_time": F.current_timestamp(),
             "key": F.lit(None).cast("string"),
         }
@@ -79,7 +79,10 @@ class ParquetTopic(_FolderTopic):
 
 @dataclass(frozen=True)
 class TextTopic(_FolderTopic):
-    """A folder of text files with one message per line, published when its file was stored."""
+    """A folder of text files with one message per line, published when its file was stored.
+
+    Equal lines of one file get the same id, and so count as redeliveries.
+    """
 
     def publish(self, messages: DataFrame, load: str) -> None:
         value = F.col("value")

@@ -34,59 +34,82 @@ class MergeTable:
     O(log loads) times, and a reader combines as many parts at most.
 
     ``combine`` maps rows of the schema to merged rows of the schema, and its result must not depend
-    on how the rows are grouped into loads. A table has one writer at a time. Parts never change
-    and count only once they are recorded under ``_loads``, so readers always see whole loads.
+    on how the rows are grouped into loads. ``base_filter`` is a condition on the rows to keep in the
+    base, where nothing older is left to override.
+
+    A table has one writer at a time. Parts never change and count only once they are recorded under
+    ``_loads``, so readers always see whole loads.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame],
+        base_filter: str | None = None,
+    ) -> None:
         self.schema = StructType.fromDDL(schema)
-        self.folder = Folder(spark, path)
+        self._folder = Folder(spark, path)
         self._spark = spark
         self._combine = combine
+        self._base_filter = base_filter
 
     def loads(self) -> list[str]:
         """The names of the loads that have been merged, oldest first."""
-        return [part.load for part in self._history()]
-
-    def merge(self, rows: DataFrame, load: str, compact: bool = False) -> None:
-        """Merge ``rows`` unless ``load`` was merged before; ``compact`` leaves the table in one part."""
-        history = self._history()
-        if any(part.load == load for part in history):
-            return
-        folded = _live(history) if compact else self._due_for_folding(_live(history))
-        first = folded[0].first if folded else len(history)
-        part = _Part(len(history), first, uuid.uuid4().hex[:12], checked_name(load))
-        rows = rows.select(*self.schema.names)
-        merged = self._combine(self._scan(folded).union(rows) if folded else rows)
-        merged.select(*self.schema.names).write.parquet(self.folder / part.name)
-        self.folder.make(f"_loads/{part.name}")
+        return [part.load for part in _history(self._folder)]
+
+    def merge(self, rows: DataFrame, load: str) -> None:
+        """Merge ``rows`` unless ``load`` was merged before."""
+        history = _history(self._folder)
+        if all(part.load != load for part in history):
+            folded, rows = self._due_for_folding(_live(history)), rows.select(*self.schema.names)
+            self._add_part(self._scan(folded).union(rows) if folded else rows, load, len(history), folded)
+
+    def compact(self) -> None:
+        """Fold all increments into the base now, after which reading is a plain scan."""
+        history = _history(self._folder)
+        parts = _live(history)
+        if len(parts) > 1:
+            self._add_part(self._scan(parts), f"compaction-{len(history)}", len(history), parts)
 
     def read(self) -> DataFrame:
         """The merged rows."""
-        parts = _live(self._history())
+        parts = _live(_history(self._folder))
         return self._combine(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
 
     def read_unmerged(self, loads: int | None = None) -> DataFrame:
         """The stored rows before ``combine``, optionally as they were after the first ``loads`` loads."""
-        return self._scan(_live(self._history()[:loads]))
-
-    def superseded(self) -> list[str]:
-        """Folders that new readers no longer use, for the storage's retention policy to expire."""
-        history = self._history()
-        return [self.folder / part.name for part in sorted(set(history) - set(_live(history)))]
+        return self._scan(_live(_history(self._folder)[:loads]))
 
-    def _history(self) -> list[_Part]:
-        names = (name.removeprefix("_loads/").split("-", 3) for name in self.folder.glob("_loads/*"))
-        return [_Part(int(last), int(first), attempt, load) for last, first, attempt, load in names]
+    def _add_part(self, rows: DataFrame, load: str, number: int, folded: list[_Part]) -> None:
+        part = _Part(number, folded[0].first if folded else number, uuid.uuid4().hex[:12], checked_name(load))
+        merged = self._combine(rows).select(*self.schema.names)
+        if part.first == 0 and self._base_filter:
+            merged = merged.where(self._base_filter)
+        merged.write.parquet(self._folder / part.name)
+        self._folder.make(f"_loads/{part.name}")
 
     def _due_for_folding(self, parts: list[_Part]) -> list[_Part]:
-        sizes = [self.folder.usage(part.name).bytes for part in parts]
+        sizes = [self._folder.usage(part.name).bytes for part in parts]
         return next((parts[index:] for index, size in enumerate(sizes) if size <= 2 * sum(sizes[index + 1 :])), [])
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         if not parts:
             return no_rows(self._spark, self.schema)
-        return self._spark.read.schema(self.schema).parquet(*(self.folder / part.name for part in parts))
+        return self._spark.read.schema(self.schema).parquet(*(self._folder / part.name for part in parts))
+
+
+def superseded_parts(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a merge or upsert table that new readers no longer use, for a retention policy to expire."""
+    folder = Folder(spark, path)
+    history = _history(folder)
+    return [folder / part.name for part in sorted(set(history) - set(_live(history)))]
+
+
+def _history(folder: Folder) -> list[_Part]:
+    names = (name.removeprefix("_loads/").split("-", 3) for name in folder.glob("_loads/*"))
+    return [_Part(int(last), int(first), attempt, load) for last, first, attempt, load in names]
 
 
 def _live(history: list[_Part]) -> list[_Part]:
@@ -102,7 +125,7 @@ class UpsertTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
         self._key = list(key)
-        self._changes = MergeTable(spark, path, f"{schema}, revision BIGINT, present BOOLEAN", self._latest)
+        self._changes = MergeTable(spark, path, f"{schema}, revision BIGINT, present BOOLEAN", self._latest, "present")
 
     def upsert(self, rows: DataFrame, load: str, removed: DataFrame | None = None) -> None:
         """Remove the keys of ``removed``, then insert or replace ``rows``, unless ``load`` was applied before."""
@@ -116,9 +139,9 @@ class UpsertTable:
         """The current rows."""
         return self._changes.read().where("present").select(*self._changes.schema.names[:-2])
 
-    def superseded(self) -> list[str]:
-        """See :meth:`MergeTable.superseded`."""
-        return self._changes.superseded()
+    def compact(self) -> None:
+        """See :meth:`MergeTable.compact`."""
+        self._changes.compact()
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         return last_per_key(changes, self._key, ["revision", "present"])
