@@ -1,14 +1,12 @@
 """Clickstream events: the accepted pixel hits with a valid time, each logged request once."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.text import empty_to_null, translate_value
 from tillstream.functions.times import parse_rfc3339
 from tillstream.operators import pixel, quality
-from tillstream.operators.frames import once
+from tillstream.operators.frames import built_once, once
 from tillstream.operators.ranking import first_per_key
 from tillstream.schemas import CATEGORY_LEVELS
 
@@ -65,7 +63,7 @@ def with_user(events: DataFrame) -> DataFrame:
     return events.where(F.isnotnull("user_id"))
 
 
-@cache
+@built_once
 def _event_columns() -> list[Column]:
     copy_key = F.coalesce(F.concat(F.lit("e"), "insert_id"), F.concat(F.lit("m"), F.col("message_id").cast("string")))
     columns = {

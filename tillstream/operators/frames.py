@@ -1,13 +1,27 @@
 """Small helpers that shape a plan without changing its rows."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from functools import reduce
+from functools import lru_cache, reduce, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_T = TypeVar("_T")
+
+
+def built_once(build: Callable[..., _T]) -> Callable[..., _T]:
+    """Remember the Columns that ``build`` returns, for as long as the Spark context that holds them is active.
+
+    Every operator in an expression costs several calls into the JVM, which adds up to about a second
+    for a decoder.
+    """
+    remembered = lru_cache(lambda context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: remembered(SparkContext.getOrCreate(), *arguments))
+
 
 def once(value: Column) -> Column:
     """``value`` as a top-level column that is evaluated once per row, however it is used later.

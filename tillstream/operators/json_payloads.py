@@ -1,12 +1,10 @@
 """Parsing the JSON object in each message's ``value``."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions import json_text
-from tillstream.operators.frames import once
+from tillstream.operators.frames import built_once, once
 
 
 def with_json_object(messages: DataFrame, name: str, fields: str) -> DataFrame:
@@ -16,7 +14,7 @@ def with_json_object(messages: DataFrame, name: str, fields: str) -> DataFrame:
     return messages
 
 
-@cache
+@built_once
 def _steps(name: str, fields: str) -> tuple[Column, ...]:
     """Separate projections, so that everything around the parser runs as generated code."""
     value, previous = F.col("value"), F.col(name)

@@ -1,6 +1,6 @@
 """Decodes navigation events, JSON with an optional nested transaction, into flat rows."""
 
-from functools import cache, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillstream.functions import json_text
 from tillstream.functions.arrays import bind
 from tillstream.functions.numbers import INTEGER, plain_decimal
-from tillstream.operators.frames import once
+from tillstream.operators.frames import built_once, once
 from tillstream.operators.json_payloads import with_json_object
 from tillstream.operators.quality import REASON, accepted, any_null, first_failure
 from tillstream.schemas import NAVIGATION
@@ -32,7 +32,7 @@ def decode(messages: DataFrame) -> DataFrame:
     return decoded.select(*messages.columns, *columns, REASON)
 
 
-@cache
+@built_once
 def _columns() -> tuple[dict[str, Column], Column]:
     sent = F.col("event.fields")
     fields = {name: json_text.string_value(sent[key]) for name, key in _TEXTS.items()}

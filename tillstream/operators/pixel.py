@@ -1,11 +1,10 @@
 """Decodes tracking-pixel request logs into the five clickstream tables.
 
 Each step is a narrow transformation of a DataFrame with a ``value`` column, batch or streaming.
-The expressions are large and never change, so they are built once per process.
 """
 
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +20,7 @@ from tillstream.functions.text import (
     strip_trailing,
     translate_value,
 )
-from tillstream.operators.frames import once
+from tillstream.operators.frames import built_once, once
 from tillstream.operators.json_payloads import with_json_object
 from tillstream.operators.quality import REASON, accepted, any_null, first_failure, required_columns
 from tillstream.schemas import CATEGORY_LEVELS, PIXEL_TABLES
@@ -177,7 +176,7 @@ def _read_entries(messages: DataFrame) -> DataFrame:
     return with_json_object(messages, "entry", _LOG_ENTRY).withColumns(fields).withColumns(query).drop("entry")
 
 
-@cache
+@built_once
 def _entry_columns() -> tuple[dict[str, Column], dict[str, Column]]:
     paths = {
         "url": "httpRequest.requestUrl",
@@ -194,14 +193,14 @@ def _entry_columns() -> tuple[dict[str, Column], dict[str, Column]]:
     return fields, query
 
 
-@cache
+@built_once
 def _host_and_template() -> dict[str, Column]:
     """Some pages encode the template twice, so it is decoded a second time."""
     template = urls.percent_decode(F.lower(parameter("env_template")))
     return {"host": strip_trailing(parameter("host"), "."), "template": once(template)}
 
 
-@cache
+@built_once
 def _context(rules: PixelRules) -> dict[str, Column]:
     template = F.col("template")
     page_type = translate_value(template, PAGE_TYPES | EXTRA_PAGE_TYPES if rules.extra_templates else PAGE_TYPES)
@@ -220,7 +219,7 @@ def _context(rules: PixelRules) -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _hit_failure(rules: PixelRules) -> Column:
     host_allowed = F.isnotnull("host") & F.col("host").contains(".")
     if rules.host_labels is not None:
@@ -234,12 +233,12 @@ def _hit_failure(rules: PixelRules) -> Column:
     return once(F.coalesce(REASON, reason))
 
 
-@cache
+@built_once
 def _is_for(table: str) -> Column:
     return F.col("page_type") == TABLE_PAGE_TYPES[table]
 
 
-@cache
+@built_once
 def _page_parameters() -> dict[str, Column]:
     """The parameters that each page type exposes; on other pages they are null even if sent."""
     cart, basket, details, listing, search = map(_is_for, TABLE_PAGE_TYPES)
@@ -263,7 +262,7 @@ def _page_parameters() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _typed_parameters() -> dict[str, Column]:
     breadcrumb = F.col("breadcrumb")
     return {
@@ -274,12 +273,12 @@ def _typed_parameters() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _category_levels() -> dict[str, Column]:
     return {name: F.get("categories", level) for level, name in enumerate(CATEGORY_LEVELS)}
 
 
-@cache
+@built_once
 def _page_failure() -> Column:
     breaks_table = [_is_for(table) & any_null(*required_columns(schema)) for table, schema in PIXEL_TABLES.items()]
     reason = first_failure(

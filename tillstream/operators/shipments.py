@@ -1,7 +1,7 @@
 """Decodes shipment-booking responses, nested XML, into four normalised tables and a JSON feed."""
 
 from collections.abc import Callable
-from functools import cache, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from tillstream.functions.json_text import record
 from tillstream.functions.numbers import padded_int
 from tillstream.functions.times import parse_millisecond_time, utc_text
 from tillstream.operators import quality
-from tillstream.operators.frames import once
+from tillstream.operators.frames import built_once, once
 from tillstream.operators.quality import REASON
 from tillstream.schemas import SHIPMENT_TABLES
 
@@ -45,7 +45,7 @@ def decode(messages: DataFrame, namespace: str = NAMESPACE) -> DataFrame:
     return messages.withColumn("document", document).withColumns(fields).withColumn(REASON, reason).drop("document")
 
 
-@cache
+@built_once
 def _columns(namespace: str) -> tuple[Column, dict[str, Column], Column]:
     value, root = F.col("value"), F.col("document.root")
     response, timestamp = _plain_child(root, "Response"), _plain_child(root, "ResponseStatus")["Timestamp"]
@@ -125,7 +125,7 @@ def quarantine(decoded: DataFrame) -> DataFrame:
     return quality.quarantine(rejects, F.col("reject.target"), F.col("reject.payload"))
 
 
-@cache
+@built_once
 def _offered_rows(table: str) -> Column:
     """An array with one row of ``table`` for each element of a message that feeds it."""
     names = SHIPMENT_TABLES[table].names
@@ -141,13 +141,13 @@ def _offered_rows(table: str) -> Column:
     return F.flatten(F.transform("booked", lambda shipment: child_rows(shipment["ShipmentId"], shipment[part])))
 
 
-@cache
+@built_once
 def _refused_rows(table: str) -> Column:
     required = quality.required_columns(SHIPMENT_TABLES[table])
     return F.filter(_offered_rows(table), lambda row: reduce(or_, (row[name].isNull() for name in required)))
 
 
-@cache
+@built_once
 def _rejects() -> Column:
     def of_table(table: str) -> Column:
         def reject(row: Column) -> Column:

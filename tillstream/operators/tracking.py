@@ -4,14 +4,12 @@ Both decoders give one row per document with a ``bookings`` array and a ``reject
 everything after them is shared.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions import xml_text
 from tillstream.operators import quality
-from tillstream.operators.frames import once, with_steps
+from tillstream.operators.frames import built_once, once, with_steps
 from tillstream.operators.quality import REASON
 from tillstream.schemas import BOOKING_KEYS, TRACKING_ENTRY
 
@@ -26,7 +24,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return with_steps(messages, _message_steps()).drop("document", "root")
 
 
-@cache
+@built_once
 def _message_steps() -> dict[str, Column]:
     value, document, root = F.col("value"), F.col("document"), F.col("root")
     reason = quality.first_failure(
@@ -53,7 +51,7 @@ def decode_exports(files: DataFrame) -> DataFrame:
     return decoded.drop("content", "document", "is_list", "pieces", "parsed")
 
 
-@cache
+@built_once
 def _export_steps() -> dict[str, Column]:
     content, document, is_list = F.col("content"), F.col("document"), F.col("is_list")
     was_read = xml_text.was_read(document)
