@@ -71,9 +71,8 @@ def feed_reconciliation(shop):
     for feed, (decode, rows_written) in feeds.items():
         for day, rows in group(shop.decoded(feed, decode), lambda row: row.publish_time.date()).items():
             written = [rows_written(vars(row)) for row in rows if not row.reason]
-            yield feed, day, len(rows), len(rows) - len(
-                each_once(rows)
-            ), len(written), len(rows) - len(written), sum(written)
+            redelivered = len(rows) - len(each_once(rows))
+            yield feed, day, len(rows), redelivered, len(written), len(rows) - len(written), sum(written)
 
 
 def feed_reject_summary(shop):
@@ -197,9 +196,8 @@ def product_conversion(shop):
     orders = Counter(item for order in shop.orders for item in set(order.products))
     for item in {*views, *carts, *units} - {None}:
         seen, added = len(views[item]), len(carts[item])
-        yield item, seen, len(
-            distinct(views[item], "user_id")
-        ), added, orders[item], units[item], added / seen if seen else None
+        viewers = len(distinct(views[item], "user_id"))
+        yield item, seen, viewers, added, orders[item], units[item], added / seen if seen else None
 
 
 def listing_rollup(shop):
@@ -366,9 +364,8 @@ def stalled_parcels(shop):
         last_activity = max([booking.time, *distinct(scans, "occurred")])
         idle = (REPORT_TIME - last_activity) / HOUR
         if booking.consignment and idle > 72 and not distinct(scans, "code") & {"DLV", "RTS"}:
-            yield *booking.pick(
-                "id OrderId consignment CarrierName"
-            ), scans[-1].code if scans else None, last_activity, idle
+            last_code = scans[-1].code if scans else None
+            yield *booking.pick("id OrderId consignment CarrierName"), last_code, last_activity, idle
 
 
 def consignment_reconciliation(shop):

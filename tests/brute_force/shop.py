@@ -3,6 +3,7 @@
 from collections import defaultdict
 from datetime import timedelta
 from functools import cached_property
+from operator import attrgetter
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -26,11 +27,9 @@ class Record(SimpleNamespace):
 
 def group(records, key):
     """Lists of records by a function, a column, or a tuple of several columns."""
-    groups = defaultdict(list)
+    groups, key_of = defaultdict(list), key if callable(key) else attrgetter(*key.split())
     for record in records:
-        groups[
-            key(record) if callable(key) else record.pick(key) if " " in key else getattr(record, key)
-        ].append(record)
+        groups[key_of(record)].append(record)
     return groups
 
 

@@ -319,9 +319,8 @@ def stream_checkout_booking_match(shop):
     bookings = group(each_once(shop.booked_orders), "OrderId")
     for checkout in each_once(row for row in shop.clickstream if row.ORDER_ID):
         time, order = checkout.publish_time, checkout.ORDER_ID
-        for match in [
-            booking for booking in bookings[order] if time <= booking.publish_time <= time + DAY
-        ] or [Record()]:
+        matches = [booking for booking in bookings[order] if time <= booking.publish_time <= time + DAY]
+        for match in matches or [Record()]:
             yield checkout.message_id, match.message_id, order, time, match.publish_time, match.CarrierName
 
 

@@ -18,9 +18,8 @@ def assert_rows(frame, expected):
     actual = [tuple(json.loads(v) if index in as_json else v for index, v in enumerate(row)) for row in rows_of(frame)]
     got, wanted = Counter(map(_exact_part, actual)), Counter(map(_exact_part, expected))
     unexpected, missing = list((got - wanted).elements()), list((wanted - got).elements())
-    assert not (
-        unexpected or missing
-    ), f"{len(unexpected)} unexpected: {unexpected[:3]}, {len(missing)} missing: {missing[:3]}"
+    differences = f"{len(unexpected)} unexpected: {unexpected[:3]}, {len(missing)} missing: {missing[:3]}"
+    assert not (unexpected or missing), differences
     for got_row, wanted_row in zip(*(sorted(rows, key=_sort_key) for rows in (actual, expected))):
         pairs = zip(_floats(got_row), _floats(wanted_row))
         assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) for a, b in pairs), f"{got_row} != {wanted_row}"

@@ -137,9 +137,8 @@ def _consignment(chance):
 
 def _shipment_messages(chance):
     def line():
-        return 1, _usually(chance, 1, " 2 ", "x"), _usually(
-            chance, f"0{chance.randrange(9)}", None, ""
-        ), chance.randrange(-1, 4)
+        package, article = _usually(chance, 1, " 2 ", "x"), _usually(chance, f"0{chance.randrange(9)}", None, "")
+        return 1, package, article, chance.randrange(-1, 4)
 
     def shipment():
         return payloads.shipment(

@@ -172,9 +172,8 @@ def test_long_payloads_are_decoded_whole(spark):
     decoded = tracking.decode_messages(messages(spark, [booking(scans=[*scans, scan("LAST")])]))
     assert tracking.table_rows(decoded).agg(F.count("*"), F.max("trackingCode")).first() == (20_001, "LAST")
     keywords = "é" * 200_000
-    assert pixel.decode(
-        messages(spark, [payloads.hit("Search", search_keywords=keywords)])
-    ).first().KEYWORDS == keywords
+    searches = pixel.decode(messages(spark, [payloads.hit("Search", search_keywords=keywords)]))
+    assert searches.first().KEYWORDS == keywords
 
 
 def test_values_that_do_not_fit_their_type_reject_the_row(spark):

@@ -63,13 +63,12 @@ def test_a_propensity_score_does_not_see_the_rest_of_its_session(shop, odd_event
         event.message_id for events in new_sessions if events[0].user_id != session[0].user_id for event in events
     ]
     unseen += [event.message_id for event in session[3:]]
-    scores = [
-        {
-            row[:2]: row[3] for row in rows_of(propensity.score_sessions(known, CUTOFF))
-        }[session[0].pick("user_id event_time")]
-        for known in (odd_events, odd_events.where(~F.col("message_id").isin(unseen)))
-    ]
-    assert scores[0] == pytest.approx(scores[1], abs=1e-6)
+
+    def score(known):
+        scores = {row[:2]: row[3] for row in rows_of(propensity.score_sessions(known, CUTOFF))}
+        return scores[session[0].pick("user_id event_time")]
+
+    assert score(odd_events) == pytest.approx(score(odd_events.where(~F.col("message_id").isin(unseen))), abs=1e-6)
 
 
 def test_recommendations_beat_the_best_sellers(events):
@@ -159,6 +158,5 @@ def test_models_cope_with_nothing_to_learn_from(odd_events):
     assert recommendations.recommend(odd_events, BEFORE_EVERYTHING).isEmpty()
     assert forecast.forecast_week(odd_events, BEFORE_EVERYTHING).isEmpty()
     assert segments.segment_visitors(odd_events.limit(0)).isEmpty()
-    assert segments.segment_visitors(
-        odd_events.where("user_id IN ('shared', 'crawler')")
-    ).select("segment").distinct().count() == 2
+    two_users = odd_events.where("user_id IN ('shared', 'crawler')")
+    assert segments.segment_visitors(two_users).select("segment").distinct().count() == 2

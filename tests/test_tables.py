@@ -66,6 +66,8 @@ def test_a_stopped_rewrite_is_finished_by_the_next_and_spares_new_loads(spark, t
     table.append(daily(spark, (MONDAY, "d", 4)), "three")
     with pytest.raises(RuntimeError, match="must finish"):
         table.rewrite("other", lambda rows, load: rows)
+    with pytest.raises(RuntimeError, match="must finish"):
+        table.read_days(table.read(), without_load="four")
     negate()
     table.append(daily(spark, (MONDAY, "c", 3)), "two")
     assert_rows(table.read(), [(MONDAY, "a", -1), (TUESDAY, "b", 2), (MONDAY, "c", -3), (MONDAY, "d", 4)])

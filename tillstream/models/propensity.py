@@ -51,11 +51,10 @@ def _examples(events: DataFrame) -> DataFrame:
     """
     kind, opening = F.col("kind"), F.col("opening")
     position = F.row_number().over(Window.partitionBy("user_id", "slice").orderBy(*EVENT_ORDER))
+    early_event = F.when(F.col("position") <= OPENING_EVENTS, F.struct("slice", "position", kind))
     slices = sessions.session_slices(
         sessions.sliced_events(events, kind).withColumn("position", position),
-        F.collect_list(
-            F.when(F.col("position") <= OPENING_EVENTS, F.struct("slice", "position", kind))
-        ).alias("opening"),
+        F.collect_list(early_event).alias("opening"),
         F.bool_or(kind == "checkout").alias("converted"),
     )
     earlier_sessions = Window.partitionBy("user_id").orderBy("session_start").rowsBetween(Window.unboundedPreceding, -1)

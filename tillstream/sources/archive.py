@@ -15,6 +15,7 @@ FEEDS = ("pixel_log", "navigation_feed", "shipment_feed", "tracking_feed")
 
 _SCHEMAS = dict.fromkeys(FEEDS, MESSAGES) | {"tracking_files": EXPORT_FILES, "category_lines": EXPORT_LINES}
 
+# All sizes are of compressed Parquet, which decodes to about ten times as much text.
 _WORTH_A_TASK = 64 << 10
 _SMALLEST_SPLIT = 4 << 20
 _LARGE_ROW_GROUP = 128 << 20

@@ -53,8 +53,11 @@ class AppendTable:
         """The stored rows of each ``day`` that occurs in ``rows``, without listing the files of any other day.
 
         The load that ``rows`` belong to is left out, so that a job which compares the two sees the
-        same whether or not an earlier attempt got as far as writing.
+        same whether or not an earlier attempt got as far as writing. During a rewrite a day may be
+        incomplete, so this refuses to read.
         """
+        if rewrite := self._unfinished_rewrite():
+            raise RuntimeError(f"{self.folder.path} must finish {rewrite} first")
         folders = set(self.folder.glob("day=*"))
         if folders:
             folders &= {name for (name,) in rows.selectExpr("concat('day=', day)").distinct().collect()}
