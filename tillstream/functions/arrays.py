@@ -21,3 +21,39 @@ def last_of_each_key(entries: Column) -> Column:
         return F.filter(ordered, lambda item, index: ~item["key"].eqNullSafe(F.get(ordered, index + 1)["key"]))
 
     return bind(F.sort_array(F.transform(entries, numbered)), ends_of_runs)["entry"]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element combined with all before it, as in a running sum, by doubling: ``n log n`` steps in all."""
+
+    def widen(partial: Column, reach: Column) -> Column:
+        return F.transform(
+            partial, lambda item, index: F.when(index >= reach, combine(partial[index - reach], item)).otherwise(item)
+        )
+
+    return bind(values, lambda items: F.aggregate(_powers_of_two(F.size(items)), items, widen))
+
+
+def count_below(ordered: Column, value: Column) -> Column:
+    """How many elements of a sorted array are below ``value``, by binary search.
+
+    Both arguments are evaluated at every step, so pass values that are cheap or given by :func:`bind`.
+    """
+
+    def advance(count: Column, exponent: Column) -> Column:
+        further = count + _two_to_the(exponent)
+        return F.when(F.get(ordered, further - 1) < value, further).otherwise(count)
+
+    return F.aggregate(F.sequence(_highest_bit(F.size(ordered)), F.lit(0)), F.lit(0), advance)
+
+
+def _powers_of_two(limit: Column) -> Column:
+    return F.transform(F.sequence(F.lit(0), _highest_bit(limit)), _two_to_the)
+
+
+def _highest_bit(number: Column) -> Column:
+    return F.log2(number + 1.5).cast("int")
+
+
+def _two_to_the(exponent: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1), exponent)

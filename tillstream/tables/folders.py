@@ -83,11 +83,15 @@ class Folder:
         return attempt
 
     def write_text(self, name: str, text: str) -> None:
+        """Create a small text file; it appears complete or not at all."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file; it appears complete or not at all."""
         draft = f"{name}.{uuid.uuid4().hex}"
         stream = self._system.create(self._at(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)
