@@ -48,17 +48,25 @@ class Route:
         return _wrap(bucket.astype(np.int64), columns, self._spans[0])
 
     def gather(self, sent: DataFrame, handle: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Call ``handle`` with the rows of each bucket; :func:`unwrap` gives their records."""
+        """Call ``handle`` with the rows of each bucket, even one without records; :func:`unwrap` opens them."""
+
+        # Spark reads the type hints of a plain function; it cannot read those of a partial one.
+        def handle_bucket(rows: pa.Table) -> pa.Table:
+            return handle(rows)
+
         for span, narrower in pairwise(self._spans):
             task = F.pmod(F.col("bucket") + F.pmod(F.xxhash64("parcel"), F.lit(span)), F.lit(self.buckets))
             spread = sent.repartitionById(self.buckets, task.cast("int"))
             sent = spread.mapInArrow(partial(_forward, span=narrower), SCHEMA)
-        return sent.repartitionById(self.buckets, "bucket").groupBy("bucket").applyInArrow(handle, schema)
+        every_bucket = sent.sparkSession.range(0, self.buckets, 1, 1).selectExpr("int(id)", "binary(NULL)")
+        delivered = sent.union(every_bucket).repartitionById(self.buckets, "bucket")
+        return delivered.groupBy("bucket").applyInArrow(handle_bucket, schema)
 
 
-def unwrap(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The records in at least one parcel, as an array with a row per column."""
-    return _unwrap(rows)[1:]
+def unwrap(rows: pa.Table, columns: int) -> np.ndarray:
+    """The records of a bucket, as an array with a row for each of their ``columns``."""
+    rows = rows.drop_null()
+    return _unwrap(rows)[1:] if len(rows) else np.zeros((columns, 0), np.int64)
 
 
 def _forward(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:

@@ -33,9 +33,13 @@ def read(path: str, offset: int, size: int) -> bytes:
         return file.read_at(size, offset)
 
 
+def is_mounted(path: str) -> bool:
+    """Whether the operating system can open the path itself."""
+    return isinstance(fs.FileSystem.from_uri(path)[0], fs.LocalFileSystem)
+
+
 def mapped(path: str) -> pa.Buffer:
     """A whole file, memory-mapped if its store is mounted, so that the workers of a machine share its pages."""
     system, location = fs.FileSystem.from_uri(path)
-    open_file = pa.memory_map if isinstance(system, fs.LocalFileSystem) else system.open_input_file
-    with open_file(location) as file:
+    with (pa.memory_map if is_mounted(path) else system.open_input_file)(location) as file:
         return file.read_buffer()

@@ -104,7 +104,7 @@ def _compare(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _later_occurrences(bucket: pa.Table) -> pa.Table:
-    hashes, doc_ids, settled = parcels.unwrap(bucket)
+    hashes, doc_ids, settled = parcels.unwrap(bucket, 3)
     repeated = _compare(hashes, doc_ids)[0] | (settled == 1)
     repeats = pa.table({"doc_id": doc_ids[repeated], "hash": hashes[repeated]})
     by_document = repeats.group_by("doc_id", use_threads=False).aggregate([("hash", "distinct")])

@@ -1,6 +1,8 @@
 """The words of a batch of texts as arrays, so that no Python object is made per word."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,16 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def extend_hashes(hashes: np.ndarray | int, numbers: np.ndarray) -> np.ndarray:
+    """The hashes of sequences of 64-bit numbers after one more number each. The empty sequence has hash 0."""
+    return mix(numbers.view(np.uint64) * 0x9E3779B97F4A7C15 + hashes)
+
+
+def hash_columns(columns: Iterable[np.ndarray]) -> np.ndarray:
+    """A hash of each row of some columns of 64-bit numbers."""
+    return reduce(extend_hashes, columns, 0)
+
+
 @dataclass(frozen=True)
 class Words:
     """Word ``j`` is ``data[starts[j]:ends[j]]``, and text ``i`` has the words ``offsets[i]:offsets[i + 1]``."""
