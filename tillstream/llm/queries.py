@@ -8,13 +8,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm import packing, simhash, substrings, token_files
+from tillstream.llm import decontamination, main_text, packing, pii, simhash, substrings, token_files
+from tillstream.llm.kneser_ney import LanguageModel
+from tillstream.llm.pii_candidates import KINDS
+from tillstream.llm.quality import QualityClassifier
 from tillstream.session import new_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 TOKEN_FILE_END_ID = 2
 SEQUENCE_END_ID = 1
 SEQUENCE_TOKENS = 4096
+MIN_QUALITY = 0.5
 
 
 def table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
@@ -38,6 +42,18 @@ def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def personal_data(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per document, the number and a digest of the spans that their format proves, and all spans to redact."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    found = pii.default_detector(spark).find(table(spark, corpus_dir, "documents"))
+    counts = [F.expr(f"bigint(size(filter(spans, s -> s.certain AND s.kind = '{kind}'))) n_{kind}") for kind in KINDS]
+    digest = F.sha2(listed(F.filter("spans", lambda span: span.certain)), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
 def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """How many words each document loses as repeats of 50 words or more, and a digest of what is left."""
     cleaned = substrings.remove_repeated_passages(table(spark, corpus_dir, "documents"), window_words=50)
@@ -52,6 +68,46 @@ def token_file_round_trip(spark: SparkSession, corpus_dir: str, tokenizer_dir: s
     return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def language_model_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's log probability under a trigram model, and under word counts, of four fifths of them."""
+    documents = table(spark, corpus_dir, "documents").withColumn("held_out", held_out(5))
+    model = LanguageModel.train(documents.where("NOT held_out"), new_folder(spark, "language-model"), order=3)
+    scored = model.score(documents).withColumn("train_tokens", F.lit(model.training_tokens).cast("long"))
+    counts = ["n_tokens", "n_known", "train_tokens"]
+    return scored.select("doc_id", "held_out", *counts, "base_score", "score", "perplexity")
+
+
+def quality_classifier(documents: DataFrame, corpus_dir: str) -> QualityClassifier:
+    """A classifier learnt from the labels of two thirds of ``documents``; the rest is left to measure it."""
+    return QualityClassifier.fit(documents.where(~held_out(3)), table(documents.sparkSession, corpus_dir, "labels"))
+
+
+def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's probability of being good text, and the verdict at one half."""
+    documents = table(spark, corpus_dir, "documents")
+    scored = quality_classifier(documents, corpus_dir).score(documents)
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int")
+    return scored.select("doc_id", held_out(3).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The article of every web page, and its length in code points."""
+    pages = main_text.extract_main_text(table(spark, corpus_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """For every document, whether it contains benchmark items, which, and the most it has of a question or answer."""
+    documents, benchmark = (table(spark, corpus_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(documents, benchmark).selectExpr(
+        "doc_id",
+        "size(matches) > 0 AS contaminated",
+        "array_distinct(matches.item_id) AS item_ids",
+        "coalesce(array_max(matches.question_overlap), 0) AS question_overlap",
+        "coalesce(array_max(matches.answer_overlap), 0) AS answer_overlap",
+    )
+
+
 def packed_pieces(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of every document in training sequences of 4,096 tokens, with its checksum."""
     documents = table(spark, corpus_dir, "documents")
