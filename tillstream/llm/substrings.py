@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm import parcels, ragged
-from tillstream.llm.runtime import ids_and_texts, portions, unused_name, with_text_columns
+from tillstream.llm.runtime import ids_and_texts, portions, ship_library, unused_name, with_text_columns
 from tillstream.llm.words import Words, mix
 
 # Odd numbers, so that their powers can be inverted modulo 2**64.
@@ -46,15 +46,13 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 50) -> Da
     """
     if window_words < 1:
         raise ValueError(f"a window needs at least one word, got {window_words}")
+    ship_library(documents.sparkSession)
     texts = ids_and_texts(documents).dropna()
     route = parcels.Route(parcels.buckets_for(texts))
     windows = texts.mapInArrow(partial(_send_windows, width=window_words, route=route), parcels.SCHEMA)
+    replies = route.gather(windows, partial(_send_later_occurrences, route), parcels.SCHEMA)
     key, hashes = unused_name(), unused_name()
-    repeats = (
-        route.gather(windows, _later_occurrences, "doc_id long, hashes array<long>")
-        .groupBy(F.col("doc_id").alias(key))
-        .agg(F.flatten(F.collect_list("hashes")).alias(hashes))
-    )
+    repeats = route.gather(replies, _by_document, "doc_id long, hashes array<long>").toDF(key, hashes)
     told = documents.join(repeats, F.col("doc_id") == F.col(key), "left")
     return with_text_columns(told, partial(_cut, width=window_words), _RESULT, F.col(hashes)).drop(key, hashes)
 
@@ -86,9 +84,13 @@ def _send_windows(batches: Iterator[pa.RecordBatch], width: int, route: parcels.
         hashes = rolling_hashes(values, starts, width, _HASH_BASE)
         settled, needed = _compare(hashes, doc_ids)
         address = np.where(settled, doc_ids.view(np.uint64), rolling_hashes(values, starts, width, _BUCKET_BASE))
-        bucket = (mix(address) % route.buckets).astype(np.min_scalar_type(route.buckets))
-        order = np.flatnonzero(needed)[np.argsort(bucket[needed], kind="stable")]
-        yield route.send(bucket[order], [hashes[order], doc_ids[order], settled[order].astype(np.int64)])
+        yield _send(route, address, needed, [hashes, doc_ids, settled.astype(np.int64)])
+
+
+def _send(route: parcels.Route, address: np.ndarray, chosen: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
+    bucket = (mix(address) % route.buckets).astype(np.min_scalar_type(route.buckets))
+    order = np.flatnonzero(chosen)[np.argsort(bucket[chosen], kind="stable")]
+    return route.send(bucket[order], [column[order] for column in columns])
 
 
 def _compare(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,10 +105,14 @@ def _compare(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.nd
     return repeated, needed | repeated
 
 
-def _later_occurrences(bucket: pa.Table) -> pa.Table:
+def _send_later_occurrences(route: parcels.Route, bucket: pa.Table) -> pa.Table:
     hashes, doc_ids, settled = parcels.unwrap(bucket, 3)
     repeated = _compare(hashes, doc_ids)[0] | (settled == 1)
-    repeats = pa.table({"doc_id": doc_ids[repeated], "hash": hashes[repeated]})
+    return pa.table(_send(route, doc_ids.view(np.uint64), repeated, [doc_ids, hashes]))
+
+
+def _by_document(bucket: pa.Table) -> pa.Table:
+    repeats = pa.table(list(parcels.unwrap(bucket, 2)), ["doc_id", "hash"])
     by_document = repeats.group_by("doc_id", use_threads=False).aggregate([("hash", "distinct")])
     return by_document.rename_columns({"hash_distinct": "hashes"})
 
