@@ -33,11 +33,14 @@ _TEMPLATE_PAGES = 3
 _MAX_LINKED_SHARE = 0.6
 
 # Factors on the weight of text that never varies, of lists of comments, and of what the markup calls the article.
-_CONSTANT_FACTOR, _RECORDS_FACTOR, _LANDMARK_FACTOR = 0.05, 0.2, 20
+_CONSTANT_FACTOR, _RECORDS_FACTOR, _LANDMARK_FACTOR = 0.02, 0.05, 20
 
 # The search for the article enters a child with this share of the weight, unless loose paragraphs have that one.
 _DOMINANT_SHARE, _PARAGRAPH_SHARE = 0.5, 0.2
 
+# Parts of an article that are short without being the byline of a comment.
+_SHORT_BY_NATURE = ("h1", "h2", "h3", "figcaption", "li", "td", "th")
+
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """``(host, wrapper)``, the latter for :meth:`Node.from_json`, from all pages with a ``url`` and ``html``.
@@ -132,11 +135,12 @@ class _Reading:
         region, title = self._page, []
         while region.tag != "article" and (inner := self._dominant_child(region)):
             for earlier in region.children[: region.children.index(inner)]:
-                title = self._title(earlier) or title
+                title = self._titles(earlier) or title
             region = inner
         slots = list(self._slots(region))
-        if not any(node.tag == "h1" for node in region.nodes()):
-            slots += title
+        own_titles = self._titles(region)
+        if set(own_titles).isdisjoint(slots):
+            slots += (own_titles or title)[-1:]
         # If nothing varies, the host's pages are copies of one article.
         return [slot for slot in slots if not self._is_template(slot)] or slots
 
@@ -164,7 +168,7 @@ class _Reading:
 
     def _dominant_child(self, node: Node) -> Node | None:
         total = sum(self._weights[child] for child in node.children)
-        loose = [child for child in node.children if child.tag in FLOWING - {"tr"} or child.tag in (GROUP, "h1")]
+        loose = [child for child in node.children if child.tag in FLOWING or child.tag in (GROUP, "h1")]
         best = max((child for child in node.children if child not in loose), key=self._weights.get, default=None)
         if best is None or self._weights[best] <= _DOMINANT_SHARE * total:
             return None
@@ -174,18 +178,15 @@ class _Reading:
     def _slots(self, node: Node) -> Iterator[Node]:
         for child in node.children:
             known = self._known[child]
-            if self._is_furniture(child):
-                yield from self._title(child)
-            elif child.tag == TEXT:
+            if child.tag == TEXT:
                 if node.tag == "h1" or known.linked <= _MAX_LINKED_SHARE * known.characters:
                     yield child
-            elif not self._is_records(child):
+            elif not (self._is_furniture(child) or self._is_records(child)):
                 yield from self._slots(child)
 
-    def _title(self, node: Node) -> list[Node]:
-        headings = [inner for inner in node.nodes() if inner.tag == "h1"]
-        slots = [slot for heading in headings[-1:] for slot in heading.nodes() if slot.tag == TEXT]
-        return [slot for slot in slots if self._known[slot].digest is None or self._known[slot].pages == 1]
+    @staticmethod
+    def _titles(node: Node) -> list[Node]:
+        return [slot for inner in node.nodes() if inner.tag == "h1" for slot in inner.children if slot.tag == TEXT]
 
     def _is_template(self, slot: Node) -> bool:
         return self._known[slot].digest is not None and self._known[slot].pages >= _TEMPLATE_PAGES
@@ -202,6 +203,6 @@ class _Reading:
         known = self._known[node]
         if not known.repeated or node.tag not in ("div", "section", "article", "li"):
             return False
-        parts = [inner for inner in known.nodes() if inner.tag not in ("h1", "h2", "h3", "figcaption", "li", "td", "th")]
-        sizes = [slot.characters for part in parts if not part.optional for slot in part.children if slot.tag == TEXT]
+        parts = [inner for inner in known.nodes() if inner.tag not in _SHORT_BY_NATURE and not inner.optional]
+        sizes = [slot.characters for part in parts for slot in part.children if slot.tag == TEXT]
         return len(sizes) > 1 and 3 * min(sizes) < max(sizes)

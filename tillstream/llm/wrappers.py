@@ -14,7 +14,7 @@ from difflib import SequenceMatcher
 TEXT, GROUP = "#text", "#group"
 
 # Neighbours of these kinds are a repetition even if no second page shows another number of them.
-FLOWING = frozenset([TEXT, "p", "li", "tr", "dt", "dd", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote"])
+FLOWING = frozenset([TEXT, "p", "li", "dt", "dd", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote"])
 
 _WIDEST_GROUP = 4
 
@@ -25,7 +25,7 @@ class Node:
 
     ``name`` tells elements of one tag apart; ``furniture`` says that their markup calls them a menu, advert or the
     like. A slot counts its ``pages``, its ``characters`` and how many of those are ``linked``. Its ``digest`` is the
-    hash of its text for as long as that has never varied, and ``blocks`` numbers its texts within a single page.
+    hash of a page's texts for as long as no page has differed, and ``blocks`` numbers the texts of a single page.
     """
 
     tag: str
@@ -83,13 +83,16 @@ def generalise(wrapper: Node, other: Node, same_pages: bool = False) -> Node:
         wrapper.characters += other.characters
         wrapper.linked += other.linked
         wrapper.blocks += other.blocks if same_pages else ()
-        if wrapper.digest != other.digest:
+        if same_pages and None not in (wrapper.digest, other.digest):
+            wrapper.digest = hash((wrapper.digest, other.digest))
+        elif wrapper.digest != other.digest:
             wrapper.digest = None
     elif _same_labels(wrapper.children, other.children):
         for own, theirs in zip(wrapper.children, other.children):
             generalise(own, theirs, same_pages)
     else:
-        pairs, wrapper.children = _align(wrapper.children, other.children), []
+        pairs = _align(_grouped_like(wrapper.children, other.children), _grouped_like(other.children, wrapper.children))
+        wrapper.children = []
         for own, theirs in pairs:
             if own and theirs:
                 generalise(own, theirs, same_pages)
@@ -174,8 +177,23 @@ def _ungrouped(items: list[Node]) -> list[Node]:
     return [part for item in items for part in (_ungrouped(item.children) if item.tag == GROUP else (item,))]
 
 
+def _grouped_like(items: list[Node], others: list[Node]) -> list[Node]:
+    """``items``, with each lone round of a group in ``others`` made a group too, so that the two can be paired."""
+    groups, grouped = {node.name: node.children for node in others if node.tag == GROUP}, []
+    for item in items:
+        grouped.append(item)
+        for name, members in groups.items():
+            if _same_labels(own := grouped[-len(members) :], members):
+                grouped[-len(members) :] = [Node(GROUP, name, children=own, pages=own[0].pages)]
+    return grouped
+
+
 def _fold_end(items: list[Node]) -> bool:
     """Merge the last round of a repetition into the one before it; either may be a group already."""
+    for last in items[-2].children[-1:] if items[-2].tag == GROUP else ():
+        if last.tag in FLOWING and _alike(last, items[-1]):
+            generalise(last, items.pop(), same_pages=True).repeated = True
+            return True
     for width in range(1, min(_WIDEST_GROUP + 1, len(items))):
         later, later_size = _round_before(items, len(items), width)
         earlier, earlier_size = _round_before(items, len(items) - later_size, width)
