@@ -33,21 +33,24 @@ _STEPS_PER_UNIT = 500
 
 @dataclass(frozen=True)
 class FourierFeatures:
-    """Maps statistics to vectors whose dot products approach a Gaussian kernel, plus a constant for the intercept."""
+    """Maps statistics to vectors whose dot products approach a Gaussian kernel, plus a constant for the intercept.
 
-    centre: np.ndarray
+    A kernel knows nothing far from its examples, so statistics are first clipped to the lower and upper ``limits``.
+    """
+
+    limits: np.ndarray
     directions: np.ndarray
     phases: np.ndarray
 
     @classmethod
-    def draw(cls, centre: np.ndarray, widths: np.ndarray, count: int, seed: int) -> "FourierFeatures":
+    def draw(cls, limits: np.ndarray, widths: np.ndarray, count: int, seed: int) -> "FourierFeatures":
         """``count`` features for the kernel ``exp(-|(x - y) / widths|**2 / 2)``."""
         random = np.random.default_rng(seed)
         directions = random.standard_normal((len(widths), count)) / widths[:, None]
-        return cls(centre, directions, random.uniform(0, 2 * np.pi, count))
+        return cls(limits, directions, random.uniform(0, 2 * np.pi, count))
 
     def __call__(self, rows: np.ndarray) -> np.ndarray:
-        waves = np.cos((rows - self.centre) @ self.directions + self.phases) * math.sqrt(2 / len(self.phases))
+        waves = np.cos(rows.clip(*self.limits) @ self.directions + self.phases) * math.sqrt(2 / len(self.phases))
         return np.column_stack([waves, np.ones(len(rows))])
 
 
@@ -72,10 +75,11 @@ class QualityClassifier:
         described = with_text_columns(ids_and_texts(documents), _named_statistics, dict.fromkeys(NAMES, "double"))
         fold = F.pmod(F.xxhash64("doc_id"), F.lit(_FOLDS)).alias("fold")
         examples = materialise(described.where("words > 0").join(wanted, "doc_id").select(fold, "label", *NAMES))
-        count, *moments = examples.agg(F.count("*"), *map(F.avg, NAMES), *map(F.stddev_pop, NAMES)).first()
-        centre, spread = np.nan_to_num(np.array(moments, float)).reshape(2, -1)
+        summaries = (summary(name) for summary in (F.min, F.max, F.stddev_pop) for name in NAMES)
+        count, *figures = examples.agg(F.count("*"), *summaries).first()
+        *limits, spread = np.nan_to_num(np.array(figures, float)).reshape(3, -1)
         widths = np.maximum(spread, _LEAST_SPREAD) * math.sqrt(len(NAMES))
-        features = FourierFeatures.draw(centre, widths, n_features, seed)
+        features = FourierFeatures.draw(np.array(limits), widths, n_features, seed)
         equations = _normal_equations(examples, count, features)
         without_fold = np.array([_solve(equations.sum(axis=0) - own, ridge) for own in equations])
         return cls(features, _solve(equations.sum(axis=0), ridge), _calibrate(examples, features, without_fold))

@@ -29,6 +29,9 @@ NAMES = (
 _LETTER, _CAPITAL, _DIGIT, _SPACE, _STOP, _SYMBOL = _KINDS = range(6)
 _STOPS_AND_COMMAS = ".,、。，،।"
 
+# Repeats are counted within stretches of this many words or lines, or every long text would look repetitive.
+_STRETCH = 100
+
 
 def statistics(texts: pa.Array) -> np.ndarray:
     """A row per text, with a column for each of ``NAMES``: logarithms of three sizes, then square roots of shares.
@@ -96,6 +99,8 @@ def _count_kinds(texts: pa.Array) -> np.ndarray:
 
 
 def _repeats(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """How many of each text's hashes repeat an earlier one. The text's number replaces their leading 20 bits."""
-    keys = np.sort(ragged.owners(counts) << 44 | (hashes >> 20).view(np.int64))
-    return np.bincount(keys[1:][keys[1:] == keys[:-1]] >> 44, minlength=len(counts))
+    """How many of each text's hashes repeat an earlier one of their stretch, whose number replaces their high half."""
+    stretches = -(-counts // _STRETCH)
+    stretch = np.repeat(ragged.offsets_of(stretches)[:-1], counts) + ragged.ranges(0, counts) // _STRETCH
+    keys = np.sort(stretch << 32 | (hashes >> 32).view(np.int64))
+    return np.bincount(ragged.owners(stretches)[keys[1:][keys[1:] == keys[:-1]] >> 32], minlength=len(counts))
