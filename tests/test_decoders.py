@@ -80,7 +80,7 @@ def test_navigation_rules(spark):
         '"transaction": null, "localUid": "ignored"': {"transactionId": None, "localUid": None},
         '"transaction": {"amount": false}': "bad_number",
         '"transaction": {"tx_id": " 1"}': "bad_number",
-        '"transaction": {"tx_id": "12E3"}': "bad_number",
+        '"transaction": {"tx_id": "12E3"}': {"transactionId": "12000"},
         '"transaction": "{}"': "wrong_type",
         '"transaction": []': "wrong_type",
         '"referer": 5': "wrong_type",

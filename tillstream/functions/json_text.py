@@ -1,13 +1,21 @@
 """Strict reading and complete writing of JSON objects."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tillstream.functions.arrays import bind, last_of_each_key
 from tillstream.functions.text import translate_value
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unread"}
 
+# A payload cannot know this key, so it cannot close the envelope around it and forge the rest.
+_SEAL = f"sealed_{uuid.uuid4().hex[:16]}"
+
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+
 # How a skeleton's values start when they are read as text; JSON null is read as null.
 _SKELETON_TYPES = {"{": "object", "[": "array", " ": "string", "0": "number", "t": "boolean", "f": "boolean"}
 
@@ -15,19 +23,22 @@ _SKELETON_TYPES = {"{": "object", "[": "array", " ": "string", "0": "number", "t
 def parse_in_envelope(text: Column, fields: str) -> Column:
     """Parse the ``fields`` (DDL) of a JSON object; keep the result in a column and pass it to :func:`unwrap`.
 
-    ``from_json`` ignores whatever trails the first value, but an envelope's last key is reached only if nothing does.
+    ``from_json`` ignores whatever trails the first value. In the envelope, a seal follows the payload in one array,
+    and is found there only if the payload is exactly one value.
     """
-    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
-    return F.from_json(envelope, f"body ARRAY<STRUCT<{fields}>>, closed BOOLEAN, unread STRING", _STRICT)
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    members = ", ".join(filter(None, [fields, f"{_SEAL}: BOOLEAN"]))
+    return F.from_json(envelope, f"{_SEAL} ARRAY<STRUCT<{members}>>, unread STRING", _STRICT)
 
 
-def unwrap(envelope: Column, text: Column) -> Column:
+def unwrap(envelope: Column, text: Column, fields: str) -> Column:
     """Null unless the text is exactly one JSON object; else its ``fields``, and whether it ``fits`` their types.
 
-    A field that does not fit is null. Only then, or for bad JSON, is the text parsed a second time.
+    A field is a variant or a struct of fields, and a repeated key's last value wins. Only a text that does not fit
+    is parsed again. In its fields, a struct that is no object is null, and a variant that is no string is ``true``.
     """
-    fields = F.get(envelope["body"], 0)
-    fitting, mistyped = (record(fields=fields, fits=F.lit(fits)) for fits in (True, False))
+    fitting = record(fields=F.get(envelope[_SEAL], 0).dropFields(_SEAL), fits=F.lit(True))
+    mistyped = record(fields=_last_values(tagged(text), StructType.fromDDL(f"STRUCT<{fields}>")), fits=F.lit(False))
     return F.when(_is_intact(envelope), fitting).when(is_object(text), mistyped)
 
 
@@ -37,9 +48,29 @@ def is_object(text: Column) -> Column:
 
 
 def _is_intact(envelope: Column) -> Column:
-    body = envelope["body"]
-    holds_one_object = (F.array_size(body) == 1) & F.get(body, 0).isNotNull()
-    return (envelope["unread"].isNull() & envelope["closed"] & holds_one_object).eqNullSafe(True)
+    body = envelope[_SEAL]
+    return (envelope["unread"].isNull() & F.get(body, 0).isNotNull() & F.get(body, 1)[_SEAL]).eqNullSafe(True)
+
+
+def tagged(text: Column) -> Column:
+    """Well-formed JSON with ``s`` put before each string value, and each number made a string after ``n``.
+
+    Any value can then be read as text without losing its type or a digit.
+    """
+    strings = rf'\G((?:[^"]++|"{_REST_OF_STRING}\s*+:)*+)"({_REST_OF_STRING})'
+    numbers = rf'\G((?:[^"0-9-]++|"{_REST_OF_STRING})*+)([0-9.eE+-]++)'
+    return F.regexp_replace(F.regexp_replace(text, strings, '$1"s$2'), numbers, '$1"n$2"')
+
+
+def _last_values(tagged_object: Column, schema: StructType) -> Column:
+    def typed(value: Column, field: StructField) -> Column:
+        if isinstance(field.dataType, StructType):
+            return F.when(value.startswith("{"), _last_values(value, field.dataType))
+        string, other = F.substr(value, F.lit(2)).cast("variant"), F.lit(True).cast("variant")
+        return F.when(value.startswith("s"), string).when(value.isNotNull(), other)
+
+    members = F.from_json(tagged_object, ", ".join(f"{name} STRING" for name in schema.names))
+    return bind(members, lambda found: record(**{field.name: typed(found[field.name], field) for field in schema}))
 
 
 def string_value(variant: Column) -> Column:
@@ -54,9 +85,8 @@ def is_absent(variant: Column) -> Column:
 
 def skeleton(text: Column) -> Column:
     """Well-formed JSON with its keys and types kept, but every number ``0`` and every string ``" 0"``."""
-    rest_of_string = r'(?:[^"\\]++|\\.)*+"'
-    up_to_value = rf'(?:[^"0-9-]++|"{rest_of_string}\s*+:)*+'
-    return F.regexp_replace(text, rf'\G({up_to_value})(?:("){rest_of_string}|[0-9.eE+-]++)', "$1$2 0$2")
+    up_to_value = rf'(?:[^"0-9-]++|"{_REST_OF_STRING}\s*+:)*+'
+    return F.regexp_replace(text, rf'\G({up_to_value})(?:("){_REST_OF_STRING}|[0-9.eE+-]++)', "$1$2 0$2")
 
 
 def key_paths(shape: Column) -> Column:

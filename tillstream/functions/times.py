@@ -11,7 +11,7 @@ DAY = timedelta(days=1)
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _DATE_AND_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
-_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
+_ZONE = r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)"
 
 
 def micros(span: timedelta) -> int:
@@ -26,12 +26,20 @@ def instant(moment: datetime) -> Column:
 
 def parse_rfc3339(text: Column) -> Column:
     """A real RFC 3339 time with a zone, cut to microseconds; otherwise null."""
-    return F.when(text.rlike(rf"(?i)\A{_DATE_AND_TIME}(?:\.\d+)?{_ZONE}\z"), F.upper(text).try_cast("timestamp"))
+    return F.when(text.rlike(rf"(?i)\A{_DATE_AND_TIME}(?:\.\d+)?{_ZONE}\z"), _zoned_time(F.upper(text)))
 
 
 def parse_millisecond_time(text: Column) -> Column:
     """A real time written exactly ``yyyy-MM-ddTHH:mm:ss.SSS`` plus a zone; otherwise null."""
-    return F.when(text.rlike(rf"\A{_DATE_AND_TIME}\.\d{{3}}{_ZONE}\z"), text.try_cast("timestamp"))
+    return F.when(text.rlike(rf"\A{_DATE_AND_TIME}\.\d{{3}}{_ZONE}\z"), _zoned_time(text))
+
+
+def _zoned_time(text: Column) -> Column:
+    """Spark's cast stops at offsets of 18 hours, so the offset is subtracted here."""
+    wall_clock = F.concat(F.left(text, F.length(text) - 6), F.lit("Z")).try_cast("timestamp")
+    minutes = F.right(text, F.lit(6)).try_cast("interval hour to minute").cast("bigint")
+    shifted_back = F.timestamp_micros(F.unix_micros(wall_clock) - minutes * micros(timedelta(minutes=1)))
+    return F.coalesce(text.try_cast("timestamp"), shifted_back)
 
 
 def utc_text(time: Column) -> Column:

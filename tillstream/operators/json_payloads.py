@@ -18,4 +18,4 @@ def with_json_object(messages: DataFrame, name: str, fields: str) -> DataFrame:
 def _steps(name: str, fields: str) -> tuple[Column, ...]:
     """Separate projections, so that everything around the parser runs as generated code."""
     value, previous = F.col("value"), F.col(name)
-    return json_text.parse_in_envelope(value, fields), json_text.unwrap(previous, value), once(previous)
+    return json_text.parse_in_envelope(value, fields), json_text.unwrap(previous, value, fields), once(previous)

@@ -37,49 +37,49 @@ def _columns() -> tuple[dict[str, Column], Column]:
     sent = F.col("event.fields")
     fields = {name: json_text.string_value(sent[key]) for name, key in _TEXTS.items()}
     may_have_transaction = sent["transaction"].isNotNull() | ~F.col("event.fits")
-    fields["transaction"] = once(F.when(may_have_transaction, _transaction(sent["transaction"])))
-
-    def unreadable(source: Column, keys: dict[str, str], prefix: str = "") -> Column:
-        return reduce(or_, (F.isnull(prefix + name) & ~json_text.is_absent(source[key]) for name, key in keys.items()))
-
+    fields["transaction"] = once(F.when(may_have_transaction, _transaction()))
+    no_strings = (F.isnull(name) & ~json_text.is_absent(sent[key]) for name, key in _OPTIONAL.items())
     reason = first_failure(
         (F.isnull("event"), "malformed"),
         (any_null(*_MANDATORY), "missing_field"),
-        (unreadable(sent, _OPTIONAL) | F.col("transaction.is_no_object"), "wrong_type"),
-        (unreadable(sent["transaction"], _TRANSACTION, "transaction."), "bad_number"),
+        (reduce(or_, no_strings) | F.col("transaction.is_no_object"), "wrong_type"),
+        (F.col("transaction.has_bad_number"), "bad_number"),
     )
     return fields, once(reason)
 
 
-def _transaction(variants: Column) -> Column:
-    """A variant tells strings from numbers but not 12 from 12.0, so a transaction is also read as text."""
+def _transaction() -> Column:
+    """A variant may round a number and does not tell 12 from 12.0, so a transaction is read from the text."""
+
+    def numbers(sent: Column) -> Column:
+        values = F.transform(F.array(*(sent[key] for key in _TRANSACTION.values())), _decimal_text)
+        return bind(values, lambda read: checked(sent, read))
 
-    def read(text: Column) -> Column:
-        def numbers(literals: Column) -> Column:
-            return json_text.record(
-                is_no_object=text.isNotNull() & (variants.isNull() | ~text.startswith("{")),
-                **{name: _decimal_text(variants[key], literals[key]) for name, key in _TRANSACTION.items()},
-            )
+    def checked(sent: Column, read: Column) -> Column:
+        lost = (sent[key].isNotNull() & read[index].isNull() for index, key in enumerate(_TRANSACTION.values()))
+        columns = {name: read[index] for index, name in enumerate(_TRANSACTION)}
+        return json_text.record(has_bad_number=reduce(or_, lost), **columns)
 
-        return bind(F.from_json(text, "amount STRING, tx_id STRING"), numbers)
+    def whole(text: Column) -> Column:
+        found = bind(F.from_json(text, "amount STRING, tx_id STRING"), numbers)
+        return bind(found, lambda fields: fields.withField("is_no_object", ~text.startswith("{")))
 
-    return bind(F.from_json("value", "transaction STRING")["transaction"], read)
+    return bind(F.from_json(json_text.tagged(F.col("value")), "transaction STRING")["transaction"], whole)
 
 
-def _decimal_text(variant: Column, literal: Column) -> Column:
-    """A JSON number or numeric string in plain notation.
+def _decimal_text(tagged: Column) -> Column:
+    """A JSON number or numeric string in plain notation; null for anything else.
 
-    Quoted numbers and integers keep their digits, and other numbers lose trailing zeros down to one
-    decimal. A string such as ``"12E345"`` is a code rather than a number, and gives null.
+    Quoted numbers and integers keep their digits, and other numbers lose trailing zeros down to one decimal.
     """
+    written = F.substr(tagged, F.lit(2))
 
-    def with_fewest_decimals(number: Column) -> Column:
+    def trimmed(number: Column) -> Column:
         with_point = F.when(number.contains("."), number).otherwise(F.concat(number, F.lit(".0")))
-        return F.regexp_replace(with_point, r"(?<=[0-9])0+\z", "")
+        fewest_decimals = F.regexp_replace(with_point, r"(?<=[0-9])0+\z", "")
+        return F.when(tagged.startswith("s") | written.rlike(INTEGER), number).otherwise(fewest_decimals)
 
-    as_written = literal.rlike(INTEGER) | json_text.string_value(variant).isNotNull()
-    normalised = bind(bind(variant.cast("string"), plain_decimal), with_fewest_decimals)
-    return F.when(~as_written, normalised).when(~literal.rlike("[eE]"), plain_decimal(literal))
+    return bind(bind(written, plain_decimal), trimmed)
 
 
 def table_rows(decoded: DataFrame, *extra: str | Column) -> DataFrame:
