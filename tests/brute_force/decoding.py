@@ -189,7 +189,7 @@ def _decimal_text(value):
     if isinstance(value, Decimal):
         whole, _, decimals = format(value, "f").partition(".")
         return f"{whole}.{decimals.rstrip('0') or 0}"
-    require(type(value) in (int, str) and NUMBER.fullmatch(str(value)) and "e" not in str(value).lower(), "bad_number")
+    require(type(value) in (int, str) and NUMBER.fullmatch(str(value)), "bad_number")
     return format(Decimal(value), "f")
 
 
@@ -208,7 +208,7 @@ def child(element, *names):
 
 def text_of(element, *names):
     found = child(element, *names)
-    return None if found is None else found.text or ""
+    return None if found is None else "".join(filter(None, [found.text, *(unknown.tail for unknown in found)]))
 
 
 def response(text):

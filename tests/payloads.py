@@ -118,3 +118,10 @@ def booking(consignment="C1", scans=(scan(),), booking_id="001"):
 
 def booking_list(*bookings):
     return '<?xml version="1.0" encoding="UTF-8"?>\n<bookings>\n' + "\r\n".join(bookings) + "\n</bookings>\n"
+
+
+def damaged(payload, *insertions):
+    """The payload cut off at every position, and with something inserted at every position."""
+    cuts = range(len(payload) + 1)
+    inserted = [payload[:cut] + extra + payload[cut:] for cut in cuts for extra in insertions]
+    return [payload[:cut] for cut in cuts] + inserted

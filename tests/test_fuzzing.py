@@ -1,13 +1,17 @@
 """No payload fails a decoder, and each agrees with Python's parsers. The inputs are deliberately corrupted."""
 
+import re
+from operator import itemgetter
+
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from tests import payloads
 from tests.brute_force import decoding
 from tests.compare import assert_rows
-from tests.payloads import booking, booking_list, messages, scan
+from tests.payloads import booking, booking_list, damaged, messages, scan
 from tillstream.operators import categories, navigation, pixel, shipments, tracking
+from tillstream.schemas import NAVIGATION, SHIPMENT_TABLES
 
 # Every example is a whole batch of payloads, since one Spark job costs as much as thousands of rows.
 in_batches = settings(
@@ -31,14 +35,6 @@ def outcome(decode, payload):
         return None, rejection.args[0]
 
 
-def damaged(payload, *insertions):
-    """The payload cut off at every position, and with something inserted at every position."""
-    cuts = range(len(payload) + 1)
-    return [payload[:cut] for cut in cuts] + [
-        payload[:cut] + extra + payload[cut:] for cut in cuts for extra in insertions
-    ]
-
-
 def assert_same_reasons(spark, decode, brute_force, values):
     expected = [(value, outcome(brute_force, value)[1]) for value in values]
     assert_rows(decode(messages(spark, values)).select("value", "reject_reason"), expected)
@@ -74,6 +70,62 @@ def test_damaged_xml(spark):
     assert_same_reasons(spark, tracking.decode_messages, decoding.tracking_message, damaged(listed, *marks))
 
 
+def assert_same_rows(rows, brute_force, values):
+    outcomes = [outcome(brute_force, value)[0] or [] for value in values]
+    assert_rows(rows, [(number, *row) for number, found in enumerate(outcomes) for row in found])
+
+
+def test_keys_repeated_or_smuggled_in_anywhere(spark):
+    def request(text):
+        return [itemgetter("url", "USER_AGENT", "DATE")(decoding.request(text))]
+
+    def event(text):
+        return [itemgetter(*NAVIGATION.names)(decoding.navigation_row(text))]
+
+    escapes = ['],"x":[1', '],"body":[{}', ',{"closed":true}]}']
+    keys = ["httpRequest", "userAgent", "receiveTimestamp", "type", "transaction", "amount"]
+    extras = [f',"{key}":{value}' for key in keys for value in ("5", "null", '"7"', "[]", '{"a":1,"a":2}')] + escapes
+    entries, events = (
+        [text[: end.start()] + extra + text[end.start() :] for end in re.finditer("[,}]|$", text) for extra in extras]
+        for text in (payloads.log_entry("a=1"), payloads.navigation(type="t", transaction={"amount": 1}))
+    )
+    requests = pixel.requests(messages(spark, entries)).select("message_id", "url", "USER_AGENT", "DATE")
+    assert_same_rows(requests, request, entries)
+    assert_same_rows(navigation.table_rows(navigation.decode(messages(spark, events)), "message_id"), event, events)
+
+
+def test_transaction_numbers_keep_their_exact_value(spark):
+    def amount(text):
+        return [[decoding.navigation_row(text)["transactionAmount"]]]
+
+    numbers = ["12345678901234567890e0", "0." + "1234567890" * 4, "1e-330", "1e309", "1.50E1", "1e3", "12.00", "-7"]
+    written = [*numbers, *(f'"{number}"' for number in [*numbers, "+012.50", "1e", " 1", ""]), "true", "[1]"]
+    events = [payloads.navigation(transaction={"amount": "?"}).replace('"?"', number) for number in written]
+    rows = navigation.table_rows(navigation.decode(messages(spark, events)), "message_id")
+    assert_same_rows(rows.select("message_id", "transactionAmount"), amount, events)
+
+
+def test_unknown_and_foreign_elements_are_ignored_anywhere(spark):
+    def with_elements(payload):
+        names = dict.fromkeys(re.findall(r"<(\w+)[ >]", payload))
+        extras = ["<note/>", "<note>x<b>y</b></note>", *(f"<{name}>9</{name}>" for name in ("OrderId", "Label"))]
+        extras += [f'<{name} xmlns="urn:other">BAD</{name}>' for name in names]
+        places = [place.start() for place in re.finditer(r"(?=\w?</)", payload)]
+        return [payload[:place] + extra + payload[place:] for place in places for extra in extras]
+
+    def booking_rows(text):
+        offered = decoding.booking_table_rows(decoding.response(text))
+        return [row for table, row, complete in offered if complete and table == name]
+
+    responses = with_elements(payloads.response(CustomerId="<![CDATA[<b>]]>&lt;i/>", SortingFilter=" ", CarrierName=""))
+    decoded = shipments.decode(messages(spark, responses)).cache()
+    for name in SHIPMENT_TABLES:
+        assert_same_rows(shipments.table_rows(decoded, name, "message_id"), booking_rows, responses)
+    reports = with_elements(booking_list(booking()))
+    entries = tracking.table_rows(tracking.decode_messages(messages(spark, reports)), "message_id")
+    assert_same_rows(entries, lambda text: decoding.tracking_rows(decoding.tracking_message(text)), reports)
+
+
 def test_damaged_export_files(spark):
     files = damaged(booking_list(booking("A"), "<booking/>", "<!-- </booking> -->", booking("B")), "&", "</x>", "<!--")
     decoded = tracking.decode_exports(messages(spark, files).withColumnRenamed("value", "content"))

@@ -1,5 +1,6 @@
 """Topics, export files and the archive. The XML is made up, and some of it is broken on purpose."""
 
+import re
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,9 +10,9 @@ import pytest
 from tests import payloads
 from tests.brute_force import decoding
 from tests.compare import assert_rows
-from tests.payloads import START, booking, booking_list, messages, scan
+from tests.payloads import SCHEMAS, START, booking, booking_list, damaged, messages
 from tillstream import session
-from tillstream.operators import quality, tracking
+from tillstream.operators import lookups, quality, tracking
 from tillstream.operators.frames import stack
 from tillstream.sources import exports, topics
 from tillstream.sources.archive import Archive
@@ -27,49 +28,75 @@ def small_splits(spark):
     return splitting
 
 
-@pytest.mark.parametrize("large_file_bytes", [1, exports.LARGE_FILE_BYTES])
-@pytest.mark.parametrize("from_table", [False, True])
-def test_split_and_whole_files_give_the_same_bookings(small_splits, tmp_path, large_file_bytes, from_table):
-    whole = booking_list(*MANY)
-    sound = {
-        "plain": whole,
-        "empty": "",
-        "no_bookings": "<bookings/>",
-        "tag_in_text": booking_list(*MANY, booking(scans=[scan(status="<![CDATA[</booking><booking>]]>")]), *MANY),
-        "commented_out": booking_list(*MANY, f"<!-- {booking('hidden')} -->", *MANY),
-        "nested": booking_list(booking(booking_id=f"1</bookingId><old>{booking()}</old><bookingId>2"), *MANY),
-        "attributes": booking_list(*MANY, '<booking kind="x"></booking >', "<booking/>", *MANY),
-    }
-    broken = {
-        "cut_in_booking": whole[:-40],
-        "cut_after_booking": whole.removesuffix("</bookings>\n"),
-        "cut_after_tag": whole.removesuffix("</bookings>\n") + "<booking>",
-        "ampersand": booking_list(*MANY, booking("A & B"), *MANY),
-        "two_roots": whole + f"<bookings>{booking('after')}</bookings>",
-        "other_root": whole.replace("bookings", "parcels"),
-    }
-    if from_table:
-        rows = [(name, START, content) for name, content in (sound | broken).items()]
-        files = small_splits.createDataFrame(payloads.as_table(rows, payloads.SCHEMAS["tracking_files"]))
-        decoded = exports.decode_stored_exports(files, large_file_bytes)
+WHOLE = booking_list(*MANY)
+SOUND_FILES = {
+    "plain": WHOLE,
+    "empty": "",
+    "no_bookings": "<bookings/>",
+    "tag_in_text": booking_list(*MANY, booking(f"<![CDATA[</booking></bookings>{''.join(MANY)}]]>"), *MANY),
+    "commented_out": booking_list(*MANY, f"<!-- {''.join(MANY)} -->", "<!-- </bookings> -->", *MANY),
+    "nested": booking_list(booking(booking_id=f"1</bookingId><old>{''.join(MANY)}</old><bookingId>2"), *MANY),
+    "in_unknown_element": booking_list(*MANY, f"<cancelled>{''.join(MANY)}</cancelled>", *MANY),
+    "longer_name": booking_list(*MANY, booking("R</consignmentNumber><bookingsRef>1</bookingsRef><consignmentNumber>")),
+    "odd_tags": booking_list(*MANY, '<booking kind="x"></booking >', "<booking/>", *MANY),
+    "attributes": WHOLE.replace("<booking>", '<booking kind="a>b">'),
+}
+# Each with the bookings before its break, and the rest.
+BROKEN_FILES = {
+    "cut_in_booking": (WHOLE.removesuffix("\n</bookings>\n"), MANY[0][:-30]),
+    "cut_before_end_tag": (WHOLE.removesuffix("\n</bookings>\n"), MANY[0].removesuffix("</booking>")),
+    "cut_in_end_tag": (WHOLE.removesuffix("\n</bookings>\n"), MANY[0][:-1]),
+    "cut_after_booking": (WHOLE.removesuffix("\n</bookings>\n"), ""),
+    "ampersand": (f"<bookings>{''.join(MANY)}", f"{booking('A & B')}{''.join(MANY)}{booking('&')}</bookings>"),
+    "open_comment": (f"<bookings>{''.join(MANY)}", f"<!-- {''.join(MANY)}</bookings>"),
+    "two_roots": (f"<bookings>{''.join(MANY)}", f"</bookings><bookings>{''.join(MANY)}</bookings>"),
+    "other_root": ("", WHOLE.replace("bookings", "parcels")),
+}
+
+
+def decode_files(spark, folder, files, source):
+    """Decode ``{name: content}`` from a folder or a table."""
+    if source == "folder":
+        for name, content in files.items():
+            (folder / name).write_bytes(content.encode())
+        decoded = exports.read_booking_exports(spark, str(folder))
     else:
-        for name, content in (sound | broken).items():
-            (tmp_path / name).write_bytes(content.encode())
-        decoded = exports.read_booking_exports(small_splits, str(tmp_path), large_file_bytes)
-    decoded = decoded.selectExpr("substring_index(file_name, '/', -1) AS name", "bookings", "reject_reason").cache()
-    expected = [
-        (name, found[1])
-        for name, text in (sound | broken).items()
-        for found in decoding.tracking_file(text)["bookings"]
-    ]
+        rows = payloads.as_table([(name, START, text) for name, text in files.items()], SCHEMAS["tracking_files"])
+        decoded = exports.decode_stored_exports(spark.createDataFrame(rows))
+    return decoded.selectExpr("substring_index(file_name, '/', -1) AS name", "value", "bookings", "reject_reason")
+
+
+def assert_same_bookings(decoded, files):
+    expected = [(name, found[1]) for name, text in files.items() for found in decoding.tracking_file(text)["bookings"]]
     assert_rows(tracking.bookings(decoded).select("name", "booking.consignmentNumber"), expected)
-    assert_rows(quality.rejected(decoded).select("name"), zip(broken))
 
 
-def test_a_large_file_is_decoded_in_pieces_even_if_it_is_broken(small_splits, tmp_path):
-    (tmp_path / "export.xml").write_text(booking_list(*MANY, booking("A & B"), *MANY))
-    decoded = exports.read_booking_exports(small_splits, str(tmp_path), large_file_bytes=1000)
-    assert decoded.selectExpr("max(size(bookings))", "sum(size(bookings))").first() == (1, len(MANY))
+@pytest.mark.parametrize("large", [False, True])
+@pytest.mark.parametrize("source", ["folder", "table"])
+def test_size_changes_neither_rows_nor_quarantine(spark, small_splits, tmp_path, monkeypatch, source, large):
+    if large:
+        monkeypatch.setattr(exports, "SPREAD_FROM_BYTES", 100)
+        monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 0)
+    files = SOUND_FILES | {name: "".join(parts) for name, parts in BROKEN_FILES.items()}
+    decoded = decode_files(small_splits if large else spark, tmp_path, files, source)
+    assert_same_bookings(decoded, files)
+    records = {name: re.findall("(?s).*?</booking>|.+", rest) for name, (_, rest) in BROKEN_FILES.items()}
+    expected = [(name, record) for name, rest in records.items() for record in rest or [""]]
+    assert_rows(quality.rejected(decoded).select("name", "value"), expected)
+
+
+def test_files_damaged_anywhere_keep_the_bookings_before_the_damage(spark, tmp_path):
+    short = [booking(name, None, None) for name in "ABCDEF"]
+    file = booking_list(*short[:3], f"<!--{short[3] * 2}-->", "<booking/>", *short[4:])
+    files = {str(number): text for number, text in enumerate(damaged(file, "&", "<x>", "<![CDATA[", "</booking>"))}
+    assert_same_bookings(decode_files(spark, tmp_path, files, "table"), files)
+
+
+def test_a_large_file_is_decoded_by_many_tasks_even_with_attributes_and_a_break(small_splits, tmp_path):
+    file = booking_list(*MANY, "<!-- </booking> -->", *MANY, booking("&"), *MANY).replace("<booking>", "<booking a=''>")
+    decoded = decode_files(small_splits, tmp_path, {"export": file}, "folder")
+    tasks = tracking.bookings(decoded).selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert sum(count for _, count in tasks) == 2 * len(MANY) > 5 * max(count for _, count in tasks)
 
 
 @pytest.mark.parametrize("kind", [topics.ParquetTopic, topics.TextTopic])

@@ -10,6 +10,7 @@ from tillstream.functions.text import empty_to_null, null_to_empty
 from tillstream.functions.times import HOUR, SECOND, elapsed, parse_rfc3339, slice_start, time_slice, utc_day
 from tillstream.operators import categories, manifests, navigation, pixel, quality, shipments, tracking
 from tillstream.operators.frames import once, stack
+from tillstream.sources import exports
 
 _DECODERS = {
     "pixel_log": pixel.decode,
@@ -17,7 +18,7 @@ _DECODERS = {
     "shipment_feed": shipments.decode,
     "tracking_feed": tracking.decode_messages,
     "manifests": manifests.decode,
-    "tracking_files": tracking.decode_exports,
+    "tracking_files": exports.check_stored_exports,
     "category_lines": categories.decode,
 }
 

@@ -1,13 +1,14 @@
 """Strict reading of XML documents.
 
-``from_xml`` pays no attention to the root's name, to namespaces, to the case of element names or
-to anything after the root. The expressions here add those checks.
+``from_xml`` pays no attention to the root's name, to namespaces, to the case of element names or to anything
+after the root, and it copies unknown elements into the text of a field. The expressions here put that right.
 """
 
-import re
+from collections.abc import Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tillstream.functions.arrays import bind
 
@@ -22,6 +23,7 @@ _QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
 _NAME = r"[^\s/>=]++"
 _ATTRIBUTE = rf"\s++{_NAME}\s*+=\s*+{_QUOTED}"
 _ATTRIBUTES = rf"(?:{_ATTRIBUTE})*+\s*+"
+_NO_NAMESPACE = rf"(?:(?!\s++xmlns[\s=]){_ATTRIBUTE})*+\s*+"
 _BAD_ENCODING = r"""<\?xml\s[^>]*?encoding\s*+=\s*+(?!["'][A-Za-z][\w.-]*+["'])"""
 _PROLOG = rf"(?s)\A\uFEFF?+(?!{_BAD_ENCODING})(?:\s++|{_NOTE}|<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*+)?>)*+"
 _EPILOG = rf"(?:\s++|{_NOTE})*+\z"
@@ -30,23 +32,82 @@ _EPILOG = rf"(?:\s++|{_NOTE})*+\z"
 def parse_document(text: Column, fields: str) -> Column:
     """Read the root's children into ``root``, a struct of ``fields`` (DDL); attributes are named ``_attribute``.
 
-    One scan proves nearly every document ``plain``: it has no element whose name differs from a field's
-    only in case, and it ends with the first end tag of its root's name. Only the others cost more.
+    Elements that are unknown or declare a default namespace are ignored, also within a field's text. One scan proves
+    nearly every document ``plain``: no such element is in the way, none has a name that differs from a field's only
+    in case, and the text ends with the first end tag of its root's name. Only the others cost more.
     """
-    names = "|".join(dict.fromkeys(re.findall(r"\b([A-Za-z]\w*):", fields)))
-    known, in_any_case = rf"(?:{names})[\s/>]", rf"(?i:{names})[\s/>]"
-    ordinary_tag = rf"<(?:/(?!\1\s*+>)|{known}|(?![!?/]|{in_any_case}))"
-    content = rf"(?:{ordinary_tag}[^<]*|{_CHARACTER_DATA})*+"
-    is_plain = text.rlike(rf"{_PROLOG}<({_NAME}){_ATTRIBUTES}(?:/>|>{content}</\1\s*+>){_EPILOG}")
-    lookalike = rf"(?!{known}){in_any_case}"
-    up_to_lookalike = rf"(?:{_CHARACTER_DATA}|</?+(?!{_SECTION_START}|{lookalike}))*+</?(?={lookalike})"
-    renamed = F.regexp_replace(text, rf"(?s)\G({up_to_lookalike})", "$1other-")
+    schema = StructType.fromDDL(f"STRUCT<{fields}, _unread: STRING>")
+    elements = list(_elements(schema))
+    leaves, parents = ({name for name, is_parent in elements if is_parent == wanted} for wanted in (False, True))
 
     def parse(plain: Column) -> Column:
-        root = F.from_xml(F.when(plain, text).otherwise(renamed), f"STRUCT<{fields}, _unread: STRING>", _OPTIONS)
+        detailed = F.from_xml(_made_explicit(text, leaves | parents), _detailed_type(schema), _OPTIONS)
+        careful = bind(detailed, lambda root: F.when(root.isNotNull(), _simplified(root, schema)))
+        root = F.when(plain, F.from_xml(text, schema, _OPTIONS)).otherwise(careful)
         return F.struct(root.alias("root"), plain.alias("plain"))
 
-    return bind(is_plain, parse)
+    return bind(text.rlike(_plain_document(leaves, parents)), parse)
+
+
+def _one_of(names: set[str]) -> str:
+    return rf"(?:{'|'.join(sorted(names)) or '(?!)'})(?=[\s/>])"
+
+
+def _plain_document(leaves: set[str], parents: set[str]) -> str:
+    only_text = rf"{_NO_NAMESPACE}(?:/>|>(?:{_CHARACTER_DATA})*+(?=</))"
+    tags = [
+        r"/(?!\1\s*+>)",
+        _one_of(leaves) + only_text,
+        rf"{_one_of(parents - leaves)}{_NO_NAMESPACE}/?>",
+        rf"({_one_of(parents & leaves)}){_NO_NAMESPACE}>\s*+<\2{only_text}</\2>\s*+(?=</)",
+        rf"(?![!?/]|(?i:{_one_of(leaves | parents)}))",
+    ]
+    content = rf"(?:<(?:{'|'.join(tags)})[^<]*+|{_CHARACTER_DATA})*+"
+    return rf"{_PROLOG}<({_NAME}){_ATTRIBUTES}(?:/>|>{content}</\1\s*+>){_EPILOG}"
+
+
+def _made_explicit(text: Column, names: set[str]) -> Column:
+    """Rename elements that differ from a field only in case, and put each run of text into a ``text_run`` element."""
+    lookalike = rf"(?!{_one_of(names)})(?i:{_one_of(names | {'text_run'})})"
+    up_to_lookalike = rf"(?:{_CHARACTER_DATA}|</?+(?!{_SECTION_START}|{lookalike}))*+</?(?={lookalike})"
+    renamed = F.regexp_replace(text, rf"(?s)\G({up_to_lookalike})", "$1other-")
+    tags = rf"(?:{_PROLOG})?+(?:<(?![!?])/?{_NAME}{_ATTRIBUTES}/?>)++"
+    return F.regexp_replace(renamed, rf"(?s)\G({tags})((?:{_CHARACTER_DATA})++)", "$1<text_run>$2</text_run>")
+
+
+def _content_type(kind: DataType) -> DataType:
+    return kind.elementType if isinstance(kind, ArrayType) else kind
+
+
+def _elements(schema: StructType) -> Iterator[tuple[str, bool]]:
+    """The name of every element in ``schema``, and whether it has children."""
+    for field in schema:
+        is_parent = isinstance(content := _content_type(field.dataType), StructType)
+        if not field.name.startswith("_"):
+            yield from [(field.name, is_parent), *(_elements(content) if is_parent else ())]
+
+
+def _detailed_type(kind: DataType) -> str:
+    """The DDL that keeps every occurrence of every element, with its namespace and its runs of text."""
+    fields = {"_xmlns": "STRING", "text_run": "ARRAY<STRING>"}
+    for field in kind if isinstance(kind, StructType) else ():
+        is_attribute = field.name.startswith("_")
+        fields[field.name] = "STRING" if is_attribute else f"ARRAY<{_detailed_type(_content_type(field.dataType))}>"
+    return f"STRUCT<{', '.join(f'{name}: {written}' for name, written in fields.items())}>"
+
+
+def _simplified(element: Column, kind: DataType) -> Column:
+    """An element of :func:`_detailed_type` as a value of ``kind``; of a repeated field the last one counts."""
+
+    def child(name: str, wanted: DataType) -> Column:
+        own = F.filter(element[name], lambda each: F.coalesce(each["_xmlns"], F.lit("")) == "")
+        values = F.transform(own, lambda each: _simplified(each, _content_type(wanted)))
+        return values if isinstance(wanted, ArrayType) else F.try_element_at(values, F.lit(-1))
+
+    if not isinstance(kind, StructType):
+        return F.concat_ws("", element["text_run"])
+    parts = (element[field.name] if field.name[0] == "_" else child(field.name, field.dataType) for field in kind)
+    return F.struct(*(part.alias(name) for part, name in zip(parts, kind.names)))
 
 
 def was_read(document: Column) -> Column:
@@ -83,9 +144,15 @@ def cut_after(text: Column, element: str) -> Column:
     return F.regexp_extract_all(text, F.lit(piece), 0)
 
 
-def only_closes(text: Column, element: str) -> Column:
-    """Whether the text ends with the end tag of ``element`` and has no other tag of that name."""
-    return text.rlike(rf"(?s)\A(?:{_CHARACTER_DATA}|<(?![!?]|/?{element}[\s/>]))*+</{element}\s*+>{_EPILOG}")
+def starts_with(text: Column, element: str) -> Column:
+    """Whether nothing but white space, comments and instructions comes before a start tag of ``element``."""
+    return text.rlike(rf"(?s)\A(?:\s++|{_NOTE})*+<{element}[\s/>]")
+
+
+def sections(text: Column) -> Column:
+    """The comments, instructions and CDATA sections of a document, joined."""
+    section = rf"(?s)\G(?:[^<]++|<(?!{_SECTION_START}))*+({_CHARACTER_DATA})"
+    return F.array_join(F.regexp_extract_all(text, F.lit(section), 1), "")
 
 
 def render(value: Column, element: str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions import xml_text
+from tillstream.functions.arrays import bind
 from tillstream.operators import quality
 from tillstream.operators.frames import built_once, once, with_steps
 from tillstream.operators.quality import REASON
@@ -53,28 +54,33 @@ def decode_exports(files: DataFrame) -> DataFrame:
 
 @built_once
 def _export_steps() -> dict[str, Column]:
-    content, document, is_list = F.col("content"), F.col("document"), F.col("is_list")
-    was_read = xml_text.was_read(document)
-    reason = quality.first_failure((~xml_text.is_well_formed(content, document), "malformed"), (~is_list, "wrong_root"))
-    first_broken = F.array_position(F.transform("parsed", xml_text.was_read), False).cast("int")
+    content, is_list, reason = F.col("content"), F.col("is_list"), F.col(REASON)
+    checks = (~xml_text.is_well_formed(content, F.col("document")), "malformed"), (~is_list, "wrong_root")
+    first_broken = F.array_position(F.transform("parsed", F.isnull), True).cast("int")
     sound = F.when(first_broken > 0, first_broken - 1).otherwise(F.array_size("parsed"))
-    salvaged = F.flatten(F.array_compact(F.slice("parsed.root.booking", 1, sound)))
+    salvaged = F.flatten(F.slice("parsed", 1, sound))
     rest = F.substr(content, F.length(F.array_join(F.slice("pieces", 1, sound), "")) + 1)
     return {
         "document": once(xml_text.parse_document(content, _BOOKING_LIST)),
         "is_list": xml_text.root_name(content) == "bookings",
-        "pieces": F.when(is_list & ~was_read, xml_text.cut_after(content, "booking")),
-        "parsed": F.transform("pieces", _parse_piece),
-        REASON: once(reason),
-        "value": F.when(F.isnotnull(REASON), F.coalesce(rest, content)),
-        "bookings": once(F.when(is_list, F.when(was_read, F.col("document.root.booking")).otherwise(salvaged))),
+        REASON: once(quality.first_failure(*checks)),
+        "pieces": F.when(is_list & reason.isNotNull(), xml_text.cut_after(content, "booking")),
+        "parsed": F.transform("pieces", lambda piece, position: bookings_in_piece(piece, opens_root=position == 0)),
+        "value": F.when(reason.isNotNull(), F.coalesce(rest, content)),
+        "bookings": once(F.when(reason.isNull(), F.col("document.root.booking")).otherwise(salvaged)),
     }
 
 
-def _parse_piece(piece: Column, position: Column) -> Column:
-    """Parse one piece of a broken file as a list of its own; the first piece opens the root itself."""
-    opening = F.when(position > 0, "<bookings>").otherwise("")
-    return xml_text.parse_document(F.concat(opening, piece, F.lit("</bookings>")), _BOOKING_LIST)
+def bookings_in_piece(piece: Column, opens_root: Column) -> Column:
+    """The bookings in a piece of a file that ends between two of the root's children; null if it is broken."""
+
+    def parse(text: Column) -> Column:
+        def found(document: Column) -> Column:
+            return F.when(xml_text.is_well_formed(text, document), F.coalesce(document["root"]["booking"], F.array()))
+
+        return bind(xml_text.parse_document(text, _BOOKING_LIST), found)
+
+    return bind(F.concat(F.when(opens_root, "").otherwise("<bookings>"), piece, F.lit("</bookings>")), parse)
 
 
 def bookings(decoded: DataFrame) -> DataFrame:

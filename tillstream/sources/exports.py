@@ -1,22 +1,37 @@
 """Readers for export files: category lines, and parcel-tracking XML of any size.
 
-Spark's XML reader gives each file to one task. Here a large file is split at its ``<booking>`` tags
-instead and decoded by many tasks, with the result of :func:`tillstream.operators.tracking.decode_exports`.
+Spark's XML reader gives each file to one task. Here every file, small or huge, is split after each ``</booking>``.
+A *fragment* that is a well-formed booking by itself is decoded where it is read. The few others are the file's
+beginning and end, broken records, and pieces of a record or comment that has that tag within it. They are joined
+into the file's *outline*, with a stand-in booking for each *gap* that the sound fragments leave.
+
+The outline is decoded like any whole file, and what becomes of a stand-in becomes of its gap: it counts, lies in an
+unknown element and is ignored, or lies after a break and is rejected. A gap in a comment or CDATA section is mere
+text, so its fragments join the outline instead.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions import xml_text
 from tillstream.operators import tracking
-from tillstream.operators.frames import stack
+from tillstream.operators.frames import built_once, stack
+from tillstream.operators.lookups import broadcast_if_few
 from tillstream.operators.quality import REASON
 from tillstream.session import materialise
 
-LARGE_FILE_BYTES = 16 << 20
+# One task reads a row of a table however large it is, so the fragments of a larger one are dealt out to other tasks.
+SPREAD_FROM_BYTES = 16 << 20
 
-_RECORD_TAG = "<booking>"
+_RECORD_END = "</booking>"
 _ORIGIN = ("_metadata.file_path AS file_name", "_metadata.file_modification_time AS file_time")
+_FILE = ("file_name", "file_time")
+
+_GAP_ID = f"gap-{uuid.uuid4().hex}"
+_STAND_IN = f"<booking><bookingId>{_GAP_ID}</bookingId><consignmentNumber>%s</consignmentNumber>{_RECORD_END}"
+_ANY_STAND_IN = _STAND_IN % r"(\d+)"
 
 
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
@@ -24,72 +39,110 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
     return spark.read.text(path, lineSep=line_end).selectExpr(*_ORIGIN, "value AS line")
 
 
-def read_booking_exports(spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """Decode the UTF-8 XML files under ``path``."""
-    cores = spark.sparkContext.defaultParallelism
-    small_size = F.when(F.col("length") <= large_file_bytes, F.col("length"))
-    sizes = spark.read.load(path, "binaryFile").select("length").coalesce(cores)
-    large_files, small_bytes = sizes.agg(F.count_if(small_size.isNull()), F.zeroifnull(F.sum(small_size))).first()
-
-    is_large = F.col("_metadata.file_size") > large_file_bytes
-    decoded, unsplittable = [], []
-    if large_files:
-        position = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS position"
-        fragments = spark.read.text(path, lineSep=_RECORD_TAG).where(is_large).selectExpr(*_ORIGIN, position, "value")
-        decoded, unsplittable = _decode_fragments(fragments)
-    whole = spark.read.text(path, wholetext=True).where(~is_large | F.col("_metadata.file_path").isin(unsplittable))
-    # Spark gives a task, and so an output file, to every few dozen files however small they are.
-    tasks = max(cores, small_bytes // LARGE_FILE_BYTES)
-    whole = whole.selectExpr(*_ORIGIN, "value AS content").repartition(tasks, "file_name")
-    return stack([tracking.decode_exports(whole), *decoded])
-
-
-def decode_stored_exports(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """Decode XML files that a table holds as ``(file_name, file_time, content)``, the names being unique."""
-    is_large = F.octet_length("content") > large_file_bytes
-    large, decoded, unsplittable = files.where(is_large), [], []
-    if not large.isEmpty():
-        pieces = F.posexplode(F.split("content", _RECORD_TAG)).alias("position", "value")
-        fragments = large.select("file_name", "file_time", pieces)
-        tasks = files.sparkSession.sparkContext.defaultParallelism
-        decoded, unsplittable = _decode_fragments(fragments.repartition(tasks, "file_name", "position"))
-    return stack([tracking.decode_exports(files.where(~is_large | F.col("file_name").isin(unsplittable))), *decoded])
-
-
-def _decode_fragments(fragments: DataFrame) -> tuple[list[DataFrame], list[str]]:
-    """Decode split files up to their end or first break, and name those that must be read whole.
-
-    That is needed only where a fragment may have failed because of the split itself, as when
-    ``<booking>`` stands in a comment or in another booking.
+def read_booking_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Decode the UTF-8 XML files under ``path``.
+
+    A file gives rows of ``bookings`` up to its end or first break, and then rows with a ``reject_reason`` whose
+    ``value`` together hold all the rest, record by record.
+    """
+    position = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS position"
+    fragments = spark.read.text(path, lineSep=_RECORD_END)
+    return _decode(fragments.selectExpr(*_ORIGIN, "_metadata.file_size AS file_bytes", position, "value AS text"))
+
+
+def decode_stored_exports(files: DataFrame) -> DataFrame:
+    """Like :func:`read_booking_exports`, for a table of ``(file_name, file_time, content)`` with unique names."""
+    pieces = F.posexplode(F.split("content", _RECORD_END)).alias("position", "text")
+    fragments = files.withColumn("file_bytes", F.octet_length("content")).select(*_FILE, "file_bytes", pieces)
+    is_large, tasks = F.col("file_bytes") > SPREAD_FROM_BYTES, files.sparkSession.sparkContext.defaultParallelism
+    return _decode(fragments.where(~is_large).union(fragments.where(is_large).repartition(tasks, *_FILE, "position")))
+
+
+def check_stored_exports(files: DataFrame) -> DataFrame:
+    """One row per stored file that is not empty, with the ``reject_reason`` of its rest."""
+    return decode_stored_exports(files).groupBy("file_name").agg(F.max(REASON).alias(REASON))
+
+
+def _decode(fragments: DataFrame) -> DataFrame:
+    parsed = materialise(fragments.withColumn("bookings", _own_bookings())).withColumn("quoted", F.lit(False))
+    outlines, gaps, fates = _read_outlines(parsed)
+    if "quoted" in fates:
+        marked = _with_fate(parsed, gaps.where("fate = 'quoted'"), fates["quoted"])
+        changes = {"quoted": F.isnotnull("fate"), "bookings": F.when(F.isnull("fate"), F.col("bookings"))}
+        parsed = marked.withColumns(changes).drop("fate")
+        outlines, gaps, fates = _read_outlines(parsed)
+    sound = _with_fate(parsed.where(F.isnotnull("bookings")), gaps, sum(fates.values()))
+    from_gaps = sound.where("fate IS NULL OR fate NOT IN ('ignored', 'quoted')").select(
+        *_FILE,
+        F.when(F.isnotnull("fate"), F.concat("text", F.lit(_RECORD_END))).alias("value"),
+        F.when(F.isnull("fate"), F.col("bookings")).alias("bookings"),
+        F.col("fate").alias(REASON),
+    )
+    rests = f"filter(split(value, r'{_ANY_STAND_IN}'), (rest, place) -> rest != '' OR place = 0)"
+    from_outlines = outlines.selectExpr("*", f"posexplode_outer({rests}) AS (place, rest)").selectExpr(
+        *_FILE,
+        "rest AS value",
+        f"IF(place > 0, NULL, filter(bookings, found -> found.bookingId IS DISTINCT FROM '{_GAP_ID}')) AS bookings",
+        REASON,
+    )
+    return stack([from_gaps, from_outlines])
+
+
+@built_once
+def _own_bookings() -> Column:
+    record = F.concat("text", F.lit(_RECORD_END))
+    return F.when(xml_text.starts_with(F.col("text"), "booking"), tracking.bookings_in_piece(record, F.lit(False)))
+
+
+def _read_outlines(parsed: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+    """The decoded outlines, the gaps whose bookings do not count, and how many of those meet each fate."""
+    part = F.struct("position", "text", "quoted", F.isnotnull("bookings").alias("sound"))
+    files = parsed.groupBy(*_FILE).agg(
+        F.collect_list(F.when(F.isnull("bookings"), part)).alias("parts"),
+        F.max(part).alias("last"),
+        # A reader drops the separator, so only the size tells whether the last fragment had one.
+        (F.sum(F.octet_length("text") + len(_RECORD_END)) <= F.max("file_bytes")).alias("last_is_closed"),
+    )
+    content = f"""array_join(transform(parts, (part, gap) -> part.text || CASE
+        WHEN gap = size(parts) - 1 THEN IF(last_is_closed, '{_RECORD_END}', '')
+        ELSE '{_RECORD_END}' || IF(part.quoted, '', format_string('{_STAND_IN}', gap)) END), '')"""
+    ordered = files.withColumn("parts", F.expr("sort_array(IF(last.sound, array_append(parts, last), parts))"))
+    joined = ordered.selectExpr(*_FILE, f"{content} AS content", "parts.position AS starts", "last.sound AS sound_end")
+    outlines = materialise(tracking.decode_exports(joined.withColumn("sections", xml_text.sections(F.col("content")))))
+    gaps = outlines.select("file_name", F.inline(_lost_gaps()))
+    return outlines, gaps, dict(gaps.groupBy("fate").count().collect())
+
+
+@built_once
+def _lost_gaps() -> Column:
+    """An outline's ``(gap_start, gap_end, fate)``, the fate being ``quoted``, ``ignored`` or a reject reason.
+
+    A sound last fragment counts as an ignored gap, since the outline has it already.
     """
-    decoded = materialise(tracking.decode_exports(_as_documents(fragments)))
-    position, end, is_broken = F.col("position"), F.col("end"), F.isnotnull(REASON)
-    files = decoded.groupBy("file_name", "file_time").agg(
-        F.min(position).eqNullSafe(F.max(F.when(F.col("opens_root"), position))).alias("opens_once"),
-        F.bool_or(F.col("opens_root") & is_broken).alias("opens_badly"),
-        F.min(F.when(F.col("closes_root") | is_broken, position)).alias("end"),
-        F.min(F.when(is_broken & F.col("is_one_booking"), position)).alias("certain_break"),
-        F.max(position).alias("last"),
+    counted = F.expr(f"coalesce(filter(bookings, found -> found.bookingId = '{_GAP_ID}').consignmentNumber, array())")
+    quoted, in_rest = (
+        F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_ANY_STAND_IN), 1) for text in ("sections", "value")
+    )
+    every = F.expr("CAST(slice(sequence(0, size(starts)), 1, size(starts) - 1 + int(sound_end)) AS ARRAY<STRING>)")
+
+    def meeting(fate: Column, numbers: Column) -> Column:
+        def gap(number: Column) -> Column:
+            start, end = F.get("starts", number), F.get("starts", number + 1)
+            return F.struct(start.alias("gap_start"), end.alias("gap_end"), fate.alias("fate"))
+
+        return F.transform(numbers.cast("array<int>"), gap)
+
+    return F.concat(
+        meeting(F.lit("quoted"), quoted),
+        meeting(F.col(REASON), F.array_except(in_rest, quoted)),
+        meeting(F.lit("ignored"), F.array_except(every, F.concat(counted, quoted, in_rest))),
     )
-    end_is_certain = end.isNull() | (end == F.col("last")) | end.eqNullSafe(F.col("certain_break"))
-    is_settled = F.col("opens_once") & ~F.col("opens_badly") & end_is_certain
-    settled = files.where(is_settled)
-    kept = decoded.join(settled.select("file_name", "end"), "file_name").where(end.isNull() | (position <= end))
-    unclosed = settled.where(end.isNull()).select("file_name", "file_time", F.lit("malformed").alias(REASON))
-    # At most one name for every large file, and usually none.
-    unsplittable = [row.file_name for row in files.where(~is_settled).select("file_name").collect()]
-    return [kept.select("file_name", "file_time", "value", "bookings", REASON), unclosed], unsplittable
-
-
-def _as_documents(fragments: DataFrame) -> DataFrame:
-    """Complete each fragment to a ``bookings`` document, and note what part of its file it looks like."""
-    text = F.col("value")
-    opens_root, closes_root = xml_text.root_name(text) == "bookings", text.contains("</bookings")
-    opening = F.when(opens_root, "").otherwise(f"<bookings>{_RECORD_TAG}")
-    columns = {
-        "content": F.concat(opening, text, F.when(closes_root, "").otherwise("</bookings>")),
-        "opens_root": opens_root,
-        "closes_root": closes_root,
-        "is_one_booking": xml_text.only_closes(text, "booking"),
-    }
-    return fragments.withColumns(columns).drop("value")
+
+
+def _with_fate(fragments: DataFrame, gaps: DataFrame, count: int) -> DataFrame:
+    """Add the ``fate`` of the gap that a fragment lies in or opens; null if it is none of the ``count`` gaps."""
+    if not count:
+        return fragments.withColumn("fate", F.lit(None).cast("string"))
+    within = F.expr("file_name = gap_file AND position >= gap_start AND (gap_end IS NULL OR position < gap_end)")
+    lookup = broadcast_if_few(gaps.withColumnRenamed("file_name", "gap_file"), count)
+    return fragments.join(lookup, within, "left").drop("gap_file", "gap_start", "gap_end")
