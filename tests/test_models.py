@@ -1,9 +1,9 @@
 """The models: accuracy on the held-out last week of the sample archive, and sane output on odd or no input."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pytest
@@ -105,6 +105,23 @@ def test_recommendations_are_new_ranked_and_as_many_as_there_are(spark, shop):
         assert [row.score for row in rows] == sorted((row.score for row in rows), reverse=True)
 
 
+def test_recommendations_are_the_exact_best_by_every_step(spark, shop):
+    past = [e for e in shop.events_of("view", "cart") if e.user_id and e.product_id and e.event_time < CUTOFF]
+    walks = group(sorted(past, key=lambda event: (event.event_time, event.message_id)), "user_id")
+    own = {user: distinct(walk, "product_id") for user, walk in walks.items()}
+    audience, steps = Counter(item for items in own.values() for item in items), defaultdict(Counter)
+    for first, second in (pair for walk in walks.values() for pair in pairwise(e.product_id for e in walk)):
+        steps[first][second] += first != second
+        steps[second][first] += first != second
+
+    def score(user, item):
+        return audience[item] / audience.total() + max(steps[s][item] / (steps[s].total() + 5) for s in own[user])
+
+    best = {user: sorted(audience.keys() - own[user], key=lambda item: (-score(user, item), item))[:2] for user in own}
+    expected = [(user, rank, item, score(user, item)) for user in own for rank, item in enumerate(best[user], 1)]
+    assert_rows(recommendations.recommend(Entities(spark, shop.path).events(), CUTOFF, count=2), expected)
+
+
 def test_segments_explain_over_half_of_the_variance(events):
     users = segments.segment_visitors(events).toPandas()
     points = np.log1p(users.drop(columns=["user_id", "segment"]))

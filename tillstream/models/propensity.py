@@ -14,15 +14,14 @@ from tillstream.session import materialise
 
 OPENING_EVENTS = 3
 
-_MAX_EARLIER_ORDERS = 3
 
-
-def score_sessions(events: DataFrame, cutoff: datetime) -> DataFrame:
+def score_sessions(events: DataFrame, cutoff: datetime, max_earlier_orders: int = 3) -> DataFrame:
     """Train a logistic regression on the sessions that end before ``cutoff``, and score those that start from then on.
 
-    Sessions that are shorter than the opening, or that already buy within it, are left out.
+    Sessions that are shorter than the opening, or that already buy within it, are left out. Users with
+    ``max_earlier_orders`` or more form one class, which keeps the inputs few and discrete.
     """
-    examples = materialise(_examples(events))
+    examples = materialise(_examples(events, max_earlier_orders))
     # The inputs are few and discrete, so the optimiser iterates over counts instead of sessions.
     past = examples.where(F.col("session_end") < instant(cutoff))
     training = materialise(past.groupBy("opening", "earlier_orders", "converted").count())
@@ -31,7 +30,7 @@ def score_sessions(events: DataFrame, cutoff: datetime) -> DataFrame:
     if len(outcomes) < 2:
         score = F.lit((outcomes.get(True, 0) + 1) / (total + 2))
     else:
-        features = _features()
+        features = _features(max_earlier_orders)
         regression = LogisticRegression(weightCol="count", regParam=1 / total, maxIter=25, tol=1e-4)
         labelled = training.select("count", F.col("converted").cast("double").alias("label"), features.vector())
         score = 1 / (1 + F.exp(-features.linear_score(regression.fit(labelled))))
@@ -39,12 +38,12 @@ def score_sessions(events: DataFrame, cutoff: datetime) -> DataFrame:
     return upcoming.select(*sessions.SESSION_KEY, "converted", score.alias("score"))
 
 
-def _features() -> OneHot:
+def _features(max_earlier_orders: int) -> OneHot:
     steps = {f"opening[{position}]": list(KINDS.values()) for position in range(OPENING_EVENTS)}
-    return OneHot(steps | {"earlier_orders": list(range(_MAX_EARLIER_ORDERS + 1))})
+    return OneHot(steps | {"earlier_orders": list(range(max_earlier_orders + 1))})
 
 
-def _examples(events: DataFrame) -> DataFrame:
+def _examples(events: DataFrame, max_earlier_orders: int) -> DataFrame:
     """One row per session; the features look only at its opening and at the user's earlier sessions.
 
     Each time slice passes on its own first events only, so a session's list is bounded by its duration.
@@ -66,7 +65,7 @@ def _examples(events: DataFrame) -> DataFrame:
             F.bool_or("converted").alias("converted"),
         )
         .withColumn(
-            "earlier_orders", F.least(F.count_if("converted").over(earlier_sessions), F.lit(_MAX_EARLIER_ORDERS))
+            "earlier_orders", F.least(F.count_if("converted").over(earlier_sessions), F.lit(max_earlier_orders))
         )
         .where((F.array_size(opening) == OPENING_EVENTS) & ~F.array_contains(opening, "checkout"))
     )

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.curated.events import EVENT_ORDER, of_kind
@@ -16,18 +16,15 @@ from tillstream.session import materialise, materialise_counted
 # Every product is taken to have this many further steps to nowhere, so that one chance step says little.
 _SHRINKAGE = 5
 
-# A step less likely than this counts as chance, which a product's share of all interest already explains.
-_MIN_STEP_CHANCE = 0.02
-
 _PLACES_PER_BLOCK = 10_000
 
 
 def recommend(events: DataFrame, cutoff: datetime, count: int = 10) -> DataFrame:
     """Each user's best ``count`` products among those that others, but not they, viewed or added before ``cutoff``.
 
-    A product's score is the chance of reaching it in one browsing step from one of the user's own
-    products, plus its share of all interest. Products without such a step rank by that share alone,
-    so adding the most popular ones that the user lacks gives the exact best among all products.
+    A product's score is its share of all interest, plus the best chance of reaching it in one browsing step
+    from any of the user's own products. Every step counts, however rare. Yet a user who has seen ``n`` products
+    needs only the first ``n + count`` of each ranking, by share or from an own product, to find the exact best.
     """
     chosen = (
         of_kind(events, "view", "cart", having=("user_id", "product_id"))
@@ -38,38 +35,44 @@ def recommend(events: DataFrame, cutoff: datetime, count: int = 10) -> DataFrame
     shares = own.groupBy("product_id").agg((F.count("*") / max(own.count(), 1)).alias("share"))
     popular = numbered(shares, [F.desc("share"), "product_id"])
 
+    users = own.groupBy("user_id").agg((F.count("*") + count).alias("needed"))
+    by_share = salted_join(_top_places(users, F.col("needed")), popular, "place", "inner", size * (count + 1))
     steps = _step_chances(interactions, size).join(popular.selectExpr("product_id AS target", "share"), "target")
-    reached = (
-        salted_join(own, steps, "product_id", "inner", size)
-        .selectExpr("user_id", "target AS product_id", "chance", "share")
-    )
-    users = own.groupBy("user_id").agg(F.count("*").alias("owned"))
-    fallback = salted_join(_top_places(users, F.col("owned") + count), popular, "place", "inner", size * (count + 1))
-    candidates = (
-        stack([reached, fallback, own.withColumn("is_own", F.lit(True))])
+    candidates = [
+        by_share.selectExpr("user_id", "product_id", "share AS score"),
+        _reached(salted_join(own, users, "user_id", "inner", size), steps, size),
+        own.withColumn("is_own", F.lit(True)),
+    ]
+    scored = (
+        stack(candidates)
         .groupBy("user_id", "product_id")
-        .agg(
-            F.zeroifnull(F.sum("chance")).alias("chance"),
-            F.max("share").alias("share"),
-            F.max("is_own").alias("is_own"),
-        )
+        .agg(F.max("score").alias("score"), F.max("is_own").alias("is_own"))
         .where(F.isnull("is_own"))
     )
-    scored = (
-        salted_join(candidates, users, "user_id")
-        .withColumn("score", F.col("chance") / F.col("owned") + F.col("share"))
-    )
     return (
         top_per_key(scored, ["user_id"], [F.desc("score"), "product_id"], count)
         .select("user_id", "rank", "product_id", "score")
     )
 
 
-def _top_places(users: DataFrame, last: Column) -> DataFrame:
-    """Places 1 to ``last`` for each user, counted in blocks so that a crawler's do not form one huge array."""
-    blocks = users.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_BLOCK))))
+def _reached(own: DataFrame, steps: DataFrame, size: int) -> DataFrame:
+    """The ``needed`` best products one step from each of a user's own, by a join on their place in the ranking."""
+    best_first = Window.partitionBy("product_id").orderBy(F.desc("score"), "target")
+    scored = steps.selectExpr("product_id", "target", "chance + share AS score")
+    ranked = materialise(scored.withColumn("place", F.row_number().over(best_first).cast("bigint")))
+    lengths = ranked.groupBy("product_id").agg(F.max("place").alias("length"))
+    wanted = _top_places(salted_join(own, lengths, "product_id", "inner", size), F.least("needed", "length"))
+    slot = F.struct("product_id", "place").alias("slot")
+    return salted_join(wanted.select("user_id", slot), ranked.select(slot, "target", "score"), "slot").selectExpr(
+        "user_id", "target AS product_id", "score"
+    )
+
+
+def _top_places(rows: DataFrame, last: Column) -> DataFrame:
+    """Places 1 to ``last`` for each row, counted in blocks so that a crawler's do not form one huge array."""
+    blocks = rows.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_BLOCK))))
     places = F.sequence("first", F.least(F.col("first") + _PLACES_PER_BLOCK - 1, last))
-    return blocks.select("user_id", F.explode(places).alias("place"))
+    return blocks.withColumn("place", F.explode(places))
 
 
 def _step_chances(interactions: DataFrame, size: int) -> DataFrame:
@@ -81,5 +84,4 @@ def _step_chances(interactions: DataFrame, size: int) -> DataFrame:
     counts = both_ways.groupBy("product_id", "target").count()
     totals = counts.groupBy("product_id").agg(F.sum("count").alias("total"))
     chance = (F.col("count") / (F.col("total") + _SHRINKAGE)).alias("chance")
-    chances = salted_join(counts, totals, "product_id", "inner", 2 * size).select("product_id", "target", chance)
-    return chances.where(F.col("chance") >= _MIN_STEP_CHANCE)
+    return salted_join(counts, totals, "product_id", "inner", 2 * size).select("product_id", "target", chance)
