@@ -58,6 +58,13 @@ def test_one_huge_basket_is_not_paired_with_itself(spark, chance):
     assert_rows(itemsets.frequent_itemsets(baskets, min_baskets=2, max_size=3), expected)
 
 
+def test_two_large_baskets_are_paired_block_by_block(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "ITEMS_PER_BLOCK", 4)
+    baskets = frame(spark, [(1, list(range(20))), (2, list(range(2, 25)))], "basket BIGINT, items ARRAY<BIGINT>")
+    expected = [(list(items), 2) for size in (1, 2, 3) for items in combinations(range(2, 20), size)]
+    assert_rows(itemsets.frequent_itemsets(baskets, min_baskets=2, max_size=3), expected)
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.5])
 def test_similar_sets_are_all_found(spark, chance, threshold):
     sets = [{0, *chance.choices(range(30), [1 / n for n in range(1, 31)], k=chance.randrange(25))} for _ in range(80)]

@@ -10,6 +10,8 @@ from tillstream.operators.frames import stack
 from tillstream.operators.skew import salted_join
 from tillstream.session import materialise, materialise_counted
 
+ITEMS_PER_BLOCK = 32
+
 
 def frequent_itemsets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
     """``(items, baskets)`` for every sorted set of ``items`` that enough ``(basket, items)`` rows hold.
@@ -44,11 +46,13 @@ def _grow(frequent: DataFrame) -> DataFrame:
 
     A frequent extension shows in two baskets at least, so the largest basket that holds a set need
     not propose any; it only confirms the proposals of the others. One huge order is thus never
-    paired with itself.
+    paired with itself, and the items of other large ones are paired block by block, in many tasks.
     """
-    endings = frequent.select("basket", "size", "prefix", F.col("item").alias("added"))
-    proposers = frequent.where("basket != largest").drop("size")
-    proposed = proposers.join(endings, ["basket", "prefix"]).where("added > item")
+    blocks = F.ceil(F.col("size") / ITEMS_PER_BLOCK)
+    endings = frequent.selectExpr("basket", "size", "prefix", "item AS added")
+    in_blocks = endings.withColumn("block", F.pmod(F.xxhash64("added"), blocks))
+    proposers = frequent.where("basket != largest").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    proposed = proposers.drop("size").join(in_blocks, ["basket", "prefix", "block"]).where("added > item")
     to_confirm = proposed.selectExpr("largest AS basket", "prefix", "items", "added").distinct()
     confirmed = to_confirm.join(endings, ["basket", "prefix", "added"])
     return stack([proposed, confirmed]).selectExpr("basket", "size", "items AS prefix", "added AS item")
