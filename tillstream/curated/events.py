@@ -39,6 +39,13 @@ def from_log(messages: DataFrame) -> DataFrame:
     return first_copies(deliveries(messages))
 
 
+def of_kind_from_log(messages: DataFrame, kind: str) -> DataFrame:
+    """The events of one kind. Any hit may displace one of them, but for that its key and id are all that is moved."""
+    event = F.when(F.col("kind") == kind, F.struct("*")).alias("event")
+    standing = first_copies(deliveries(messages).select("copy_key", "message_id", event))
+    return standing.where(F.isnotnull("event")).select("event.*")
+
+
 def deliveries(messages: DataFrame) -> DataFrame:
     """One typed row per delivered hit. Redeliveries and sender retries share a ``copy_key``."""
     hits = quality.accepted(pixel.decode(messages)).withColumn("event_time", once(parse_rfc3339(F.col("DATE"))))

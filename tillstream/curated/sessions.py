@@ -31,18 +31,29 @@ def session_events(events: DataFrame, *columns: str | Column) -> DataFrame:
 
 
 def from_events(events: DataFrame) -> DataFrame:
-    """One row per session: when it ran, how it began and ended, how much it saw and whether it bought."""
+    """One row per session: when it ran, how it began and ended, how much it saw and whether it bought.
+
+    Slices are summarised first, so no event is joined back; only each slice's distinct products go further.
+    """
     order = F.struct(*EVENT_ORDER)
+    slices = session_slices(
+        sliced_events(events, "kind", "site", "product_id"),
+        F.min_by(F.struct("site", "kind"), order).alias("first"),
+        F.max_by("kind", order).alias("last_kind"),
+        F.count("*").alias("events"),
+        F.bool_or(F.col("kind") == "checkout").alias("converted"),
+        F.collect_set("product_id").alias("products"),
+    )
     return (
-        session_events(events, "kind", "site", "product_id")
+        slices.select("*", F.posexplode_outer("products").alias("place", "product_id"))
         .groupBy(*SESSION_KEY)
         .agg(
-            F.max("event_time").alias("session_end"),
-            F.min_by("site", order).alias("site"),
-            F.min_by("kind", order).alias("entry_kind"),
-            F.max_by("kind", order).alias("exit_kind"),
-            F.count("*").alias("events"),
+            F.max("span_end").alias("session_end"),
+            F.min_by("first.site", "slice").alias("site"),
+            F.min_by("first.kind", "slice").alias("entry_kind"),
+            F.max_by("last_kind", "slice").alias("exit_kind"),
+            F.sum(F.when(F.zeroifnull("place") == 0, F.col("events"))).alias("events"),
             F.count_distinct("product_id").alias("products"),
-            F.bool_or(F.col("kind") == "checkout").alias("converted"),
+            F.bool_or("converted").alias("converted"),
         )
     )

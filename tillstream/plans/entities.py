@@ -18,7 +18,7 @@ class Entities(Archive):
 
     def orders(self) -> DataFrame:
         """The web orders."""
-        return orders.from_events(self.events())
+        return orders.from_events(events.of_kind_from_log(self.read("pixel_log"), "checkout"))
 
     def navigation_deliveries(self) -> DataFrame:
         """The typed navigation events, repeats included."""
