@@ -30,9 +30,11 @@ REFERERS = [
 
 def write(folder, seed=11):
     chance = random.Random(seed)
+    log = _published(chance, _pixel_hits(chance))
     return payloads.write_archive(
         folder,
-        pixel_log=_published(chance, _pixel_hits(chance)),
+        pixel_log=log,
+        pixel_arrivals=list(_arrivals(random.Random(seed), log)),
         navigation_feed=_published(chance, _navigation_events(chance)),
         shipment_feed=_published(chance, _shipment_messages(chance)),
         tracking_feed=_published(chance, _tracking_messages(chance)),
@@ -55,6 +57,12 @@ def _published(chance, timed_payloads):
     return sorted(rows, key=lambda row: row[1] + chance.choice([0, 0, 0, 200]) * HOUR)
 
 
+def _arrivals(chance, log):
+    """Prompt, late and early by a slow clock; some messages have none, and one has no message."""
+    for number, (message_id, time, _) in enumerate([*log[20:], (-1, START, None)]):
+        yield number, message_id, time + chance.choice([0, 0, 0, 0, 0.5, 9, 11, 30, 4000, -20]) * MINUTE
+
+
 def _some_time(chance):
     return START + timedelta(
         days=chance.choice(DAYS), hours=chance.choice([0, 1, 23]), minutes=chance.choice([0, 30, 55])
@@ -159,6 +167,7 @@ def _shipment_messages(chance):
             "CarrierServiceName": chance.choice(["Express", "<![CDATA[<slow>]]>"]),
         }
         xml = payloads.response([shipment() for _ in range(chance.randrange(4))], stamp, **fields)
+        xml = xml.replace("3</", "3<note>x</note></").replace("7</OrderId>", '7</OrderId><OrderId xmlns="urn:other"/>')
         yield time, _usually(chance, xml, xml.replace("Labels>", "Stickers>"), xml.replace("example:", "other:"))
         kind = chance.choice(["Shipped", "SHIPPED", "Held", ""])
         opening = f'{order}|{_consignment(chance)}|{kind}|{stamp}|Left "dépôt"|'
@@ -173,7 +182,7 @@ def _booking(chance):
         )
         occurred = _usually(chance, _local(chance, time).isoformat(), time.date(), None)
         return payloads.scan(
-            code, occurred, chance.choice(["A", "é", "", None]), chance.choice([None, " a\nb&#13;", "&lt;B&gt;"])
+            code, occurred, chance.choice(["A<note/>", "é", "", None]), chance.choice([None, " a\nb&#13;", "&lt;B&gt;"])
         )
 
     return payloads.booking(_consignment(chance), _usually(chance, [scan() for _ in range(chance.randrange(5))], None))
@@ -196,7 +205,7 @@ def _tracking_files(chance):
 def _category_lines(chance):
     for export, day in enumerate((0, 9, 9, 15, 21)):
         for number in range(1, 22):
-            product = _usually(chance, chance.choice(PRODUCTS), "productId", " MK1 ", "")
+            product = _usually(chance, chance.choice(PRODUCTS), "\ufeffproductId", " MK1 ", "")
             category = _usually(chance, chance.randrange(3), "")
             line = f"{product};{category};{chance.choice(['Home/Bed', 'Kids', '', '/x'])};d{number}"
             yield f"categories-{export}.csv", START + timedelta(days=day), number, _usually(

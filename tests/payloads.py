@@ -14,6 +14,7 @@ TIME = pa.timestamp("us", "UTC")
 MESSAGE_SCHEMA = pa.schema({"message_id": pa.int64(), "publish_time": TIME, "value": pa.string()})
 SCHEMAS = {
     **dict.fromkeys(("pixel_log", "navigation_feed", "shipment_feed", "tracking_feed"), MESSAGE_SCHEMA),
+    "pixel_arrivals": pa.schema({"delivery_id": pa.int64(), "message_id": pa.int64(), "arrival_time": TIME}),
     "tracking_files": pa.schema({"file_name": pa.string(), "file_time": TIME, "content": pa.string()}),
     "category_lines": pa.schema(
         {"file_name": pa.string(), "file_time": TIME, "line_no": pa.int64(), "line": pa.string()}

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,13 +10,14 @@ import pytest
 
 from tests import payloads
 from tests.brute_force import decoding
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.payloads import SCHEMAS, START, booking, booking_list, damaged, messages
 from tillstream import session
 from tillstream.operators import lookups, quality, tracking
 from tillstream.operators.frames import stack
 from tillstream.sources import exports, topics
 from tillstream.sources.archive import Archive
+from tillstream.tables.folders import ScratchFolder
 
 MANY = [booking(f"C{number}") for number in range(60)]
 
@@ -126,15 +128,27 @@ def test_loads_cover_the_archive_exactly_once(spark, shop):
     archive = Archive(spark, shop.path)
     cuts = [
         ("navigation_feed", archive.loads("navigation_feed", 4)),
-        ("navigation_feed", archive.arrivals("navigation_feed", 4)),
-        ("category_lines", archive.exports("category_lines", 4)),
-        ("tracking_files", archive.exports("tracking_files", 4)),
+        ("navigation_feed", archive.interleaved_loads("navigation_feed", 4)),
+        ("category_lines", archive.exports("category_lines")),
     ]
     for table, loads in cuts:
         assert len(loads) == 4
         assert Counter(stack(loads.values()).collect()) == Counter(archive.scan(table).collect())
 
 
+def test_every_export_is_a_load_of_its_own_that_keeps_its_name(spark, tmp_path):
+    lines = [(f"export-{day}", START + timedelta(days=day), 1, "p;c;a;d") for day in range(15)]
+    later = list(Archive(spark, payloads.write_archive(tmp_path, category_lines=lines[5:])).exports("category_lines"))
+    loads = Archive(spark, payloads.write_archive(tmp_path, category_lines=lines)).exports("category_lines")
+    assert [rows_of(load) for load in loads.values()] == [[line] for line in lines]
+    assert list(loads)[5:] == later
+
+
+def test_a_scratch_folder_removes_nothing_outside_itself(spark):
+    with pytest.raises(ValueError, match="leads out"):
+        ScratchFolder(spark, "run").remove("../*")
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get(session.CHECKPOINT_SETTING))
     assert Path(session.new_folder(spark, "run")).parent == shared

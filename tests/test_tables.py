@@ -5,11 +5,16 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.compare import assert_rows
 from tests.payloads import frame
+from tillstream.jobs import upkeep
 from tillstream.tables.append import AppendTable
+from tillstream.tables.distinct import DistinctTable
+from tillstream.tables.folders import Folder
 from tillstream.tables.merge import MergeTable, UpsertTable, superseded_parts
+from tillstream.tables.named import TableName, open_table
 
 SCHEMA = "key STRING, amount BIGINT"
 MONDAY, TUESDAY = date(2024, 3, 11), date(2024, 3, 12)
@@ -66,8 +71,6 @@ def test_a_stopped_rewrite_is_finished_by_the_next_and_spares_new_loads(spark, t
     table.append(daily(spark, (MONDAY, "d", 4)), "three")
     with pytest.raises(RuntimeError, match="must finish"):
         table.rewrite("other", lambda rows, load: rows)
-    with pytest.raises(RuntimeError, match="must finish"):
-        table.read_days(table.read(), without_load="four")
     negate()
     table.append(daily(spark, (MONDAY, "c", 3)), "two")
     assert_rows(table.read(), [(MONDAY, "a", -1), (TUESDAY, "b", 2), (MONDAY, "c", -3), (MONDAY, "d", 4)])
@@ -78,7 +81,7 @@ def test_merging_counts_each_load_once_and_keeps_few_parts(spark, tmp_path, stop
         spark, str(tmp_path), SCHEMA, lambda rows: rows.groupBy("key").agg(F.sum("amount").alias("amount"))
     )
     rows = frame(spark, [("a", 1), ("a", 1), (None, 5)], SCHEMA)
-    with stop_at("make", "_loads"):
+    with stop_at("move", "_versions"):
         table.merge(rows, "load-0")
     assert table.read().isEmpty()
     for number in (0, 1, 2, 1, 3, 4, 5, 0):
@@ -86,7 +89,8 @@ def test_merging_counts_each_load_once_and_keeps_few_parts(spark, tmp_path, stop
     assert_rows(table.read(), [("a", 12), (None, 30)])
     in_use = {str(Path(file.removeprefix("file://")).parent) for file in table.read().inputFiles()}
     assert len(in_use) <= 2
-    assert len(superseded_parts(spark, str(tmp_path))) + len(in_use) == 6
+    # Six loads and the attempt that was stopped.
+    assert len(superseded_parts(spark, str(tmp_path))) + len(in_use) == 7
     assert in_use.isdisjoint(superseded_parts(spark, str(tmp_path)))
 
 
@@ -112,3 +116,42 @@ def test_upserts_replace_remove_and_bring_back_keys(spark, tmp_path):
         assert_rows(table.read(), [("a", None), ("b", 3), ("d", 2)])
         table.compact()
     assert spark.read.parquet(*table.read().inputFiles()).count() == 3
+
+
+def test_merging_never_lists_the_earlier_loads(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Folder, "glob")
+    table = MergeTable(spark, str(tmp_path), SCHEMA, lambda rows: rows)
+    for number in range(9):
+        assert table.version() == number
+        table.merge(frame(spark, [("a", number)], SCHEMA), f"load-{number}")
+    assert [table.has_load(f"load-{number}") for number in (0, 8, 9)] == [True, True, False]
+    assert_rows(table.read().select("amount"), zip(range(9)))
+
+
+def test_a_distinct_table_returns_only_new_rows_also_on_a_retry(spark, tmp_path):
+    table = DistinctTable(spark, str(tmp_path), SCHEMA, F.xxhash64("key"))
+    first, second = [("a", 1), ("a", None), (None, 2)], [("a", 2), (None, None)]
+    assert_rows(table.add(frame(spark, first * 2, SCHEMA), "one"), first)
+    for _ in range(2):
+        assert_rows(table.add(frame(spark, first + second, SCHEMA), "two"), second)
+    assert table.add(frame(spark, [], SCHEMA), "three").isEmpty()
+    assert_rows(table.read(), first + second)
+    assert_rows(table.read_clusters(frame(spark, [(None, 0)], SCHEMA)), [(None, 2, "one"), (None, None, "two")])
+
+
+@pytest.mark.parametrize(("file_format", "by_day"), [("orc", False), ("parquet", True), ("json", False)])
+def test_a_named_table_shows_appends_retries_and_compaction(spark, stop_at, file_format, by_day):
+    name, schema = TableName("named", f"in_{file_format}", file_format), StructType.fromDDL(SCHEMA)
+    table, query = open_table(spark, name, schema, by_day), f"SELECT key, amount FROM named.in_{file_format}"
+    assert spark.sql(query).isEmpty()
+    rows = daily(spark, (MONDAY, "a", 1), (TUESDAY, "b", None))
+    with stop_at("make", "_loads"):
+        table.append(rows, "one")
+    for load in ("one", "two", "one"):
+        open_table(spark, name, schema, by_day).append(rows, load)
+    for _ in range(2):
+        assert_rows(spark.sql(query), [("a", 1), ("b", None)] * 2)
+        upkeep.compact(table)
+    assert [file.rpartition(".")[2] for file in spark.sql(query).inputFiles()] == [file_format] * (1 + by_day)
+    with pytest.raises(ValueError, match="other columns"):
+        open_table(spark, name, schema[:1], by_day)

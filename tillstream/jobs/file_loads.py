@@ -16,32 +16,37 @@ from tillstream.jobs.writers import quarantine_table
 from tillstream.operators import categories, tracking
 from tillstream.sources import exports
 from tillstream.sources.topics import Topic
-from tillstream.tables.append import AppendTable
+from tillstream.tables.named import Location, open_table
 
 _BOOKING_FORMS = {"text": tracking.as_text, "xml": tracking.as_xml}
 
 
 def load_tracking_files(
-    spark: SparkSession, input_path: str, table: str, quarantine: str, load: str | None = None, by_day: bool = False
+    spark: SparkSession,
+    input_path: str,
+    table: Location,
+    quarantine: Location,
+    load: str | None = None,
+    by_day: bool = False,
 ) -> None:
     """Load the carriers' XML exports, small or huge, into the tracking table."""
     decoded = exports.read_booking_exports(spark, input_path)
-    target = AppendTable(spark, table, schemas.TRACKING, by_day)
+    target = open_table(spark, table, schemas.TRACKING, by_day)
     writers.write_tracking(decoded, load or _new_load(), target, quarantine_table(spark, quarantine))
 
 
 def load_categories(
     spark: SparkSession,
     input_path: str,
-    table: str,
-    quarantine: str,
+    table: Location,
+    quarantine: Location,
     delimiter: str = ";",
     line_end: str | None = None,
     load: str | None = None,
 ) -> None:
     """Load delimited category exports into the categories table."""
     decoded = categories.decode(exports.read_lines(spark, input_path, line_end), delimiter)
-    target = AppendTable(spark, table, schemas.CATEGORIES)
+    target = open_table(spark, table, schemas.CATEGORIES)
     writers.write_categories(decoded, load or _new_load(), target, quarantine_table(spark, quarantine))
 
 

@@ -10,12 +10,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstream.curated import events
+from tillstream.operators.frames import cached, no_rows
+from tillstream.operators.lookups import having_keys
 from tillstream.session import materialise
+from tillstream.tables.fan_out import write_all
 from tillstream.tables.merge import MergeTable
 
-_SCHEMA = f"copy_key STRING, message_id BIGINT, load STRING, event STRUCT<{events.SCHEMA}>"
+_FIRSTS = "copy_hash BIGINT, copy_key STRING, message_id BIGINT"
 
 
 class TouchedGroups(NamedTuple):
@@ -23,56 +27,42 @@ class TouchedGroups(NamedTuple):
 
     Attributes:
         current: Those that stand now, from which the groups' rows are derived.
-        outdated: All that stored rows may stem from; None on the first load.
+        outdated: All that stored rows may stem from.
     """
 
     current: DataFrame
-    outdated: DataFrame | None
+    outdated: DataFrame
 
 
 class EventLedger:
-    """Remembers every hit: in full for the given ``kinds``, and otherwise only enough to recognise a copy.
+    """Remembers the least message id of every set of copies, and apart from those the hits that a table uses.
 
-    ``grouped`` picks the events that the derived table uses, and gives them the ``group`` columns.
+    ``grouped`` picks those hits and gives them the ``group`` columns. Both tables are sorted by the hash by which
+    they are searched, so a load skips most of their pages and never shuffles their history.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        kinds: Sequence[str],
-        grouped: Callable[[DataFrame], DataFrame],
-        group: Sequence[str],
+        self, spark: SparkSession, path: str, grouped: Callable[[DataFrame], DataFrame], group: Sequence[str]
     ) -> None:
-        self._table = MergeTable(spark, path, _SCHEMA, _first_copies_by_kind)
-        self._kinds = kinds
-        self._grouped = grouped
-        self._group = list(group)
+        self._grouped = lambda hits: grouped(hits).withColumn("group_hash", F.xxhash64(*group))
+        used = self._grouped(no_rows(spark, StructType.fromDDL(f"{events.SCHEMA}, copy_hash BIGINT")))
+        self._hits = MergeTable(spark, f"{path}/hits", used.schema.toDDL(), _each_once)
+        self._firsts = MergeTable(spark, f"{path}/firsts", _FIRSTS, _least)
 
     def merge(self, delivered: DataFrame, load: str) -> TouchedGroups:
-        """Record ``delivered`` hits. The check for copies scans the ledger once; nothing else grows with it."""
-        event = F.when(F.col("kind").isin(*self._kinds), F.struct("*")).alias("event")
-        self._table.merge(delivered.select("copy_key", "message_id", F.lit(load).alias("load"), event), load)
-        loads, stored = self._table.loads(), self._table.read_unmerged()
-        if loads == [load]:
-            return TouchedGroups(self._events(stored), None)
+        """Record ``delivered`` hits, and find the groups that gain one of them or have a copy of one."""
+        with cached(delivered.withColumn("copy_hash", F.xxhash64("copy_key"))) as batch:
+            write_all([(self._firsts.merge, batch), (self._hits.merge, self._grouped(batch))], load)
+            hits = self._hits.read_unmerged()
+            touched = materialise(having_keys(hits, having_keys(hits, batch, "copy_hash"), "group_hash").distinct())
+        firsts = _least(having_keys(self._firsts.read_unmerged(), touched, "copy_hash"))
+        return TouchedGroups(touched.join(firsts, ["copy_key", "message_id"], "left_semi"), touched)
 
-        earlier = self._table.read_unmerged(loads.index(load))
-        arrived = self._table.read_unmerged(loads.index(load) + 1).where(F.col("load") == load)
-        maybe_displaced = _sharing(self._events(earlier), arrived, ["copy_key"])
-        changed = self._events(arrived).unionByName(maybe_displaced)
-        touched = materialise(_sharing(self._events(stored.union(earlier)), changed, self._group))
-        standing = events.first_copies(_sharing(stored, touched, ["copy_key"]))
-        return TouchedGroups(_sharing(self._events(standing), touched, self._group), touched)
 
-    def _events(self, entries: DataFrame) -> DataFrame:
-        return self._grouped(entries.select("event.*"))
+def _each_once(hits: DataFrame) -> DataFrame:
+    return hits.distinct().sortWithinPartitions("group_hash")
 
 
-def _first_copies_by_kind(entries: DataFrame) -> DataFrame:
-    """Sorted, so that a scan for some kinds skips the Parquet pages of all other hits."""
-    return events.first_copies(entries).sortWithinPartitions("event.kind")
-
-
-def _sharing(rows: DataFrame, others: DataFrame, columns: list[str]) -> DataFrame:
-    return rows.join(others.select(*columns).distinct(), columns, "left_semi")
+def _least(copies: DataFrame) -> DataFrame:
+    least = copies.groupBy("copy_hash", "copy_key").agg(F.min("message_id").alias("message_id"))
+    return least.sortWithinPartitions("copy_hash")

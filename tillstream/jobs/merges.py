@@ -69,7 +69,7 @@ class OrderTable(CuratedTable):
     """The web orders, beside a ledger from which a retried hit is recognised."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._ledger = EventLedger(spark, f"{path}/ledger", ["checkout"], orders.confirmations, ["order_id"])
+        self._ledger = EventLedger(spark, f"{path}/ledger", orders.confirmations, ["order_id"])
         self._table = UpsertTable(spark, f"{path}/orders", orders.SCHEMA, ["order_id"])
 
     def merge(self, messages: DataFrame, load: str) -> None:

@@ -56,7 +56,17 @@ def reload_product_views(messages: DataFrame, table: AppendTable, day: date) ->
 
 
 def compact(table: AppendTable, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite the days that have more files than their size calls for, after checking that no row changes."""
+    """Rewrite the table, or each of its days, if it has more files than its size calls for; no row may change."""
+    if table.by_day:
+        _compact_days(table, target_file_bytes)
+        return
+    used = table.usage()
+    wanted = max(1, math.ceil(used.bytes / target_file_bytes))
+    if wanted < used.files or table.unfinished_rewrite():
+        table.rewrite("compaction", lambda rows, load: rows.repartition(wanted), verify=_require_same_rows)
+
+
+def _compact_days(table: AppendTable, target_file_bytes: int) -> None:
     usage = table.usage_by_day()
     wanted = {day: math.ceil(used.bytes / target_file_bytes) for day, used in usage.items()}
     files = {day: count for day, count in wanted.items() if count < usage[day].files}
@@ -75,13 +85,10 @@ def _file_number(files: dict[str, int]) -> Column:
 
 
 def _require_same_rows(old_rows: DataFrame, new_rows: DataFrame) -> None:
-    """Compare each day's row count and sum of row hashes, which needs no shuffle of the rows."""
+    """Compare the row counts and the sums of the rows' hashes, which needs no shuffle of the rows."""
 
-    def signed(rows: DataFrame, sign: int) -> DataFrame:
-        row_hash = F.xxhash64(json_text.render(F.struct("*"))).cast("decimal(20)")
-        return rows.select("day", F.lit(sign).alias("rows"), (row_hash * sign).alias("hashes"))
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.agg(F.count("*"), F.sum(F.xxhash64(json_text.render(F.struct("*"))).cast("decimal(20)")))
 
-    balance = signed(old_rows, 1).unionByName(signed(new_rows, -1)).groupBy("day")
-    changed = balance.agg(((F.sum("rows") != 0) | (F.sum("hashes") != 0)).alias("changed")).where("changed").first()
-    if changed:
-        raise RuntimeError(f"compaction would change the rows of {changed.day}")
+    if len(set(totals(old_rows).union(totals(new_rows)).collect())) > 1:
+        raise RuntimeError("compaction would change the rows")

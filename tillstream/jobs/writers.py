@@ -16,6 +16,7 @@ from tillstream.operators.frames import cached
 from tillstream.sources.topics import Topic
 from tillstream.tables.append import AppendTable
 from tillstream.tables.fan_out import Write, write_all
+from tillstream.tables.named import Location, open_table
 
 
 @dataclass(frozen=True)
@@ -30,20 +31,20 @@ class Destination:
         cls,
         spark: SparkSession,
         table_schemas: Mapping[str, StructType],
-        locations: Mapping[str, str],
-        quarantine: str,
+        locations: Mapping[str, Location],
+        quarantine: Location,
         by_day: bool = False,
     ) -> Self:
         """Open the tables of ``table_schemas`` at their ``locations``."""
         if locations.keys() != table_schemas.keys():
             raise ValueError(f"expected a location for each of {', '.join(table_schemas)}")
-        tables = {name: AppendTable(spark, locations[name], schema, by_day) for name, schema in table_schemas.items()}
+        tables = {name: open_table(spark, locations[name], schema, by_day) for name, schema in table_schemas.items()}
         return cls(tables, quarantine_table(spark, quarantine))
 
 
-def quarantine_table(spark: SparkSession, path: str) -> AppendTable:
+def quarantine_table(spark: SparkSession, location: Location) -> AppendTable:
     """A table of rejected records, which has the same columns for all jobs."""
-    return AppendTable(spark, path, schemas.QUARANTINE)
+    return open_table(spark, location, schemas.QUARANTINE)
 
 
 def with_day(records: DataFrame) -> DataFrame:
@@ -58,7 +59,8 @@ def for_writing(decoded: DataFrame) -> DataFrame:
 
 def pixel_table_writes(decoded: DataFrame, destination: Destination) -> list[Write]:
     """The appends that bring accepted hits into the five clickstream tables."""
-    return [(table.append, pixel.table_rows(decoded, name, "day")) for name, table in destination.tables.items()]
+    tables = destination.tables.items()
+    return [(table.append, pixel.table_rows(decoded, name, "day", "publish_time")) for name, table in tables]
 
 
 def write_pixels(decoded: DataFrame, load: str, destination: Destination) -> None:
@@ -76,7 +78,7 @@ def write_shipments(
     processing_time: datetime | None = None,
 ) -> None:
     """Fill the four booking tables, and publish JSON stamped ``processing_time`` or now to ``feed``."""
-    with cached(for_writing(decoded)) as batch:
+    with cached(for_writing(decoded if feed else shipments.without_label_bodies(decoded))) as batch:
         writes = [
             (table.append, shipments.table_rows(batch, name, "day")) for name, table in destination.tables.items()
         ]

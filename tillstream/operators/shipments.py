@@ -99,6 +99,15 @@ def _line(detail: Column) -> Column:
     )
 
 
+def without_label_bodies(decoded: DataFrame) -> DataFrame:
+    """Drop the labels' bodies, which are most of a message's size and which only the JSON feed needs."""
+
+    def slimmed(shipment: Column) -> Column:
+        return shipment.withField("labels", F.transform(shipment["labels"], lambda label: label.dropFields("body")))
+
+    return decoded.withColumn("booked", F.transform("booked", slimmed))
+
+
 def responses(decoded: DataFrame) -> DataFrame:
     """The accepted messages with their numbers of ``shipments``, ``labels`` and ``details``."""
     elements = {

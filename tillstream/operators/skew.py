@@ -20,6 +20,7 @@ def salted_join(
     how: Literal["inner", "left"] = "inner",
     fact_count: int | None = None,
     condition: Column | None = None,
+    rows_per_salt: int | None = None,
 ) -> DataFrame:
     """Join ``facts`` with a ``lookup`` that has few rows per ``key``, optionally on a further ``condition``.
 
@@ -28,14 +29,16 @@ def salted_join(
     comes straight from an aggregation on the key, as lookups usually do.
 
     ``facts`` is read twice, so it is materialised here. A caller whose facts are already cheap to
-    read skips that by passing an upper bound of their number as ``fact_count``.
+    read skips that by passing an upper bound of their number as ``fact_count``. A lookup with many
+    rows per key calls for fewer ``rows_per_salt`` than ``ROWS_PER_SALT``.
     """
+    rows_per_salt = min(ROWS_PER_SALT, rows_per_salt or ROWS_PER_SALT)
     if fact_count is None:
         facts, fact_count = materialise_counted(facts)
     matches = [F.col(key) == F.col("lookup_key")] + ([] if condition is None else [condition])
     lookup = lookup.withColumnRenamed(key, "lookup_key")
-    if fact_count > ROWS_PER_SALT:
-        sizes = facts.groupBy(F.xxhash64(key).alias("hot_key")).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts"))
+    if fact_count > rows_per_salt:
+        sizes = facts.groupBy(F.xxhash64(key).alias("hot_key")).agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
         hot_keys = F.broadcast(sizes.where("salts > 1").orderBy(F.desc("salts"), "hot_key").limit(MAX_SALTED_KEYS))
         salts = F.coalesce("salts", F.lit(1))
 

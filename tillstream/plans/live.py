@@ -3,12 +3,14 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillstream.functions.times import time_slice
 from tillstream.plans.entities import Entities
 from tillstream.plans.workspace import REPORT_TIME, Workspace
 from tillstream.sources.archive import Archive
-from tillstream.sources.topics import ParquetTopic
 from tillstream.streaming import parcels, shopping, visits, windows
+from tillstream.tables.folders import Folder
 
 
 def _window_totals(spark: SparkSession, archive_dir: str, feed: str, measure: windows.Measure) -> DataFrame:
@@ -39,17 +41,26 @@ def stream_tracking_windows(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def stream_late_hit_diversion(
-    spark: SparkSession, archive_dir: str, lateness: timedelta = timedelta(minutes=10), deliveries: int = 3
+    spark: SparkSession,
+    archive_dir: str,
+    lateness: timedelta = timedelta(minutes=10),
+    interval: timedelta = timedelta(minutes=1),
+    intervals_per_batch: int = 20_000,
 ) -> DataFrame:
     """Ten-second pixel windows that close for good, with the hits diverted for coming later.
 
-    What is late depends on when it arrives, so the log is delivered in pieces, in its stored order.
+    The log is replayed in the recorded order of arrival, as a job that ran every ``interval`` would have seen it.
+    Neither the files that hold the log nor ``intervals_per_batch`` change the result.
     """
-    work = Workspace(spark, "late-hits")
-    topic, table = ParquetTopic(work / "topic"), windows.ClosingPixelWindows(spark, work / "windows", lateness)
-    for load, messages in Archive(spark, archive_dir).arrivals("pixel_log", deliveries).items():
-        topic.publish(messages, load)
-        table.start(topic, work.stream).awaitTermination()
+    work, log = Workspace(spark, "late-hits"), Archive(spark, archive_dir).pixel_log_with_arrivals()
+    table = windows.ClosingPixelWindows(spark, work / "windows", lateness)
+    folder = Folder(spark, work / "deliveries")
+    batch = time_slice(F.col("arrival_time"), interval * intervals_per_batch)
+    log.withColumn("batch", batch).write.parquet(folder / "waiting", partitionBy="batch")
+    for number in sorted(int(name.rpartition("=")[2]) for name in folder.glob("waiting/batch=*")):
+        folder.move(f"waiting/batch={number}", f"arrived/{number}")
+        arrived = spark.readStream.schema(log.schema).parquet(folder / "arrived/*")
+        table.replay(arrived, interval, work.stream).awaitTermination()
     return table.read()
 
 

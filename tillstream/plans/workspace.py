@@ -6,13 +6,14 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillstream.session import new_folder
 from tillstream.streaming.runner import StreamSettings
 from tillstream.tables.append import AppendTable
+from tillstream.tables.folders import ScratchFolder
 
 # Defaults of the runs that need a point in time; each takes another as an argument.
 REPORT_TIME = datetime(2024, 4, 8, tzinfo=UTC)
 TRAINING_CUTOFF = datetime(2024, 4, 1, tzinfo=UTC)
+RETENTION_CUTOFF = datetime(2024, 3, 25, tzinfo=UTC)
 REPAIR_DAY = date(2024, 3, 20)
 
 
@@ -21,17 +22,21 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self._spark = spark
-        self._root = new_folder(spark, purpose)
+        self._root = ScratchFolder(spark, purpose)
         self.quarantine = self / "quarantine"
         self.stream = StreamSettings(checkpoint=self / "checkpoint")
 
     def __truediv__(self, name: str) -> str:
-        return f"{self._root}/{name}"
+        return self._root / name
 
     def locations(self, tables: Iterable[str]) -> dict[str, str]:
         """A location for each of the named tables."""
         return {name: self / name for name in tables}
 
+    def remove_replaced_files(self) -> None:
+        """Delete the files that this run wrote into its tables and has since replaced."""
+        self._root.remove("*/_rewrites/*/old")
+
     def read(self, table: str, schema: StructType) -> DataFrame:
         """The rows that a job has appended to a table here."""
         return AppendTable(self._spark, self / table, schema).read()

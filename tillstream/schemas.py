@@ -31,6 +31,12 @@ def _table(*fields: StructField) -> StructType:
 
 MESSAGES = _table(_required("message_id", LongType()), _required("publish_time", TimestampType()), _optional("value"))
 
+ARRIVALS = _table(
+    _required("delivery_id", LongType()),
+    _required("message_id", LongType()),
+    _required("arrival_time", TimestampType()),
+)
+
 EXPORT_FILES = _table(_required("file_name"), _required("file_time", TimestampType()), _required("content"))
 
 EXPORT_LINES = _table(
@@ -120,3 +126,9 @@ NAVIGATION = _table(
     *map(_optional, ("date", "referer", "url", "sessionId", "localUid", "userAgent", "type")),
     *map(_optional, ("transactionAmount", "transactionId")),
 )
+
+WAREHOUSE_TABLES = PIXEL_TABLES | SHIPMENT_TABLES
+WAREHOUSE_TABLES |= {"navigation": NAVIGATION, "categories": CATEGORIES, "tracking": TRACKING}
+
+# Retention goes by the time of publication, so clickstream tables under a retention period store it too.
+RETAINED_PIXEL_TABLES = {name: _table(*schema, MESSAGES["publish_time"]) for name, schema in PIXEL_TABLES.items()}

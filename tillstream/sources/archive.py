@@ -7,13 +7,15 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.schemas import EXPORT_FILES, EXPORT_LINES, MESSAGES
+from tillstream.schemas import ARRIVALS, EXPORT_FILES, EXPORT_LINES, MESSAGES
+from tillstream.session import materialise
 from tillstream.sources.topics import ParquetTopic, Topic, spread
 from tillstream.tables.folders import Folder
 
 FEEDS = ("pixel_log", "navigation_feed", "shipment_feed", "tracking_feed")
 
-_SCHEMAS = dict.fromkeys(FEEDS, MESSAGES) | {"tracking_files": EXPORT_FILES, "category_lines": EXPORT_LINES}
+_SCHEMAS = {"tracking_files": EXPORT_FILES, "category_lines": EXPORT_LINES, "pixel_arrivals": ARRIVALS}
+_SCHEMAS |= dict.fromkeys(FEEDS, MESSAGES)
 
 # All sizes are of compressed Parquet, which decodes to about ten times as much text.
 _WORTH_A_TASK = 64 << 10
@@ -50,17 +52,23 @@ class Archive:
         cuts = self._even_cuts(table, F.unix_micros(time), count)
         return self._cut(table, time, [F.timestamp_micros(cut) for cut in cuts])
 
-    def arrivals(self, feed: str, count: int) -> dict[str, DataFrame]:
-        """The whole feed as ``count`` named loads that follow the order of the rows in each stored file."""
-        position = F.col("_metadata.row_index")
-        return self._cut(feed, position, self._even_cuts(feed, position, count))
+    def interleaved_loads(self, feed: str, count: int) -> dict[str, DataFrame]:
+        """The whole feed as ``count`` named loads, each of which has some messages of every time."""
+        share = F.pmod(F.xxhash64("message_id"), F.lit(count))
+        return self._cut(feed, share, [F.lit(number) for number in range(1, count)])
 
-    def exports(self, table: str, max_loads: int) -> dict[str, DataFrame]:
-        """The whole table as one load per export; beyond ``max_loads``, neighbouring exports share a load."""
-        times = self.scan(table).select(F.unix_micros("file_time")).distinct().take(max_loads + 1)
-        if len(times) > max_loads:
-            return self.loads(table, max_loads)
-        return self._cut(table, F.col("file_time"), [F.timestamp_micros(F.lit(time)) for (time,) in sorted(times)[1:]])
+    def exports(self, table: str) -> dict[str, DataFrame]:
+        """The whole table as one load per export, oldest first, each named by its time in microseconds."""
+        rows = self.scan(table)
+        times = sorted(time for (time,) in rows.select(F.unix_micros("file_time")).distinct().collect())
+        return {f"{table}-at-{time}": rows.where(f"file_time = timestamp_micros({time})") for time in times}
+
+    def pixel_log_with_arrivals(self) -> DataFrame:
+        """The pixel log with each message's first ``arrival_time``; one that has none arrives as it is published."""
+        first = self.scan("pixel_arrivals").groupBy("message_id").agg(F.min("arrival_time").alias("arrival_time"))
+        # Stored, so that adaptive execution can split a message that was delivered very often.
+        joined = self.read("pixel_log").join(materialise(first), "message_id", "left")
+        return joined.withColumn("arrival_time", F.coalesce("arrival_time", "publish_time"))
 
     def restore_tracking_files(self, folder: str) -> str:
         """Write each archived XML export back as a file in the new ``folder``, and return that."""
@@ -68,8 +76,13 @@ class Archive:
         return folder
 
     def restore_category_files(self, folder: str) -> str:
-        """Write the archived category lines back as text files in the new ``folder``, and return that."""
-        self.scan("category_lines").select("line").write.text(folder)
+        """Write the archived category lines back as text files in the new ``folder``, and return that.
+
+        Readers drop a byte-order mark at the start of a file. Each file gets one of its own, so that no line loses one.
+        """
+        opens_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+        marked = F.concat(F.when(opens_file, "\ufeff").otherwise(""), "line")
+        self.scan("category_lines").select(marked).write.option("maxRecordsPerFile", 0).text(folder)
         return folder
 
     def _even_cuts(self, table: str, measure: Column, count: int) -> list[Column]:

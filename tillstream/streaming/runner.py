@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from concurrent.futures import Future
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +23,7 @@ class StreamSettings:
     interval: str | None = None
 
 
-def start_loads(rows: DataFrame, write: Callable[[DataFrame, str], None], settings: StreamSettings) -> StreamingQuery:
+def start_loads(rows: DataFrame, write: Callable[[DataFrame, str], Any], settings: StreamSettings) -> StreamingQuery:
     """Call ``write(batch, load name)`` for every micro-batch of ``rows``.
 
     After a stop Spark repeats the unfinished batch with the same rows. Its name is the same too,

@@ -1,33 +1,39 @@
 """Live tables about what visitors view, put in the cart and buy. None of them drops a late message."""
 
-import math
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.curated import events
 from tillstream.functions.text import list_entries
-from tillstream.functions.times import DAY, instant, shifted, time_slice, utc_day, utc_hour
+from tillstream.functions.times import DAY, HOUR, instant, shifted, time_slice, utc_hour
 from tillstream.jobs.ledger import EventLedger
 from tillstream.operators import pixel, shipments
-from tillstream.operators.frames import cached, stack
+from tillstream.operators.frames import stack
+from tillstream.operators.lookups import having_keys
 from tillstream.operators.ranking import top_per_key
 from tillstream.operators.skew import salted_join
-from tillstream.session import materialise
+from tillstream.session import materialise, materialise_counted
 from tillstream.sources.topics import Topic
 from tillstream.streaming.runner import StreamSettings, start_loads
 from tillstream.tables.append import AppendTable
-from tillstream.tables.merge import UpsertTable
+from tillstream.tables.distinct import DistinctTable
+from tillstream.tables.merge import MergeTable, UpsertTable
+
+# Each of an order id's checkouts is paired with all its bookings, so few of them make a task's worth of pairs.
+_CHECKOUTS_PER_TASK = 1_000
 
 
 class TrendingProducts:
-    """The most viewed products per site and hour. A batch re-ranks only the hours that it touches."""
+    """The most viewed products per site and hour. A batch adds to the counts, and re-ranks where it did."""
 
     def __init__(self, spark: SparkSession, path: str, top: int = 5) -> None:
         place = "hour_start TIMESTAMP, site STRING"
-        self._views = AppendTable(spark, f"{path}/views", f"{place}, product_id STRING, message_id BIGINT", by_day=True)
+        product, hour = f"{place}, product_id STRING", time_slice(F.col("hour_start"), HOUR)
+        self._views = DistinctTable(spark, f"{path}/views", f"{product}, message_id BIGINT", hour)
+        self._counts = MergeTable(spark, f"{path}/counts", f"{product}, place_hash BIGINT, views BIGINT", self._add_up)
         self._ranking = UpsertTable(
             spark,
             f"{path}/ranking",
@@ -43,7 +49,6 @@ class TrendingProducts:
             pixel.decode(source.stream(self._spark)), "product_details", "message_id", "publish_time"
         )
         views = rows.where(F.col("PRODUCT_ID") != "").select(
-            utc_day(F.col("publish_time")).alias("day"),
             utc_hour(F.col("publish_time")).alias("hour_start"),
             F.col("HOST_EXTENSION").alias("site"),
             F.col("PRODUCT_ID").alias("product_id"),
@@ -57,12 +62,15 @@ class TrendingProducts:
 
     def _write(self, views: DataFrame, load: str) -> None:
         place = ["hour_start", "site"]
-        with cached(views) as batch:
-            earlier = self._views.read_days(batch, without_load=load)
-            touched = earlier.join(batch.select(*place).distinct(), place, "left_semi").unionByName(batch)
-            counts = touched.groupBy(*place, "product_id").agg(F.count_distinct("message_id").alias("views"))
-            self._ranking.upsert(top_per_key(counts, place, [F.desc("views"), "product_id"], self._top), load)
-            self._views.append(batch, load)
+        new = self._views.add(views, load).withColumns({"place_hash": F.xxhash64(*place), "views": F.lit(1)})
+        self._counts.merge(new, load)
+        touched = self._add_up(having_keys(self._counts.read_unmerged(), new, "place_hash"))
+        self._ranking.upsert(top_per_key(touched, place, [F.desc("views"), "product_id"], self._top), load)
+
+    @staticmethod
+    def _add_up(counts: DataFrame) -> DataFrame:
+        totals = counts.groupBy("place_hash", "hour_start", "site", "product_id").agg(F.sum("views").alias("views"))
+        return totals.sortWithinPartitions("place_hash")
 
 
 class AbandonedCarts:
@@ -74,11 +82,11 @@ class AbandonedCarts:
     _GROUP = ("user_id", "product_id", "period")
 
     def __init__(self, spark: SparkSession, path: str, patience: timedelta = DAY) -> None:
-        self._ledger = EventLedger(spark, f"{path}/ledger", ["cart", "checkout"], self._by_period, self._GROUP)
         schema = "message_id BIGINT, user_id STRING, product_id STRING, site STRING, added_at TIMESTAMP"
         self._unbought = UpsertTable(spark, f"{path}/unbought", schema, ["message_id"])
         self._spark = spark
         self._patience = patience
+        self._ledger = EventLedger(spark, f"{path}/ledger", self._by_period, self._GROUP)
 
     def start(self, source: Topic, settings: StreamSettings) -> StreamingQuery:
         """Keep the table up to date from the pixel log."""
@@ -129,12 +137,12 @@ class CheckoutBookings:
     """Checkouts paired with the carrier bookings published up to ``wait`` after them.
 
     Spark's outer join of two streams needs a watermark and drops what arrives behind it. Here both
-    sides are stored by day, and a batch is matched against the stored days within reach of it.
+    sides are stored by their order's hash, and only the pairs with a new side are formed.
     """
 
     def __init__(self, spark: SparkSession, path: str, wait: timedelta = DAY) -> None:
         seen = "is_checkout BOOLEAN, message_id BIGINT, publish_time TIMESTAMP, order_id STRING, carrier STRING"
-        self._seen = AppendTable(spark, f"{path}/seen", seen, by_day=True)
+        self._seen = DistinctTable(spark, f"{path}/seen", seen, F.xxhash64("order_id"))
         matches = (
             "checkout_message_id BIGINT, booking_message_id BIGINT, order_id STRING, "
             "checkout_time TIMESTAMP, booking_time TIMESTAMP, booking_carrier STRING"
@@ -156,37 +164,36 @@ class CheckoutBookings:
             baskets.where(F.col("ORDER_ID") != "").selectExpr("true AS is_checkout", *envelope, "ORDER_ID AS order_id"),
             booked.selectExpr("false AS is_checkout", *envelope, "OrderId AS order_id", "CarrierName AS carrier"),
         ]
-        return start_loads(stack(sides).withColumn("day", utc_day(F.col("publish_time"))), self._write, settings)
+        return start_loads(stack(sides), self._write, settings)
 
     def read(self) -> DataFrame:
         """One row per match, and one with null booking columns per checkout that has none so far."""
         return self._matches.read()
 
     def _write(self, arrived: DataFrame, load: str) -> None:
-        days = math.ceil(self._wait / DAY)
-        within_reach = F.transform(F.sequence(F.lit(-days), F.lit(days)), lambda offset: F.date_add("day", offset))
-        with cached(arrived) as batch:
-            earlier = self._seen.read_days(batch.select(F.explode(within_reach).alias("day")), without_load=load)
-            related = earlier.join(batch.select("order_id").distinct(), "order_id", "left_semi").unionByName(batch)
-            pairs = materialise(self._pairs(related.distinct()))
-            matched = pairs.select("checkout_message_id").distinct()
-            waiting = _checkouts(batch.distinct()).join(matched, "checkout_message_id", "left_anti")
-            no_longer_waiting = matched.withColumn("booking_message_id", F.lit(None).cast("bigint"))
-            self._matches.upsert(stack([pairs, waiting]), load, removed=no_longer_waiting)
-            self._seen.append(batch, load)
-
-    def _pairs(self, messages: DataFrame) -> DataFrame:
-        """Join on the order and a period as long as ``wait``, so that a hot order id is split over time."""
+        related, count = materialise_counted(self._seen.read_clusters(self._seen.add(arrived, load)))
+        new, old = related.where(F.col("load") == load), related.where(F.col("load") != load)
+        pairs = materialise(self._pairs(new, related, count).union(self._pairs(old, new, count)))
+        matched = pairs.select("checkout_message_id").distinct()
+        waiting = _checkouts(new).join(matched, "checkout_message_id", "left_anti")
+        no_longer_waiting = matched.withColumn("booking_message_id", F.lit(None).cast("bigint"))
+        self._matches.upsert(stack([pairs, waiting]), load, removed=no_longer_waiting)
+
+    def _pairs(self, with_checkouts: DataFrame, with_bookings: DataFrame, count: int) -> DataFrame:
+        """Join on the order and a period as long as ``wait``; an order id that is hot even there is salted."""
         checkout_time, booking_time = F.col("checkout_time"), F.col("booking_time")
-        period = time_slice(checkout_time, self._wait)
-        checkouts = _checkouts(messages).withColumn("period", F.explode(F.array(period, period + 1)))
-        bookings = messages.where("NOT is_checkout").selectExpr(
-            "message_id AS booking_message_id", "order_id", "publish_time AS booking_time", "carrier AS booking_carrier"
-        )
-        near = checkouts.join(
-            bookings.withColumn("period", time_slice(booking_time, self._wait)), ["order_id", "period"]
+
+        def meeting(time: Column, periods_on: int = 0) -> Column:
+            return F.struct("order_id", (time_slice(time, self._wait) + periods_on).alias("period"))
+
+        meetings = F.explode(F.array(meeting(checkout_time), meeting(checkout_time, 1)))
+        bookings = with_bookings.where("NOT is_checkout").withColumn("meeting", meeting(F.col("publish_time")))
+        offered = bookings.selectExpr(
+            "meeting", "message_id AS booking_message_id", "publish_time AS booking_time", "carrier AS booking_carrier"
         )
-        return near.where(booking_time.between(checkout_time, shifted(checkout_time, self._wait))).drop("period")
+        checkouts = _checkouts(with_checkouts).withColumn("meeting", meetings)
+        near = salted_join(checkouts, offered, "meeting", "inner", 2 * count, rows_per_salt=_CHECKOUTS_PER_TASK)
+        return near.where(booking_time.between(checkout_time, shifted(checkout_time, self._wait))).drop("meeting")
 
 
 def _checkouts(messages: DataFrame) -> DataFrame:

@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.curated import visits
-from tillstream.functions.times import utc_day
-from tillstream.operators.frames import cached
-from tillstream.session import materialise
+from tillstream.functions.times import HOUR, time_slice
 from tillstream.sources.topics import Topic
 from tillstream.streaming.runner import StreamSettings, start_loads
-from tillstream.tables.append import AppendTable
+from tillstream.tables.distinct import DistinctTable
 from tillstream.tables.merge import MergeTable
 
 
@@ -18,29 +16,20 @@ class NavigationEvents:
     """A table that holds each navigation event once.
 
     The table itself is the memory of what has been seen. Copies have the same event time, so a batch
-    is compared only with the stored days that it touches, however long ago they were written.
+    is compared only with the stored hours that it touches, however long ago they were written.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = AppendTable(spark, path, visits.EVENT_SCHEMA, by_day=True)
+        self.table = DistinctTable(spark, path, visits.EVENT_SCHEMA, time_slice(F.col("event_time"), HOUR))
         self._spark = spark
 
     def start(self, source: Topic, settings: StreamSettings) -> StreamingQuery:
         """Append the events of ``source`` that the table lacks."""
-        return start_loads(visits.deliveries(source.stream(self._spark)), self._write, settings)
+        return start_loads(visits.deliveries(source.stream(self._spark)), self.table.add, settings)
 
     def read(self) -> DataFrame:
         """The distinct events."""
-        return self.table.read().drop("day")
-
-    def unseen(self, delivered: DataFrame, load: str) -> DataFrame:
-        """The distinct events of a cached batch that no other load has brought, each with its ``day``."""
-        dated = delivered.select(utc_day(F.col("event_time")).alias("day"), "*")
-        return dated.subtract(self.table.read_days(dated, without_load=load))
-
-    def _write(self, delivered: DataFrame, load: str) -> None:
-        with cached(delivered) as batch:
-            self.table.append(self.unseen(batch, load), load)
+        return self.table.read()
 
 
 class Visits:
@@ -60,7 +49,4 @@ class Visits:
         return self._visits.read()
 
     def _write(self, delivered: DataFrame, load: str) -> None:
-        with cached(delivered) as batch:
-            unseen = materialise(self._events.unseen(batch, load))
-        self._events.table.append(unseen, load)
-        self._visits.merge(visits.visit_pieces(unseen), load)
+        self._visits.merge(visits.visit_pieces(self._events.table.add(delivered, load)), load)

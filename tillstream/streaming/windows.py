@@ -9,14 +9,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.text import null_to_empty
-from tillstream.functions.times import micros
+from tillstream.functions.times import shifted, time_slice
 from tillstream.operators import navigation, pixel, shipments, tracking, windows
 from tillstream.operators.frames import cached, stack
+from tillstream.operators.lookups import broadcast_if_few
+from tillstream.session import materialise_counted
 from tillstream.sources.topics import Topic
 from tillstream.streaming.runner import StreamSettings, start_loads
 from tillstream.tables.append import AppendTable
@@ -121,8 +123,15 @@ class ClosingPixelWindows:
 
     def start(self, source: Topic, settings: StreamSettings) -> StreamingQuery:
         """Count the hits of ``source``, diverting those whose window has closed."""
-        hits = pixel.hits(source.stream(self._spark)).select("page_type", "message_id", "publish_time", "value")
-        return start_loads(windows.PIXEL_WINDOWS.assign(hits), self._write, settings)
+        return self._start(source.stream(self._spark), F.lit(0), settings)
+
+    def replay(self, deliveries: DataFrame, interval: timedelta, settings: StreamSettings) -> StreamingQuery:
+        """Work through a backlog with the outcome of having run a micro-batch every ``interval`` while it arrived.
+
+        ``deliveries`` is a stream of messages with their ``arrival_time``. Its micro-batches may have any size, as
+        long as they come in order of arrival and none ends within an interval.
+        """
+        return self._start(deliveries, time_slice(F.col("arrival_time"), interval), settings)
 
     def read(self) -> DataFrame:
         """Per window and page type: the ``hits`` counted, the ``late_hits`` diverted, and whether it is ``closed``."""
@@ -130,20 +139,31 @@ class ClosingPixelWindows:
         return (
             both.groupBy(*_WINDOW, "page_type")
             .agg(F.zeroifnull(F.sum("hits")).alias("hits"), F.count_if(F.isnull("hits")).alias("late_hits"))
-            .withColumn("closed", self._is_closed())
+            .withColumn("closed", self._is_closed(self._newest()))
         )
 
+    def _start(self, messages: DataFrame, turn: Column, settings: StreamSettings) -> StreamingQuery:
+        hits = pixel.hits(messages).select(turn.alias("turn"), "page_type", "message_id", "publish_time", "value")
+        return start_loads(windows.PIXEL_WINDOWS.assign(hits), self._write, settings)
+
     def _write(self, hits: DataFrame, load: str) -> None:
-        # The totals move the closing time, so they go last: a retry then divides the batch the same way.
-        is_closed = self._is_closed()
-        with cached(hits.withColumn("value", F.when(is_closed, F.col("value")))) as batch:
-            self.late_hits.append(batch.where(is_closed), load)
-            on_time = batch.where(~is_closed).withColumns({"hits": F.lit(1), "newest": F.col("publish_time")})
+        """A ``turn`` is what counts as one micro-batch. The window over them has one row per interval."""
+        earlier = Window.orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+        with cached(hits) as batch:
+            newest = F.greatest(F.max(F.max("publish_time")).over(earlier), self._newest()).alias("seen")
+            turns = broadcast_if_few(*materialise_counted(batch.groupBy("turn").agg(newest)))
+            judged = batch.join(turns, "turn").withColumn("late", self._is_closed(F.col("seen")))
+            # The totals move the closing time, so they go last: a retry then divides the batch the same way.
+            self.late_hits.append(judged.where("late"), load)
+            on_time = judged.where("NOT late").withColumns({"hits": F.lit(1), "newest": F.col("publish_time")})
             self._totals.merge(on_time, load)
 
-    def _is_closed(self) -> Column:
+    def _newest(self) -> Column:
         (newest,) = self._totals.read_unmerged().agg(F.max(F.unix_micros("newest"))).first()
-        return F.lit(False) if newest is None else F.unix_micros("window_end") <= newest - micros(self._lateness)
+        return F.timestamp_micros(F.lit(newest).cast("bigint"))
+
+    def _is_closed(self, newest_seen: Column) -> Column:
+        return (shifted(F.col("window_end"), self._lateness) <= newest_seen).eqNullSafe(True)
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:

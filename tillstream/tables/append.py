@@ -1,4 +1,4 @@
-"""Plain Parquet tables that grow by named loads."""
+"""Tables of plain files, Parquet by default, that grow by named loads."""
 
 import posixpath
 from collections.abc import Callable, Iterable
@@ -14,18 +14,26 @@ from tillstream.tables.folders import Folder, Usage, checked_name
 
 
 class AppendTable:
-    """A table laid out as ``[day=<date>/]load=<name>/``, which any Parquet reader can open.
+    """A table laid out as ``[day=<date>/]load=<name>/``, which any reader of its file format can open.
 
     Each load is written aside, moved into folders of its own and then recorded under ``_loads``.
     Repeating a load therefore changes nothing, and streams and batch jobs can share the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, by_day: bool = False) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        by_day: bool = False,
+        file_format: str = "parquet",
+    ) -> None:
         fields = StructType.fromDDL(schema).fields if isinstance(schema, str) else schema.fields
         self.schema = StructType([StructField("day", DateType(), nullable=False), *fields] if by_day else fields)
         self.folder = Folder(spark, path)
+        self.by_day = by_day
         self._spark = spark
-        self._by_day = by_day
+        self._file_format = file_format
         if self.folder.glob("load=*" if by_day else "day=*"):
             raise ValueError(f"{path} is {'not ' if by_day else ''}divided by day")
 
@@ -37,31 +45,22 @@ class AppendTable:
         """Add ``rows`` unless ``load`` is complete already, creating the table if it is missing."""
         if self.has_load(load):
             return
-        balanced = rows.hint("rebalance", "day") if self._by_day else rows
+        balanced = rows.hint("rebalance", "day") if self.by_day else rows
         self._swap_in(self.folder.stage(f"_staging/{load}", lambda path: self._write(balanced, path)), load)
 
     def read(self) -> DataFrame:
         """All rows, or none if the table does not exist yet. A rewrite shows only once it is complete."""
-        rewrite = self._unfinished_rewrite()
+        rewrite = self.unfinished_rewrite()
         rows = self._read([self.folder.path] if self.folder.exists() else [], without_load=rewrite)
         if rewrite and self.folder.exists(f"_rewrites/{rewrite}/old"):
             moved_out = self.folder / f"_rewrites/{rewrite}/old"
             rows = rows.union(self._read([moved_out], base=moved_out))
         return rows
 
-    def read_days(self, rows: DataFrame, without_load: str) -> DataFrame:
-        """The stored rows of each ``day`` that occurs in ``rows``, without listing the files of any other day.
-
-        The load that ``rows`` belong to is left out, so that a job which compares the two sees the
-        same whether or not an earlier attempt got as far as writing. During a rewrite a day may be
-        incomplete, so this refuses to read.
-        """
-        if rewrite := self._unfinished_rewrite():
-            raise RuntimeError(f"{self.folder.path} must finish {rewrite} first")
-        folders = set(self.folder.glob("day=*"))
-        if folders:
-            folders &= {name for (name,) in rows.selectExpr("concat('day=', day)").distinct().collect()}
-        return self._read([self.folder / name for name in sorted(folders)], without_load=without_load)
+    def usage(self) -> Usage:
+        """The data files of the whole table."""
+        parts = [self.folder.usage(name) for name in self.folder.glob("day=*" if self.by_day else "load=*")]
+        return Usage(sum(part.files for part in parts), sum(part.bytes for part in parts))
 
     def usage_by_day(self) -> dict[str, Usage]:
         """The data files of each day, the days being given as text."""
@@ -80,7 +79,7 @@ class AppendTable:
         swapped in. The old files are kept under ``_rewrites``, and loads that arrive meanwhile are
         left alone. After a stop, calling again with the same ``purpose`` finishes that rewrite.
         """
-        load = self._unfinished_rewrite() or f"rewrite{len(self._rewrites()):06d}-{checked_name(purpose)}"
+        load = self.unfinished_rewrite() or f"rewrite{len(self._rewrites()):06d}-{checked_name(purpose)}"
         if load.partition("-")[2] != purpose:
             raise RuntimeError(f"{self.folder.path} must finish {load} first")
         work = f"_rewrites/{load}"
@@ -94,16 +93,23 @@ class AppendTable:
 
         self._swap_in(self.folder.stage(work, write), load, replaced)
 
+    def unfinished_rewrite(self) -> str | None:
+        """The name of a rewrite that was stopped or is under way."""
+        return next((name for name in self._rewrites()[-1:] if not self.has_load(name)), None)
+
+    def leftovers(self) -> list[str]:
+        """The folders of replaced files and of failed attempts, which no reader uses and which may be removed."""
+        patterns = ("_rewrites/*/old", "_rewrites/*/attempt-*", "_staging/*/attempt-*")
+        found = (name for pattern in patterns for name in self.folder.glob(pattern) if not name.endswith(".ready"))
+        return [self.folder / name for name in found if self.has_load(name.split("/")[1])]
+
     def _rewrites(self) -> list[str]:
         return [posixpath.basename(name) for name in self.folder.glob("_rewrites/*")]
 
-    def _unfinished_rewrite(self) -> str | None:
-        return next((name for name in self._rewrites()[-1:] if not self.has_load(name)), None)
-
     def _swap_in(self, staged: str, load: str, replaced: Iterable[str] = ()) -> None:
         """Make the moves that are still open, one day after another, and record the load as complete."""
         moves = [(posixpath.dirname(name), name, f"_rewrites/{load}/old/{name}") for name in replaced]
-        if self._by_day:
+        if self.by_day:
             days = map(posixpath.basename, self.folder.glob(f"{staged}/day=*"))
             moves += [(day, f"{staged}/{day}", f"{day}/load={load}") for day in days]
         else:
@@ -111,8 +117,12 @@ class AppendTable:
         for _, source, target in sorted(moves, key=itemgetter(0)):
             if self.folder.exists(source):
                 self.folder.move(source, target)
+        self._announce(load, replaced)
         self.folder.make(f"_loads/{load}")
 
+    def _announce(self, load: str, replaced: Iterable[str]) -> None:
+        """Tell whoever keeps a list of the folders. Readers of a plain folder see the change by themselves."""
+
     def _pin_folders(self, record: str, days: Iterable[date | str] | None) -> list[str]:
         """The load folders that a rewrite replaces, chosen once so that a second attempt agrees."""
         if not self.folder.exists(record):
@@ -122,18 +132,18 @@ class AppendTable:
             self.folder.write_text(record, "\n".join(name for name in found if name.rpartition("=")[2] in complete))
         return self.folder.read_text(record).splitlines()
 
-    def _load_pattern(self, day: date | str = "*") -> str:
-        return f"day={day}/load=*" if self._by_day else "load=*"
+    def _load_pattern(self, day: date | str = "*", load: str = "*") -> str:
+        return f"day={day}/load={load}" if self.by_day else f"load={load}"
 
     def _read(self, paths: list[str], base: str | None = None, without_load: str | None = None) -> DataFrame:
         if not paths:
             return no_rows(self._spark, self.schema)
         reader = self._spark.read.schema(StructType([*self.schema, StructField("load", StringType())]))
-        rows = reader.option("basePath", base or self.folder.path).parquet(*paths)
+        rows = reader.option("basePath", base or self.folder.path).load(paths, self._file_format)
         return (rows.where(F.col("load") != without_load) if without_load else rows).select(*self.schema.names)
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        self._enforce_schema(rows).write.parquet(path, partitionBy="day" if self._by_day else None)
+        self._enforce_schema(rows).write.save(path, self._file_format, partitionBy="day" if self.by_day else None)
 
     def _enforce_schema(self, rows: DataFrame) -> DataFrame:
         """Refuse wrong types at once, and fail the load if a required value is missing."""

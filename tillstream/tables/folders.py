@@ -8,6 +8,8 @@ from typing import NamedTuple
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+from tillstream.session import new_folder
+
 
 class Usage(NamedTuple):
     """A number of files and their total size."""
@@ -24,7 +26,7 @@ def checked_name(name: str) -> str:
 
 
 class Folder:
-    """A folder, addressed through Hadoop's file system API. Nothing here deletes or overwrites anything."""
+    """A folder, addressed through Hadoop's file system API. Nothing here overwrites or deletes anything."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
@@ -103,3 +105,18 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+
+class ScratchFolder(Folder):
+    """A new folder in the shared one. All in it is made by the present run, so only here can anything be removed."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        super().__init__(spark, new_folder(spark, checked_name(purpose)))
+
+    def remove(self, pattern: str) -> None:
+        """Delete what matches ``pattern`` below this folder."""
+        if ".." in pattern:
+            raise ValueError(f"{pattern} leads out of {self.path}")
+        for name in self.glob(pattern):
+            if not self._system.delete(self._at(name), True):
+                raise OSError(f"could not remove {self / name}")

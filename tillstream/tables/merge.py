@@ -1,7 +1,9 @@
 """Parquet tables whose rows are merged by key, at a cost that follows the load and not the table."""
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,11 @@ class _Part(NamedTuple):
     attempt: str
     load: str
 
+    @classmethod
+    def named(cls, name: str) -> "_Part":
+        last, first, attempt, load = name.split("-", 3)
+        return cls(int(last), int(first), attempt, load)
+
     @property
     def name(self) -> str:
         return f"{self.last:010d}-{self.first:010d}-{self.attempt}-{self.load}"
@@ -37,8 +44,8 @@ class MergeTable:
     on how the rows are grouped into loads. ``base_filter`` is a condition on the rows to keep in the
     base, where nothing older is left to override.
 
-    A table has one writer at a time. Parts never change and count only once they are recorded under
-    ``_loads``, so readers always see whole loads.
+    A table has one writer at a time. Parts never change, and count only once the next file under
+    ``_versions`` lists them, so readers always see whole loads. No folder is ever listed in full.
     """
 
     def __init__(
@@ -55,40 +62,53 @@ class MergeTable:
         self._combine = combine
         self._base_filter = base_filter
 
-    def loads(self) -> list[str]:
-        """The names of the loads that have been merged, oldest first."""
-        return [part.load for part in _history(self._folder)]
+    def version(self) -> int:
+        """How many loads and compactions the table has had."""
+        return _count_versions(self._folder)
+
+    def has_load(self, load: str) -> bool:
+        """Whether a load of this name has been merged."""
+        is_latest = any(part.load == load for part in _live(self._folder)[-1:])
+        return is_latest or self._folder.exists(f"_loads/{checked_name(load)}")
 
     def merge(self, rows: DataFrame, load: str) -> None:
         """Merge ``rows`` unless ``load`` was merged before."""
-        history = _history(self._folder)
-        if all(part.load != load for part in history):
-            folded, rows = self._due_for_folding(_live(history)), rows.select(*self.schema.names)
-            self._add_part(self._scan(folded).union(rows) if folded else rows, load, len(history), folded)
+        if not self.has_load(load):
+            parts, rows = _live(self._folder), rows.select(*self.schema.names)
+            folded = self._due_for_folding(parts)
+            self._add_part(self._scan(folded).union(rows) if folded else rows, load, parts, folded)
 
     def compact(self) -> None:
         """Fold all increments into the base now, after which reading is a plain scan."""
-        history = _history(self._folder)
-        parts = _live(history)
+        parts = _live(self._folder)
         if len(parts) > 1:
-            self._add_part(self._scan(parts), f"compaction-{len(history)}", len(history), parts)
+            self._add_part(self._scan(parts), f"compaction-{parts[-1].last + 1}", parts, parts)
 
     def read(self) -> DataFrame:
         """The merged rows."""
-        parts = _live(_history(self._folder))
+        parts = _live(self._folder)
         return self._combine(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
 
-    def read_unmerged(self, loads: int | None = None) -> DataFrame:
-        """The stored rows before ``combine``, optionally as they were after the first ``loads`` loads."""
-        return self._scan(_live(_history(self._folder)[:loads]))
+    def read_unmerged(self) -> DataFrame:
+        """The stored rows before ``combine``."""
+        return self._scan(_live(self._folder))
+
+    def read_newest_part(self) -> DataFrame:
+        """The stored rows of the part that holds the latest load, and perhaps some loads before it."""
+        return self._scan(_live(self._folder)[-1:])
 
-    def _add_part(self, rows: DataFrame, load: str, number: int, folded: list[_Part]) -> None:
+    def _add_part(self, rows: DataFrame, load: str, parts: list[_Part], folded: list[_Part]) -> None:
+        number = parts[-1].last + 1 if parts else 0
         part = _Part(number, folded[0].first if folded else number, uuid.uuid4().hex[:12], checked_name(load))
         merged = self._combine(rows).select(*self.schema.names)
         if part.first == 0 and self._base_filter:
             merged = merged.where(self._base_filter)
         merged.write.parquet(self._folder / part.name)
-        self._folder.make(f"_loads/{part.name}")
+        if parts:
+            # The latest load is known from its version; it needs a marker only once another follows.
+            self._folder.make(f"_loads/{parts[-1].load}")
+        live = [*(kept for kept in parts if kept not in folded), part]
+        self._folder.write_text(_version_file(number), "\n".join(each.name for each in live))
 
     def _due_for_folding(self, parts: list[_Part]) -> list[_Part]:
         sizes = [self._folder.usage(part.name).bytes for part in parts]
@@ -103,21 +123,25 @@ class MergeTable:
 def superseded_parts(spark: SparkSession, path: str) -> list[str]:
     """The folders of a merge or upsert table that new readers no longer use, for a retention policy to expire."""
     folder = Folder(spark, path)
-    history = _history(folder)
-    return [folder / part.name for part in sorted(set(history) - set(_live(history)))]
+    live = _live(folder)
+    older = {part for part in map(_Part.named, folder.glob("[0-9]*")) if live and part.last <= live[-1].last}
+    return [folder / part.name for part in sorted(older - set(live))]
+
+
+def _version_file(number: int) -> str:
+    return f"_versions/{number:010d}"
 
 
-def _history(folder: Folder) -> list[_Part]:
-    names = (name.removeprefix("_loads/").split("-", 3) for name in folder.glob("_loads/*"))
-    return [_Part(int(last), int(first), attempt, load) for last, first, attempt, load in names]
+def _count_versions(folder: Folder) -> int:
+    """Versions are numbered without gaps, so doubling and halving finds the last with a few lookups."""
+    beyond = next(limit for limit in (1 << bits for bits in count()) if not folder.exists(_version_file(limit - 1)))
+    return bisect_left(range(beyond - 1), True, beyond // 2, key=lambda at: not folder.exists(_version_file(at)))
 
 
-def _live(history: list[_Part]) -> list[_Part]:
-    """The parts that no later part has folded in, oldest first."""
-    live: list[_Part] = []
-    for part in history:
-        live = [older for older in live if older.last < part.first] + [part]
-    return live
+def _live(folder: Folder) -> list[_Part]:
+    """The parts of the latest version, oldest first."""
+    versions = _count_versions(folder)
+    return list(map(_Part.named, folder.read_text(_version_file(versions - 1)).split())) if versions else []
 
 
 class UpsertTable:
@@ -129,7 +153,7 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, load: str, removed: DataFrame | None = None) -> None:
         """Remove the keys of ``removed``, then insert or replace ``rows``, unless ``load`` was applied before."""
-        revision = f"{len(self._changes.loads())}L AS revision"
+        revision = f"{self._changes.version()}L AS revision"
         changes = [rows.selectExpr("*", revision, "true AS present")]
         if removed is not None:
             changes.append(removed.selectExpr(*self._key, revision, "false AS present"))
