@@ -346,3 +346,61 @@ def stream_carts_with_categories(shop):
     for row in (row for row in shop.clickstream if row.target == "add_to_cart"):
         found = [(line.category, line.fields[2].split("/")[0]) for line in catalog[row.PRODUCT_ID.lower()]]
         yield from (row.pick("message_id USER_ID PRODUCT_ID") + category for category in found or [(None, None)])
+
+
+def stream_late_hit_diversion(shop, lateness=timedelta(minutes=10)):
+    """One micro-batch per minute of arrival."""
+    arrivals = group(shop.table("pixel_arrivals"), "message_id")
+
+    def minute(hit):
+        return min((row.arrival_time for row in arrivals[hit.message_id]), default=hit.publish_time).timestamp() // 60
+
+    hits, newest = shop.accepted("pixel_log", decoding.hit), datetime.min.replace(tzinfo=UTC)
+    for _, batch in sorted(group(hits, minute).items()):
+        for hit in batch:
+            hit.late = window_of(hit, 10)[1] + lateness <= newest
+        newest = max(newest, *(hit.publish_time for hit in batch))
+    for (start, end, page_type), own in group(hits, lambda hit: (*window_of(hit, 10), hit.page_type)).items():
+        late = sum(hit.late for hit in own)
+        yield start, end, page_type, len(own) - late, late, end + lateness <= newest
+
+
+def job_visitor_erasure(shop, cutoff=datetime(2024, 3, 25, tzinfo=UTC)):
+    active = {row.USER_ID for row in shop.clickstream if row.USER_ID and row.publish_time >= cutoff}
+    for row in shop.clickstream:
+        kept = row.publish_time >= cutoff or row.USER_ID in active
+        yield row.target, row.publish_time, *(row.pick("USER_ID USER_AGENT") if kept else (None, "")), row.DATE
+    for row in shop.decoded("pixel_log", decoding.clickstream_row):
+        if row.reason and row.publish_time >= cutoff:
+            yield "rejects", row.publish_time, None, None, None
+
+
+def job_warehouse_tables(shop):
+    tables = {name: (f"{CONTEXT} {own}", _pixel_table(name, shop)) for name, own in PIXEL_COLUMNS.items()}
+    tables |= {name: (columns, _booking_table(name, shop)) for name, columns in BOOKING_COLUMNS.items()}
+    navigation = "date referer url sessionId localUid userAgent type transactionAmount transactionId"
+    tracking = " ".join(["bookingId consignmentNumber", *decoding.ENTRY_FIELDS])
+    tables["navigation"] = navigation, list(job_navigation(shop))
+    tables["categories"] = "productId categoryId arbo docId", list(job_categories(shop))
+    tables["tracking"] = tracking, list(job_tracking_shared_table(shop))
+    types = {"PRICE": "double", "IS_LANDING": "boolean", "IS_SERP": "boolean"}
+    types |= dict.fromkeys(["PRODUCT_NUMBER", "LineNumber", "PackageNumber", "Quantity"], "bigint")
+    for table, (columns, rows) in tables.items():
+        for position, column in enumerate(columns.split()):
+            values = [row[position] for row in rows]
+            yield table, column, types.get(column, "string"), len(rows), values.count(None), len(set(values) - {None})
+
+
+def shipment_key_audit(shop):
+    def by_column(table, position):
+        return dict(group(_booking_table(table, shop), lambda row: row[position]))
+
+    for parent, position, children in [("orders", 0, ["shipments"]), ("shipments", 1, ["labels", "details"])]:
+        keys = by_column(f"booking_{parent}", position)
+        for key, rows in keys.items():
+            if len(rows) > 1:
+                yield f"booking_{parent}", "repeated" if len(set(rows)) == 1 else "conflicting", key, len(rows)
+        for child in children:
+            references = by_column(f"booking_{child}", 0)
+            yield from ((f"booking_{child}", "orphan", key, len(references[key])) for key in references.keys() - keys)
+            yield from ((f"booking_{parent}", f"no_{child}", key, len(keys[key])) for key in keys.keys() - references)

@@ -4,6 +4,7 @@ import random
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -194,3 +195,32 @@ def test_a_run_takes_its_point_in_time_from_the_command_line(spark, shop, tmp_pa
     cli.main(["run", "shipment_json", *options], spark)
     stamps = spark.read.parquet(f"{tmp_path}/out").select(F.get_json_object("value", "$.timestamp")).distinct()
     assert_rows(stamps, [("2030-01-01T00:00:00.000Z",)])
+
+
+def test_named_tables_and_quarantines_are_loaded_and_compacted_from_the_command_line(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("p;c;a;d\njunk\n")
+    load = f"load-categories --input {tmp_path}/export.csv --table shop.listed --named orc --quarantine {tmp_path}/q"
+    for command in (load, load, load, "compact --table shop.listed --named orc", f"compact --table {tmp_path}/q"):
+        cli.main(command.split(), spark)
+    for stored in (spark.table("shop.listed"), spark.read.parquet(f"{tmp_path}/q")):
+        assert (stored.count(), len(stored.inputFiles())) == (3, 1)
+
+
+def test_a_stopped_or_repeated_erasure_ends_with_the_same_rows(spark, tmp_path, stop_at, capsys):
+    later = START + 24 * HOUR
+    old = [hit("Search", user=user) for user in ("lapsed", "lapsed", "active", None)] + ["old junk of lapsed"]
+    log = [*payloads.numbered(old), (8, later, hit("PDP", user="active", product_id="p")), (9, later, "new junk")]
+    payloads.deliver(tmp_path / "topic", log)
+    outputs = f"--tables {tmp_path}/out --quarantine {tmp_path}/out/rejects"
+    cli.main(f"stream-pixels --source {tmp_path}/topic --checkpoint {tmp_path}/c --retained {outputs}".split(), spark)
+    erase = f"erase-visitors {later.isoformat()} {outputs}".split()
+    with stop_at("make", "search/_loads"):
+        cli.main(erase, spark)
+    for _ in range(2):
+        cli.main(erase, spark)
+        searches = spark.read.parquet(f"{tmp_path}/out/search").select("USER_ID", "USER_AGENT")
+        assert_rows(searches, [(None, "")] * 3 + [("active", "Agent/1")])
+        assert_rows(spark.read.parquet(f"{tmp_path}/out/rejects").select("payload"), [("new junk",)])
+    reported = capsys.readouterr().out.split()
+    others = [file for file in tmp_path.glob("out/**/*.parquet") if not any(map(file.is_relative_to, reported))]
+    assert others and not any("lapsed" in str(pq.ParquetFile(file).read().to_pylist()) for file in others)

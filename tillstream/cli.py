@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import schemas
-from tillstream.jobs import file_loads, upkeep
+from tillstream.jobs import erasure, file_loads, upkeep
 from tillstream.jobs.writers import Destination
 from tillstream.operators import pixel, shipments
 from tillstream.plans.catalogue import all_plans, time_arguments
@@ -18,7 +18,7 @@ from tillstream.sources.archive import Archive
 from tillstream.sources.topics import KafkaTopic, ParquetTopic, TextTopic, Topic
 from tillstream.streaming import ingest
 from tillstream.streaming.runner import StreamSettings
-from tillstream.tables.append import AppendTable
+from tillstream.tables.named import Location, TableName, open_table
 
 _Command = Callable[[SparkSession, argparse.Namespace], StreamingQuery | None]
 _TOPIC_KINDS = {"parquet": ParquetTopic, "text": TextTopic, "kafka": KafkaTopic}
@@ -46,6 +46,8 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         for option in required:
             sub.add_argument(f"--{option}", required=True, metavar="PATH")
+        if name != "reload-day" and {"table", "tables"} & set(required):
+            sub.add_argument("--named", metavar="FORMAT", help="--table is NAMESPACE.NAME, or --tables a namespace")
         return sub
 
     def stream(name: str, run: _Command, output: str) -> argparse.ArgumentParser:
@@ -60,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--at", type=_moment, metavar="TIME", help="for runs that need a cut-off, check time or day")
     run.add_argument("--output", metavar="PATH", help="a new Parquet folder; without it a few rows are shown")
 
-    _add_pixel_rules(stream("stream-pixels", _stream_pixels, "tables"))
+    pixels = stream("stream-pixels", _stream_pixels, "tables")
     bookings = stream("stream-shipments", _stream_shipments, "tables")
     bookings.add_argument("--namespace", default=shipments.NAMESPACE)
     _add_topic(bookings, "feed")
@@ -78,8 +80,12 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--load", help="a name for this load, which makes running it again harmless")
 
     replay = command("replay-rejects", _replay_rejects, "tables", "quarantine")
-    _add_pixel_rules(replay)
-    for sub in (exports, replay):
+    for sub in (pixels, replay):
+        _add_pixel_rules(sub)
+        sub.add_argument("--retained", action="store_true", help="the tables store publish_time, as erasure needs")
+    erase = command("erase-visitors", _erase_visitors, "tables", "quarantine")
+    erase.add_argument("cutoff", type=_moment)
+    for sub in (exports, replay, erase):
         sub.add_argument("--by-day", action="store_true", help="the tables are divided by day")
     command("reload-day", _reload_day, "archive", "table").add_argument("day", type=date.fromisoformat)
     command("compact", _compact, "table")
@@ -112,8 +118,12 @@ def _topic(args: argparse.Namespace, role: str) -> Topic | None:
     return _TOPIC_KINDS[kind](location, dict(options)) if location else None
 
 
-def _locations(args: argparse.Namespace, tables: Iterable[str]) -> dict[str, str]:
-    return {name: f"{args.tables}/{name}" for name in tables}
+def _location(args: argparse.Namespace) -> Location:
+    return TableName(*args.table.partition(".")[::2], args.named) if args.named else args.table
+
+
+def _locations(args: argparse.Namespace, names: Iterable[str]) -> dict[str, Location]:
+    return {name: TableName(args.tables, name, args.named) if args.named else f"{args.tables}/{name}" for name in names}
 
 
 def _settings(args: argparse.Namespace) -> StreamSettings:
@@ -133,7 +143,8 @@ def _run_plan(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream_pixels(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
     """Stream pixel request logs into five clickstream tables under one folder."""
     source, tables, rules = _topic(args, "source"), _locations(args, schemas.PIXEL_TABLES), _pixel_rules(args)
-    return ingest.ingest_pixels(spark, source, tables, args.quarantine, _settings(args), rules, args.by_day)
+    settings = _settings(args)
+    return ingest.ingest_pixels(spark, source, tables, args.quarantine, settings, rules, args.by_day, args.retained)
 
 
 def _stream_shipments(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
@@ -148,29 +159,29 @@ def _stream_shipments(spark: SparkSession, args: argparse.Namespace) -> Streamin
 def _stream_manifests(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
     """Stream carrier manifest lines into their table."""
     source, feed = _topic(args, "source"), _topic(args, "feed")
-    return ingest.ingest_manifests(spark, source, args.table, args.quarantine, _settings(args), feed, args.by_day)
+    return ingest.ingest_manifests(spark, source, _location(args), args.quarantine, _settings(args), feed, args.by_day)
 
 
 def _stream_tracking(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
     """Stream parcel-tracking messages into the tracking table."""
     source = _topic(args, "source")
-    return ingest.ingest_tracking(spark, source, args.table, args.quarantine, _settings(args), args.by_day)
+    return ingest.ingest_tracking(spark, source, _location(args), args.quarantine, _settings(args), args.by_day)
 
 
 def _stream_navigation(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
     """Stream navigation events into their table."""
     source = _topic(args, "source")
-    return ingest.ingest_navigation(spark, source, args.table, args.quarantine, _settings(args), args.by_day)
+    return ingest.ingest_navigation(spark, source, _location(args), args.quarantine, _settings(args), args.by_day)
 
 
 def _load_tracking(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load XML export files into the tracking table."""
-    file_loads.load_tracking_files(spark, args.input, args.table, args.quarantine, args.load, args.by_day)
+    file_loads.load_tracking_files(spark, args.input, _location(args), args.quarantine, args.load, args.by_day)
 
 
 def _load_categories(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load category export files into the categories table."""
-    file_loads.load_categories(spark, args.input, args.table, args.quarantine, args.delimiter, load=args.load)
+    file_loads.load_categories(spark, args.input, _location(args), args.quarantine, args.delimiter, load=args.load)
 
 
 def _publish_bookings(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -181,10 +192,18 @@ def _publish_bookings(spark: SparkSession, args: argparse.Namespace) -> None:
 def _replay_rejects(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recover the quarantined pixel messages that pass under wider rules."""
     tables = _locations(args, schemas.PIXEL_TABLES)
-    destination = Destination.at(spark, schemas.PIXEL_TABLES, tables, args.quarantine, args.by_day)
+    columns = schemas.RETAINED_PIXEL_TABLES if args.retained else schemas.PIXEL_TABLES
+    destination = Destination.at(spark, columns, tables, args.quarantine, args.by_day)
     upkeep.replay_pixel_rejects(destination, _pixel_rules(args))
 
 
+def _erase_visitors(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase lapsed visitors and old rejects, and print the folders of replaced files, which must then be removed."""
+    tables = _locations(args, schemas.PIXEL_TABLES)
+    destination = Destination.at(spark, schemas.RETAINED_PIXEL_TABLES, tables, args.quarantine, args.by_day)
+    print(*erasure.erase_lapsed_visitors(destination, args.cutoff), sep="\n")
+
+
 def _reload_day(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace one day of the product-view table from the archived pixel log."""
     table = upkeep.product_views_table(spark, args.table)
@@ -192,6 +211,6 @@ def _reload_day(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite the small files of a table that is divided by day into few."""
-    schema = spark.read.parquet(args.table).drop("day", "load").schema
-    upkeep.compact(AppendTable(spark, args.table, schema, by_day=True))
+    """Rewrite the small files of a table or quarantine into few."""
+    stored = spark.table(args.table) if args.named else spark.read.parquet(args.table)
+    upkeep.compact(open_table(spark, _location(args), stored.drop("day", "load").schema, "day" in stored.columns))

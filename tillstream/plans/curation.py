@@ -1,23 +1,22 @@
 """Builds the curated tables load by load, and runs the upkeep jobs on tables filled from the archive."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import schemas
 from tillstream.functions.text import translate_value
-from tillstream.jobs import merges, upkeep, writers
+from tillstream.jobs import erasure, merges, upkeep, writers
 from tillstream.operators import navigation, pixel, tracking
 from tillstream.operators.frames import stack
 from tillstream.plans.entities import Entities
-from tillstream.plans.workspace import REPAIR_DAY, Workspace
+from tillstream.plans.workspace import REPAIR_DAY, RETENTION_CUTOFF, Workspace
 from tillstream.session import materialise
 from tillstream.sources.archive import Archive
 from tillstream.tables.append import AppendTable
 
 LOADS = 3
-MAX_EXPORT_LOADS = 12
 
 
 def pixel_events(spark: SparkSession, archive_dir: str, loads: int = LOADS) -> DataFrame:
@@ -55,14 +54,14 @@ def parcel_scans(spark: SparkSession, archive_dir: str, message_loads: int = 2)
 def catalog_upsert(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Apply the category exports one after another to the current product catalogue."""
     table = merges.Catalog(spark, Workspace(spark, "catalog") / "catalog")
-    table.backfill(Archive(spark, archive_dir).exports("category_lines", MAX_EXPORT_LOADS))
+    table.backfill(Archive(spark, archive_dir).exports("category_lines"))
     return table.read()
 
 
 def catalog_history(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Record, export by export, which product was in which category when."""
     table = merges.CatalogHistory(spark, Workspace(spark, "catalog-history") / "history")
-    table.backfill(Archive(spark, archive_dir).exports("category_lines", MAX_EXPORT_LOADS))
+    table.backfill(Archive(spark, archive_dir).exports("category_lines"))
     return table.read()
 
 
@@ -85,6 +84,19 @@ def pixel_reject_replay(spark: SparkSession, archive_dir: str) -> DataFrame:
     return before.join(row_counts("rows_after"), "target")
 
 
+def job_visitor_erasure(spark: SparkSession, archive_dir: str, cutoff: datetime = RETENTION_CUTOFF) -> DataFrame:
+    """Store the pixel log, erase lapsed visitors and old rejects from the tables, and return what is stored then."""
+    work = Workspace(spark, "visitor-erasure")
+    tables = schemas.RETAINED_PIXEL_TABLES
+    destination = writers.Destination.at(spark, tables, work.locations(tables), work.quarantine)
+    writers.write_pixels(pixel.decode(Archive(spark, archive_dir).read("pixel_log")), "archive", destination)
+    erasure.erase_lapsed_visitors(destination, cutoff)
+    work.remove_replaced_files()
+    stored = {**destination.tables, "rejects": destination.quarantine}
+    rows = stack(table.read().withColumn("target", F.lit(name)) for name, table in stored.items())
+    return rows.select("target", "publish_time", "USER_ID", "USER_AGENT", "DATE")
+
+
 def pixel_day_reload(spark: SparkSession, archive_dir: str, day: date = REPAIR_DAY) -> DataFrame:
     """Store the product views by day, reload one day without its redeliveries, and return the whole table."""
     log = Archive(spark, archive_dir).read("pixel_log")
@@ -97,10 +109,10 @@ def pixel_day_reload(spark: SparkSession, archive_dir: str, day: date = REPAIR_D
 def navigation_compaction(
     spark: SparkSession, archive_dir: str, loads: int = 4, target_file_bytes: int = upkeep.TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Append the navigation feed as it arrived, compact every day, and report rows and files per day."""
+    """Append the navigation feed in several loads, compact every day, and report rows and files per day."""
     work = Workspace(spark, "navigation-compaction")
     table = AppendTable(spark, work / "navigation", schemas.NAVIGATION, by_day=True)
-    for load, messages in Archive(spark, archive_dir).arrivals("navigation_feed", loads).items():
+    for load, messages in Archive(spark, archive_dir).interleaved_loads("navigation_feed", loads).items():
         table.append(navigation.table_rows(navigation.decode(writers.with_day(messages)), "day"), load)
     files_before = _files_per_day(table)
     upkeep.compact(table, target_file_bytes)
