@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import payloads
+from tests.brute_force import reports
 from tests.brute_force import tables as expected
 from tests.compare import assert_rows, rows_of
 from tests.made_up_shop import HOUR
@@ -224,3 +225,10 @@ def test_a_stopped_or_repeated_erasure_ends_with_the_same_rows(spark, tmp_path,
     reported = capsys.readouterr().out.split()
     others = [file for file in tmp_path.glob("out/**/*.parquet") if not any(map(file.is_relative_to, reported))]
     assert others and not any("lapsed" in str(pq.ParquetFile(file).read().to_pylist()) for file in others)
+
+
+def test_reports_can_read_stored_events_instead_of_the_log(spark, shop, tmp_path):
+    cli.main(f"merge-events first --archive {shop.path} --events {tmp_path}/events".split(), spark)
+    options = f"--archive {tmp_path}/absent --events {tmp_path}/events --output {tmp_path}/out"
+    cli.main(f"run visitor_sessions {options}".split(), spark)
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), reports.visitor_sessions(shop))

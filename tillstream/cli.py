@@ -10,9 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import schemas
 from tillstream.jobs import erasure, file_loads, upkeep
+from tillstream.jobs.merges import EventTable
 from tillstream.jobs.writers import Destination
 from tillstream.operators import pixel, shipments
 from tillstream.plans.catalogue import all_plans, time_arguments
+from tillstream.plans.entities import EVENT_TABLE_SETTING
 from tillstream.session import build_session
 from tillstream.sources.archive import Archive
 from tillstream.sources.topics import KafkaTopic, ParquetTopic, TextTopic, Topic
@@ -60,7 +62,9 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run_plan, "archive")
     run.add_argument("plan", choices=all_plans(), metavar="PLAN")
     run.add_argument("--at", type=_moment, metavar="TIME", help="for runs that need a cut-off, check time or day")
+    run.add_argument("--events", metavar="PATH", help="a table from merge-events, to read in place of the pixel log")
     run.add_argument("--output", metavar="PATH", help="a new Parquet folder; without it a few rows are shown")
+    command("merge-events", _merge_events, "archive", "events").add_argument("load", help="a name for this load")
 
     pixels = stream("stream-pixels", _stream_pixels, "tables")
     bookings = stream("stream-shipments", _stream_shipments, "tables")
@@ -133,6 +137,9 @@ def _settings(args: argparse.Namespace) -> StreamSettings:
 def _run_plan(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a job, report or model over an archive of raw feeds."""
     plan = all_plans()[args.plan]
+    if args.events:
+        spark = spark.newSession()
+        spark.conf.set(EVENT_TABLE_SETTING, args.events)
     result = plan(spark, args.archive, **(time_arguments(plan, args.at) if args.at else {}))
     if args.output:
         result.write.parquet(args.output)
@@ -140,6 +147,11 @@ def _run_plan(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show()
 
 
+def _merge_events(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge an archive's pixel log into the event table, so that many reports can share one decoding."""
+    EventTable(spark, args.events).backfill({args.load: Archive(spark, args.archive).read("pixel_log")})
+
+
 def _stream_pixels(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
     """Stream pixel request logs into five clickstream tables under one folder."""
     source, tables, rules = _topic(args, "source"), _locations(args, schemas.PIXEL_TABLES), _pixel_rules(args)

@@ -13,12 +13,17 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import micros, time_slice
 
-SLICE = timedelta(minutes=10)
+# The width of a slice. Narrower ones spread a key's burst over more tasks; no result depends on it.
+SLICE_SETTING = "spark.tillstream.sliceSeconds"
+
+
+def _slice_width(rows: DataFrame) -> timedelta:
+    return timedelta(seconds=float(rows.sparkSession.conf.get(SLICE_SETTING, "600")))
 
 
 def with_slice(rows: DataFrame, time: str) -> DataFrame:
     """Add the number of the ``slice`` that holds each row."""
-    return rows.withColumn("slice", time_slice(F.col(time), SLICE))
+    return rows.withColumn("slice", time_slice(F.col(time), _slice_width(rows)))
 
 
 def slice_spans(sliced: DataFrame, key: Sequence[str], time: str, *aggregates: Column) -> DataFrame:
@@ -31,8 +36,8 @@ def slice_spans(sliced: DataFrame, key: Sequence[str], time: str, *aggregates: C
 
 def chain_spans(spans: DataFrame, key: Sequence[str], gap: timedelta, name: str) -> DataFrame:
     """Add, as ``name``, the start of the run of spans that overlap or follow each other within ``gap``."""
-    if gap < SLICE:
-        raise ValueError(f"a gap below {SLICE} could fall inside a slice")
+    if gap < _slice_width(spans):
+        raise ValueError(f"a gap of {gap} could fall inside a slice; lower {SLICE_SETTING}")
     in_order = Window.partitionBy(*key).orderBy("span_start", "span_end")
     reached = F.max("span_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.unix_micros("span_start") - F.unix_micros(reached) <= micros(gap)
@@ -60,7 +65,7 @@ def busiest_window(rows: DataFrame, key: Sequence[str], time: str, width: timede
     frame, which Spark would add up anew for every row. A row that outlasts its slice is carried
     into the next one.
     """
-    slice_width = max(SLICE, width)
+    slice_width = max(_slice_width(rows), width)
     moment = F.unix_micros(time)
     expiry = moment + micros(width)
     own, later = time_slice(F.col(time), slice_width), time_slice(F.timestamp_micros(expiry), slice_width)

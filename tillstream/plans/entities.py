@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame
 
 from tillstream.curated import catalog, events, orders, parcels, register, visits
+from tillstream.jobs.merges import EventTable
 from tillstream.operators import manifests, quality, tracking
 from tillstream.operators.frames import stack
 from tillstream.sources.archive import Archive
 from tillstream.sources.exports import decode_stored_exports
+from tillstream.tables.folders import Folder
+
+# The path of an ``EventTable`` that is kept up to date. Runs then read it instead of decoding the pixel log again.
+EVENT_TABLE_SETTING = "spark.tillstream.eventTable"
 
 
 class Entities(Archive):
@@ -14,11 +19,11 @@ class Entities(Archive):
 
     def events(self) -> DataFrame:
         """The clickstream events."""
-        return events.from_log(self.read("pixel_log"))
+        return self._stored_events() or events.from_log(self.read("pixel_log"))
 
     def orders(self) -> DataFrame:
         """The web orders."""
-        return orders.from_events(events.of_kind_from_log(self.read("pixel_log"), "checkout"))
+        return orders.from_events(self._stored_events() or events.of_kind_from_log(self.read("pixel_log"), "checkout"))
 
     def navigation_deliveries(self) -> DataFrame:
         """The typed navigation events, repeats included."""
@@ -48,3 +53,9 @@ class Entities(Archive):
     def catalog_history(self) -> DataFrame:
         """Which product was in which category when."""
         return catalog.history(catalog.listings(self.scan("category_lines")))
+
+    def _stored_events(self) -> DataFrame | None:
+        path = self.spark.conf.get(EVENT_TABLE_SETTING, None)
+        if path and not Folder(self.spark, path).exists():
+            raise FileNotFoundError(f"{EVENT_TABLE_SETTING} names {path}, which does not exist")
+        return EventTable(self.spark, path).read() if path else None

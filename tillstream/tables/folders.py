@@ -37,6 +37,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and host, for readers that do not know Hadoop's default file system."""
+        return self._system.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def _java(self, class_name: str) -> JavaClass:
         return getattr(self._jvm, class_name)
 
