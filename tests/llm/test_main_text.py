@@ -92,6 +92,19 @@ def test_the_wrapper_finds_exactly_the_article(layout):
     assert [main_text(html, wrapper) for html, _ in pages] == [article for _, article in pages]
 
 
+def test_sections_and_parts_that_only_copies_have_belong_to_the_article():
+    def article(number):
+        blocks = [(tag, line(number + n, size)) for n in range(3) for tag, size in [("h2", 2), ("p", 90), ("pre", 15)]]
+        blocks = [("h1", "One title"), *blocks, *[("figcaption", "Only here")] * (number == 1)]
+        markup = "".join(f"<{tag}>{text}</{tag}>" for tag, text in blocks)
+        markup = markup.replace("<h2>", "<section><h2>").replace("</pre>", "</pre></section>")
+        return f"<article>{markup}</article>", "\n".join(text for _, text in blocks)
+
+    pages = [article(number) for number in (1, 1, 1, 2, 3, 4, 5)]
+    wrapper = wrapper_of(*(html for html, _ in pages))
+    assert [main_text(html, wrapper) for html, _ in pages] == [text for _, text in pages]
+
+
 def test_without_the_wrapper_unmarked_surroundings_mislead():
     pages = [page("bare", number) for number in range(1, 25)]
     assert sum(main_text(html, None) != article for html, article in pages) > 5

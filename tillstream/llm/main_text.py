@@ -28,7 +28,7 @@ _HTML_BYTES_PER_PORTION = 16 << 20
 
 _HOST = r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+)"
 
-# A text is part of the template once this many pages have it in one slot and none has another there.
+# A text is part of the template once this many pages, and half of all, have it in one slot and none has another.
 _TEMPLATE_PAGES = 3
 _MAX_LINKED_SHARE = 0.6
 
@@ -38,7 +38,8 @@ _CONSTANT_FACTOR, _RECORDS_FACTOR, _LANDMARK_FACTOR = 0.02, 0.05, 20
 # The search for the article enters a child with this share of the weight, unless loose paragraphs have that one.
 _DOMINANT_SHARE, _PARAGRAPH_SHARE = 0.5, 0.2
 
-# Parts of an article that are short without being the byline of a comment.
+# A comment's byline is shorter than this; so are these parts of an article, which are no bylines.
+_BYLINE_CHARACTERS = 40
 _SHORT_BY_NATURE = ("h1", "h2", "h3", "figcaption", "li", "td", "th")
 
 
@@ -141,8 +142,9 @@ class _Reading:
         own_titles = self._titles(region)
         if set(own_titles).isdisjoint(slots):
             slots += (own_titles or title)[-1:]
-        # If nothing varies, the host's pages are copies of one article.
-        return [slot for slot in slots if not self._is_template(slot)] or slots
+        varying = [slot for slot in slots if not self._is_template(slot, region)]
+        # A host may have only copies of one article, in which nothing varies, or versions with one title.
+        return list({*varying, *(own_titles[:1] if region.tag == "article" else ())}) if varying else slots
 
     def _prose(self, node: Node) -> float:
         """The usual number of characters outside links per page."""
@@ -188,8 +190,9 @@ class _Reading:
     def _titles(node: Node) -> list[Node]:
         return [slot for inner in node.nodes() if inner.tag == "h1" for slot in inner.children if slot.tag == TEXT]
 
-    def _is_template(self, slot: Node) -> bool:
-        return self._known[slot].digest is not None and self._known[slot].pages >= _TEMPLATE_PAGES
+    def _is_template(self, slot: Node, region: Node) -> bool:
+        known = self._known[slot]
+        return known.digest is not None and known.pages >= max(_TEMPLATE_PAGES, self._known[region].pages / 2)
 
     def _is_furniture(self, node: Node) -> bool:
         """Trust the markup, except for a frame around the page, such as ``<form>`` or ``class="with-sidebar"``."""
@@ -204,5 +207,5 @@ class _Reading:
         if not known.repeated or node.tag not in ("div", "section", "article", "li"):
             return False
         parts = [inner for inner in known.nodes() if inner.tag not in _SHORT_BY_NATURE and not inner.optional]
-        sizes = [slot.characters for part in parts for slot in part.children if slot.tag == TEXT]
-        return len(sizes) > 1 and 3 * min(sizes) < max(sizes)
+        sizes = [slot.characters / slot.texts for part in parts for slot in part.children if slot.tag == TEXT]
+        return bool(sizes) and min(sizes) < min(_BYLINE_CHARACTERS, max(sizes) / 2)

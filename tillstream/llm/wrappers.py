@@ -24,8 +24,9 @@ class Node:
     """A text slot, a group, or an element, whose start and end tags enclose its children.
 
     ``name`` tells elements of one tag apart; ``furniture`` says that their markup calls them a menu, advert or the
-    like. A slot counts its ``pages``, its ``characters`` and how many of those are ``linked``. Its ``digest`` is the
-    hash of a page's texts for as long as no page has differed, and ``blocks`` numbers the texts of a single page.
+    like. A slot counts its ``pages``, ``texts`` and ``characters``, and how many of those are ``linked``. Its
+    ``digest`` is the hash of a page's texts for as long as no page has differed, and ``blocks`` numbers the texts
+    of a single page.
     """
 
     tag: str
@@ -35,6 +36,7 @@ class Node:
     optional: bool = False
     repeated: bool = False
     pages: int = 1
+    texts: int = 1
     characters: int = 0
     linked: int = 0
     digest: int | None = None
@@ -80,6 +82,7 @@ def generalise(wrapper: Node, other: Node, same_pages: bool = False) -> Node:
     wrapper.optional |= other.optional
     wrapper.repeated |= other.repeated
     if wrapper.tag == TEXT:
+        wrapper.texts += other.texts
         wrapper.characters += other.characters
         wrapper.linked += other.linked
         wrapper.blocks += other.blocks if same_pages else ()
