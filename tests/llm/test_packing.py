@@ -27,7 +27,7 @@ def test_each_placement_gives_the_least_sum_of_squares():
     def cost(gaps):
         return sum(count**2 for gap, count in Counter(gaps).items() if 0 < gap < 20)
 
-    packer, gaps = SumOfSquaresPacker(20), [20] * 400
+    packer, gaps = SumOfSquaresPacker(20, total_tokens=10**6), [20] * 400
     for length in random.Random(0).choices([1, 3, 6, 7, 9, 11, 20], k=400):
         tried = [gaps.index(gap) for gap in set(gaps) if gap >= length]
         least = min(cost([*gaps[:index], gaps[index] - length, *gaps[index + 1 :]]) for index in tried)
@@ -39,6 +39,15 @@ def test_each_placement_gives_the_least_sum_of_squares():
         packer.place(21)
 
 
+def test_no_sequence_is_opened_for_pieces_that_will_not_come():
+    def used(lengths, total_tokens):
+        packer = SumOfSquaresPacker(100, total_tokens)
+        return len({packer.place(length)[0] for length in lengths})
+
+    lengths = [34] * 200
+    assert used(lengths, sum(lengths)) == 100 < used(lengths, 10**6)
+
+
 def test_odd_rows_are_cut_only_if_long_and_lose_no_token(odd, ids_of):
     packed = pack(cut_pieces(odd, tokenizer_path(), end_id=1))
     rows = packed.collect()

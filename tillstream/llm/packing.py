@@ -2,6 +2,8 @@
 
 See Csirik et al., "On the Sum-of-Squares Algorithm for Bin Packing" (2006). The rule keeps the open sequences
 spread evenly over the sizes of their gaps, so that a later piece is likely to find a gap that it fills exactly.
+It would go on opening sequences for pieces that never come, so once as many are open as the tokens can fill, it
+chooses among the open ones wherever one fits.
 """
 
 import math
@@ -10,14 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm import ragged
 from tillstream.llm.runtime import ids_and_texts, portions, ship_library, stored, unused_name, with_fields
 from tillstream.llm.tokens import SharedTokenizer
 
-_IMPOSSIBLE = 1 << 40
+_LAST_RESORT, _IMPOSSIBLE = 1 << 40, 1 << 50
 
 
 def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096) -> DataFrame:
@@ -60,20 +62,22 @@ def pack(pieces: DataFrame, capacity: int = 4096, pieces_per_task: int = 20_000)
     shares = max(1, math.ceil(pieces.count() / pieces_per_task))
 
     @F.arrow_udf("struct<sequence_id: long, offset: long>")
-    def places(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        packer = SumOfSquaresPacker(capacity)
-        for share_numbers, lengths in batches:
+    def places(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        packer = None
+        for share_numbers, totals, lengths in batches:
+            packer = packer or SumOfSquaresPacker(capacity, totals[0].as_py())
             numbers, offsets = np.array([packer.place(length) for length in lengths.to_pylist()]).T
             sequence_ids = numbers * shares + share_numbers.to_numpy()
             yield pa.StructArray.from_arrays([sequence_ids, offsets], ["sequence_id", "offset"])
 
-    share = unused_name()
+    share, total = unused_name(), unused_name()
     dealt = (
         pieces.withColumn(share, F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shares)).cast("int"))
         .repartitionById(shares, share)
+        .withColumn(total, F.sum("length").over(Window.partitionBy(share)))
         .sortWithinPartitions(F.desc("length"), "doc_id", "piece")
     )
-    return with_fields(dealt, places.asNondeterministic()(share, "length")).drop(share)
+    return with_fields(dealt, places.asNondeterministic()(share, total, "length")).drop(share, total)
 
 
 def sequences(packed: DataFrame) -> DataFrame:
@@ -90,8 +94,9 @@ def sequences(packed: DataFrame) -> DataFrame:
 class SumOfSquaresPacker:
     """Places pieces one by one so as to minimise the sum, over gap sizes, of the squared number of open sequences."""
 
-    def __init__(self, capacity: int) -> None:
+    def __init__(self, capacity: int, total_tokens: int) -> None:
         self._capacity = capacity
+        self._fillable = total_tokens // capacity
         self._opened = 0
         self._with_gap: dict[int, list[int]] = defaultdict(list)
         # What the sum gains when a sequence leaves, or comes to, each gap. Empty and full ones do not count.
@@ -106,6 +111,7 @@ class SumOfSquaresPacker:
         gap = left + length
         if gap == self._capacity:
             sequence, self._opened = self._opened, self._opened + 1
+            self._leaving[gap] = 0 if self._opened < self._fillable else _LAST_RESORT
         else:
             sequence = self._with_gap[gap].pop()
             self._recount(gap)
