@@ -77,5 +77,5 @@ def test_damage_is_detected_but_files_of_lost_tasks_are_ignored(spark, tmp_path)
 
 
 def test_an_empty_table_gives_an_empty_dataset(spark, empty, tmp_path):
-    write_token_files(empty, f"{tmp_path}/out", tokenizer_path(), 2)
-    assert read_token_files(spark, f"{tmp_path}/out").collect() == []
+    write_token_files(empty, f"{tmp_path}/odd namé", tokenizer_path(), 2)
+    assert read_token_files(spark, f"{tmp_path}/odd namé").collect() == []

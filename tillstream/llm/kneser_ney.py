@@ -66,7 +66,7 @@ class LanguageModel:
             raise FileExistsError(path)
         ship_library(spark)
         texts = documents.select(F.col("text").cast("string"))
-        model = cls(path, order, parcels.buckets_for(texts))
+        model = cls(folder.uri, order, parcels.buckets_for(texts))
         model._count(texts)
         settings = {"order": order, "shards": model.shards, "summaries": model._summarise(spark)}
         folder.write_text("model.json", json.dumps(settings))
@@ -75,8 +75,9 @@ class LanguageModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
         """Open a model that :meth:`train` has finished."""
-        settings = json.loads(Folder(spark, path).read_text("model.json"))
-        return cls(path, settings["order"], settings["shards"], tuple(settings["summaries"]))
+        folder = Folder(spark, path)
+        settings = json.loads(folder.read_text("model.json"))
+        return cls(folder.uri, settings["order"], settings["shards"], tuple(settings["summaries"]))
 
     @property
     def training_tokens(self) -> int:

@@ -27,6 +27,9 @@ TEXT_BYTES_PER_BUCKET = 4 << 20
 # With more buckets than this, parcels would hold too few records, so they travel in several hops.
 FAN_OUT = 1024
 
+# Once all cores have work, a task takes up to this many buckets, one after another.
+_BUCKETS_PER_TASK = 64
+
 
 def buckets_for(documents: DataFrame) -> int:
     """The number of buckets at which a bucket of per-word records fits in a task, whatever the size of the corpus."""
@@ -52,15 +55,20 @@ class Route:
 
         # Spark reads the type hints of a plain function; it cannot read those of a partial one.
         def handle_bucket(rows: pa.Table) -> pa.Table:
-            return handle(rows)
+            return handle(rows.drop_columns("task"))
+
+        cores = sent.sparkSession.sparkContext.defaultParallelism
+        per_task = min(self.buckets // (8 * cores) + 1, _BUCKETS_PER_TASK)
+
+        def dealt(rows: DataFrame, place: str) -> DataFrame:
+            task = F.expr(f"int(pmod({place}, {self.buckets}) DIV {per_task})")
+            return rows.withColumn("task", task).repartitionById(math.ceil(self.buckets / per_task), "task")
 
         for span, narrower in pairwise(self._spans):
-            task = F.pmod(F.col("bucket") + F.pmod(F.xxhash64("parcel"), F.lit(span)), F.lit(self.buckets))
-            spread = sent.repartitionById(self.buckets, task.cast("int"))
+            spread = dealt(sent, f"bucket + pmod(xxhash64(parcel), {span})")
             sent = spread.mapInArrow(partial(_forward, span=narrower), SCHEMA)
         every_bucket = sent.sparkSession.range(0, self.buckets, 1, 1).selectExpr("int(id)", "binary(NULL)")
-        delivered = sent.union(every_bucket).repartitionById(self.buckets, "bucket")
-        return delivered.groupBy("bucket").applyInArrow(handle_bucket, schema)
+        return dealt(sent.union(every_bucket), "bucket").groupBy("task", "bucket").applyInArrow(handle_bucket, schema)
 
 
 def unwrap(rows: pa.Table, columns: int) -> np.ndarray:

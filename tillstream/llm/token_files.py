@@ -56,7 +56,7 @@ def write_token_files(
     folder = Folder(spark, path)
     if folder.exists():
         raise FileExistsError(path)
-    tokenizer = SharedTokenizer(spark, tokenizer_path, end_id)
+    uri, tokenizer = folder.uri, SharedTokenizer(spark, tokenizer_path, end_id)
     id_type = np.dtype("<u2" if tokenizer.id_limit <= 1 << 16 else "<u4")
     tokenized = stored(_tokenize(documents, tokenizer, id_type), "token-ids")
     counts = _count_ids(tokenized, tokenizer.id_limit, id_type)
@@ -66,7 +66,7 @@ def write_token_files(
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, part = rans.Coder(frequencies), TaskContext.get().partitionId()
         name, start, checkpoints = f"blocks/{part:07}-{uuid.uuid4().hex}.rans", 0, []
-        with storage.create(f"{path}/{name}") as file:
+        with storage.create(f"{uri}/{name}") as file:
             for batch in portions(batches, "ids", tokens_per_block * id_type.itemsize):
                 block, facts = _encode_block(coder, batch["doc_id"], *ragged.from_binary(batch["ids"], id_type))
                 checkpoints.append({"part": part, "file": name, "offset": file.tell(), "start": start, **facts})
@@ -86,7 +86,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ``start`` counts the ids of all documents before it, and ``ids`` holds little-endian unsigned 32-bit numbers.
     """
     ship_library(spark)
-    table = np.frombuffer(storage.mapped(f"{path}/frequencies"), "<u4").copy()
+    uri = Folder(spark, path).uri
+    table = np.frombuffer(storage.mapped(f"{uri}/frequencies"), "<u4").copy()
     if zlib.crc32(table[:-1]) != table[-1]:
         raise ValueError(f"{path}/frequencies fails its checksum")
 
@@ -94,7 +95,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         coder = rans.Coder(table[:-1])
         for batch in batches:
             for at in batch.to_pylist():
-                yield _decode_block(coder, storage.read(f"{path}/{at['file']}", at["offset"], at["size"]), at)
+                yield _decode_block(coder, storage.read(f"{uri}/{at['file']}", at["offset"], at["size"]), at)
 
     checkpoints = spark.read.schema(_CHECKPOINT).parquet(f"{path}/checkpoints")
     readers = checkpoints.repartition(checkpoints.count() // _BLOCKS_PER_READER + 1)
