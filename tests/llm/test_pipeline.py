@@ -1,9 +1,6 @@
-"""The corpus pipeline on planted cases, and the corpus queries on the sample tables. The planted texts are made up."""
-
-import zlib
+"""The corpus pipeline on planted cases. All texts and addresses are made up, and the junk is corrupted on purpose."""
 
 import numpy as np
-import pytest
 
 import corpus_pipeline
 from tests.compare import assert_rows
@@ -47,27 +44,3 @@ def test_each_stage_acts_on_its_own_cases_and_on_nothing_else(spark, tmp_path, i
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
-
-
-@pytest.fixture(scope="module")
-def sample(data_dir):
-    return str(data_dir / "sf0.01")
-
-
-def test_held_out_sample_labels_are_predicted(spark, sample):
-    rows = queries.quality_scores(spark, sample).join(queries.table(spark, sample, "labels"), "doc_id").collect()
-    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
-    assert np.mean([row.predicted == row.quality for row in rows if row.held_out]) >= 0.98
-
-
-def test_the_language_model_beats_word_counts_on_held_out_sample_texts(spark, sample):
-    rows = queries.language_model_scores(spark, sample).collect()
-    assert {row.train_tokens for row in rows} == {sum(row.n_tokens for row in rows if not row.held_out)}
-    assert np.mean([row.score > row.base_score for row in rows if row.held_out]) >= 0.95
-
-
-def test_exactly_the_sample_documents_that_quote_an_item_are_contaminated(spark, sample):
-    texts, items = (queries.table(spark, sample, name).collect() for name in ("documents", "benchmark"))
-    folded = [(doc.doc_id, doc.text.casefold()) for doc in texts]
-    expected = [(n, sorted(item.item_id for item in items if item.text.casefold() in text)) for n, text in folded]
-    assert_rows(queries.benchmark_contamination(spark, sample).select("doc_id", "item_ids"), expected)

@@ -20,6 +20,28 @@ SEQUENCE_END_ID = 1
 SEQUENCE_TOKENS = 4096
 MIN_QUALITY = 0.5
 
+# What :func:`repeated_passages` returns, stated for DuckDB with the windows themselves in place of their hashes.
+REPEATED_PASSAGES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), positions AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS passage, count(*) OVER ahead AS width
+    FROM positions
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+), judged AS (
+    SELECT doc_id, word, place, width = 50 AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeated FROM windows
+), kept AS (
+    SELECT * FROM judged QUALIFY NOT bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING)
+), remains AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS kept_text FROM kept GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+       sha256(coalesce(kept_text, '')) AS kept_sha256
+FROM texts LEFT JOIN remains USING (doc_id)
+"""
+
 
 def table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     """One table of a corpus folder."""
