@@ -5,11 +5,13 @@ and ``benchmark``. All but the last return the columns that they were given, ext
 nulls, repeated rows or an empty table; its docstring, and that of its operator, say what becomes of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.decontamination import drop_contaminated
-from tillstream.llm.packing import cut_pieces, pack
+from tillstream.llm.packing import cut_pieces, pack, sequences
 from tillstream.llm.pii import default_detector
 from tillstream.llm.queries import (
     MIN_QUALITY,
@@ -21,6 +23,7 @@ from tillstream.llm.queries import (
 )
 from tillstream.llm.runtime import stored, unused_name
 from tillstream.llm.simhash import drop_near_duplicates
+from tillstream.session import build_session
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline over a corpus folder, and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="a new Parquet folder")
+    args = parser.parse_args()
+    sequences(run(build_session("corpus pipeline"), args.corpus)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
