@@ -52,7 +52,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_dist
     """
     rows = with_fingerprints(documents, shingle_words).select("doc_id", "fingerprint")
     grouped, count = materialise_counted(_with_groups(rows, max_distance))
-    names = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    # Stored, because Spark cannot split a skewed join whose other side comes straight from an aggregation.
+    names = materialise(grouped.groupBy("group").agg(F.min("doc_id").alias("component_id")))
     return salted_join(grouped, names, "group", "inner", count).drop("group")
 
 
