@@ -11,7 +11,7 @@ compare, and a task reports a spanning forest of the links that it finds.
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise, repeat
+from itertools import chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,7 @@ SEED = 42
 BLOCK_SIZE = 4096
 
 _PAIRS_AT_A_TIME = 1 << 20
+_PAIRS_WORTH_A_MATRIX = 1 << 15
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 
 
@@ -156,17 +157,30 @@ def _pairs_one_bit_apart(blocks: DataFrame, cuts: list[int]) -> DataFrame:
 
 def _verified_links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        left, right = (side.flatten().to_numpy() for side in batch.columns)
-        left_sizes, right_sizes = (side.value_lengths().to_numpy() for side in batch.columns)
-        row = ragged.owners(left_sizes)
-        first_partner, partners = ragged.offsets_of(right_sizes)[row], right_sizes[row]
-        for some in ragged.portions(partners, _PAIRS_AT_A_TIME):
-            sources = np.repeat(left[some], partners[some])
-            targets = right[ragged.ranges(first_partner[some], partners[some])]
-            near = np.bitwise_count((sources ^ targets).view(np.uint64)) <= max_distance
+        large = np.prod([side.value_lengths() for side in batch.columns], axis=0) >= _PAIRS_WORTH_A_MATRIX
+        for sources, targets in chain(_listed_pairs(batch.filter(~large)), _matrices(batch.filter(large))):
+            near = np.nonzero(np.bitwise_count((sources ^ targets).view(np.uint64)) <= max_distance)
             yield _spanning_forest(sources[near], targets[near])
 
 
+def _listed_pairs(small: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The members of many small pairs of blocks, side by side."""
+    left, right = (side.flatten().to_numpy() for side in small.columns)
+    left_sizes, right_sizes = (side.value_lengths().to_numpy() for side in small.columns)
+    row = ragged.owners(left_sizes)
+    first_partner, partners = ragged.offsets_of(right_sizes)[row], right_sizes[row]
+    for some in ragged.portions(partners, _PAIRS_AT_A_TIME):
+        yield np.repeat(left[some], partners[some]), right[ragged.ranges(first_partner[some], partners[some])]
+
+
+def _matrices(large: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+    """The members of each large pair of blocks as rows against columns, which copies nothing."""
+    for left, right in zip(*large.columns):
+        rows, columns, step = left.values.to_numpy(), right.values.to_numpy(), _PAIRS_AT_A_TIME // len(right) + 1
+        for first in range(0, len(rows), step):
+            yield np.broadcast_arrays(rows[first : first + step, None], columns)
+
+
 def _spanning_forest(sources: np.ndarray, targets: np.ndarray) -> pa.RecordBatch:
     """One link from each node to the least node that these links connect it to."""
     nodes, ends = np.unique(np.concatenate([sources, targets]), return_inverse=True)
