@@ -43,7 +43,7 @@ ODD = [
     (6, prose(7)),
     (-7, prose(6).upper()),
     (8, prose(8, 30_000)),
-    (9, "x" * 100_000 + " no\xa0break \U0001f600 \x00 日本語 ÉTÉ ﻿"),
+    (9, "x" * 100_000 + " no\xa0break \U0001f600 \x00 日本語 ÉTÉ \ufeff"),
     (10, prose(5)),
     (2**62, prose(8, 70)),
     (None, prose(5)),

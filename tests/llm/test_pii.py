@@ -17,7 +17,7 @@ from tillstream.llm.pii_examples import made_up_examples
 
 REDACTIONS = {
     "Write to ana.b+x@mail.example.org, please": "Write to [EMAIL], please",
-    "﻿😀 192.0.2.7﻿ and 2001:db8::8a2e:7334 é": "﻿😀 [IP]﻿ and [IP] é",
+    "\ufeff😀 192.0.2.7\ufeff and 2001:db8::8a2e:7334 é": "\ufeff😀 [IP]\ufeff and [IP] é",
     "4111 1111 1111 1111": "[CARD]",
     "my card 4111-1111-1111-1112 was refused": "my card [CARD] was refused",
     "+1 (202) 555-0143 4111111111111111 end": "[PHONE] [CARD] end",

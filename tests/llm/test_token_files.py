@@ -16,7 +16,7 @@ from tillstream.llm import rans, tokens
 from tillstream.llm.queries import tokenizer_path
 from tillstream.llm.token_files import read_token_files, write_token_files
 
-pieces = ["a", "The", "J", "É", "İ", "ΑΣ", "'s", "'", ".", ",", "7", " ", "\n", "\xa0", "̌", "<|endoftext|>", "日"]
+pieces = [*"aJÉİ'.,7 \n\xa0\u030c日", "The", "ΑΣ", "'s", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])

@@ -105,7 +105,7 @@ def quality_classifier(documents: DataFrame, corpus_dir: str) -> QualityClassifi
 
 
 def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Every document's probability of being good text, and the verdict at one half."""
+    """Every document's probability of being good text, and the decision at one half."""
     documents = table(spark, corpus_dir, "documents")
     scored = quality_classifier(documents, corpus_dir).score(documents)
     predicted = (F.col("score") >= MIN_QUALITY).cast("int")

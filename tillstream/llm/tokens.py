@@ -1,6 +1,5 @@
 """Turning texts into token ids with a tokenizer file of the ``tokenizers`` library."""
 
-import os
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
