@@ -9,6 +9,7 @@ from tests.payloads import frame
 from tillstream.llm import quality
 from tillstream.llm.quality import FourierFeatures, QualityClassifier
 from tillstream.llm.text_statistics import NAMES, statistics
+from tillstream.operators import lookups
 
 LABELS = "doc_id BIGINT, quality INT"
 SPOILERS = [str.upper, lambda word: f"{word} |", lambda word: f"{word}### ", lambda word: " ".join([word] * 4)]
@@ -66,7 +67,8 @@ def test_scores_are_calibrated_when_a_fifth_of_the_labels_is_wrong(spark):
     assert [scores[labels == 0].mean(), scores[labels == 1].mean()] == pytest.approx([0.2, 0.8], abs=0.08)
 
 
-def test_summing_in_a_tree_of_tasks_gives_the_same_model(spark, classifier, monkeypatch):
+def test_a_shuffled_join_and_a_tree_of_tasks_give_the_same_model(spark, classifier, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(quality, "_ROWS_PER_TASK", 100)
     monkeypatch.setattr(quality, "_SUMS_PER_TASK", 3)
     assert fit(spark).weights == pytest.approx(classifier.weights, abs=1e-6)

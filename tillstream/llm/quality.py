@@ -9,6 +9,7 @@ a score from a model that has not seen it; the isotonic calibration is fitted on
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from tillstream.llm.isotonic import Calibration
 from tillstream.llm.runtime import ids_and_texts, with_text_columns
 from tillstream.llm.text_statistics import NAMES, statistics
-from tillstream.session import materialise
+from tillstream.operators import lookups
+from tillstream.session import materialise, materialise_counted
 
 _FOLDS = 4
 _ROWS_PER_TASK = 50_000
@@ -71,10 +73,7 @@ class QualityClassifier:
         Null ids, null labels and texts without words are ignored, and several labels of one id count as their mean.
         Each of repeated documents counts. With no labelled document a text scores 0.5; with one class, that class.
         """
-        wanted = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
-        described = with_text_columns(ids_and_texts(documents), _named_statistics, dict.fromkeys(NAMES, "double"))
-        fold = F.pmod(F.xxhash64("doc_id"), F.lit(_FOLDS)).alias("fold")
-        examples = materialise(described.where("words > 0").join(wanted, "doc_id").select(fold, "label", *NAMES))
+        examples = materialise(_examples(documents, labels))
         summaries = (summary(name) for summary in (F.min, F.max, F.stddev_pop) for name in NAMES)
         count, *figures = examples.agg(F.count("*"), *summaries).first()
         *limits, spread = np.nan_to_num(np.array(figures, float)).reshape(3, -1)
@@ -94,6 +93,19 @@ class QualityClassifier:
         return with_text_columns(documents, probabilities, {column: "double"})
 
 
+def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The fold, label and statistics of each labelled document. No text is shuffled, however many labels there are."""
+    means = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    (wanted, count), texts = materialise_counted(means), ids_and_texts(documents)
+    describe = partial(with_text_columns, compute=_named_statistics, types=dict.fromkeys(NAMES, "double"))
+    if count <= lookups.MAX_BROADCAST_ROWS:
+        labelled = describe(texts.join(F.broadcast(wanted), "doc_id"))
+    else:
+        labelled = describe(texts).drop("text").join(wanted, "doc_id")
+    # Copies of a text share a fold, so none is scored by a model that has seen another.
+    return labelled.where("words > 0").select(F.pmod(F.xxhash64(*NAMES), F.lit(_FOLDS)), "label", *NAMES)
+
+
 def _named_statistics(texts: pa.Array) -> dict:
     return dict(zip(NAMES, statistics(texts).T))
 
