@@ -51,7 +51,7 @@ def page(layout, number):
         teaser=line(5000 + number, 12),
         legal=line(0, 150),
     )
-    head = '<!DOCTYPE html><head><title>T</title><style>p{}</style><script>s="<p>no</p>"</script></head>'
+    head = f'<!DOCTYPE html><head><title>{number}</title><style>p{{}}</style><script>s="<p>no</p>"</script></head>'
     return head + html, "\n".join([line(-number, 5), *(text for _, text in blocks)])
 
 
@@ -105,9 +105,17 @@ def test_sections_and_parts_that_only_copies_have_belong_to_the_article():
     assert [main_text(html, wrapper) for html, _ in pages] == [text for _, text in pages]
 
 
-def test_without_the_wrapper_unmarked_surroundings_mislead():
-    pages = [page("bare", number) for number in range(1, 25)]
-    assert sum(main_text(html, None) != article for html, article in pages) > 5
+def test_a_host_may_mix_layouts():
+    pages = [page(layout, number) for number in range(1, 25) for layout in LAYOUTS]
+    wrapper = wrapper_of(*(html for html, _ in pages))
+    assert [main_text(html, wrapper) for html, _ in pages] == [article for _, article in pages]
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_lone_page_loses_nothing_but_keeps_what_only_a_wrapper_knows_as_template(layout):
+    html, article = page(layout, 3)
+    unmarked = {"meaningless": "\nSubscribe today", "flat": f"\n{line(0, 150)}"}
+    assert main_text(html, None) == article + unmarked.get(layout, "")
 
 
 @pytest.mark.parametrize(

@@ -66,6 +66,8 @@ def read_page(html: str) -> tuple[Node, list[str]]:
             page.end(tag)
         elif tag in _UNSHOWN and not attributes.endswith("/"):
             position = _UNSHOWN[tag].search(html, position).start()
+            if tag == "title":
+                page.title = xxhash.xxh3_64_intdigest(html[markup.end() : position].encode())
         elif tag:
             page.start(tag, attributes)
     page.text(html[position:])
@@ -89,6 +91,7 @@ class _Page:
 
     def __init__(self) -> None:
         self.blocks: list[str] = []
+        self.title = 0
         self._open = [Node("body")]
         self._too_deep: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -141,9 +144,8 @@ class _Page:
         if not self._pieces:
             return
         if text := " ".join("".join(self._pieces).split()):
-            digest = xxhash.xxh3_64_intdigest(text.encode())
-            slot = Node(TEXT, characters=len(text), linked=min(self._linked, len(text)), digest=digest)
-            slot.blocks.append(len(self.blocks))
+            slot = Node(TEXT, characters=len(text), linked=min(self._linked, len(text)), blocks=[len(self.blocks)])
+            slot.digest, slot.title = xxhash.xxh3_64_intdigest(text.encode()), self.title
             self.blocks.append(text)
             wrappers.append(self._open[-1].children, slot)
         # A link that is never closed must not swallow the rest of the page.

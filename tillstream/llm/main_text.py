@@ -28,16 +28,21 @@ _HTML_BYTES_PER_PORTION = 16 << 20
 
 _HOST = r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+)"
 
-# A text is part of the template once this many pages, and half of all, have it in one slot and none has another.
+# A slot whose text never varies is part of the template if pages with different titles have it, or else this many
+# and half of all.
 _TEMPLATE_PAGES = 3
 _MAX_LINKED_SHARE = 0.6
 
-# Factors on the weight of text that never varies, of lists of comments, and of what the markup calls the article.
-_CONSTANT_FACTOR, _RECORDS_FACTOR, _LANDMARK_FACTOR = 0.02, 0.05, 20
+# Factors on the weight of text that never varies, of lists of comments, of what the markup calls the article, and
+# of what stands under a main heading.
+_CONSTANT_FACTOR, _RECORDS_FACTOR, _LANDMARK_FACTOR, _TITLE_FACTOR = 0.02, 0.05, 20, 4
 
 # The search for the article enters a child with this share of the weight, unless loose paragraphs have that one.
 _DOMINANT_SHARE, _PARAGRAPH_SHARE = 0.5, 0.2
 
+# What the markup calls furniture may yet frame the article if it holds this share of the page's prose.
+_FRAME_SHARE = 0.2
+
 # A comment's byline is shorter than this; so are these parts of an article, which are no bylines.
 _BYLINE_CHARACTERS = 40
 _SHORT_BY_NATURE = ("h1", "h2", "h3", "figcaption", "li", "td", "th")
@@ -165,6 +170,8 @@ class _Reading:
                 weight *= _RECORDS_FACTOR
             elif node.tag in ("article", "main") and not self._known[node].repeated:
                 weight *= _LANDMARK_FACTOR
+            elif len(node.children) > 1 and any(child.tag == "h1" for child in node.children):
+                weight *= _TITLE_FACTOR
         self._weights[node] = weight
         return weight
 
@@ -192,11 +199,12 @@ class _Reading:
 
     def _is_template(self, slot: Node, region: Node) -> bool:
         known = self._known[slot]
-        return known.digest is not None and known.pages >= max(_TEMPLATE_PAGES, self._known[region].pages / 2)
+        is_common = known.pages >= max(_TEMPLATE_PAGES, self._known[region].pages / 2)
+        return known.digest is not None and (known.title is None or is_common)
 
     def _is_furniture(self, node: Node) -> bool:
         """Trust the markup, except for a frame around the page, such as ``<form>`` or ``class="with-sidebar"``."""
-        if not node.furniture or self._prose(node) <= _DOMINANT_SHARE * self._all_prose:
+        if not node.furniture or self._prose(node) <= _FRAME_SHARE * self._all_prose:
             return node.furniture
         tags = {inner.tag for inner in node.nodes()}
         return not ("main" in tags or "p" in tags and ("h1" in tags or node.tag == "form"))

@@ -25,8 +25,8 @@ class Node:
 
     ``name`` tells elements of one tag apart; ``furniture`` says that their markup calls them a menu, advert or the
     like. A slot counts its ``pages``, ``texts`` and ``characters``, and how many of those are ``linked``. Its
-    ``digest`` is the hash of a page's texts for as long as no page has differed, and ``blocks`` numbers the texts
-    of a single page.
+    ``digest`` is the hash of a page's texts for as long as no page has differed, and ``title`` likewise that of
+    the pages' titles. ``blocks`` numbers the texts of a single page.
     """
 
     tag: str
@@ -40,6 +40,7 @@ class Node:
     characters: int = 0
     linked: int = 0
     digest: int | None = None
+    title: int | None = None
     blocks: list[int] = field(default_factory=list)
 
     def __str__(self) -> str:
@@ -86,6 +87,8 @@ def generalise(wrapper: Node, other: Node, same_pages: bool = False) -> Node:
         wrapper.characters += other.characters
         wrapper.linked += other.linked
         wrapper.blocks += other.blocks if same_pages else ()
+        if wrapper.title != other.title:
+            wrapper.title = None
         if same_pages and None not in (wrapper.digest, other.digest):
             wrapper.digest = hash((wrapper.digest, other.digest))
         elif wrapper.digest != other.digest:
@@ -203,7 +206,7 @@ def _fold_end(items: list[Node]) -> bool:
         if len(earlier) != width or not all(map(_alike, earlier, later)):
             continue
         both = items[-later_size - earlier_size :]
-        if not any(item.tag in FLOWING or item.optional or item.repeated for item in both):
+        if not (any(item.tag in FLOWING or item.optional or item.repeated for item in both) or _twins(both)):
             continue
         optional = all(item.optional for item in both)
         for own, theirs in zip(earlier, later):
@@ -215,6 +218,11 @@ def _fold_end(items: list[Node]) -> bool:
     return False
 
 
+def _twins(items: list[Node]) -> bool:
+    """Whether these are two elements with the same several parts, as the records of a list have."""
+    return len(items) == 2 and len(items[0].children) > 1 and _same_labels(items[0].children, items[1].children)
+
+
 def _round_before(items: list[Node], end: int, width: int) -> tuple[list[Node], int]:
     """The round of ``width`` nodes that ends at ``end``, and how many items it takes up."""
     if end and items[end - 1].tag == GROUP and len(items[end - 1].children) == width:
