@@ -15,9 +15,10 @@ from tillstream.functions.arrays import bind
 _OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_unread"}
 _TRIMMING = _OPTIONS | {"ignoreSurroundingSpaces": "true"}
 
-# The repetitions are possessive, so a scan takes linear time and no stack, however long the text.
+# The repetitions are possessive, so a scan takes linear time and no stack, however long the text. For long runs of
+# one class, Java's greedy loop inside an atomic group is faster than its possessive one.
 _NOTE = r"<!--.*?-->|<\?.*?\?>"
-_CHARACTER_DATA = rf"[^<]++|<!\[CDATA\[.*?\]\]>|{_NOTE}"
+_CHARACTER_DATA = rf"(?>[^<]+)|<!\[CDATA\[.*?\]\]>|{_NOTE}"
 _SECTION_START = r"!--|!\[|\?"
 _QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
 _NAME = r"[^\s/>=]++"
@@ -62,7 +63,7 @@ def _plain_document(leaves: set[str], parents: set[str]) -> str:
         rf"({_one_of(parents & leaves)}){_NO_NAMESPACE}>\s*+<\2{only_text}</\2>\s*+(?=</)",
         rf"(?![!?/]|(?i:{_one_of(leaves | parents)}))",
     ]
-    content = rf"(?:<(?:{'|'.join(tags)})[^<]*+|{_CHARACTER_DATA})*+"
+    content = rf"(?:<(?:{'|'.join(tags)})[^<]*|{_CHARACTER_DATA})*+"
     return rf"{_PROLOG}<({_NAME}){_ATTRIBUTES}(?:/>|>{content}</\1\s*+>){_EPILOG}"
 
 
@@ -99,10 +100,16 @@ def _detailed_type(kind: DataType) -> str:
 def _simplified(element: Column, kind: DataType) -> Column:
     """An element of :func:`_detailed_type` as a value of ``kind``; of a repeated field the last one counts."""
 
+    def is_own(each: Column) -> Column:
+        return F.coalesce(each["_xmlns"], F.lit("")) == ""
+
     def child(name: str, wanted: DataType) -> Column:
-        own = F.filter(element[name], lambda each: F.coalesce(each["_xmlns"], F.lit("")) == "")
-        values = F.transform(own, lambda each: _simplified(each, _content_type(wanted)))
-        return values if isinstance(wanted, ArrayType) else F.try_element_at(values, F.lit(-1))
+        def keep_last(last: Column, each: Column) -> Column:
+            return F.when(is_own(each), _simplified(each, wanted)).otherwise(last)
+
+        if isinstance(wanted, ArrayType):
+            return F.transform(F.filter(element[name], is_own), lambda each: _simplified(each, wanted.elementType))
+        return F.aggregate(element[name], F.lit(None).cast(wanted), keep_last)
 
     if not isinstance(kind, StructType):
         return F.concat_ws("", element["text_run"])

@@ -1,11 +1,12 @@
 """Small helpers that shape a plan without changing its rows."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import lru_cache, reduce, wraps
 from typing import TypeVar
 
-from pyspark import SparkContext
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -47,6 +48,14 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], _T]]) -> list[_T]:
+    """The results of independent steps that run their Spark jobs at the same time; the first failure is raised."""
+    in_same_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as pool:
+        results = [pool.submit(in_same_job_group(step)) for step in steps]
+    return [result.result() for result in results]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several actions use them. A lost block is computed again."""

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.analytics import feeds, logistics, products, sales, search, visitors
 from tillstream.curated import register, sessions
 from tillstream.operators import pixel, shipments
+from tillstream.operators.frames import side_by_side
 from tillstream.plans.entities import Entities
 from tillstream.plans.workspace import REPORT_TIME, Workspace
+from tillstream.session import materialise
 from tillstream.sources.archive import FEEDS, Archive
 from tillstream.tables.append import AppendTable
 
@@ -167,9 +169,13 @@ def search_corrections(spark: SparkSession, archive_dir: str) -> DataFrame:
 def order_fulfilment(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Every web order from checkout through booking and dispatch to delivery."""
     entities = Entities(spark, archive_dir)
-    return logistics.order_fulfilment(
-        entities.orders(), entities.register(), entities.manifests(), entities.scan_reports()
-    )
+    inputs = [
+        lambda: materialise(entities.orders().select("order_id", "order_time")),
+        lambda: materialise(entities.register().select("order_id", "shipment_id", "type", "consignment", "booked_at")),
+        entities.scan_reports,
+    ]
+    orders, shipments_booked, scans = side_by_side(spark, inputs)
+    return logistics.order_fulfilment(orders, shipments_booked, entities.manifests(), scans)
 
 
 def carrier_delivery_times(spark: SparkSession, archive_dir: str) -> DataFrame:
