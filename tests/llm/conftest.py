@@ -26,6 +26,6 @@ def ids_of():
 
 @pytest.fixture
 def many_buckets(monkeypatch):
-    """Makes a small corpus use a dozen buckets, reached in several hops."""
-    monkeypatch.setattr(parcels, "TEXT_BYTES_PER_BUCKET", 32_000)
-    monkeypatch.setattr(parcels, "FAN_OUT", 3)
+    """Makes a small corpus use dozens of buckets, two to a task, reached in two hops."""
+    monkeypatch.setattr(parcels, "TEXT_BYTES_PER_BUCKET", 10_000)
+    monkeypatch.setattr(parcels, "FAN_OUT", 8)

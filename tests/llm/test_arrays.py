@@ -35,10 +35,9 @@ def test_portions_respect_the_limit_but_never_split_a_list():
 def test_parcels_return_every_record_in_its_bucket():
     bucket = np.array([0, 0, 2, 2, 2])
     columns = [np.array([-1, 2**63 - 1, 0, 256, 7]), np.zeros(5, np.int64)]
-    sent = pa.table(parcels.Route(3).send(bucket, columns))
-    assert sent["bucket"].to_pylist() == [0, 2]
-    assert parcels.unwrap(sent, 2).tolist() == [column.tolist() for column in columns]
-    assert parcels.unwrap(sent[:0], 2).shape == (2, 0)
+    sent = parcels.Route(3, 1, 3).send(bucket, columns)
+    opened = {number: records.tolist() for number, records in parcels.unwrap([sent, sent[1:]], 2)}
+    assert opened == {0: [[-1, 2**63 - 1], [0, 0]], 2: [[0, 256, 7] * 2, [0] * 6]}
 
 
 @pytest.mark.parametrize(("key_type", "count"), [("<u4", 50_000), ("<u8", 3), ("<u4", 0)])
@@ -46,9 +45,11 @@ def test_hash_arrays_find_what_was_written_and_nothing_else(tmp_path, key_type,
     random = np.random.default_rng(0)
     hashes, absent = np.sort(random.integers(0, 2**64, (2, count), np.uint64))
     values = random.zipf(1.5, (2, count))
-    table = HashArrays(str(tmp_path), shards=3, width=2, key_type=key_type)
-    for shard in [0, 1, 2, 1]:
-        table.write(shard, hashes[hashes % 3 == shard], values[:, hashes % 3 == shard])
+    table = HashArrays(str(tmp_path), shards=5, shards_per_file=3, width=2, key_type=key_type)
+    for shards in [(0, 1, 2), (3, 4), (3, 4)]:
+        with table.writer() as write:
+            for shard in shards:
+                write(shard, hashes[hashes % 5 == shard], values[:, hashes % 5 == shard].copy())
     assert np.array_equal(table.look_up(hashes[::-1]), values.T[::-1])
     assert not table.look_up(np.append(absent, np.array([0, 2**64 - 1], np.uint64))).any()
 

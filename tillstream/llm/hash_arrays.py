@@ -1,9 +1,9 @@
 """A read-only table from 64-bit hashes to rows of counts, as sorted arrays in files that workers memory-map.
 
-Hash ``h`` belongs to shard ``h % shards``. A shard is an Arrow stream with these arrays:
+Hash ``h`` belongs to shard ``h % shards``. A file holds consecutive shards, as an Arrow stream with these arrays:
 
 ``directory``
-    For each value of the hashes' leading bits, where those hashes begin.
+    For each shard and each value of the hashes' leading ``bits``, where those hashes begin.
 ``keys``
     The bits that follow, in ascending order of the hashes. With 32 of them, about one absent hash in 300 million is
     taken for a present one; with 64, none is.
@@ -11,9 +11,10 @@ Hash ``h`` belongs to shard ``h % shards``. A shard is an Arrow stream with thes
     Few distinct rows of counts occur, so each hash has just the number of its row.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,20 +27,32 @@ from tillstream.llm.words import hash_columns
 _BITS_LEFT_TO_SEARCH = 4
 
 # Well below the 65,530 mappings that Linux allows a process.
-_MAPPED_SHARDS = 30_000
+_MAPPED_FILES = 30_000
 
 
-class Shard(NamedTuple):
-    """The arrays of one file. ``rows`` is flat; row 0, all zeros, stands for an absent hash."""
+class _Shard(NamedTuple):
+    """A shard that waits to be written, with the ``sizes`` of its directory entries and the columns of its rows."""
 
+    bits: int
+    sizes: np.ndarray
+    keys: np.ndarray
+    codes: np.ndarray
+    rows: np.ndarray
+
+
+class _Arrays(NamedTuple):
+    """The content of a file. ``rows`` is flat; row 0, all zeros, stands for an absent hash."""
+
+    bits: np.ndarray
     directory: np.ndarray
     keys: np.ndarray
     codes: np.ndarray
     rows: np.ndarray
 
-    def codes_of(self, hashes: np.ndarray) -> np.ndarray:
+    def codes_of(self, hashes: np.ndarray, shard_in_file: np.ndarray) -> np.ndarray:
         """Binary search for all hashes at once, each within its directory entry."""
-        entry, keys = _split(hashes, len(self.directory).bit_length() - 1, self.keys.dtype)
+        entry, keys = _split(hashes, self.bits.item(), self.keys.dtype)
+        entry += shard_in_file << self.bits.item()
         at, end = (self.directory.take(entry + step).astype(np.intp) for step in (0, 1))
         for exponent in reversed(range(int((end - at).max()).bit_length())):
             further = np.minimum(at + (1 << exponent), end)
@@ -53,47 +66,58 @@ class HashArrays:
 
     path: str
     shards: int
+    shards_per_file: int
     width: int
     key_type: str = "<u4"
 
-    def write(self, shard: int, hashes: np.ndarray, columns: np.ndarray) -> None:
-        """Store a shard's sorted, distinct ``hashes``; ``columns`` is an array of ``width`` by their number."""
-        bits = max(1, len(hashes).bit_length() - _BITS_LEFT_TO_SEARCH)
-        entry, keys = _split(hashes, bits, np.dtype(self.key_type))
-        distinct = pa.array(hash_columns(columns)).dictionary_encode()
-        codes, holders = distinct.indices.to_numpy(), np.zeros(len(distinct.dictionary), np.intp)
-        holders[codes] = np.arange(len(codes))
-        arrays = Shard(
-            directory=_narrowed(ragged.offsets_of(np.bincount(entry, minlength=1 << bits))),
-            keys=np.pad(keys, (0, 1)),
-            codes=_narrowed(np.pad(codes + 1, (0, 1))),
-            rows=_narrowed(np.pad(columns[:, holders].T.ravel(), (self.width, 0))),
-        )
-        batch = pa.record_batch([pa.ListArray.from_arrays([0, len(array)], array) for array in arrays], Shard._fields)
-        with pa.ipc.new_stream(content := pa.BufferOutputStream(), batch.schema) as stream:
-            stream.write_batch(batch)
-        storage.publish(self._file(shard), content.getvalue())
-
-    def read(self, shard: int) -> np.ndarray:
-        """The row of every hash in a shard."""
-        arrays = _open(self._file(shard))
-        return arrays.rows.reshape(-1, self.width).take(arrays.codes[:-1], axis=0)
+    @property
+    def files(self) -> int:
+        """The number of files."""
+        return -(-self.shards // self.shards_per_file)
+
+    @contextmanager
+    def writer(self) -> Iterator[Callable[[int, np.ndarray, np.ndarray], None]]:
+        """Store one file by calling ``write(shard, hashes, columns)`` for all its shards in order.
+
+        ``hashes`` are sorted and distinct, and ``columns`` is an array of ``width`` by their number.
+        """
+        shards: dict[int, _Shard] = {}
+
+        def write(shard: int, hashes: np.ndarray, columns: np.ndarray) -> None:
+            fitting = max(1, len(hashes).bit_length() - _BITS_LEFT_TO_SEARCH)
+            bits = shards[shard - 1].bits if shards else fitting
+            entry, keys = _split(hashes, bits, np.dtype(self.key_type))
+            sizes = _narrowed(np.bincount(entry, minlength=1 << bits))
+            shards[shard] = _Shard(bits, sizes, keys, *_numbered_rows(columns))
+
+        yield write
+        arrays = _joined(list(shards.values()))
+        batch = pa.record_batch([pa.ListArray.from_arrays([0, len(array)], array) for array in arrays], _Arrays._fields)
+        with storage.published(self._file(min(shards) // self.shards_per_file)) as file:
+            with pa.ipc.new_stream(file, batch.schema) as stream:
+                stream.write_batch(batch)
+
+    def distinct_rows(self, file: int) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that occur in a file, and how many hashes have each."""
+        arrays = _open(self._file(file))
+        rows = arrays.rows.reshape(-1, self.width)
+        return rows, np.bincount(arrays.codes[:-1], minlength=len(rows))
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """The row of each hash; zeros for one that is absent."""
-        open_shard = _open_and_keep if storage.is_mounted(self.path) else _open
-        shard = (hashes % self.shards).astype(np.min_scalar_type(self.shards))
-        order = np.argsort(shard, kind="stable")
-        shard, hashes = shard[order], hashes[order]
+        open_file = _open_and_keep if storage.is_mounted(self.path) else _open
+        file = (hashes % self.shards // self.shards_per_file).astype(np.min_scalar_type(self.files))
+        order = np.argsort(file, kind="stable")
         found = np.empty((len(hashes), self.width), np.int64)
-        for start, end in pairwise([*ragged.run_starts(shard).tolist(), len(shard)]):
-            arrays = open_shard(self._file(int(shard[start])))
-            codes = arrays.codes_of(hashes[start:end])
-            found[order[start:end]] = arrays.rows.reshape(-1, self.width).take(codes, axis=0)
+        for run in ragged.runs(file[order]):
+            own, number = hashes[order[run]], int(file[order[run.start]])
+            arrays = open_file(self._file(number))
+            codes = arrays.codes_of(own, (own % self.shards).view(np.intp) - number * self.shards_per_file)
+            found[order[run]] = arrays.rows.reshape(-1, self.width).take(codes, axis=0)
         return found
 
-    def _file(self, shard: int) -> str:
-        return f"{self.path}/{shard:08}.arrows"
+    def _file(self, number: int) -> str:
+        return f"{self.path}/{number:08}.arrows"
 
 
 def _split(hashes: np.ndarray, bits: int, key_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
@@ -101,12 +125,36 @@ def _split(hashes: np.ndarray, bits: int, key_type: np.dtype) -> tuple[np.ndarra
 
 
 def _narrowed(numbers: np.ndarray) -> np.ndarray:
-    return numbers.astype(np.min_scalar_type(numbers.max()))
-
-
-def _open(file: str) -> Shard:
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+
+
+def _numbered_rows(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's number among the distinct ones, counted in order of appearance, and the columns of those."""
+    distinct = pa.array(hash_columns(columns)).dictionary_encode()
+    codes, holders = distinct.indices.to_numpy(), np.zeros(len(distinct.dictionary), np.intp)
+    holders[codes] = np.arange(len(codes))
+    return _narrowed(codes), columns.take(holders, axis=1)
+
+
+def _joined(shards: list[_Shard]) -> _Arrays:
+    bits, sizes, keys, codes, rows = zip(*shards)
+    numbers, shared_rows = _numbered_rows(np.pad(np.hstack(rows), ((0, 0), (1, 0))))
+    firsts = 1 + ragged.offsets_of([own.shape[1] for own in rows])
+    renumbered = [numbers[first:].take(own) for first, own in zip(firsts, codes)]
+    # A spare key and code at the end let a search run off the last entry.
+    spare_key = np.zeros(1, keys[0].dtype)
+    return _Arrays(
+        bits=np.array(bits[:1]),
+        directory=_narrowed(ragged.offsets_of(np.concatenate(sizes))),
+        keys=np.concatenate([*keys, spare_key]),
+        codes=np.concatenate([*renumbered, numbers[:1]]),
+        rows=_narrowed(shared_rows.T.ravel()),
+    )
+
+
+def _open(file: str) -> _Arrays:
     batch = pa.ipc.open_stream(storage.mapped(file)).read_next_batch()
-    return Shard(*(column.values.to_numpy() for column in batch.columns))
+    return _Arrays(*(column.values.to_numpy() for column in batch.columns))
 
 
-_open_and_keep = lru_cache(_MAPPED_SHARDS)(_open)
+_open_and_keep = lru_cache(_MAPPED_FILES)(_open)

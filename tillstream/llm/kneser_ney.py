@@ -10,8 +10,8 @@ are sent, so a frequent word or context crowds no task.
 """
 
 import json
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
@@ -49,7 +49,8 @@ class LanguageModel:
     path: str
     order: int
     shards: int
-    summaries: tuple[dict[str, int], ...] = ()
+    shards_per_file: int
+    summaries: Sequence[dict[str, int]] = ()
 
     @classmethod
     def train(cls, documents: DataFrame, path: str, order: int = 3) -> "LanguageModel":
@@ -66,18 +67,17 @@ class LanguageModel:
             raise FileExistsError(path)
         ship_library(spark)
         texts = documents.select(F.col("text").cast("string"))
-        model = cls(folder.uri, order, parcels.buckets_for(texts))
-        model._count(texts)
-        settings = {"order": order, "shards": model.shards, "summaries": model._summarise(spark)}
-        folder.write_text("model.json", json.dumps(settings))
-        return replace(model, **settings)
+        route = parcels.Route.for_texts(texts)
+        model = cls(folder.uri, order, route.buckets, route.per_task)
+        model._count(texts, route)
+        folder.write_text("model.json", json.dumps(asdict(model) | {"summaries": model._summarise(spark)}))
+        return cls.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
         """Open a model that :meth:`train` has finished."""
         folder = Folder(spark, path)
-        settings = json.loads(folder.read_text("model.json"))
-        return cls(folder.uri, settings["order"], settings["shards"], tuple(settings["summaries"]))
+        return cls(**json.loads(folder.read_text("model.json")) | {"path": folder.uri})
 
     @property
     def training_tokens(self) -> int:
@@ -95,32 +95,33 @@ class LanguageModel:
 
     def _table(self, size: int) -> HashArrays:
         """The n-grams of ``size`` tokens; for size 0 the vocabulary, with each word's count and id."""
-        if size == 0:
-            return HashArrays(f"{self.path}/words", self.shards, 2, "<u8")
-        return HashArrays(f"{self.path}/{size}-grams", self.shards, 1 if size == self.order else _FIGURES)
+        name, width = (f"{size}-grams", 1 if size == self.order else _FIGURES) if size else ("words", 2)
+        return HashArrays(f"{self.path}/{name}", self.shards, self.shards_per_file, width, "<u4" if size else "<u8")
 
-    def _count(self, texts: DataFrame) -> None:
-        route = parcels.Route(self.shards)
+    def _count(self, texts: DataFrame, route: parcels.Route) -> None:
         words = texts.mapInArrow(partial(_send_words, route=route), parcels.SCHEMA)
-        _run(route.gather(words, partial(_store_words, self._table(0)), parcels.SCHEMA))
+        _run(route.gather(words, 2, partial(_store_words, self._table(0))))
         send = partial(_send_longest, vocabulary=self._table(0), order=self.order, route=route)
         grams = texts.mapInArrow(send, parcels.SCHEMA)
         for size in range(self.order, 0, -1):
-            grams = route.gather(grams, partial(_store_grams, self._table(size), size, route), parcels.SCHEMA)
+            table = self._table(size)
+            grams = route.gather(grams, size + table.width, partial(_store_grams, table, size, route))
         _run(grams)
 
-    def _summarise(self, spark: SparkSession) -> tuple[dict[str, int], ...]:
-        def summary(size: int, shard: int) -> dict[str, int]:
-            counts = self._table(size).read(shard)[:, 0].astype(np.int64)
-            figures = [np.count_nonzero(counts), counts.sum(), *np.bincount(np.minimum(counts, 5), minlength=5)[1:5]]
+    def _summarise(self, spark: SparkSession) -> list[dict[str, int]]:
+        def summary(size: int, file: int) -> dict[str, int]:
+            rows, uses = self._table(size).distinct_rows(file)
+            counts = rows[:, 0].astype(np.int64)
+            figures = [(counts > 0) @ uses, counts @ uses, *((counts == count) @ uses for count in range(1, 5))]
             return {"size": size} | dict(zip(_SUMMARY, map(int, figures)))
 
         def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
-                yield pa.RecordBatch.from_pylist([summary(size, shard) for size in range(self.order + 1)])
+            for file in (file for batch in batches for file in batch["id"].to_pylist()):
+                yield pa.RecordBatch.from_pylist([summary(size, file) for size in range(self.order + 1)])
 
-        shards = spark.range(self.shards).mapInArrow(summaries, ", ".join(f"{n} long" for n in ("size", *_SUMMARY)))
-        return tuple(dict(zip(_SUMMARY, row[1:])) for row in sorted(shards.groupBy("size").sum(*_SUMMARY).collect()))
+        schema = ", ".join(f"{name} long" for name in ("size", *_SUMMARY))
+        totals = spark.range(self._table(0).files).mapInArrow(summaries, schema).groupBy("size").sum(*_SUMMARY)
+        return [dict(zip(_SUMMARY, row[1:])) for row in sorted(totals.collect())]
 
     def _score(self, texts: pa.Array) -> dict:
         counts, ids, offsets = _known_tokens(texts, self._table(0))
@@ -198,13 +199,14 @@ def _send_words(batches: Iterator[pa.RecordBatch], route: parcels.Route) -> Iter
         yield route.send(hashes[order] % route.buckets, [hashes[order], counts[order]])
 
 
-def _store_words(vocabulary: HashArrays, rows: pa.Table) -> pa.Table:
-    shard, records = rows["bucket"][0].as_py(), parcels.unwrap(rows, 2)
-    hashes = records[0].view(np.uint64)
-    first, (counts,) = _sum_equal(hashes, np.argsort(hashes), records[1:])
-    ranks = np.argsort(np.argsort(-counts, kind="stable"))
-    vocabulary.write(shard, hashes[first], np.stack([counts, _FIRST_WORD_ID + ranks * vocabulary.shards + shard]))
-    return rows[:0]
+def _store_words(vocabulary: HashArrays, buckets: parcels.Buckets) -> list[pa.RecordBatch]:
+    with vocabulary.writer() as write:
+        for shard, (signed_hashes, partial_counts) in buckets:
+            hashes = signed_hashes.view(np.uint64)
+            first, (counts,) = _sum_equal(hashes, np.argsort(hashes), [partial_counts])
+            ranks = np.argsort(np.argsort(-counts, kind="stable"))
+            write(shard, hashes[first], np.stack([counts, _FIRST_WORD_ID + ranks * vocabulary.shards + shard]))
+    return []
 
 
 def _send_longest(
@@ -216,19 +218,20 @@ def _send_longest(
         yield _send(route, [padded[last - back] for back in reversed(range(order))], [np.ones_like(last)])
 
 
-def _store_grams(table: HashArrays, size: int, route: parcels.Route, rows: pa.Table) -> pa.Table:
-    """Store a bucket's n-grams, and send what they say about the n-grams that are one token shorter."""
-    records = parcels.unwrap(rows, size + table.width)
-    hashes = hash_columns(records[:size])
-    first, figures = _sum_equal(hashes, np.argsort(hashes), records[size:])
-    table.write(rows["bucket"][0].as_py(), hashes[first], np.stack(figures))
-    if size == 1:
-        return rows[:0]
-    counted = np.flatnonzero(figures[0])
-    grams, counts = records[:size].take(first[counted], axis=1), figures[0][counted]
-    continuations = _send(route, grams[1:], [counts > 0, None, None, None, None])
-    followers = _send(route, grams[:-1], [None, counts, counts == 1, counts == 2, counts > 2])
-    return pa.Table.from_batches([continuations, followers])
+def _store_grams(
+    table: HashArrays, size: int, route: parcels.Route, buckets: parcels.Buckets
+) -> Iterator[pa.RecordBatch]:
+    """Store each bucket's n-grams, and send what they say about the n-grams that are one token shorter."""
+    with table.writer() as write:
+        for shard, records in buckets:
+            hashes = hash_columns(records[:size])
+            first, figures = _sum_equal(hashes, np.argsort(hashes), records[size:])
+            write(shard, hashes[first], np.stack(figures))
+            if size > 1:
+                counted = np.flatnonzero(figures[0])
+                grams, counts = records[:size].take(first[counted], axis=1), figures[0][counted]
+                yield _send(route, grams[1:], [counts > 0, None, None, None, None])
+                yield _send(route, grams[:-1], [None, counts, counts == 1, counts == 2, counts > 2])
 
 
 def _send(route: parcels.Route, grams: np.ndarray | list, figures: list[np.ndarray | None]) -> pa.RecordBatch:

@@ -5,9 +5,10 @@ another task gets all records of the bucket as arrays. Records are columns of no
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,53 +29,62 @@ TEXT_BYTES_PER_BUCKET = 4 << 20
 FAN_OUT = 1024
 
 # Once all cores have work, a task takes up to this many buckets, one after another.
-_BUCKETS_PER_TASK = 64
+_BUCKETS_PER_TASK = 32
 
-
-def buckets_for(documents: DataFrame) -> int:
-    """The number of buckets at which a bucket of per-word records fits in a task, whatever the size of the corpus."""
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(1, math.ceil(size / TEXT_BYTES_PER_BUCKET))
+# Each bucket's number, and its records as an array with a row per column.
+Buckets = Iterator[tuple[int, np.ndarray]]
 
 
+@dataclass(frozen=True)
 class Route:
-    """The way of records to one of ``buckets``: first to a wide range of buckets, then to ever narrower ones."""
-
-    def __init__(self, buckets: int) -> None:
-        self.buckets = buckets
-        self._spans = [1]
-        while self._spans[0] * FAN_OUT < buckets:
-            self._spans.insert(0, self._spans[0] * FAN_OUT)
-
-    def send(self, bucket: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
-        """Rows of ``SCHEMA`` for records that are sorted by their ``bucket``."""
-        return _wrap(bucket.astype(np.int64), columns, self._spans[0])
+    """The way of records to one of ``buckets``: first to a wide range of buckets, then to ever narrower ones.
 
-    def gather(self, sent: DataFrame, handle: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Call ``handle`` with the rows of each bucket, even one without records; :func:`unwrap` opens them."""
+    Task ``t`` receives the ``per_task`` buckets from ``t * per_task`` on.
+    """
 
-        # Spark reads the type hints of a plain function; it cannot read those of a partial one.
-        def handle_bucket(rows: pa.Table) -> pa.Table:
-            return handle(rows.drop_columns("task"))
+    buckets: int
+    per_task: int
+    fan_out: int
 
-        cores = sent.sparkSession.sparkContext.defaultParallelism
-        per_task = min(self.buckets // (8 * cores) + 1, _BUCKETS_PER_TASK)
+    @classmethod
+    def for_texts(cls, documents: DataFrame) -> "Route":
+        """So many buckets that the per-word records of one fit in a task, whatever the size of the corpus."""
+        size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        buckets, cores = size // TEXT_BYTES_PER_BUCKET + 1, documents.sparkSession.sparkContext.defaultParallelism
+        return cls(buckets, min(buckets // (8 * cores) + 1, _BUCKETS_PER_TASK), FAN_OUT)
 
-        def dealt(rows: DataFrame, place: str) -> DataFrame:
-            task = F.expr(f"int(pmod({place}, {self.buckets}) DIV {per_task})")
-            return rows.withColumn("task", task).repartitionById(math.ceil(self.buckets / per_task), "task")
-
-        for span, narrower in pairwise(self._spans):
-            spread = dealt(sent, f"bucket + pmod(xxhash64(parcel), {span})")
+    def send(self, bucket: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
+        """Rows of ``SCHEMA`` for records that are sorted by their ``bucket``."""
+        return _wrap(bucket.astype(np.int64), columns, self._spans()[0])
+
+    def gather(
+        self, sent: DataFrame, columns: int, handle: Callable[[Buckets], Iterable[pa.RecordBatch]], schema: str = SCHEMA
+    ) -> DataFrame:
+        """Call ``handle`` in each task with its buckets in order, even those without records."""
+        for span, narrower in pairwise(self._spans()):
+            spread = self._dealt(sent, f"bucket + pmod(xxhash64(parcel), {span})")
             sent = spread.mapInArrow(partial(_forward, span=narrower), SCHEMA)
         every_bucket = sent.sparkSession.range(0, self.buckets, 1, 1).selectExpr("int(id)", "binary(NULL)")
-        return dealt(sent.union(every_bucket), "bucket").groupBy("task", "bucket").applyInArrow(handle_bucket, schema)
-
-
-def unwrap(rows: pa.Table, columns: int) -> np.ndarray:
-    """The records of a bucket, as an array with a row for each of their ``columns``."""
-    rows = rows.drop_null()
-    return _unwrap(rows)[1:] if len(rows) else np.zeros((columns, 0), np.int64)
+        delivered = self._dealt(sent.union(every_bucket), "bucket").sortWithinPartitions("bucket")
+        return delivered.mapInArrow(lambda batches: iter(handle(unwrap(batches, columns))), schema)
+
+    def _spans(self) -> list[int]:
+        spans = [1]
+        while spans[0] * self.fan_out < self.buckets:
+            spans.insert(0, spans[0] * self.fan_out)
+        return spans
+
+    def _dealt(self, rows: DataFrame, bucket: str) -> DataFrame:
+        task = F.expr(f"int(pmod({bucket}, {self.buckets}) DIV {self.per_task})")
+        return rows.repartitionById(math.ceil(self.buckets / self.per_task), task)
+
+
+def unwrap(batches: Iterable[pa.RecordBatch], columns: int) -> Buckets:
+    """Open rows of ``SCHEMA`` that are sorted by bucket, one bucket at a time."""
+    runs = (batch[rows] for batch in batches for rows in ragged.runs(batch["bucket"].to_numpy()))
+    for bucket, own in groupby(runs, lambda run: run["bucket"][0].as_py()):
+        rows = pa.Table.from_batches(own).drop_null()
+        yield bucket, _unwrap(rows)[1:] if len(rows) else np.zeros((columns, 0), np.int64)
 
 
 def _forward(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:

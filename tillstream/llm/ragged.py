@@ -1,6 +1,7 @@
 """Many lists held as one flat array and ``offsets``: list ``i`` is ``values[offsets[i]:offsets[i + 1]]``."""
 
 from collections.abc import Iterator
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,11 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def runs(values: np.ndarray) -> Iterator[slice]:
+    """The runs of equal values."""
+    return starmap(slice, pairwise([*run_starts(values).tolist(), len(values)]))
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut the lists into consecutive slices of at most ``limit`` values; a larger list gets a slice to itself."""
     offsets = offsets_of(sizes)

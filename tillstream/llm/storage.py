@@ -4,6 +4,8 @@ A path is a mounted folder, or a URI of any store that Arrow can open, such as H
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,11 +18,12 @@ def create(path: str) -> pa.NativeFile:
     return system.open_output_stream(location, compression=None)
 
 
-def publish(path: str, content: bytes) -> None:
+@contextmanager
+def published(path: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears complete or not at all. Attempts of one task must write equal content."""
     draft = f".{uuid.uuid4().hex}.draft"
     with create(path + draft) as file:
-        file.write(content)
+        yield file
     system, location = fs.FileSystem.from_uri(path)
     if not system.get_file_info(location).is_file:
         system.move(location + draft, location)

@@ -48,11 +48,11 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 50) -> Da
         raise ValueError(f"a window needs at least one word, got {window_words}")
     ship_library(documents.sparkSession)
     texts = ids_and_texts(documents).dropna()
-    route = parcels.Route(parcels.buckets_for(texts))
+    route = parcels.Route.for_texts(texts)
     windows = texts.mapInArrow(partial(_send_windows, width=window_words, route=route), parcels.SCHEMA)
-    replies = route.gather(windows, partial(_send_later_occurrences, route), parcels.SCHEMA)
+    replies = route.gather(windows, 3, partial(_send_later_occurrences, route))
     key, hashes = unused_name(), unused_name()
-    repeats = route.gather(replies, _by_document, "doc_id long, hashes array<long>").toDF(key, hashes)
+    repeats = route.gather(replies, 2, _by_document, "doc_id long, hashes array<long>").toDF(key, hashes)
     told = documents.join(repeats, F.col("doc_id") == F.col(key), "left")
     return with_text_columns(told, partial(_cut, width=window_words), _RESULT, F.col(hashes)).drop(key, hashes)
 
@@ -105,16 +105,16 @@ def _compare(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.nd
     return repeated, needed | repeated
 
 
-def _send_later_occurrences(route: parcels.Route, bucket: pa.Table) -> pa.Table:
-    hashes, doc_ids, settled = parcels.unwrap(bucket, 3)
-    repeated = _compare(hashes, doc_ids)[0] | (settled == 1)
-    return pa.table(_send(route, doc_ids.view(np.uint64), repeated, [doc_ids, hashes]))
+def _send_later_occurrences(route: parcels.Route, buckets: parcels.Buckets) -> Iterator[pa.RecordBatch]:
+    for _, (hashes, doc_ids, settled) in buckets:
+        repeated = _compare(hashes, doc_ids)[0] | (settled == 1)
+        yield _send(route, doc_ids.view(np.uint64), repeated, [doc_ids, hashes])
 
 
-def _by_document(bucket: pa.Table) -> pa.Table:
-    repeats = pa.table(list(parcels.unwrap(bucket, 2)), ["doc_id", "hash"])
-    by_document = repeats.group_by("doc_id", use_threads=False).aggregate([("hash", "distinct")])
-    return by_document.rename_columns({"hash_distinct": "hashes"})
+def _by_document(buckets: parcels.Buckets) -> Iterator[pa.RecordBatch]:
+    for _, records in buckets:
+        documents = pa.table(list(records), ["doc_id", "hash"]).group_by("doc_id", use_threads=False)
+        yield from documents.aggregate([("hash", "distinct")]).rename_columns(["doc_id", "hashes"]).to_batches()
 
 
 def _cut(texts: pa.Array, repeated_hashes: pa.Array, width: int) -> dict:
