@@ -8,7 +8,9 @@ Hash ``h`` belongs to shard ``h % shards``. A file holds consecutive shards, as
     The bits that follow, in ascending order of the hashes. With 32 of them, about one absent hash in 300 million is
     taken for a present one; with 64, none is.
 ``codes``, ``rows``
-    Few distinct rows of counts occur, so each hash has just the number of its row.
+    Few distinct rows of counts occur, so each hash has just the number of its row, in one byte.
+``rare_places``, ``rare_codes``
+    Rows are numbered by frequency. The few hashes whose number needs more than a byte are listed here.
 """
 
 from collections.abc import Callable, Iterator
@@ -29,6 +31,8 @@ _BITS_LEFT_TO_SEARCH = 4
 # Well below the 65,530 mappings that Linux allows a process.
 _MAPPED_FILES = 30_000
 
+_RARE = 255
+
 
 class _Shard(NamedTuple):
     """A shard that waits to be written, with the ``sizes`` of its directory entries and the columns of its rows."""
@@ -48,6 +52,8 @@ class _Arrays(NamedTuple):
     keys: np.ndarray
     codes: np.ndarray
     rows: np.ndarray
+    rare_places: np.ndarray
+    rare_codes: np.ndarray
 
     def codes_of(self, hashes: np.ndarray, shard_in_file: np.ndarray) -> np.ndarray:
         """Binary search for all hashes at once, each within its directory entry."""
@@ -57,7 +63,10 @@ class _Arrays(NamedTuple):
         for exponent in reversed(range(int((end - at).max()).bit_length())):
             further = np.minimum(at + (1 << exponent), end)
             at = np.where(self.keys.take(further - 1) < keys, further, at)
-        return self.codes.take(at) * ((at < end) & (self.keys.take(at) == keys))
+        codes = self.codes.take(at).astype(np.intp) * ((at < end) & (self.keys.take(at) == keys))
+        rare = np.flatnonzero(codes == _RARE)
+        codes[rare] = self.rare_codes.take(self.rare_places.searchsorted(at[rare].astype(self.rare_places.dtype)))
+        return codes
 
 
 @dataclass(frozen=True)
@@ -100,8 +109,8 @@ class HashArrays:
     def distinct_rows(self, file: int) -> tuple[np.ndarray, np.ndarray]:
         """The rows that occur in a file, and how many hashes have each."""
         arrays = _open(self._file(file))
-        rows = arrays.rows.reshape(-1, self.width)
-        return rows, np.bincount(arrays.codes[:-1], minlength=len(rows))
+        rows, codes = arrays.rows.reshape(-1, self.width), arrays.codes[:-1]
+        return rows, sum(np.bincount(some, minlength=len(rows)) for some in (codes[codes < _RARE], arrays.rare_codes))
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """The row of each hash; zeros for one that is absent."""
@@ -129,7 +138,7 @@ def _narrowed(numbers: np.ndarray) -> np.ndarray:
 
 
 def _numbered_rows(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's number among the distinct ones, counted in order of appearance, and the columns of those."""
+    """Each row's number among the distinct ones, and the columns of those."""
     distinct = pa.array(hash_columns(columns)).dictionary_encode()
     codes, holders = distinct.indices.to_numpy(), np.zeros(len(distinct.dictionary), np.intp)
     holders[codes] = np.arange(len(codes))
@@ -138,17 +147,22 @@ def _numbered_rows(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _joined(shards: list[_Shard]) -> _Arrays:
     bits, sizes, keys, codes, rows = zip(*shards)
-    numbers, shared_rows = _numbered_rows(np.pad(np.hstack(rows), ((0, 0), (1, 0))))
-    firsts = 1 + ragged.offsets_of([own.shape[1] for own in rows])
-    renumbered = [numbers[first:].take(own) for first, own in zip(firsts, codes)]
+    numbers, shared_rows = _numbered_rows(np.hstack(rows))
+    uses = np.bincount(numbers, np.concatenate([np.bincount(own) for own in codes]))
+    commonest_first = np.argsort(-uses, kind="stable")
+    ranks = _narrowed(1 + np.argsort(commonest_first)).take(numbers)
+    firsts = ragged.offsets_of([own.shape[1] for own in rows])
+    renumbered = np.concatenate([ranks[first:].take(own) for first, own in zip(firsts, codes)])
+    rare = np.flatnonzero(renumbered >= _RARE)
     # A spare key and code at the end let a search run off the last entry.
-    spare_key = np.zeros(1, keys[0].dtype)
     return _Arrays(
         bits=np.array(bits[:1]),
         directory=_narrowed(ragged.offsets_of(np.concatenate(sizes))),
-        keys=np.concatenate([*keys, spare_key]),
-        codes=np.concatenate([*renumbered, numbers[:1]]),
-        rows=_narrowed(shared_rows.T.ravel()),
+        keys=np.concatenate([*keys, np.zeros(1, keys[0].dtype)]),
+        codes=np.pad(np.minimum(renumbered, _RARE).astype(np.uint8), (0, 1)),
+        rows=_narrowed(np.pad(shared_rows.T[commonest_first].ravel(), (len(shared_rows), 0))),
+        rare_places=_narrowed(rare),
+        rare_codes=renumbered[rare],
     )
 
 

@@ -41,6 +41,8 @@ _SUMMARY = ("types", "total", "n1", "n2", "n3", "n4")
 
 _SCORES = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double", "perplexity": "double"}
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -168,7 +170,14 @@ def _discounts(summary: dict[str, int]) -> np.ndarray:
 
 
 def _run(writing_tasks: DataFrame) -> None:
-    writing_tasks.write.format("noop").mode("append").save()
+    """Run tasks for the files that they write, and free their shuffles then, not at some later garbage collection."""
+    settings = writing_tasks.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLES)
+    settings.set(_FREE_SHUFFLES, True)
+    try:
+        writing_tasks.write.format("noop").mode("append").save()
+    finally:
+        settings.set(_FREE_SHUFFLES, before)
 
 
 def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
