@@ -14,7 +14,6 @@ from tillstream.tables.folders import Folder
 QUICK_START = {
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
 }
 
 
