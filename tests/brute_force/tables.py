@@ -350,10 +350,12 @@ def stream_carts_with_categories(shop):
 
 def stream_late_hit_diversion(shop, lateness=timedelta(minutes=10)):
     """One micro-batch per minute of arrival."""
-    arrivals = group(shop.table("pixel_arrivals"), "message_id")
+    arrivals, copies = group(shop.table("pixel_arrivals"), "message_id"), Counter()
 
     def minute(hit):
-        return min((row.arrival_time for row in arrivals[hit.message_id]), default=hit.publish_time).timestamp() // 60
+        copies[hit.message_id] += 1
+        pick = min if copies[hit.message_id] == 1 else max
+        return pick((row.arrival_time for row in arrivals[hit.message_id]), default=hit.publish_time).timestamp() // 60
 
     hits, newest = shop.accepted("pixel_log", decoding.hit), datetime.min.replace(tzinfo=UTC)
     for _, batch in sorted(group(hits, minute).items()):

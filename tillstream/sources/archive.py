@@ -7,6 +7,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.operators.frames import stack
 from tillstream.schemas import ARRIVALS, EXPORT_FILES, EXPORT_LINES, MESSAGES
 from tillstream.session import materialise
 from tillstream.sources.topics import ParquetTopic, Topic, spread
@@ -64,11 +65,18 @@ class Archive:
         return {f"{table}-at-{time}": rows.where(f"file_time = timestamp_micros({time})") for time in times}
 
     def pixel_log_with_arrivals(self) -> DataFrame:
-        """The pixel log with each message's first ``arrival_time``; one that has none arrives as it is published."""
-        first = self.scan("pixel_arrivals").groupBy("message_id").agg(F.min("arrival_time").alias("arrival_time"))
+        """Every row of the pixel log with an ``arrival_time``.
+
+        One row of a message has its first recorded arrival, and its redeliveries have the last. A message without
+        any arrives as it is published.
+        """
+        row, time = F.xxhash64("_metadata.file_path", "_metadata.row_index"), F.col("arrival_time")
+        mentions = stack([self.scan("pixel_arrivals"), self.scan("pixel_log").select("message_id", row.alias("row"))])
+        known = mentions.groupBy("message_id").agg(F.min(time), F.max(time), F.min("row"))
         # Stored, so that adaptive execution can split a message that was delivered very often.
-        joined = self.read("pixel_log").join(materialise(first), "message_id", "left")
-        return joined.withColumn("arrival_time", F.coalesce("arrival_time", "publish_time"))
+        lookup = materialise(known.toDF("message_id", "first", "last", "first_row"))
+        joined = self.read("pixel_log").withColumn("row", row).join(lookup, "message_id", "left")
+        return joined.selectExpr(*MESSAGES.names, "nvl(IF(row = first_row, first, last), publish_time) AS arrival_time")
 
     def restore_tracking_files(self, folder: str) -> str:
         """Write each archived XML export back as a file in the new ``folder``, and return that."""
