@@ -9,6 +9,9 @@ from tillstream.session import materialise, materialise_counted
 
 _ROUNDING_MARGIN = 1e-9
 
+# Each set with an element in its prefix meets all the others, so few of them make a task's worth of pairs.
+_SETS_PER_TASK = 1_000
+
 
 def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
     """Every pair of sets with a Jaccard similarity of ``threshold`` or more, from distinct ``(set, element)`` rows.
@@ -25,7 +28,7 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     shareable = materialise(rated.where("frequency > 1"))
     a = shareable.selectExpr("set AS set_a", "size AS size_a", "as_smaller AS prefix_a", "element", "frequency")
     b = shareable.selectExpr("set AS set_b", "size AS size_b", "as_larger AS prefix_b", "element", "frequency")
-    candidates = materialise(_candidates(a, b, threshold))
+    candidates = materialise(_candidates(a, b, threshold, count))
 
     unchecked = F.col("frequency") > F.col("checked_up_to")
     rest_of_a = salted_join(a.select("set_a", "element", "frequency"), candidates, "set_a", "inner", count, unchecked)
@@ -62,12 +65,12 @@ def _prefixes(rated: DataFrame, threshold: float, min_size: int) -> DataFrame:
     )
 
 
-def _candidates(a: DataFrame, b: DataFrame, threshold: float) -> DataFrame:
+def _candidates(a: DataFrame, b: DataFrame, threshold: float, count: int) -> DataFrame:
     """The pairs whose prefixes have enough ``shared`` elements for the rest to possibly reach the threshold."""
     checked = F.least("prefix_a", "prefix_b")
+    prefixes = a.where("frequency <= prefix_a.up_to"), b.where("frequency <= prefix_b.up_to").drop("frequency")
     return (
-        a.where("frequency <= prefix_a.up_to")
-        .join(b.where("frequency <= prefix_b.up_to"), "element")
+        salted_join(*prefixes, "element", "inner", count, rows_per_salt=_SETS_PER_TASK)
         .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
         .where(_jaccard(F.col("size_a")) >= threshold)
         .groupBy("set_a", "set_b", "size_a", "size_b", checked.alias("checked"))
