@@ -20,7 +20,7 @@ def erase_lapsed_visitors(destination: Destination, cutoff: datetime) -> list[st
     Returns the folders of replaced files. These still hold the erased values, and the job does not delete from
     tables that it is given: the erasure is complete once their owner has removed them.
     """
-    is_old = F.col("publish_time") < instant(cutoff)
+    is_old = F.isnotnull("publish_time") & (F.col("publish_time") < instant(cutoff))
     recent = stack(table.read().where(~is_old).select("USER_ID") for table in destination.tables.values())
     active = materialise(recent.where("USER_ID != ''").distinct().toDF("active"))
 
