@@ -1,7 +1,8 @@
 """Removing passages that an earlier document already has, found by Rabin-Karp hashes of all word windows.
 
 1. Every window is hashed, and the ``(hash, doc_id)`` records are grouped by hash over the whole corpus.
-2. Each document is told which of its hashes also occur under a smaller ``doc_id``.
+2. Each document is told which of its hashes also occur under a smaller ``doc_id``. Where rows share an id, a hash
+   of the text deals them into *slots*, so that none is told about all the others.
 3. The document's windows with those hashes merge into maximal intervals, which are cut out.
 
 Two independent hashes stand for a window: one picks its bucket, and the other, of 64 bits, is compared there. Since
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm import parcels, ragged
 from tillstream.llm.runtime import ids_and_texts, portions, ship_library, unused_name, with_text_columns
-from tillstream.llm.words import Words, mix
+from tillstream.llm.words import Words, hash_columns, mix
 
 # Odd numbers, so that their powers can be inverted modulo 2**64.
 _HASH_BASE = 0x9E3779B97F4A7C15
@@ -47,14 +48,15 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 50) -> Da
     if window_words < 1:
         raise ValueError(f"a window needs at least one word, got {window_words}")
     ship_library(documents.sparkSession)
-    texts = ids_and_texts(documents).dropna()
+    slot = F.pmod(F.xxhash64(F.col("text").cast("string")), F.lit(_most_rows_per_id(documents)))
+    texts = ids_and_texts(documents).dropna().withColumn("slot", slot)
     route = parcels.Route.for_texts(texts)
     windows = texts.mapInArrow(partial(_send_windows, width=window_words, route=route), parcels.SCHEMA)
-    replies = route.gather(windows, 3, partial(_send_later_occurrences, route))
-    key, hashes = unused_name(), unused_name()
-    repeats = route.gather(replies, 2, _by_document, "doc_id long, hashes array<long>").toDF(key, hashes)
-    told = documents.join(repeats, F.col("doc_id") == F.col(key), "left")
-    return with_text_columns(told, partial(_cut, width=window_words), _RESULT, F.col(hashes)).drop(key, hashes)
+    replies = route.gather(windows, 4, partial(_send_later_occurrences, route))
+    repeats = route.gather(replies, 3, _by_document, "doc_id long, slot long, hashes array<long>")
+    working = told_id, told_slot, hashes = unused_name(), unused_name(), unused_name()
+    told = documents.join(repeats.toDF(*working), [F.col("doc_id") == F.col(told_id), slot == F.col(told_slot)], "left")
+    return with_text_columns(told, partial(_cut, width=window_words), _RESULT, F.col(hashes)).drop(*working)
 
 
 def rolling_hashes(values: np.ndarray, starts: np.ndarray, width: int, base: int) -> np.ndarray:
@@ -65,6 +67,10 @@ def rolling_hashes(values: np.ndarray, starts: np.ndarray, width: int, base: int
     return (prefixes[starts + width] - prefixes[starts]) * inverse_powers[starts]
 
 
+def _most_rows_per_id(documents: DataFrame) -> int:
+    return documents.select("doc_id").dropna().groupBy("doc_id").count().agg(F.max("count")).first()[0] or 1
+
+
 def _windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The text and the first word of each window."""
     counts = np.maximum(words.counts - width + 1, 0)
@@ -72,19 +78,21 @@ def _windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _send_windows(batches: Iterator[pa.RecordBatch], width: int, route: parcels.Route) -> Iterator[pa.RecordBatch]:
-    """Records of ``(hash, doc_id, settled)``.
+    """Records of ``(hash, doc_id, slot, settled)``.
 
     A window that the portion itself shows to be a repeat is settled, and goes to a bucket chosen by its document.
-    So even a passage that most documents share sends its own bucket just one record per portion.
+    So even a passage that most documents share sends its own bucket just one record per portion and slot.
     """
     for batch in portions(batches, "text", parcels.TEXT_BYTES_PER_PORTION):
-        words = Words.of(batch["text"])
+        distinct = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).sort_by("doc_id")
+        words = Words.of(distinct["text"].combine_chunks())
         (text, starts), values = _windows(words, width), words.hashes()
-        doc_ids = batch["doc_id"].to_numpy()[text]
+        doc_ids, slots = (distinct[name].to_numpy()[text] for name in ("doc_id", "slot"))
         hashes = rolling_hashes(values, starts, width, _HASH_BASE)
-        settled, needed = _compare(hashes, doc_ids)
-        address = np.where(settled, doc_ids.view(np.uint64), rolling_hashes(values, starts, width, _BUCKET_BASE))
-        yield _send(route, address, needed, [hashes, doc_ids, settled.astype(np.int64)])
+        settled, needed = _compare(hashes, doc_ids, slots)
+        by_window = rolling_hashes(values, starts, width, _BUCKET_BASE)
+        address = np.where(settled, hash_columns([doc_ids, slots]), by_window)
+        yield _send(route, address, needed, [hashes, doc_ids, slots, settled.astype(np.int64)])
 
 
 def _send(route: parcels.Route, address: np.ndarray, chosen: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
@@ -93,28 +101,30 @@ def _send(route: parcels.Route, address: np.ndarray, chosen: np.ndarray, columns
     return route.send(bucket[order], [column[order] for column in columns])
 
 
-def _compare(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which records share their hash with a smaller ``doc_id``; and those with one of the others for each hash."""
+def _compare(hashes: np.ndarray, doc_ids: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which records share their hash with a smaller ``doc_id``; and those with another for each hash and slot."""
     order = np.argsort(hashes)
     starts, ordered_ids = ragged.run_starts(hashes[order]), doc_ids[order]
     run = ragged.owners(np.diff(starts, append=len(order)))
     later = ordered_ids > np.minimum.reduceat(ordered_ids, starts)[run]
     repeated, needed = np.zeros((2, len(order)), bool)
     repeated[order[later]] = True
-    needed[order[~later][ragged.run_starts(run[~later])]] = True
+    earliest = order[~later]
+    for key in (run[~later], slots[earliest]):
+        needed[earliest[ragged.run_starts(key)]] = True
     return repeated, needed | repeated
 
 
 def _send_later_occurrences(route: parcels.Route, buckets: parcels.Buckets) -> Iterator[pa.RecordBatch]:
-    for _, (hashes, doc_ids, settled) in buckets:
-        repeated = _compare(hashes, doc_ids)[0] | (settled == 1)
-        yield _send(route, doc_ids.view(np.uint64), repeated, [doc_ids, hashes])
+    for _, (hashes, doc_ids, slots, settled) in buckets:
+        repeated = _compare(hashes, doc_ids, slots)[0] | (settled == 1)
+        yield _send(route, hash_columns([doc_ids, slots]), repeated, [doc_ids, slots, hashes])
 
 
 def _by_document(buckets: parcels.Buckets) -> Iterator[pa.RecordBatch]:
     for _, records in buckets:
-        documents = pa.table(list(records), ["doc_id", "hash"]).group_by("doc_id", use_threads=False)
-        yield from documents.aggregate([("hash", "distinct")]).rename_columns(["doc_id", "hashes"]).to_batches()
+        documents = pa.table(list(records), ["doc_id", "slot", "hash"]).group_by(["doc_id", "slot"], use_threads=False)
+        yield from documents.aggregate([("hash", "distinct")]).rename_columns({"hash_distinct": "hashes"}).to_batches()
 
 
 def _cut(texts: pa.Array, repeated_hashes: pa.Array, width: int) -> dict:
