@@ -12,15 +12,26 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm import ragged
-from tillstream.llm.runtime import ids_and_texts, portions, ship_library, stored, unused_name, with_fields
+from tillstream.llm.runtime import (
+    ids_and_texts,
+    portions,
+    position_hash,
+    ship_library,
+    stored,
+    unused_name,
+    with_fields,
+)
 from tillstream.llm.tokens import SharedTokenizer
 
 _LAST_RESORT, _IMPOSSIBLE = 1 << 40, 1 << 50
 
+# A share that is this many times the intended size is not so by chance.
+_CROWDED = 1.25
+
 
 def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096) -> DataFrame:
     """``(doc_id, piece, start, length, ids)``: each document's ids and ``end_id``, cut only if above ``capacity``.
@@ -54,8 +65,9 @@ def pack(pieces: DataFrame, capacity: int = 4096, pieces_per_task: int = 20_000)
     """Add the ``sequence_id`` and the ``offset`` in it of every row of :func:`cut_pieces`; other columns are kept.
 
     The pieces are dealt out by hash, so every task sees the same mix of lengths whatever the order or sources of the
-    input, and places its share longest first. The result does not depend on the input's partitioning. Repeated
-    rows are each placed, and no pieces give no rows.
+    input, and places its share longest first. The result does not depend on the input's partitioning, unless so many
+    ids are null or repeated that the pieces must be dealt out by position. Repeated rows are each placed, and no
+    pieces give no rows.
     """
     ship_library(pieces.sparkSession)
     pieces = stored(pieces, "pieces")
@@ -72,7 +84,7 @@ def pack(pieces: DataFrame, capacity: int = 4096, pieces_per_task: int = 20_000)
 
     share, total = unused_name(), unused_name()
     dealt = (
-        pieces.withColumn(share, F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shares)).cast("int"))
+        pieces.withColumn(share, _share_of(pieces, shares, pieces_per_task).cast("int"))
         .repartitionById(shares, share)
         .withColumn(total, F.sum("length").over(Window.partitionBy(share)))
         .sortWithinPartitions(F.desc("length"), "doc_id", "piece")
@@ -91,6 +103,13 @@ def sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _share_of(pieces: DataFrame, shares: int, pieces_per_task: int) -> Column:
+    by_id = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shares))
+    if shares == 1 or pieces.groupBy(by_id).count().agg(F.max("count")).first()[0] <= _CROWDED * pieces_per_task:
+        return by_id
+    return F.pmod(position_hash(pieces), F.lit(shares))
+
+
 class SumOfSquaresPacker:
     """Places pieces one by one so as to minimise the sum, over gap sizes, of the squared number of open sequences."""
 

@@ -93,6 +93,13 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def position_hash(stored_rows: DataFrame) -> Column:
+    """Tells equal rows of a :func:`stored` table apart, and stays the same when a task is repeated."""
+    origin = stored_rows.metadataColumn("_metadata")
+    # Only the task's number, as in "part-00003", is the same in every run.
+    return F.xxhash64(F.substring_index(origin["file_name"], "-", 2), origin["row_index"])
+
+
 def ids_and_texts(documents: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, with null texts made empty."""
     return documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
