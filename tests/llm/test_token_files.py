@@ -61,6 +61,15 @@ def test_odd_rows_come_back_in_order_from_many_files_and_blocks(spark, odd, ids_
     assert spark.read.parquet(f"{tmp_path}/out/checkpoints").count() > len(list(tmp_path.glob("out/blocks/*"))) > 1
 
 
+def test_many_equal_rows_are_written_by_many_tasks(spark, tmp_path):
+    rows = [(number, None) for number in range(400)] + [(7, None)] * 400
+    write_token_files(documents(spark, rows), f"{tmp_path}/out", tokenizer_path(), 2, tokens_per_file=100)
+    files = spark.read.parquet(f"{tmp_path}/out/checkpoints").groupBy("file").sum("n_tokens").collect()
+    assert max(size for _, size in files) < 200
+    read = read_token_files(spark, f"{tmp_path}/out").select("start", "doc_id")
+    assert sorted(read.collect()) == list(enumerate(sorted(doc_id for doc_id, _ in rows)))
+
+
 def test_damage_is_detected_but_files_of_lost_tasks_are_ignored(spark, tmp_path):
     path, rows = f"{tmp_path}/out", documents(spark, [(1, prose(1)), (2, prose(2))])
     write_token_files(rows, path, tokenizer_path(), end_id=70_000)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm import ragged, rans, storage
-from tillstream.llm.runtime import ids_and_texts, portions, ship_library, stored
+from tillstream.llm.runtime import ids_and_texts, portions, position_hash, ship_library, stored
 from tillstream.llm.tokens import SharedTokenizer
 from tillstream.session import materialise
 from tillstream.tables.folders import Folder
@@ -76,7 +76,9 @@ def write_token_files(
 
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("ids")]
     files = max(1, math.ceil(counts.sum() / tokens_per_file))
-    ordered = tokenized.repartitionByRange(files, *order).sortWithinPartitions(*order)
+    # The position lets a file end among equal rows, however many there are.
+    ranged = tokenized.withColumn("position", position_hash(tokenized)).repartitionByRange(files, *order, "position")
+    ordered = ranged.drop("position").sortWithinPartitions(*order)
     _counted_through(materialise(ordered.mapInArrow(write_file, _CHECKPOINT))).write.parquet(folder / "checkpoints")
 
 
