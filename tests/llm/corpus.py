@@ -28,6 +28,11 @@ def prose(seed, words=120):
     return "".join(text).rstrip()
 
 
+def ideographs(seed, count):
+    """Text without any spaces, as in Chinese."""
+    return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x4E00 + 6000), cum_weights=_ZIPF, k=count)))
+
+
 def numbered_words(start, end):
     return " ".join(f"w{number}" for number in range(start, end))
 

@@ -4,8 +4,9 @@ Items are cut into overlapping excerpts, which form a BM25 index. Every passage
 all excerpts that reach the threshold are retrieved. An item is then verified against the passages that retrieved
 it, by the words of its question and of its answer that lie in shared n-grams.
 
-Words are runs of letters and digits, compared without regard to case, punctuation or Unicode form. The corpus is
-never shuffled: the index is broadcast, in parts of bounded size if the benchmark is large.
+Words are runs of letters and digits, compared without regard to case, punctuation or Unicode form. Chinese and
+Japanese have no spaces, so each ideograph is a word of its own. The corpus is never shuffled: the index is
+broadcast, in parts of bounded size if the benchmark is large.
 """
 
 import math
@@ -39,7 +40,7 @@ _MATCHES_IN_SQL = f"array<struct<{', '.join(f'{name}: {kind}' for name, kind in
 _MATCHES_IN_ARROW = pa.list_(pa.struct(dict.fromkeys(_MATCH, pa.float64()) | {"item_id": pa.int64()}))
 
 # Everything up to the last end of a sentence or line that a word follows.
-_BEFORE_LAST_SENTENCE = r"(?s)^.*(?:[.?!:]\s|\n)(?=[^\p{L}\p{N}]*+[\p{L}\p{N}])"
+_BEFORE_LAST_SENTENCE = r"(?s)^.*(?:[.?!:]\s|[\n。？！：])(?=[^\p{L}\p{N}]*+[\p{L}\p{N}])"
 
 
 @dataclass(frozen=True)
@@ -131,7 +132,9 @@ def terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     two_bytes, three_bytes = np.flatnonzero(data == 0xC2), np.flatnonzero(data - 0xE2 < 2)
     in_word[two_bytes[:, None] + np.arange(2)] = False
     in_word[three_bytes[data[three_bytes + 1] == 0x80, None] + np.arange(3)] = False
-    words = Words.marked(data, bounds, in_word)
+    # The common ideographs take three bytes, of which the first is E4 to E9.
+    ideographs = np.flatnonzero(data - 0xE4 < 6)
+    words = Words.marked(data, bounds, in_word, ideographs, ideographs + 3)
     return words.hashes().view(np.int64), words.offsets
 
 

@@ -53,11 +53,11 @@ class Words:
         return cls.marked(data, bounds, (data != 32) & (data - 9 > 4))
 
     @classmethod
-    def marked(cls, data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray) -> "Words":
-        """The runs of bytes that are ``in_word``, in the texts that ``bounds`` cuts ``data`` into."""
+    def marked(cls, data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray, *breaks: np.ndarray) -> "Words":
+        """The runs of bytes that are ``in_word``, ended by any ``breaks``, in the texts between ``bounds``."""
         continues = np.zeros(len(data) + 1, bool)
         np.logical_and(in_word[:-1], in_word[1:], out=continues[1:-1])
-        continues[bounds] = False
+        continues[np.concatenate([bounds, *breaks])] = False
         starts = np.flatnonzero(in_word & ~continues[:-1])
         ends = np.flatnonzero(in_word & ~continues[1:]) + 1
         return cls(data, starts, ends, np.searchsorted(starts, bounds))
