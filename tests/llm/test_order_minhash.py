@@ -9,14 +9,15 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm import brute_force
-from tests.llm.corpus import ODD, numbered_words, prose
+from tests.llm.corpus import ODD, ideographs, numbered_words, prose
 from tests.payloads import frame
 from tillstream.llm.order_minhash import CHARACTER, as_hex, fingerprint, likeness
 
 
 def tuples_of(text, k, size, orders):
     """For each order, the hashes of its least numbered k-mers in text order."""
-    words, seen, kmers = brute_force.words(text), Counter(), []
+    spaced = "".join(f" {sign} " if 0x4E00 <= ord(sign) <= 0x9FFF else sign for sign in text or "")
+    words, seen, kmers = brute_force.words(spaced), Counter(), []
     for position in range(max(1, len(words) - k + 1)):
         content = 42
         for word in words[position : position + k]:
@@ -65,6 +66,12 @@ def test_characters_can_be_the_symbols(spark):
     assert 0.9 < likenesses(spark, text, [text[:300] + "?" + text[300:]], k=5, symbol=CHARACTER)[0] < 1
 
 
+def test_text_without_spaces_stays_alike_after_a_small_edit(spark):
+    text = ideographs(1, 2000)
+    edited, unrelated = likenesses(spark, text, [text[:1000] + text[1001:], ideographs(2, 2000)])
+    assert edited > 0.95 and unrelated < 0.2
+
+
 def test_odd_and_empty_tables_need_no_python_and_no_shuffle(spark, odd, empty, tmp_path, capsys):
     odd.write.parquet(f"{tmp_path}/odd")
     signed = spark.read.parquet(f"{tmp_path}/odd").withColumn("fingerprint", as_hex(fingerprint(F.col("text"))))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.arrays import bind, count_below
 
-WORD = r"\S+"
+# Chinese and Japanese have no spaces, so each ideograph is a word of its own.
+WORD = r"[^\s\u4E00-\u9FFF]+|\S"
 CHARACTER = r"(?s)."
 
 # A k-mer is one long, with 32 bits of hash above its position, so that plain sorting orders by both.
