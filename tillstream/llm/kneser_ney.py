@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm import parcels, ragged
 from tillstream.llm.hash_arrays import HashArrays
-from tillstream.llm.runtime import portions, ship_library, with_text_columns
+from tillstream.llm.runtime import freeing_shuffles, portions, ship_library, with_text_columns
 from tillstream.llm.words import Words, extend_hashes, hash_columns
 from tillstream.tables.folders import Folder
 
@@ -41,8 +41,6 @@ _SUMMARY = ("types", "total", "n1", "n2", "n3", "n4")
 
 _SCORES = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double", "perplexity": "double"}
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -170,14 +168,9 @@ def _discounts(summary: dict[str, int]) -> np.ndarray:
 
 
 def _run(writing_tasks: DataFrame) -> None:
-    """Run tasks for the files that they write, and free their shuffles then, not at some later garbage collection."""
-    settings = writing_tasks.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, True)
-    try:
+    """Run tasks for the files that they write."""
+    with freeing_shuffles(writing_tasks.sparkSession):
         writing_tasks.write.format("noop").mode("append").save()
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
 
 
 def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

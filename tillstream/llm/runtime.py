@@ -4,6 +4,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from importlib import resources
 from importlib.resources.abc import Traversable
@@ -21,6 +22,8 @@ from tillstream.tables.folders import Folder
 # The text that a task works on at a time. Its working arrays take some forty times as much.
 PORTION_BYTES = 1 << 20
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @lru_cache(maxsize=1)
 def ship_library(spark: SparkSession) -> None:
@@ -93,6 +96,17 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffles of each write in the block when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def position_hash(stored_rows: DataFrame) -> Column:
     """Tells equal rows of a :func:`stored` table apart, and stays the same when a task is repeated."""
     origin = stored_rows.metadataColumn("_metadata")

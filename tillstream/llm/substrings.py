@@ -19,7 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm import parcels, ragged
-from tillstream.llm.runtime import ids_and_texts, portions, ship_library, unused_name, with_text_columns
+from tillstream.llm.runtime import (
+    freeing_shuffles,
+    ids_and_texts,
+    portions,
+    ship_library,
+    stored,
+    unused_name,
+    with_text_columns,
+)
 from tillstream.llm.words import Words, hash_columns, mix
 
 # Odd numbers, so that their powers can be inverted modulo 2**64.
@@ -54,6 +62,9 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 50) -> Da
     windows = texts.mapInArrow(partial(_send_windows, width=window_words, route=route), parcels.SCHEMA)
     replies = route.gather(windows, 4, partial(_send_later_occurrences, route))
     repeats = route.gather(replies, 3, _by_document, "doc_id long, slot long, hashes array<long>")
+    with freeing_shuffles(documents.sparkSession):
+        # The lists of copies compress so well that Spark would take a huge table for one that it can broadcast.
+        repeats = stored(repeats, "repeats").hint("merge")
     working = told_id, told_slot, hashes = unused_name(), unused_name(), unused_name()
     told = documents.join(repeats.toDF(*working), [F.col("doc_id") == F.col(told_id), slot == F.col(told_slot)], "left")
     return with_text_columns(told, partial(_cut, width=window_words), _RESULT, F.col(hashes)).drop(*working)
