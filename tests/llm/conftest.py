@@ -2,7 +2,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD, documents, with_clashing_columns
-from tillstream.llm import parcels
+from tillstream.llm import parcels, substrings
 from tillstream.llm.queries import tokenizer_path
 
 
@@ -29,3 +29,5 @@ def many_buckets(monkeypatch):
     """Makes a small corpus use dozens of buckets, two to a task, reached in two hops."""
     monkeypatch.setattr(parcels, "TEXT_BYTES_PER_BUCKET", 10_000)
     monkeypatch.setattr(parcels, "FAN_OUT", 8)
+    monkeypatch.setattr(substrings, "FAN_OUT", 8)
+    monkeypatch.setattr(substrings, "_REPLIES_AT_A_TIME", 5)

@@ -8,7 +8,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import count, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -47,11 +47,11 @@ class Route:
     fan_out: int
 
     @classmethod
-    def for_texts(cls, documents: DataFrame) -> "Route":
+    def for_texts(cls, documents: DataFrame, fan_out: int | None = None) -> "Route":
         """So many buckets that the per-word records of one fit in a task, whatever the size of the corpus."""
         size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         buckets, cores = size // TEXT_BYTES_PER_BUCKET + 1, documents.sparkSession.sparkContext.defaultParallelism
-        return cls(buckets, min(buckets // (8 * cores) + 1, _BUCKETS_PER_TASK), FAN_OUT)
+        return cls(buckets, min(buckets // (8 * cores) + 1, _BUCKETS_PER_TASK), fan_out or FAN_OUT)
 
     def send(self, bucket: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
         """Rows of ``SCHEMA`` for records that are sorted by their ``bucket``."""
@@ -69,10 +69,10 @@ class Route:
         return delivered.mapInArrow(lambda batches: iter(handle(unwrap(batches, columns))), schema)
 
     def _spans(self) -> list[int]:
-        spans = [1]
-        while spans[0] * self.fan_out < self.buckets:
-            spans.insert(0, spans[0] * self.fan_out)
-        return spans
+        """The buckets per range in each of as few hops as can be. All divide alike, which keeps parcels large."""
+        hops = next(hops for hops in count(1) if self.fan_out**hops >= self.buckets)
+        ways = math.ceil(self.buckets ** (1 / hops))
+        return [ways**later for later in reversed(range(hops))]
 
     def _dealt(self, rows: DataFrame, bucket: str) -> DataFrame:
         task = F.expr(f"int(pmod({bucket}, {self.buckets}) DIV {self.per_task})")

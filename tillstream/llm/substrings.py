@@ -30,6 +30,12 @@ from tillstream.llm.runtime import (
 )
 from tillstream.llm.words import Words, hash_columns, mix
 
+# Hashes do not compress, so even small parcels take less room than a second hop would.
+FAN_OUT = 16_384
+
+# Few windows are repeats, so the replies of several buckets travel together.
+_REPLIES_AT_A_TIME = 1 << 19
+
 # Odd numbers, so that their powers can be inverted modulo 2**64.
 _HASH_BASE = 0x9E3779B97F4A7C15
 _BUCKET_BASE = 0xD1342543DE82EF95
@@ -58,7 +64,7 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 50) -> Da
     ship_library(documents.sparkSession)
     slot = F.pmod(F.xxhash64(F.col("text").cast("string")), F.lit(_most_rows_per_id(documents)))
     texts = ids_and_texts(documents).dropna().withColumn("slot", slot)
-    route = parcels.Route.for_texts(texts)
+    route = parcels.Route.for_texts(texts, FAN_OUT)
     windows = texts.mapInArrow(partial(_send_windows, width=window_words, route=route), parcels.SCHEMA)
     replies = route.gather(windows, 4, partial(_send_later_occurrences, route))
     repeats = route.gather(replies, 3, _by_document, "doc_id long, slot long, hashes array<long>")
@@ -127,9 +133,19 @@ def _compare(hashes: np.ndarray, doc_ids: np.ndarray, slots: np.ndarray) -> tupl
 
 
 def _send_later_occurrences(route: parcels.Route, buckets: parcels.Buckets) -> Iterator[pa.RecordBatch]:
+    """Records of ``(doc_id, slot, hash)``, each to the bucket of its document."""
+
+    def sent(replies: np.ndarray) -> pa.RecordBatch:
+        return _send(route, hash_columns(replies[:2]), np.ones(replies.shape[1], bool), list(replies))
+
+    waiting = none = np.zeros((3, 0), np.int64)
     for _, (hashes, doc_ids, slots, settled) in buckets:
         repeated = _compare(hashes, doc_ids, slots)[0] | (settled == 1)
-        yield _send(route, hash_columns([doc_ids, slots]), repeated, [doc_ids, slots, hashes])
+        waiting = np.hstack([waiting, [doc_ids[repeated], slots[repeated], hashes[repeated]]])
+        if waiting.shape[1] >= _REPLIES_AT_A_TIME:
+            yield sent(waiting)
+            waiting = none
+    yield sent(waiting)
 
 
 def _by_document(buckets: parcels.Buckets) -> Iterator[pa.RecordBatch]:
