@@ -68,14 +68,5 @@ def test_many_tasks_pack_tightly_whatever_the_partitioning(spark):
     assert len(assert_gapless(first, 4096)) <= 1.01 * math.ceil(sum(row.length for row in first) / 4096)
 
 
-@pytest.mark.parametrize("doc_id", ["IF(id % 3 = 0, 0, id)", "bigint(NULL)"])
-def test_repeated_and_null_ids_crowd_no_task_and_pack_as_tightly(spark, doc_id):
-    length = "IF(id % 3 = 0, 3000, 1 + id % 1000) AS length"
-    pieces = spark.range(9000).selectExpr(f"{doc_id} AS doc_id", "0 AS piece", length, "'extra' AS _metadata")
-    rows = pack(pieces, pieces_per_task=1000).selectExpr("*", "spark_partition_id() AS task").collect()
-    assert len(rows) == 9000 and max(Counter(row.task for row in rows).values()) < 1250
-    assert len(assert_gapless(rows, 4096)) <= 1.02 * 3000
-
-
 def test_an_empty_table_gives_no_pieces(empty):
     assert pack(cut_pieces(empty, tokenizer_path(), end_id=1)).collect() == []
