@@ -17,7 +17,7 @@ from tillstream.operators import lookups, quality, tracking
 from tillstream.operators.frames import stack
 from tillstream.sources import exports, topics
 from tillstream.sources.archive import Archive
-from tillstream.tables.folders import ScratchFolder
+from tillstream.tables.folders import Folder, ScratchFolder
 
 MANY = [booking(f"C{number}") for number in range(60)]
 
@@ -101,6 +101,31 @@ def test_a_large_file_is_decoded_by_many_tasks_even_with_attributes_and_a_break(
     assert sum(count for _, count in tasks) == 2 * len(MANY) > 5 * max(count for _, count in tasks)
 
 
+def test_many_small_files_share_few_tasks(spark, tmp_path):
+    files = {str(number): booking_list(*MANY[:3]) for number in range(500)}
+    decoded = decode_files(spark, tmp_path, files, "folder")
+    assert_same_bookings(decoded, files)
+    tasks = tracking.bookings(decoded).selectExpr("spark_partition_id()").distinct().count()
+    assert tasks <= spark.sparkContext.defaultParallelism + 1
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_every_archived_export_is_restored_as_a_file_of_its_own(spark, tmp_path, monkeypatch, mounted):
+    if not mounted:
+        monkeypatch.setattr(Folder, "mounted_path", None)
+    contents = [WHOLE, WHOLE, "\ufeff<bookings>é\r\n", "", None]
+    rows = payloads.as_table([("../same.xml", START, text) for text in contents], SCHEMAS["tracking_files"])
+    for _ in range(2):
+        spark.createDataFrame(rows).coalesce(1).write.parquet(f"{tmp_path}/tracking_files.parquet", mode="append")
+    archive, folder = Archive(spark, str(tmp_path)), tmp_path / "restored exports"
+    archive.restore_tracking_files(f"file://{folder}")
+    with pytest.raises(Exception, match="exists"):
+        archive.restore_tracking_files(str(folder))
+    # A mounted folder gets no checksum files, which would double the number of files to create.
+    restored = folder.iterdir() if mounted else folder.glob("part-*")
+    assert sorted(map(Path.read_bytes, restored)) == sorted(f"{text or ''}\n".encode() for text in contents * 2)
+
+
 @pytest.mark.parametrize("kind", [topics.ParquetTopic, topics.TextTopic])
 def test_a_load_is_published_whole_and_once(spark, tmp_path, stop_at, kind):
     topic, published = kind(str(tmp_path)), messages(spark, ["a", "é", "a"]).select("value")
@@ -158,6 +183,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert stored.count() == 3
 
 
+def test_defaults_yield_to_settings_and_leave_the_session_alone(spark):
+    own, cost, size = spark.newSession(), "spark.sql.files.openCostInBytes", "spark.sql.files.maxPartitionBytes"
+    own.conf.set(size, "5000")
+    further = session.with_defaults(own, {cost: "1", size: "2"})
+    assert (further.conf.get(cost), further.conf.get(size), own.conf.get(cost, None)) == ("1", "5000", None)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match=session.CHECKPOINT_SETTING):

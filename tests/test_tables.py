@@ -155,3 +155,15 @@ def test_a_named_table_shows_appends_retries_and_compaction(spark, stop_at, file
     assert [file.rpartition(".")[2] for file in spark.sql(query).inputFiles()] == [file_format] * (1 + by_day)
     with pytest.raises(ValueError, match="other columns"):
         open_table(spark, name, schema[:1], by_day)
+
+
+def test_orc_keeps_a_dictionary_only_for_columns_with_few_values(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "kind STRING, visitor STRING", file_format="orc")
+    rows = spark.range(1000, numPartitions=1).selectExpr("string(id % 3) AS kind", "string(id % 300) AS visitor")
+    table.append(rows, "one")
+    assert_rows(table.read(), [(str(number % 3), str(number % 300)) for number in range(1000)])
+    apache, (file,) = spark._jvm.org.apache, table.read().inputFiles()
+    options = apache.orc.OrcFile.readerOptions(spark._jsc.hadoopConfiguration())
+    reader = apache.orc.OrcFile.createReader(apache.hadoop.fs.Path(file), options)
+    _, *encodings = reader.rows().readStripeFooter(reader.getStripes()[0]).getColumnsList()
+    assert [encoding.getKind().name() for encoding in encodings] == ["DICTIONARY_V2", "DIRECT_V2"]

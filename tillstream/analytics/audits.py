@@ -51,23 +51,25 @@ def key_problems(tables: Mapping[str, DataFrame]) -> DataFrame:
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column, empty ones too: its ``data_type`` and exact numbers of rows, nulls and distinct values."""
 
-    def cells(table: str, rows: DataFrame) -> DataFrame:
+    def cells(number: int, rows: DataFrame) -> DataFrame:
         # Adding zero turns a negative zero into the positive one.
         values = (F.col(name) + 0 if kind == "double" else F.col(name) for name, kind in rows.dtypes)
         texts = F.array(*(value.cast("string") for value in values))
-        return rows.select(F.lit(table).alias("table_name"), F.posexplode(texts).alias("position", "value"))
+        return rows.select(F.lit(number).alias("table"), F.posexplode(texts).alias("position", "value"))
 
-    rows, place = F.col("count"), ["table_name", "position"]
-    values = stack(cells(*named) for named in tables.items()).groupBy(*place, "value").count()
+    # Every cell's key is hashed and compared, which costs less with a table's number than with its name.
+    rows, place = F.col("count"), ["table", "position"]
+    values = stack(cells(*numbered) for numbered in enumerate(tables.values())).groupBy(*place, "value").count()
     figures = values.groupBy(*place).agg(
         F.sum(rows).alias("row_count"),
         F.sum(F.when(F.isnull("value"), rows)).alias("null_count"),
         F.count("value").alias("distinct_count"),
     )
     declared = [
-        json_text.record(table_name=F.lit(table), position=F.lit(at), column_name=F.lit(name), data_type=F.lit(kind))
-        for table, stored in tables.items()
+        F.struct(*map(F.lit, (number, at, table, name, kind)))
+        for number, (table, stored) in enumerate(tables.items())
         for at, (name, kind) in enumerate(stored.dtypes)
     ]
     columns = figures.sparkSession.range(1).select(F.inline(F.array(declared)))
-    return columns.join(figures, place, "left").drop("position").fillna(0)
+    named = columns.toDF(*place, "table_name", "column_name", "data_type")
+    return named.join(figures, place, "left").drop(*place).fillna(0)
