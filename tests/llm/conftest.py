@@ -1,3 +1,5 @@
+import uuid
+
 import pytest
 from tokenizers import Tokenizer
 
@@ -24,6 +26,27 @@ def ids_of():
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.fixture
+def wide_stages(spark):
+    """Holds every shuffle at 16 partitions, and counts the stages so far that ran as many tasks or more."""
+    settings = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    context, group = spark.sparkContext, uuid.uuid4().hex
+
+    def count():
+        tracker = context.statusTracker()
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        return sum(info.numCompletedTasks >= 16 for info in map(tracker.getStageInfo, stages) if info)
+
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    context.setLocalProperty("spark.jobGroup.id", group)
+    yield count
+    context.setLocalProperty("spark.jobGroup.id", None)
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture
 def many_buckets(monkeypatch):
     """Makes a small corpus use dozens of buckets, two to a task, reached in two hops."""

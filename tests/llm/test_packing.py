@@ -8,7 +8,7 @@ from itertools import accumulate
 import numpy as np
 import pytest
 
-from tests.llm.corpus import ODD
+from tests.llm.corpus import ODD, documents, prose
 from tillstream.llm.packing import SumOfSquaresPacker, cut_pieces, pack, sequences
 from tillstream.llm.queries import tokenizer_path
 
@@ -70,3 +70,9 @@ def test_many_tasks_pack_tightly_whatever_the_partitioning(spark):
 
 def test_an_empty_table_gives_no_pieces(empty):
     assert pack(cut_pieces(empty, tokenizer_path(), end_id=1)).collect() == []
+
+
+def test_only_the_tasks_load_the_vocabulary(spark, ids_of, monkeypatch):
+    monkeypatch.delattr("tillstream.llm.tokens.Tokenizer")
+    (piece,) = cut_pieces(documents(spark, [(1, prose(1))]), tokenizer_path(), end_id=1).collect()
+    assert np.frombuffer(piece.ids, "<u4").tolist() == [*ids_of(prose(1)), 1]

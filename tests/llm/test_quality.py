@@ -1,5 +1,7 @@
 """The quality classifier, by its accuracy on held-out texts. The junk is deliberately corrupted, made-up prose."""
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -74,6 +76,24 @@ def test_a_shuffled_join_and_a_tree_of_tasks_give_the_same_model(spark, classifi
     assert fit(spark).weights == pytest.approx(classifier.weights, abs=1e-6)
 
 
+def test_fitting_collects_the_weights_but_not_the_equations(spark, empty, monkeypatch):
+    collect, sizes = type(empty).collect, []
+
+    def measured(rows):
+        collected = collect(rows)
+        sizes.append(len(pickle.dumps(collected)))
+        return collected
+
+    monkeypatch.setattr(type(empty), "collect", measured)
+    weights = fit(spark).weights
+    assert weights.nbytes < sum(sizes) < 20 * weights.nbytes
+
+
+def test_labels_take_one_wide_stage_and_calibration_another(spark, wide_stages):
+    fit(spark)
+    assert 0 < wide_stages() <= 2
+
+
 def test_odd_rows_are_scored_by_their_text_alone(classifier, odd):
     rows = classifier.score(odd).select("text", "score").collect()
     assert len(rows) == len(ODD) and len(set(rows)) == len({text for _, text in ODD})

@@ -20,7 +20,7 @@ from tillstream.llm.isotonic import Calibration
 from tillstream.llm.runtime import ids_and_texts, with_text_columns
 from tillstream.llm.text_statistics import NAMES, statistics
 from tillstream.operators import lookups
-from tillstream.session import materialise, materialise_counted
+from tillstream.session import materialise
 
 _FOLDS = 4
 _ROWS_PER_TASK = 50_000
@@ -79,9 +79,8 @@ class QualityClassifier:
         *limits, spread = np.nan_to_num(np.array(figures, float)).reshape(3, -1)
         widths = np.maximum(spread, _LEAST_SPREAD) * math.sqrt(len(NAMES))
         features = FourierFeatures.draw(np.array(limits), widths, n_features, seed)
-        equations = _normal_equations(examples, count, features)
-        without_fold = np.array([_solve(equations.sum(axis=0) - own, ridge) for own in equations])
-        return cls(features, _solve(equations.sum(axis=0), ridge), _calibrate(examples, features, without_fold))
+        weights = _ridge_weights(examples, count, features, ridge)
+        return cls(features, weights[0], _calibrate(examples, features, weights[1:]))
 
     def score(self, documents: DataFrame, column: str = "score") -> DataFrame:
         """Add or replace ``column``: the probability of label 1, which is 0 for a null, empty or blank text."""
@@ -95,10 +94,10 @@ class QualityClassifier:
 
 def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The fold, label and statistics of each labelled document. No text is shuffled, however many labels there are."""
-    means = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    (wanted, count), texts = materialise_counted(means), ids_and_texts(documents)
+    valid, texts = labels.where("quality IN (0, 1)"), ids_and_texts(documents)
+    wanted = valid.groupBy("doc_id").agg(F.avg("quality").alias("label"))
     describe = partial(with_text_columns, compute=_named_statistics, types=dict.fromkeys(NAMES, "double"))
-    if count <= lookups.MAX_BROADCAST_ROWS:
+    if valid.count() <= lookups.MAX_BROADCAST_ROWS:
         labelled = describe(texts.join(F.broadcast(wanted), "doc_id"))
     else:
         labelled = describe(texts).drop("text").join(wanted, "doc_id")
@@ -115,9 +114,15 @@ def _unpack(examples: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return folds, labels, np.column_stack(columns)
 
 
-def _normal_equations(examples: DataFrame, count: int, features: FourierFeatures) -> np.ndarray:
-    """Per fold ``Z'[Z y]``, for features ``Z`` and labels ``y``: summed in each task, then in a tree of tasks."""
+def _ridge_weights(examples: DataFrame, count: int, features: FourierFeatures, ridge: float) -> np.ndarray:
+    """A row of weights learnt from all folds, then a row learnt without each fold.
+
+    Per fold ``Z'[Z y]``, for features ``Z`` and labels ``y``, is summed in each task, then in a tree of tasks. Its root
+    also solves the equations: they take megabytes, which Spark would copy many times over to collect them.
+    """
     shape = (_FOLDS, len(features.phases) + 1, len(features.phases) + 2)
+    if not count:
+        return np.zeros((_FOLDS + 1, shape[1]))
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
@@ -127,18 +132,25 @@ def _normal_equations(examples: DataFrame, count: int, features: FourierFeatures
                 sums[fold] += mapped.T @ np.column_stack([mapped, labels[folds == fold]])
         yield pa.record_batch({"sums": [sums.tobytes()]})
 
-    def add(parts: Iterator[bytes]) -> np.ndarray:
+    def add(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        parts = (part.as_py() for batch in batches for part in batch["sums"])
         return sum((np.frombuffer(part).reshape(shape) for part in parts), np.zeros(shape))
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"sums": [add(part.as_py() for batch in batches for part in batch["sums"]).tobytes()]})
+        yield pa.record_batch({"sums": [add(batches).tobytes()]})
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_fold = add(batches)
+        total = by_fold.sum(axis=0)
+        yield pa.record_batch({"weights": [_solve(equations, ridge) for equations in (total, *(total - by_fold))]})
 
     tasks = count // _ROWS_PER_TASK + 1
     partial_sums = examples.repartition(tasks).mapInArrow(accumulate, "sums binary")
-    while tasks > 1:
+    while tasks > _SUMS_PER_TASK:
         tasks = math.ceil(tasks / _SUMS_PER_TASK)
         partial_sums = partial_sums.repartition(tasks).mapInArrow(combine, "sums binary")
-    return add(row.sums for row in partial_sums.collect())
+    solutions = partial_sums.repartition(1).mapInArrow(solve, "weights array<double>")
+    return np.array([row.weights for row in solutions.collect()])
 
 
 def _solve(equations: np.ndarray, ridge: float) -> np.ndarray:

@@ -6,7 +6,8 @@ most one bit. So it is equal in both, or becomes equal once that bit is a wildca
 
 Copies never meet as pairs. Equal fingerprints are merged first, those with an equal segment form a *cell*, and only
 cells are indexed, so that no variant has more than two. A crowded cell is dealt into blocks, which many tasks
-compare, and a task reports a spanning forest of the links that it finds.
+compare, and a task reports a spanning forest of the links that it finds. The forests are merged in shares of bounded
+size, so that rounds of joins are needed only for the chains that run through several shares.
 """
 
 from collections.abc import Iterator
@@ -30,6 +31,8 @@ from tillstream.session import materialise, materialise_counted
 SEED = 42
 BLOCK_SIZE = 4096
 
+_FINGERPRINTS_PER_TASK = 5_000
+_LINKS_PER_TASK = 500_000
 _PAIRS_AT_A_TIME = 1 << 20
 _PAIRS_WORTH_A_MATRIX = 1 << 15
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
@@ -77,7 +80,10 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     ship_library(fingerprints.sparkSession)
     segments = max_distance // 2 + 1
     cuts = [64 * segment // segments for segment in range(segments + 1)]
-    blocks = materialise(_blocks(fingerprints, cuts))
+    distinct, count = materialise_counted(fingerprints.select("fingerprint").distinct())
+    # Stored rows keep the partitions of their shuffle, however empty. After just one, Spark would not shuffle again.
+    tasks = max(2, count // _FINGERPRINTS_PER_TASK)
+    blocks = materialise(_blocks(distinct.coalesce(tasks), count, cuts)).coalesce(tasks)
     candidates = _pairs_within_cells(blocks).unionByName(_pairs_one_bit_apart(blocks, cuts))
     for side in ("left", "right"):
         members = blocks.select(F.struct("cell.*", "block").alias(side), F.col("members").alias(f"{side}_members"))
@@ -106,14 +112,24 @@ def _fingerprints(texts: pa.Array, width: int) -> dict:
 def _with_groups(rows: DataFrame, max_distance: int) -> DataFrame:
     """Add ``group``, the least fingerprint that a row's own is connected to."""
     rows, count = materialise_counted(rows)
-    components = connected_components(link_fingerprints(rows, max_distance)).toDF("fingerprint", "group")
+    components = connected_components(_shortened(link_fingerprints(rows, max_distance))).toDF("fingerprint", "group")
     joined = salted_join(rows, components, "fingerprint", "left", count)
     return joined.withColumn("group", F.coalesce("group", "fingerprint"))
 
 
-def _blocks(fingerprints: DataFrame, cuts: list[int]) -> DataFrame:
-    """``(cell, blocks, block, members)``: each cell's distinct fingerprints, in blocks of about ``BLOCK_SIZE``."""
-    distinct, count = materialise_counted(fingerprints.select("fingerprint").distinct())
+def _shortened(links: DataFrame) -> DataFrame:
+    """Links that connect the same fingerprints, each task having turned the chains in its share into stars."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if share := list(batches):
+            yield _spanning_forest(*(end.to_numpy() for end in pa.Table.from_batches(share).columns))
+
+    links, count = materialise_counted(links)
+    return links.repartition(count // _LINKS_PER_TASK + 1).mapInArrow(merge, links.schema)
+
+
+def _blocks(distinct: DataFrame, count: int, cuts: list[int]) -> DataFrame:
+    """``(cell, blocks, block, members)``: ``count`` distinct fingerprints by cell, about ``BLOCK_SIZE`` to a block."""
     masks = np.array([(1 << end) - (1 << start) for start, end in pairwise(cuts)], np.uint64).view(np.int64)
     cells = [
         F.struct(F.lit(segment).alias("segment"), F.col("fingerprint").bitwiseAND(mask).alias("bits"))

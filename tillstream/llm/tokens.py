@@ -1,6 +1,6 @@
 """Turning texts into token ids with a tokenizer file of the ``tokenizers`` library."""
 
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -26,10 +26,13 @@ class SharedTokenizer:
 
     def __init__(self, spark: SparkSession, path: str, end_id: int) -> None:
         ship_library(spark)
-        definition = Path(path).read_text(encoding="utf-8")
-        self._definition = spark.sparkContext.broadcast(definition)
+        self._definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
         self.end_id = end_id
-        self.id_limit = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
+
+    @cached_property
+    def id_limit(self) -> int:
+        """One more than the greatest id. Found on demand, as loading a vocabulary takes tens of megabytes."""
+        return max(self.end_id, *Tokenizer.from_str(self._definition.value).get_vocab().values()) + 1
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, offsets)`` of the texts, with no special token added but ``end_id`` after each."""
